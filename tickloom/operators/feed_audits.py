@@ -67,7 +67,8 @@ def repeated_events(ticks: DataFrame) -> DataFrame:
 def field_usage(bronze: DataFrame) -> DataFrame:
     """The top-level fields and JSON kinds that producers really send, since when, and whether they are declared."""
     messages = bronze.select("ingestion_time", F.explode(F.array(F.try_parse_json("raw_json"))).alias("message"))
-    fields = messages.lateralJoin(bronze.sparkSession.tvf.variant_explode(F.col("message").outer()))
+    entries = messages.lateralJoin(bronze.sparkSession.tvf.variant_explode(F.col("message").outer()))
+    fields = entries.where(F.isnotnull("key"))
     typed = fields.groupBy("key", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type")).agg(
         F.count("*").alias("rows"), F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("last")
     )

@@ -42,6 +42,7 @@ class Replay:
             shares = [number / deliveries for number in range(deliveries)]
             bounds = (rows.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or [])[1:]
         self._count = len(bounds) + 1
+        self._nothing = rows.limit(0)
         self._folder = scratch_folder(spark, "replay")
         number = sum(((arrived >= bound).cast("int") for bound in bounds), F.lit(0))
         rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._folder / "waiting"))
@@ -54,7 +55,9 @@ class Replay:
             yield number
 
     def release(self, number: int) -> None:
-        """Let the stream see a delivery, counted from 0."""
-        waiting = self._folder / f"waiting/delivery={number}"
+        """Let the stream see a delivery, counted from 0. One without rows still makes a batch."""
+        waiting, released = self._folder / f"waiting/delivery={number}", self._folder / f"released/{number}"
         if waiting.exists():
-            waiting.rename(self._folder / f"released/{number}")
+            waiting.rename(released)
+        else:
+            self._nothing.write.parquet(str(released))
