@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tickloom.scaling.ordered import MIN_BLOCK_ROWS_SETTING
+from tickloom.scaling.blocks import MIN_BLOCK_ROWS_SETTING
 from tickloom.session import get_session
 from tickloom.storage.warehouse import Warehouse
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.common import tick_history
 from tickloom.operators import comovement, prices, quotes
+from tickloom.operators.best_quotes import best_quotes
 from tickloom.operators.kpis import rolled_up_kpis
 
 
@@ -49,7 +50,7 @@ def exchange_share(spark: SparkSession, archive: str) -> DataFrame:
 
 def best_quote(spark: SparkSession, archive: str) -> DataFrame:
     """Every trade against the best bid and ask then standing on any exchange."""
-    return quotes.best_quotes(tick_history(spark, archive))
+    return best_quotes(tick_history(spark, archive))
 
 
 def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:

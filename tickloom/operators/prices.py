@@ -72,7 +72,7 @@ def vwap_so_far(ticks: DataFrame) -> DataFrame:
         "running_notional": Running(F.sum, notional_value()),
     }
     days = ticks.select(*trade, "volume", window_number("event_time", DAY).alias("day"))
-    running = with_running(days, ["symbol", "day"], ["event_time"], totals, split_ties_by="event_id")
+    running = with_running(days, ["symbol", "day"], ["event_time"], totals)
     mean = F.try_divide("running_notional", "running_volume")
     return running.select(*trade, "running_trades", "running_volume", mean.alias("running_vwap"))
 

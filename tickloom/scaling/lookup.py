@@ -1,9 +1,13 @@
-"""Joining a large table with a derived one that is usually, but not provably, small."""
+"""Joining a large table with a derived one that is usually, but not provably, small.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Spark cannot know the size of an aggregate before it has started to shuffle the other side of the join.
+Measuring first saves that shuffle, and nothing is broadcast that has not been measured.
+"""
+
+from collections.abc import Sequence
 
-from tickloom.storage.scratch import materialize
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -11,23 +15,34 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize flat rows for use as the small side of a join, and broadcast them if they measure small.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join rows with a materialized ``lookup``, by broadcast if its ``size`` in bytes allows, else by shuffle.
 
-    Spark cannot know the size of an aggregate before it has started to shuffle the other side, so measuring
-    first saves that shuffle. Above the limit the join is an ordinary one between two plain inputs, which
-    is the shape in which adaptive execution splits hot keys.
+    The size is measured unless it is given. The lookup's keys must not be null.
     """
-    return broadcast_if_small(materialize(rows))
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure flat rows that are cheap to scan, and mark them for broadcast if they fit the limit."""
+    if size is None:
+        size = lookup.agg(total_bytes(lookup)).first()[0]
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    # Adaptive execution splits a hot key only if no later step relies on the join's partitioning, and none
+    # can rely on a column that is dropped.
+    packed = F.struct(*keys).alias("_key")
+    return rows.select("*", packed).join(lookup.select("*", packed).drop(*keys), "_key", how).drop("_key")
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: a generous measure of the memory that flat rows take."""
     size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
         if kind.startswith(("array", "map", "struct")):
             raise TypeError(f"cannot measure the nested column {name}")
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= limit else rows
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a lookup is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -1,177 +1,84 @@
 """Window functions for groups that are too large for one task.
 
 ``Window.partitionBy("symbol")`` sends a symbol's whole history to a single task, and fixed time buckets
-only move the problem to the busiest minute. Here the sorted rows are cut into blocks of about equal size,
-wherever the cuts happen to fall, and windows run per key and block. What a block needs from its
-neighbours is handed to it: a few overlapping rows for ``with_neighbours``, one row of totals for
-``with_running``. Either way the rows are shuffled once and the result equals the plain window's.
-
-The input is scanned more than once and must give the same rows each time. Materialize it if it is costly.
+only move the problem to the busiest minute. Here windows run per key and block of about equal size (see
+``blocks``). What a block needs from the others is handed to it: a few overlapping rows for
+``with_neighbours``, one row of totals for ``with_running``. Either way the rows are shuffled once, and the
+result equals the plain window's.
 """
 
-import json
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from tickloom.session import task_slots
-
-MIN_BLOCK_ROWS_SETTING = "spark.tickloom.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 20_000
-
-_TARGET_BLOCK_ROWS = 2_000_000
-_BLOCKS_PER_SLOT = 8
-_MAX_BLOCKS = 2**16
-_MARKS_PER_BLOCK = 256
-_MAX_MARKS = 2**21
 
-_BLOCK = "_block"
-
-Aggregate = Callable[[Column | str], Column]
+from tickloom.scaling.blocks import BLOCK, FIRST, LAST, Blocks, overlapping_blocks
 
 
 @dataclass(frozen=True)
 class Running:
     """A running ``F.sum``, ``F.min`` or ``F.max`` from the group's start, or to its end if ``onward``."""
 
-    aggregate: Aggregate
+    aggregate: Callable[[Column | str], Column]
     value: Column
     onward: bool = False
 
+    def over(self, name: str, group: WindowSpec, order: Sequence[str]) -> Column:
+        """The aggregate of column ``name``, running through ``group`` in its direction."""
+        return self.aggregate(name).over(group.orderBy(*map(F.desc if self.onward else F.asc, order)))
+
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
-    """Add values of nearby rows: ``{"previous": ("price", -1)}`` is the price one row earlier in the group."""
-    reach_back = max(0, *(-offset for _, offset in wanted.values()))
-    reach_ahead = max(0, *(offset for _, offset in wanted.values()))
-    blocks = _Blocks(rows, [*keys, *order], shifts={0, -reach_back, reach_ahead})
-    placed = blocks.number(rows, _home=0, _first=reach_ahead, _last=-reach_back)
-    copies = placed.withColumn(_BLOCK, F.explode(F.sequence("_first", "_last")))
-    window = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
-    shifted = copies.withColumns({name: F.lead(value, offset).over(window) for name, (value, offset) in wanted.items()})
-    return shifted.where(F.col(_BLOCK) == F.col("_home")).select(*rows.columns, *wanted)
-
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    wanted: Mapping[str, Running],
-    split_ties_by: str | None = None,
-) -> DataFrame:
-    """Add running aggregates over each group. A row's aggregate includes all rows that tie with it in ``order``.
+    """Add values of nearby rows: ``{"previous": ("price", -1)}`` is the price one row earlier in the group.
 
-    Tied rows stay in one block. Where ties can be many, name in ``split_ties_by`` a column that is never
-    null and tells them apart; that is offered for aggregates from the start only.
+    Rows that tie in ``order`` stay in one block, so let it end in a column that tells rows apart.
     """
-    if split_ties_by and any(running.onward for running in wanted.values()):
-        raise ValueError("ties can be split only for aggregates from the start of the group")
-    blocks = _Blocks(rows, [*keys, *order, *filter(None, [split_ties_by])])
-    values = rows.withColumns({name: running.value for name, running in wanted.items()})
-    placed = blocks.number(values, **{_BLOCK: 0})
-
-    parts = placed.withColumn("_side", F.lit(0))
-    if blocks.count > 1:
-        parts = parts.unionByName(_totals_of_other_blocks(placed, keys, wanted), allowMissingColumns=True)
-        if split_ties_by:
-            tied = blocks.number(placed.withColumn(split_ties_by, F.when(F.lit(False), F.col(split_ties_by))), _tie=0)
-            parts = parts.unionByName(_totals_of_later_ties(tied, [*keys, *order], wanted), allowMissingColumns=True)
-
-    columns = ["_side", *order]
-    forwards = Window.partitionBy(_BLOCK, *keys).orderBy(*columns)
-    backwards = forwards.orderBy(*map(F.desc, columns))
-    totals = {name: spec.aggregate(name).over(backwards if spec.onward else forwards) for name, spec in wanted.items()}
-    return parts.withColumns(totals).where((F.col("_side") == 0) & _own_rows(parts)).select(*rows.columns, *wanted)
-
-
-def _own_rows(parts: DataFrame) -> Column:
-    return F.col("_carried").isNull() if "_carried" in parts.columns else F.lit(True)
+    offsets = [0, *(offset for _, offset in wanted.values())]
+    placed = overlapping_blocks(rows, [*keys, *order], before=-min(offsets), after=max(offsets), own="_own")
+    window = Window.partitionBy(BLOCK, *keys).orderBy(*order)
+    nearby = {name: F.lead(value, offset).over(window) for name, (value, offset) in wanted.items()}
+    return placed.withColumns(nearby).where("_own").select(*rows.columns, *wanted)
 
 
-def _totals(wanted: Mapping[str, Running]) -> list[Column]:
-    return [running.aggregate(name).alias(name) for name, running in wanted.items()]
-
-
-def _totals_of_other_blocks(placed: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
-    """For each block of a group, a leading row that sums up earlier blocks and a trailing one for later blocks."""
-    cells = placed.groupBy(*keys, _BLOCK).agg(*_totals(wanted))
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc(_BLOCK))
-    carried = cells.withColumns(
-        {name: spec.aggregate(name).over(later if spec.onward else earlier) for name, spec in wanted.items()}
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+) -> DataFrame:
+    """Add running aggregates over each group. A row's aggregate includes all rows that tie with it in ``order``."""
+    blocks = Blocks(rows, [*keys, *order])
+    placed = blocks.deal(rows)
+    # Tied rows that fill several blocks all have the same result, which is handed to them whole.
+    in_one_block = F.col(FIRST) == F.col(LAST)
+    values = (F.when(in_one_block, running.value).alias(name) for name, running in wanted.items())
+    parts = placed.select(*rows.columns, BLOCK, F.lit(0).alias("_side"), *values)
+    if blocks.is_divided:
+        parts = parts.unionByName(_handed_totals(placed, keys, wanted), allowMissingColumns=True)
+
+    group = Window.partitionBy(BLOCK, *keys)
+    totals = {name: running.over(name, group, ["_side", *order]) for name, running in wanted.items()}
+    return parts.withColumns(totals).where(F.col("_side") == 0).select(*rows.columns, *wanted)
+
+
+def _handed_totals(placed: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
+    """For each block of a group, a leading and a trailing row with the totals that the block cannot see itself."""
+    cells = placed.groupBy(*keys, FIRST, LAST).agg(
+        *(running.aggregate(running.value).alias(name) for name, running in wanted.items())
+    )
+    with_own = Window.partitionBy(*keys)
+    without_own = with_own.rowsBetween(Window.unboundedPreceding, -1)
+    handed = cells.withColumns(
+        {
+            name: F.when(F.col(FIRST) == F.col(LAST), running.over(name, without_own, [FIRST])).otherwise(
+                running.over(name, with_own, [FIRST])
+            )
+            for name, running in wanted.items()
+        }
     )
     # A row at the far end of a block enters no aggregate of the block's own rows, so both may hold all totals.
-    return carried.withColumn("_side", F.explode(F.lit([-1, 1])))
-
-
-def _totals_of_later_ties(tied: DataFrame, place: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
-    """For each block that ends within a run of ties, one more tied row that sums up the rest of the run."""
-    cells = tied.where(F.col("_tie") < F.col(_BLOCK)).groupBy(*place, _BLOCK).agg(*_totals(wanted))
-    rest = Window.partitionBy(*place).orderBy(F.desc(_BLOCK))
-    summed = cells.withColumns({name: running.aggregate(name).over(rest) for name, running in wanted.items()})
-    return summed.withColumns({_BLOCK: F.col(_BLOCK) - 1, "_side": F.lit(0), "_carried": F.lit(True)})
-
-
-class _Blocks:
-    """Cuts that divide rows, sorted by ``columns``, into blocks of about equal size.
-
-    The cuts are picked from marks: the positions of randomly drawn rows. Chance affects only the balance
-    of the blocks. As every mark is a real row, a cut moved by k marks passes over at least k rows.
-    """
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str], shifts: set[int] = frozenset({0})):
-        kinds = dict(rows.dtypes)
-        self._position = F.struct(
-            *(F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in columns)
-        )
-        positions = rows.select(self._position.alias("position"))
-        self._list_type = ArrayType(positions.schema["position"].dataType)
-        row_count = rows.count()
-        self.count = _block_count(rows, row_count)
-        self._cuts = _pick_cuts(positions, row_count, self.count, shifts) if self.count > 1 else None
-        if not self._cuts:
-            self.count = 1
-
-    def number(self, rows: DataFrame, **shifts: int) -> DataFrame:
-        """Add, per keyword, a column with each row's block when all cuts are moved by that many marks."""
-        names = {shift: f"_search{index}" for index, shift in enumerate(set(shifts.values()))}
-        rows = rows.withColumns({"_position": self._position, **{name: F.lit(0) for name in names.values()}})
-        # A binary search, one projection per level, which keeps it inside generated code.
-        stride = self.count
-        while stride > 1:
-            steps = {}
-            for shift, name in names.items():
-                level = F.from_json(F.lit(json.dumps(self._cuts[shift][stride // 2 - 1 :: stride])), self._list_type)
-                steps[name] = 2 * F.col(name) + (F.col("_position") >= F.get(level, name)).cast("int")
-            rows = rows.withColumns(steps)
-            stride //= 2
-        numbered = rows.withColumns({column: F.col(names[shift]) for column, shift in shifts.items()})
-        return numbered.drop("_position", *names.values())
-
-
-def _block_count(rows: DataFrame, row_count: int) -> int:
-    """A power of two: enough blocks to fill the cluster and to keep each small, but no tiny ones."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    wanted = max(_BLOCKS_PER_SLOT * task_slots(spark), row_count / _TARGET_BLOCK_ROWS)
-    return 2 ** math.ceil(math.log2(max(1, min(wanted, row_count / min_rows, _MAX_BLOCKS))))
-
-
-def _pick_cuts(positions: DataFrame, row_count: int, blocks: int, shifts: set[int]) -> dict[int, list[dict]]:
-    """The ``blocks - 1`` cuts under each shift; nothing if there are too few distinct positions to cut."""
-    share = min(1.0, min(_MARKS_PER_BLOCK * blocks, _MAX_MARKS) / row_count)
-    drawn = positions.sample(share, seed=1).agg(F.sort_array(F.collect_set("position")).alias("marks"))
-    margin = max(map(abs, shifts))
-    usable = F.size("marks").cast("bigint") - 2 * margin
-
-    def cuts(shift: int) -> Column:
-        numbers = F.sequence(F.lit(1), F.lit(blocks - 1))
-        return F.transform(numbers, lambda cut: F.get("marks", (usable * cut / blocks).cast("int") + margin + shift))
-
-    picked = drawn.where(usable >= blocks).select(*(F.to_json(cuts(shift)) for shift in shifts)).first()
-    return dict(zip(shifts, map(json.loads, picked))) if picked else {}
+    return (
+        handed.dropna("all", subset=list(wanted))
+        .select(*keys, *wanted, F.explode(F.sequence(FIRST, LAST)).alias(BLOCK))
+        .withColumn("_side", F.explode(F.lit([-1, 1])))
+    )

@@ -1,8 +1,10 @@
 """Session set-up. The library runs in any session; these settings only make it run better."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -34,6 +36,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's functions travel inside the tasks that use them, so executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
