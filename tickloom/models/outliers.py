@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.ticks import TRADE_ORDER, has_open_quote, relative_spread
 from tickloom.functions.times import SECOND, micros, micros_between
 from tickloom.models.features import with_price_context
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 from tickloom.storage.scratch import materialize
 
 _SIGNALS = ("move", "size", "width", "lag")
@@ -47,7 +47,7 @@ def outlier_scores(ticks: DataFrame, *carried: Column) -> DataFrame:
 
     z_scores = ((F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale") for name in _SIGNALS)
     length = F.sqrt(sum(F.greatest(z_score, F.lit(0.0)) ** 2 for z_score in z_scores))
-    scored = signals.join(lookup_table(_norms(signals)), "symbol")
+    scored = Lookup.of(_norms(signals)).join(signals, ["symbol"])
     return scored.select("event_id", "symbol", length.alias("outlier_score"), *extra)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import PRICE_JUMP, TRADE_ORDER, hinted, notional_value
 from tickloom.functions.times import MINUTE, shift, utc_date, window_number
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import Running, with_neighbours, with_running
 from tickloom.scaling.quantiles import exact_percentiles
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -36,8 +36,8 @@ def volume_outliers(ticks: DataFrame, factor: float = 8, thresholds: Thresholds
     """Ticks with at least ``factor`` times the exact median volume of their symbol and day."""
     keys = ["symbol", "day"]
     trades = ticks.select(*_TICK, "volume", utc_date("event_time").alias("day"))
-    medians = lookup_table(exact_percentiles(trades, keys, {"median_volume": ("volume", 50)}))
-    spikes = trades.join(medians, keys).where(F.col("volume") >= F.try_multiply("median_volume", F.lit(factor)))
+    medians = Lookup.of(exact_percentiles(trades, keys, {"median_volume": ("volume", 50)}))
+    spikes = medians.join(trades, keys).where(F.col("volume") >= F.try_multiply("median_volume", F.lit(factor)))
     return spikes.select(
         *_TICK,
         "volume",

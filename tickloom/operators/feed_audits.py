@@ -7,7 +7,7 @@ from tickloom.functions.ticks import PRICE_JUMP, hinted, is_valid
 from tickloom.functions.times import HOUR, micros_between, window_start
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.silver import valid_ticks
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import with_neighbours
 from tickloom.schemas import REQUIRED_FIELDS, TICK_FIELDS
 from tickloom.sources.files import archived_lines
@@ -160,6 +160,6 @@ def audit_files(files: DataFrame) -> DataFrame:
         .where(F.col("files") > 1)
     )
     copy_of = F.nullif(F.col("original"), F.col("file_name")).alias("copy_of")
-    return counted.join(lookup_table(originals), "digest", "left").select(
+    return Lookup.of(originals).join(counted, ["digest"], "left").select(
         "file_name", "message_lines", "broken_lines", "valid_ticks", "cut_off", copy_of
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import delay_seconds, notional_value, spread, vwap
 from tickloom.functions.times import DAY, HOUR, MINUTE, micros, shift, window_start
+from tickloom.scaling.lookup import Lookup
 
 ROLLUP_GRAINS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
 
@@ -114,7 +115,7 @@ def minutes_of(ticks: DataFrame) -> DataFrame:
     return ticks.select(window_start("event_time", MINUTE).alias("window_start"), "symbol").distinct()
 
 
-def ticks_within(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+def ticks_within(ticks: DataFrame, minutes: Lookup) -> DataFrame:
     """The ticks that count in the KPI rows with the given keys."""
     keyed = ticks.withColumn("window_start", window_start("event_time", MINUTE))
-    return keyed.join(minutes, list(WINDOW_KEY), "left_semi").select(*ticks.columns)
+    return minutes.join(keyed, WINDOW_KEY, "left_semi").select(*ticks.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.ticks import delay_seconds, is_valid, mid_price, notional_value, quality_checks, spread
 from tickloom.functions.times import instant
 from tickloom.operators.parsing import with_tick_fields
-from tickloom.scaling.lookup import broadcast_if_small
+from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import LOADED_TICK, REQUIRED_FIELDS
 
 # Which copy of an event wins: the least in these columns, nulls last. The original was sent first, and
@@ -76,7 +76,7 @@ def merge_changes(candidates: DataFrame, stored: DataFrame, compare: tuple[str,
 
 def _stored_copies(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """With a delivery that is small enough to broadcast, the history is scanned but never shuffled."""
-    return stored.join(broadcast_if_small(candidates.select("event_id")), "event_id", "left_semi")
+    return Lookup.of(candidates.select("event_id")).join(stored, ["event_id"], "left_semi")
 
 
 def _rank(values: list[Column]) -> Column:

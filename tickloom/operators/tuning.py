@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.rules import Rule, measured_rules
 from tickloom.functions.ticks import has_open_quote, hinted, relative_spread
-from tickloom.scaling.lookup import broadcast_if_small
+from tickloom.scaling.lookup import Lookup
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.storage.scratch import materialize
 
@@ -92,7 +92,7 @@ def normal_spreads(ticks: DataFrame, deviations: float = 3, max_passes: int = 10
         for done in range(1, max_passes + 1):
             if state.where(unsettled).isEmpty():
                 break
-            kept = values.join(broadcast_if_small(state.where(unsettled)), "symbol").where(
+            kept = Lookup.of(state.where(unsettled)).join(values, ["symbol"]).where(
                 value.between(least, greatest) & (F.abs(value - mean) <= reach)
             )
             clipped = kept.groupBy("symbol", "quote_count").agg(F.lit(done).alias("rounds"), *statistics)

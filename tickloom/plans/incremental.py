@@ -17,7 +17,7 @@ from tickloom.operators.health import health_at
 from tickloom.operators.kpis import kpi_columns, minutes_of, ticks_within, window_totals
 from tickloom.operators.silver import clean_ticks, merge_changes, silver_rows, unseen_ticks
 from tickloom.plans.gold import rebuild_anomalies, stamped
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import LOADED_TICK
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.storage.scratch import materialize
@@ -57,7 +57,7 @@ def add_to_kpis(
         known = known.unionByName(unseen_ticks(warehouse.read(LATE_ARRIVALS), history))
     new = materialize(unseen_ticks(materialize(clean_ticks(delivery)), known))
 
-    ticks = _in_minutes(known, lookup_table(minutes_of(new))).withColumn("is_new", F.lit(False))
+    ticks = _in_minutes(known, Lookup.of(minutes_of(new))).withColumn("is_new", F.lit(False))
     action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("merge_action")
     totals = window_totals(ticks.unionByName(new.withColumn("is_new", F.lit(True))), MINUTE, action)
     figures = totals.select(*kpi_columns(shift("window_start", MINUTE)), "merge_action")
@@ -100,11 +100,11 @@ def _update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
     touched = added.unionByName(displaced)
-    days, minutes = days_of(SILVER, touched), lookup_table(minutes_of(touched))
+    days, minutes = days_of(SILVER, touched), Lookup.of(minutes_of(touched))
 
     stored = ticks_within(warehouse.read(SILVER, days).select(*LOADED_TICK.names), minutes)
     current = stored.join(displaced.select("event_id"), "event_id", "left_anti").unionByName(added)
-    warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes)
+    warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes.rows)
 
     warehouse.recover(ANOMALIES)
     outdated = materialize(warehouse.read(ANOMALIES, days).join(added.select("event_id"), "event_id", "left_semi"))
@@ -132,8 +132,8 @@ def _displaced(changes: DataFrame) -> DataFrame:
     return changes.where(F.isnotnull("displaces")).select("displaces.*")
 
 
-def _in_minutes(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+def _in_minutes(ticks: DataFrame, minutes: Lookup) -> DataFrame:
     """Like ``ticks_within``, with the minutes' overall range as a plain filter that lets the scan skip files."""
-    bounds = minutes.agg(F.unix_micros(F.min("window_start")), F.unix_micros(shift(F.max("window_start"), MINUTE)))
+    bounds = minutes.rows.agg(F.unix_micros(F.min("window_start")), F.unix_micros(shift(F.max("window_start"), MINUTE)))
     start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first())
     return ticks_within(ticks.where(F.col("event_time").between(start, end)), minutes)

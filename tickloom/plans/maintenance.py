@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, instant
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.plans.gold import stamped
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import RAW_MESSAGE
 from tickloom.settings import Thresholds
 from tickloom.storage.tables import ANOMALIES, BRONZE, Table
@@ -39,7 +39,8 @@ def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BY
     if warehouse.is_streamed(into):
         raise ValueError(f"{warehouse.name_of(into)} belongs to a stream; compact it into another table")
     stored = warehouse.table(BRONZE)
-    layout = lookup_table(_planned_files(stored, target_file_bytes))
+    planned = Lookup.of(_planned_files(stored, target_file_bytes))
+    layout = planned.rows
 
     def check(written: DataFrame) -> None:
         counts = written.groupBy(_DAY).count().join(layout.hint("merge"), _DAY, "full")
@@ -47,7 +48,7 @@ def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BY
             raise RuntimeError(f"compaction changed the row counts; {warehouse.name_of(into)} was left as it was")
 
     # A row's place in its old file spreads equal rows evenly, and stays the same when a task is retried.
-    placed = stored.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index")).join(layout, _DAY)
+    placed = planned.join(stored.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index")), [_DAY])
     new_file = (F.col("first_file") + F.pmod("origin", "files")).cast("int")
     total_files = layout.agg(F.sum("files")).first()[0] or 1
     rows = placed.repartitionById(total_files, new_file).select(*RAW_MESSAGE.names)

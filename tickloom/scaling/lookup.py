@@ -5,31 +5,48 @@ Measuring first saves that shuffle, and nothing is broadcast that has not been m
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.storage.scratch import materialize_and_measure
+
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_VALUE = 16
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
-) -> DataFrame:
-    """Join rows with a materialized ``lookup``, by broadcast if its ``size`` in bytes allows, else by shuffle.
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, with its number of rows and its size in bytes."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Materialize flat rows, measuring them on the way."""
+        stored, measures = materialize_and_measure(rows, count=F.count("*"), size=total_bytes(rows))
+        return cls(stored, **measures)
 
-    The size is measured unless it is given. The lookup's keys must not be null.
-    """
-    if size is None:
-        size = lookup.agg(total_bytes(lookup)).first()[0]
-    if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    # Adaptive execution splits a hot key only if no later step relies on the join's partitioning, and none
-    # can rely on a column that is dropped.
-    packed = F.struct(*keys).alias("_key")
-    return rows.select("*", packed).join(lookup.select("*", packed).drop(*keys), "_key", how).drop("_key")
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``large`` joined with the lookup, by broadcast if it is small, else by shuffle. Null keys match nothing."""
+        if self.is_small:
+            return large.join(F.broadcast(self.rows), list(keys), how)
+        # Adaptive execution splits a hot key only if no later step relies on the join's partitioning, and none
+        # can rely on a column that is dropped.
+        packed = F.struct(*keys).alias("_key")
+        keyed = self.rows.dropna(subset=list(keys)).select("*", packed).drop(*keys)
+        others = (name for name in large.columns if name not in keys)
+        return large.select(*keys, *others, packed).join(keyed, "_key", how).drop("_key")
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -41,8 +58,3 @@ def total_bytes(rows: DataFrame) -> Column:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which a lookup is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

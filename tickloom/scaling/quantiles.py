@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.scaling.lookup import lookup_table
+from tickloom.scaling.lookup import Lookup
 
 _ACCURACY = 10_000
 
@@ -24,7 +24,7 @@ def exact_percentiles(
     with nothing else gives no row. Keys must not be null. ``accuracy`` affects cost, not results.
     """
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    bracketed = rows.join(lookup_table(_brackets(rows, keys, wanted, accuracy)), list(keys))
+    bracketed = Lookup.of(_brackets(rows, keys, wanted, accuracy)).join(rows, keys)
 
     # Values below a bracket are counted as one null; values above it do not matter.
     candidates = [
