@@ -13,7 +13,7 @@ from tickloom.jobs.catalog import JOBS
 from tickloom.operators import dashboards
 from tickloom.plans.flow import LAYERS, SOURCE_MODES, Flow, ingestion, run_flow
 from tickloom.plans.maintenance import TARGET_FILE_BYTES, backfill_anomalies, compact_bronze
-from tickloom.plans.validation import validate
+from tickloom.plans.validation import inventory, validate
 from tickloom.session import get_session
 from tickloom.settings import DEFAULT_THRESHOLDS, Broker, Thresholds
 from tickloom.sinks.files import EVENTS_PER_CHUNK, write_tick_files
@@ -28,6 +28,7 @@ _BOARDS = {
     "trend": (KPIS, dashboards.kpi_trend),
     "anomalies": (ANOMALIES, dashboards.anomaly_list),
     "anomaly-counts": (ANOMALIES, dashboards.anomaly_counts),
+    "symbol-anomalies": (ANOMALIES, dashboards.symbol_anomalies),
 }
 
 
@@ -72,6 +73,11 @@ def _validate(options: argparse.Namespace) -> int:
     return int(bool(validation.missing_tables) or summary.silver_rows != summary.distinct_event_ids)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """List the tables with their rows, files and bytes."""
+    _show(inventory(_warehouse(options)), options)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Show one of the dashboard's data sets."""
     table, view = _BOARDS[options.board]
@@ -180,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_run, warehouse, source, broker, rules).add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     command(_follow, warehouse, source, broker, rules).add_argument("--every", help="keep running, e.g. '30 seconds'")
     command(_validate, warehouse, output)
+    command(_tables, warehouse, output)
     command(_dashboard, warehouse, output).add_argument("board", choices=_BOARDS)
     command(_backfill, warehouse, rules).add_argument("day", type=date.fromisoformat)
     compact = command(_compact, warehouse, output)

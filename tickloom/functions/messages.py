@@ -21,6 +21,7 @@ _JSON_OPTIONS = {
 
 # Spark's casts also take "1.5d", "NaN", padded numbers and bare years, so text must match these first.
 _INTEGER = r"[+-]?\d+"
+_SHORT_DECIMAL = r"\d{1,18}\.\d{1,18}"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -44,8 +45,9 @@ def is_readable(fields: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """A finite decimal number, with or without exponent; else null."""
-    number = F.when(_is(text, _NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = text.try_cast("double")
+    # The usual form cannot overflow, which spares it a second conversion.
+    return F.when(_is(text, _SHORT_DECIMAL) | (_is(text, _NUMBER) & (F.abs(number) <= sys.float_info.max)), number)
 
 
 def read_integer(text: Column) -> Column:

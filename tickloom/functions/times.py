@@ -18,6 +18,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """A span as the text that Spark's windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since the epoch; a time without zone is taken as UTC."""
     return micros((moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)) - _EPOCH)

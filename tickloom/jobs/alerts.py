@@ -20,6 +20,11 @@ def relative_volume_spikes(spark: SparkSession, archive: str) -> DataFrame:
     return detectors.volume_outliers(tick_history(spark, archive))
 
 
+def adaptive_anomalies(spark: SparkSession, archive: str) -> DataFrame:
+    """Volumes and spreads above the 99th percentile of their symbol's previous trading day."""
+    return detectors.beyond_previous_day(tick_history(spark, archive))
+
+
 def anomaly_context(spark: SparkSession, archive: str) -> DataFrame:
     """Trading in the minute before and after each volume spike."""
     return detectors.spike_surroundings(tick_history(spark, archive))

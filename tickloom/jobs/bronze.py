@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, instant, window_number
 from tickloom.jobs.common import ARCHIVE_CLOSE, ARCHIVE_OPEN, broker_records, raw_messages, tick_files
-from tickloom.jobs.flows import scratch_flow
-from tickloom.operators.summaries import summarize_bronze
 from tickloom.operators.parsing import with_tick_fields
-from tickloom.plans.flow import run_flow
-from tickloom.plans.maintenance import compact_bronze
+from tickloom.operators.summaries import summarize_bronze
+from tickloom.plans.flow import Flow, run_flow
+from tickloom.plans.maintenance import TARGET_FILE_BYTES, compact_bronze
+from tickloom.settings import Broker
 from tickloom.sources.archive import archive_path
 from tickloom.sources.replay import Replay, land_files
 from tickloom.storage.scratch import scratch_folder
@@ -24,21 +24,21 @@ from tickloom.streaming.runner import drain
 
 def bronze_ingest_files(spark: SparkSession, archive: str) -> DataFrame:
     """Land the archived tick files, stream them into bronze, and return its rows with each message's event id."""
-    flow = scratch_flow(spark)
+    flow = Flow.scratch(spark)
     land_files(tick_files(spark, archive), flow.landing)
     bronze = run_flow(spark, flow, stop_after="bronze").read(BRONZE)
     return with_tick_fields(bronze, fields=["event_id"]).select(*bronze.columns, "event_id")
 
 
-def bronze_ingest_kafka(spark: SparkSession, archive: str) -> DataFrame:
-    """Stream the archived broker records into bronze with payload and position, and return its rows."""
-    flow = scratch_flow(spark, source_mode="kafka", record_archive=archive_path(archive, "kafka_ticks"))
+def bronze_ingest_kafka(spark: SparkSession, archive: str, *, broker: Broker | None = None) -> DataFrame:
+    """Stream a broker's records, or else the archived ones, into bronze with payload and position."""
+    flow = Flow.scratch(spark, source_mode="kafka", broker=broker, record_archive=archive_path(archive, "kafka_ticks"))
     return run_flow(spark, flow, stop_after="bronze").read(BRONZE)
 
 
 def bronze_restart_files(spark: SparkSession, archive: str) -> DataFrame:
     """Rehearse four nightly file loads, the last with nothing new, and count the rows per load and key."""
-    files, flow = tick_files(spark, archive), scratch_flow(spark)
+    files, flow = tick_files(spark, archive), Flow.scratch(spark)
     first, second, third, fourth = (ARCHIVE_OPEN + night * DAY for night in (1, 2, 3, 4))
     by_first, by_second = (F.col("modified_time") < instant(night) for night in (first, second))
     for clock, uploaded in {first: by_first, second: by_second & ~by_first, third: ~by_second}.items():
@@ -57,15 +57,14 @@ def bronze_restart_kafka(spark: SparkSession, archive: str) -> DataFrame:
     folder = scratch_folder(spark, "ticks")
     warehouse = Warehouse(spark, str(folder), folder.name)
     first_clock = ARCHIVE_OPEN + DAY + 18 * HOUR
-    replay = Replay(broker_records(spark, archive), "kafka_timestamp", cuts=[first_clock])
-    for _, clock in zip(replay, (first_clock, ARCHIVE_CLOSE)):
-        drain(spark, record_ingestion(warehouse, replay.stream, clock))
-
     commits = warehouse.progress_folder(BRONZE.name).removeprefix(f"{folder}/") + "/commits"
-    if batches := [int(name) for name in (folder / commits).names() if name.isdigit()]:
-        folder.remove(f"{commits}/{max(batches)}")
-    for clock in (ARCHIVE_CLOSE + HOUR, ARCHIVE_CLOSE + 2 * HOUR):
-        drain(spark, record_ingestion(warehouse, replay.stream, clock))
+    with Replay(broker_records(spark, archive), "kafka_timestamp", cuts=[first_clock]) as replay:
+        for _, clock in zip(replay, (first_clock, ARCHIVE_CLOSE), strict=True):
+            drain(spark, record_ingestion(warehouse, replay.stream, clock))
+        last_batch = max(int(name) for name in (folder.path / commits).names() if name.isdigit())
+        folder.remove(f"{commits}/{last_batch}")
+        for clock in (ARCHIVE_CLOSE + HOUR, ARCHIVE_CLOSE + 2 * HOUR):
+            drain(spark, record_ingestion(warehouse, replay.stream, clock))
 
     partitions = warehouse.read(BRONZE).groupBy("topic", "kafka_partition")
     return partitions.agg(
@@ -82,11 +81,11 @@ def bronze_summary(spark: SparkSession, archive: str) -> DataFrame:
     return summarize_bronze(raw_messages(spark, archive))
 
 
-def bronze_compaction(spark: SparkSession, archive: str) -> DataFrame:
+def bronze_compaction(spark: SparkSession, archive: str, *, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store the archived landing table in hourly files, compact it, and describe each day before and after."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(BRONZE, _in_hourly_files(raw_messages(spark, archive)), arranged=True)
-    return compact_bronze(warehouse)
+    return compact_bronze(warehouse, target_file_bytes)
 
 
 def _in_hourly_files(bronze: DataFrame) -> DataFrame:

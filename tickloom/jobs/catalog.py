@@ -1,4 +1,4 @@
-"""The ready-made jobs by name."""
+"""The ready-made jobs by name: every public function of the job modules."""
 
 import inspect
 from collections.abc import Callable
@@ -13,8 +13,5 @@ JOBS: dict[str, Job] = {
     name: job
     for module in (flows, bronze, silver, gold, exports, audits, market, alerts, streams, models)
     for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters) == ["spark", "archive"]
+    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tickloom.jobs.common import new_delivery, tick_history
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.schemas import TICK_FIELDS
-from tickloom.sinks.files import write_tick_files
+from tickloom.sinks.files import EVENTS_PER_CHUNK, write_tick_files
 from tickloom.sinks.kafka import RECORD_COLUMNS, publish_ticks
 from tickloom.sources.files import read_lines
 from tickloom.storage.scratch import scratch_folder
 
 
-def export_tick_files(spark: SparkSession, archive: str) -> DataFrame:
+def export_tick_files(spark: SparkSession, archive: str, *, events_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
     """Write the new delivery as chunked JSON-lines files, and return the ticks that the files hold."""
     folder = str(scratch_folder(spark, "export"))
-    write_tick_files(new_delivery(spark, archive), folder)
+    write_tick_files(new_delivery(spark, archive), folder, events_per_chunk)
     return with_tick_fields(read_lines(spark, folder), "line").select(*TICK_FIELDS)
 
 

@@ -1,6 +1,7 @@
 """Whole runs from a source to gold."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,38 +12,34 @@ from tickloom.operators.dashboards import kpi_figures
 from tickloom.plans.flow import Flow, run_flow
 from tickloom.plans.gold import rebuild_gold
 from tickloom.plans.silver import rebuild_silver
-from tickloom.plans.validation import validate
+from tickloom.plans.validation import inventory, validate
+from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.sources.archive import archive_path
 from tickloom.sources.replay import land_files
-from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import ANOMALIES, BRONZE, HEALTH, KPIS, RECENT_ANOMALIES, SILVER, SYMBOL_COUNTS
 from tickloom.storage.warehouse import Warehouse
 
 
-def scratch_flow(spark: SparkSession, **settings: object) -> Flow:
-    """A flow with the given settings in a new scratch location."""
-    folder = scratch_folder(spark, "ticks")
-    return Flow(str(folder), folder.name, **settings)
-
-
-def full_run_files(spark: SparkSession, archive: str) -> DataFrame:
+def full_run_files(
+    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Land the archived tick files, run all layers at the close, and return the health table."""
-    flow = scratch_flow(spark, clock=ARCHIVE_CLOSE)
+    flow = Flow.scratch(spark, thresholds=thresholds, clock=clock)
     land_files(tick_files(spark, archive), flow.landing)
     return run_flow(spark, flow).read(HEALTH)
 
 
-def full_run_kafka(spark: SparkSession, archive: str) -> DataFrame:
+def full_run_kafka(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Replay the archived broker records through all layers, and return the anomaly table."""
     records = archive_path(archive, "kafka_ticks")
-    flow = scratch_flow(spark, source_mode="kafka", record_archive=records, use_broker_time=True)
+    flow = Flow.scratch(spark, source_mode="kafka", record_archive=records, use_broker_time=True, thresholds=thresholds)
     return run_flow(spark, flow).read(ANOMALIES)
 
 
 def full_run_restart(spark: SparkSession, archive: str) -> DataFrame:
     """Rehearse two daily runs, of which the second stops after silver and is started again; return the KPIs."""
     files = tick_files(spark, archive)
-    yesterday = scratch_flow(spark, clock=ARCHIVE_CLOSE - DAY)
+    yesterday = Flow.scratch(spark, clock=ARCHIVE_CLOSE - DAY)
     uploaded_by_then = F.col("modified_time") < instant(yesterday.clock)
     land_files(files.where(uploaded_by_then), yesterday.landing)
     run_flow(spark, yesterday)
@@ -58,10 +55,20 @@ def validation_report(spark: SparkSession, archive: str) -> DataFrame:
 
     The per-symbol counts and the newest anomalies are stored beside them as audit tables.
     """
-    warehouse = Warehouse.scratch(spark)
-    rebuild_silver(warehouse, warehouse.replace(BRONZE, raw_messages(spark, archive), arranged=True))
-    rebuild_gold(warehouse, warehouse.read(SILVER))
+    warehouse = _all_layers(spark, archive)
     validation = validate(warehouse)
     warehouse.replace(SYMBOL_COUNTS, validation.symbol_counts)
     warehouse.replace(RECENT_ANOMALIES, validation.newest_anomalies)
     return validation.summary
+
+
+def table_inventory(spark: SparkSession, archive: str) -> DataFrame:
+    """Build all layers from the archived landing table, and list each table's rows, files and bytes."""
+    return inventory(_all_layers(spark, archive))
+
+
+def _all_layers(spark: SparkSession, archive: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    rebuild_silver(warehouse, warehouse.replace(BRONZE, raw_messages(spark, archive), arranged=True))
+    rebuild_gold(warehouse, warehouse.read(SILVER))
+    return warehouse

@@ -1,5 +1,7 @@
 """Building and updating the gold tables, and serving the dashboard from them."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import DAY
@@ -10,7 +12,7 @@ from tickloom.operators.kpis import symbol_kpis
 from tickloom.plans.gold import gold_fill, rebuild_anomalies, rebuild_gold, rebuild_health, rebuild_kpis
 from tickloom.plans.incremental import add_to_kpis, with_merge_action
 from tickloom.plans.maintenance import backfill_anomalies
-from tickloom.settings import Thresholds
+from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.storage.tables import ANOMALIES, KPIS
 from tickloom.storage.warehouse import Warehouse
 
@@ -23,20 +25,22 @@ def gold_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
     return rebuild_kpis(Warehouse.scratch(spark), tick_history(spark, archive))
 
 
-def gold_anomalies(spark: SparkSession, archive: str) -> DataFrame:
+def gold_anomalies(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Build and return the table of ticks that break the volume, spread, delay or price-jump rule."""
-    return rebuild_anomalies(Warehouse.scratch(spark), tick_history(spark, archive))
+    return rebuild_anomalies(Warehouse.scratch(spark), tick_history(spark, archive), thresholds)
 
 
-def gold_market_health(spark: SparkSession, archive: str) -> DataFrame:
+def gold_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
     """Build and return the table of each symbol's last price, totals and freshness at the close."""
-    return rebuild_health(Warehouse.scratch(spark), tick_history(spark, archive), clock=ARCHIVE_CLOSE)
+    return rebuild_health(Warehouse.scratch(spark), tick_history(spark, archive), clock=clock)
 
 
-def gold_refresh(spark: SparkSession, archive: str) -> DataFrame:
+def gold_refresh(
+    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Rebuild all three gold tables, and return how full each one is."""
     warehouse = Warehouse.scratch(spark)
-    rebuild_gold(warehouse, tick_history(spark, archive), clock=ARCHIVE_CLOSE)
+    rebuild_gold(warehouse, tick_history(spark, archive), thresholds, clock)
     return gold_fill(warehouse)
 
 
@@ -47,11 +51,13 @@ def kpi_late_upsert(spark: SparkSession, archive: str) -> DataFrame:
     return add_to_kpis(warehouse, history, new_delivery(spark, archive))
 
 
-def anomaly_backfill_day(spark: SparkSession, archive: str) -> DataFrame:
-    """Store the anomalies by day, redo the middle day with other thresholds, and return the whole table."""
+def anomaly_backfill_day(
+    spark: SparkSession, archive: str, *, day: date = BACKFILL_DAY, thresholds: Thresholds = BACKFILL_THRESHOLDS
+) -> DataFrame:
+    """Store the anomalies by day, redo one day with other thresholds, and return the whole table."""
     warehouse, ticks = Warehouse.scratch(spark), tick_history(spark, archive)
     rebuild_anomalies(warehouse, ticks)
-    backfill_anomalies(warehouse, ticks, BACKFILL_DAY, BACKFILL_THRESHOLDS)
+    backfill_anomalies(warehouse, ticks, day, thresholds)
     return warehouse.table(ANOMALIES).drop("gold_processed_time")
 
 
@@ -75,6 +81,11 @@ def dashboard_anomaly_counts(spark: SparkSession, archive: str) -> DataFrame:
     return dashboards.anomaly_counts(gold_anomalies(spark, archive))
 
 
+def anomalies_per_symbol(spark: SparkSession, archive: str) -> DataFrame:
+    """The symbols with anomalies, worst first."""
+    return dashboards.symbol_anomalies(detect_anomalies(tick_history(spark, archive)))
+
+
 def recent_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """The 25 newest anomalies."""
     return dashboards.newest_anomalies(detect_anomalies(tick_history(spark, archive)))

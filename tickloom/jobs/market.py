@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.common import tick_history
-from tickloom.operators import comovement, prices, quotes
+from tickloom.operators import comovement, prices, quotes, trade_flow
 from tickloom.operators.best_quotes import best_quotes
 from tickloom.operators.kpis import rolled_up_kpis
 
@@ -58,6 +58,21 @@ def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:
     return quotes.hourly_weighted_spread(tick_history(spark, archive))
 
 
+def order_flow(spark: SparkSession, archive: str) -> DataFrame:
+    """The volume that buyers and sellers started, per symbol and minute."""
+    return trade_flow.signed_volumes(tick_history(spark, archive))
+
+
+def volume_bars(spark: SparkSession, archive: str) -> DataFrame:
+    """Fifty candlesticks of equal volume per symbol and day."""
+    return trade_flow.equal_volume_bars(tick_history(spark, archive))
+
+
+def intraday_drawdown(spark: SparkSession, archive: str) -> DataFrame:
+    """Each symbol's deepest fall from its high so far, per day."""
+    return trade_flow.deepest_falls(tick_history(spark, archive))
+
+
 def symbol_correlation(spark: SparkSession, archive: str) -> DataFrame:
     """How closely the five-minute returns of every two symbols move together."""
     return comovement.correlations(comovement.pair_sums(comovement.bar_returns(tick_history(spark, archive))))

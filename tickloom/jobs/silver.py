@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.common import new_delivery, raw_messages, tick_history
-from tickloom.operators import parsing
+from tickloom.operators import parsing, rejects
 from tickloom.operators.summaries import summarize_silver, symbol_counts
 from tickloom.plans.incremental import merge_into_silver, with_merge_action
 from tickloom.plans.silver import rebuild_silver, split_rejects
@@ -34,6 +34,11 @@ def parse_debug_profile(spark: SparkSession, archive: str) -> DataFrame:
     return parsing.strict_parse_profile(bronze)
 
 
+def parse_debug_sample(spark: SparkSession, archive: str) -> DataFrame:
+    """Twenty strictly parsed messages, with the time as text and as parsed, to see why a feed does not parse."""
+    return parsing.strict_parse_sample(raw_messages(spark, archive))
+
+
 def parsed_sample(spark: SparkSession, archive: str) -> DataFrame:
     """Twenty parsed messages, for a quick look at a landing table of any size."""
     return parsing.parse_sample(raw_messages(spark, archive))
@@ -51,6 +56,16 @@ def silver_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     return split_rejects(Warehouse.scratch(spark), raw_messages(spark, archive))
 
 
+def quarantine_repair(spark: SparkSession, archive: str) -> DataFrame:
+    """The rejected messages that can be mended from their own content, as a delivery for silver."""
+    return rejects.repaired_ticks(raw_messages(spark, archive))
+
+
+def lost_events(spark: SparkSession, archive: str) -> DataFrame:
+    """Events that never arrived in a valid copy, to be requested again."""
+    return rejects.unrecovered_events(raw_messages(spark, archive))
+
+
 def silver_incremental_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Store the tick history, merge the new delivery into it, and return it with what happened to each row."""
     warehouse = Warehouse.scratch(spark)

@@ -4,7 +4,9 @@ The archive arrives in several deliveries. After each the job runs until it has
 later delivery also exercises a restart from saved progress. The final table is returned.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,87 +14,100 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.jobs.common import ARCHIVE_CLOSE, broker_records, raw_messages, tick_files, tick_history
 from tickloom.operators.dashboards import kpi_figures
+from tickloom.operators.parsing import parse_ticks
+from tickloom.plans.incremental import absorb_ticks
+from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.sources.replay import Replay
 from tickloom.storage import tables
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.bronze import record_ingestion
-from tickloom.streaming.final_minutes import final_kpis
+from tickloom.streaming.final_minutes import ALLOWED_LATENESS, final_kpis
 from tickloom.streaming.gold import live_anomalies, live_health, live_kpis, live_sliding_vwap
 from tickloom.streaming.monitors import live_silences, live_source_matches
 from tickloom.streaming.runner import drain
 from tickloom.streaming.silver import append_only_silver, silver_and_gold
 
+# A replay copies its rows, so each job replays only the columns that it reads.
+_TIMES = ("symbol", "event_time", "ingestion_time")
+_TRADES = (*_TIMES, "price", "volume")
+_QUOTED_TRADES = (*_TRADES, "bid", "ask")
+_EVENTS = (*_QUOTED_TRADES, "event_id", "sequence_number", "anomaly_hint")
+
 
 def stream_silver(spark: SparkSession, archive: str) -> DataFrame:
     """Clean raw messages continuously, appending each event once."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(raw_messages(spark, archive), "ingestion_time")
-    _play(spark, replay, append_only_silver(warehouse, replay.stream))
-    return warehouse.read(tables.SILVER)
+    messages = raw_messages(spark, archive).drop("source_timestamp", "message_key")
+    return _played(messages, messages.columns, append_only_silver).read(tables.SILVER)
 
 
 def stream_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the minute figures current as clean ticks arrive, late ones included."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, live_kpis(warehouse, replay.stream))
-    return warehouse.read(tables.KPIS)
+    return _played(tick_history(spark, archive), _QUOTED_TRADES, live_kpis).read(tables.KPIS)
 
 
-def stream_anomalies(spark: SparkSession, archive: str) -> DataFrame:
+def stream_anomalies(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Raise each anomaly alert exactly once as clean ticks arrive."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, live_anomalies(warehouse, replay.stream))
-    return warehouse.read(tables.ANOMALIES)
+    job = partial(live_anomalies, thresholds=thresholds)
+    return _played(tick_history(spark, archive), _EVENTS, job).read(tables.ANOMALIES)
 
 
-def stream_market_health(spark: SparkSession, archive: str) -> DataFrame:
+def stream_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
     """Keep each symbol's last price, totals and freshness current as clean ticks arrive."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, live_health(warehouse, replay.stream, clock=ARCHIVE_CLOSE))
-    return warehouse.read(tables.HEALTH)
+    return _played(tick_history(spark, archive), _EVENTS, partial(live_health, clock=clock)).read(tables.HEALTH)
 
 
 def stream_sliding_vwap(spark: SparkSession, archive: str) -> DataFrame:
     """Keep a five-minute VWAP and volume per symbol, advancing every minute."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, live_sliding_vwap(warehouse, replay.stream))
-    return warehouse.read(tables.SLIDING_VWAP)
+    return _played(tick_history(spark, archive), _TRADES, live_sliding_vwap).read(tables.SLIDING_VWAP)
 
 
-def stream_stale_alerts(spark: SparkSession, archive: str) -> DataFrame:
+def stream_stale_alerts(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
     """Track silences of over five minutes per symbol, correcting them when late ticks arrive."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, live_silences(warehouse, replay.stream, clock=ARCHIVE_CLOSE))
-    return warehouse.read(tables.SILENT_SPELLS)
+    return _played(tick_history(spark, archive), _TIMES, partial(live_silences, clock=clock)).read(tables.SILENT_SPELLS)
 
 
-def stream_final_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def stream_final_kpis(spark: SparkSession, archive: str, *, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Publish each minute's figures once, after two minutes of allowed lateness, and set later ticks aside."""
-    warehouse, replay = Warehouse.scratch(spark), _tick_replay(spark, archive)
-    _play(spark, replay, final_kpis(warehouse, replay.stream))
-    return warehouse.read(tables.FINAL_KPIS)
+    job = partial(final_kpis, allowance=allowance)
+    return _played(tick_history(spark, archive), _EVENTS, job).read(tables.FINAL_KPIS)
 
 
 def stream_source_match(spark: SparkSession, archive: str) -> DataFrame:
     """Match events across the broker and file streams, and measure how far the files trail."""
     warehouse = Warehouse.scratch(spark)
-    records = Replay(broker_records(spark, archive), "kafka_timestamp")
-    files = Replay(tick_files(spark, archive), "modified_time")
-    _play(spark, zip_longest(records, files), live_source_matches(warehouse, records.stream, files.stream))
+    with (
+        Replay(broker_records(spark, archive).select("kafka_timestamp", "kafka_value"), "kafka_timestamp") as records,
+        Replay(tick_files(spark, archive), "modified_time") as files,
+    ):
+        job = live_source_matches(warehouse, records.stream, files.stream)
+        for _ in zip_longest(records, files):
+            drain(spark, job)
     return warehouse.read(tables.SOURCE_MATCHES)
 
 
-def stream_kafka_to_gold(spark: SparkSession, archive: str) -> DataFrame:
+def stream_kafka_to_gold(
+    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Run bronze, silver and gold continuously from the broker, and return the minute figures."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(broker_records(spark, archive), "kafka_timestamp")
-    landing = record_ingestion(warehouse, replay.stream, use_broker_time=True)
-    _play(spark, replay, landing, silver_and_gold(warehouse, clock=ARCHIVE_CLOSE))
+    warehouse = Warehouse.scratch(spark)
+    with Replay(broker_records(spark, archive), "kafka_timestamp") as replay:
+        landing = record_ingestion(warehouse, replay.stream, use_broker_time=True)
+        refining = silver_and_gold(warehouse, thresholds, clock)
+        for _ in replay:
+            drain(spark, landing, refining)
+    if not warehouse.exists(tables.KPIS):
+        # Without records there was no batch to create the tables.
+        absorb_ticks(warehouse, parse_ticks(warehouse.read(tables.BRONZE)), thresholds, clock)
     return kpi_figures(warehouse.read(tables.KPIS))
 
 
-def _tick_replay(spark: SparkSession, archive: str) -> Replay:
-    return Replay(tick_history(spark, archive), "ingestion_time")
-
-
-def _play(spark: SparkSession, deliveries: Iterable, *jobs: DataStreamWriter) -> None:
-    for _ in deliveries:
-        drain(spark, *jobs)
+def _played(
+    rows: DataFrame, columns: Sequence[str], job: Callable[[Warehouse, DataFrame], DataStreamWriter]
+) -> Warehouse:
+    """A scratch warehouse after a job has taken in the rows in the order of their loading."""
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    with Replay(rows.select(*columns), "ingestion_time") as replay:
+        writer = job(warehouse, replay.stream)
+        for _ in replay:
+            drain(warehouse.spark, writer)
+    return warehouse

@@ -47,7 +47,7 @@ def outlier_scores(ticks: DataFrame, *carried: Column) -> DataFrame:
 
     z_scores = ((F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale") for name in _SIGNALS)
     length = F.sqrt(sum(F.greatest(z_score, F.lit(0.0)) ** 2 for z_score in z_scores))
-    scored = Lookup.of(_norms(signals)).join(signals, ["symbol"])
+    scored = Lookup(_norms(signals)).join(signals, ["symbol"])
     return scored.select("event_id", "symbol", length.alias("outlier_score"), *extra)
 
 

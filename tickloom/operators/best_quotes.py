@@ -5,14 +5,11 @@ time; each block is handed the few quotes that reach into it from outside, and i
 order. The cost does not depend on the number of exchanges, and no symbol or instant is bound to one task.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote
@@ -22,7 +19,6 @@ from tickloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_TRADE = ["event_id", "symbol", "event_time", "price"]
 _QUOTE = [*TRADE_ORDER, "bid", "ask"]
 _RESULT = (
     "event_id string, symbol string, event_time timestamp, price double, "
@@ -36,77 +32,66 @@ def best_quotes(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     A quote is a tick with a known exchange and a positive bid that does not exceed its ask. Quotes of the
     trade's own instant count, its own included.
     """
-    ticks = ticks.select("symbol", "exchange", "price", *_QUOTE)
+    ticks = ticks.select("symbol", F.when(has_sound_quote(), F.col("exchange")).alias("quoted_on"), "price", *_QUOTE)
     blocks = Blocks(ticks, ["symbol", "event_time"])
     placed = blocks.deal(ticks)
     own = placed.select(*ticks.columns, BLOCK, F.lit(True).alias("is_own"))
-    gathered = own.unionByName(_reaching_quotes(placed, blocks, max_age), allowMissingColumns=True).repartition(BLOCK)
-
-    # A tick appears once as a quote and once as a trade, so that all quotes of an instant precede its trades.
-    timeline = (
-        gathered.withColumn("is_trade", F.explode(F.lit([False, True])))
-        .where(F.when(F.col("is_trade"), F.col("is_own")).otherwise(_is_quote()))
-        .sortWithinPartitions(BLOCK, "symbol", "event_time", "is_trade", *TRADE_ORDER[1:])
-        .select(*_TRADE, BLOCK, "is_trade", "exchange", "bid", "ask")
-    )
-    best = timeline.mapInArrow(partial(_sweep, max_age=micros(max_age)), _RESULT)
+    gathered = blocks.gather(own.unionByName(_reaching_quotes(placed, blocks, max_age), allowMissingColumns=True))
+    age = micros(max_age)
+    best = gathered.groupBy(BLOCK).applyInArrow(lambda block: _sweep(block, age), _RESULT)
     return best.withColumn("outside_quote", ~F.col("price").between(F.col("best_bid"), F.col("best_ask")))
 
 
-def _is_quote() -> Column:
-    return F.col("exchange").isNotNull() & has_sound_quote()
-
-
 def _reaching_quotes(placed: DataFrame, blocks: Blocks, max_age: timedelta) -> DataFrame:
     """Each block's last quote per exchange, addressed to the blocks up to its expiry or its successor's block."""
-    quotes = placed.where(_is_quote()).withColumn("expiry", shift("event_time", max_age))
+    quotes = placed.where(F.isnotnull("quoted_on")).withColumn("expiry", shift("event_time", max_age))
     last_quotes = (
         blocks.span(quotes, ["symbol", "expiry"], first="expires_from", last="expires_in")
+        # Behind a generator, the test is not pushed down, which would repeat both searches inside it.
         .select("*", F.explode(F.array(F.col(FIRST) < F.col("expires_in"))).alias("reaches_out"))
         .where("reaches_out")
-        .groupBy("symbol", "exchange", FIRST)
+        .groupBy("symbol", "quoted_on", FIRST)
         .agg(F.max(F.struct(*_QUOTE)).alias("quote"), F.max("expires_in").alias("expires_in"))
     )
-    successor = F.lead(FIRST).over(Window.partitionBy("symbol", "exchange").orderBy(FIRST))
+    successor = F.lead(FIRST).over(Window.partitionBy("symbol", "quoted_on").orderBy(FIRST))
     standing = last_quotes.withColumn("until", F.least("expires_in", successor))
-    return standing.select("symbol", "exchange", "quote.*", F.explode(F.sequence(FIRST, "until")).alias(BLOCK))
-
-
-def _sweep(batches: Iterator[pa.RecordBatch], max_age: int) -> Iterator[pa.RecordBatch]:
-    """Answer the trades of a sorted timeline. Only the quotes that still stand are kept from batch to batch."""
-    standing = []
-    for batch in batches:
-        rows = pa.concat_batches([*standing, batch])
-        is_trade = rows["is_trade"].to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(~is_trade)
-        quotes = rows.take(starts)
-        ends = np.minimum(_expiries(rows, starts, max_age), _successors(quotes, starts, len(rows)))
-        standing = [quotes.filter(ends == len(rows))]
-
-        counts = np.cumsum(~is_trade - np.bincount(ends, minlength=len(rows) + 1)[:-1])[is_trade]
-        bids = _covering_max(starts, ends, quotes["bid"].to_numpy(), len(rows))[is_trade]
-        asks = -_covering_max(starts, ends, -quotes["ask"].to_numpy(), len(rows))[is_trade]
-        yield (
-            rows.select(_TRADE)
-            .filter(is_trade)
-            .append_column("exchange_count", pa.array(counts, pa.int64()))
-            .append_column("best_bid", pa.array(bids, mask=counts == 0))
-            .append_column("best_ask", pa.array(asks, mask=counts == 0))
-        )
-
-
-def _expiries(rows: pa.RecordBatch, starts: np.ndarray, max_age: int) -> np.ndarray:
-    """For the quotes at ``starts``: the first row that is too late for each, or of another symbol or block."""
-    symbols = pc.dictionary_encode(rows["symbol"]).indices.to_numpy()
-    same_group = (np.diff(symbols) == 0) & (np.diff(rows[BLOCK].to_numpy()) == 0)
-    steps = np.where(same_group, np.diff(rows["event_time"].cast(pa.int64()).to_numpy()), max_age + 1)
-    clock = np.concatenate([[0], np.cumsum(np.minimum(steps, max_age + 1))])
-    return np.searchsorted(clock, clock[starts] + max_age, side="right")
-
-
-def _successors(quotes: pa.RecordBatch, starts: np.ndarray, size: int) -> np.ndarray:
-    """For the quotes at ``starts``: the row of the same exchange's next quote, or ``size`` if there is none."""
-    exchanges = pc.dictionary_encode(quotes["exchange"]).indices.to_numpy()
+    return standing.select("symbol", "quoted_on", "quote.*", F.explode(F.sequence(FIRST, "until")).alias(BLOCK))
+
+
+def _sweep(block: pa.Table, max_age: int) -> pa.Table:
+    """Answer a block's own trades. In trade order, each quote stands for one unbroken range of rows."""
+    rows = block.sort_by([(name, "ascending") for name in ("symbol", *TRADE_ORDER)], null_placement="at_start")
+    is_quote = rows["quoted_on"].is_valid()
+    quotes, clock, size = rows.filter(is_quote), _clock(rows, max_age), len(rows)
+    quoted_at = clock[is_quote.to_numpy()]
+    starts = np.searchsorted(clock, quoted_at)
+    ends = np.minimum(np.searchsorted(clock, quoted_at + max_age, side="right"), _successors(quotes, starts, size))
+
+    counts = np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1]
+    bids = _covering_max(starts, ends, quotes["bid"].to_numpy(), size)
+    asks = -_covering_max(starts, ends, -quotes["ask"].to_numpy(), size)
+    answers = {
+        "event_id": rows["event_id"],
+        "symbol": rows["symbol"],
+        "event_time": rows["event_time"].cast(pa.timestamp("us", "UTC")),
+        "price": rows["price"],
+        "exchange_count": counts,
+        "best_bid": pa.array(bids, mask=counts == 0),
+        "best_ask": pa.array(asks, mask=counts == 0),
+    }
+    return pa.table(answers).filter(rows["is_own"])
+
+
+def _clock(rows: pa.Table, max_age: int) -> np.ndarray:
+    """The rows' times on one rising scale, on which a change of symbol lets every quote expire."""
+    elapsed = np.diff(rows["event_time"].cast(pa.int64()).to_numpy())
+    steps = np.where(np.diff(_codes(rows["symbol"])) == 0, np.minimum(elapsed, max_age + 1), max_age + 1)
+    return np.concatenate([[0], np.cumsum(steps)])
+
+
+def _successors(quotes: pa.Table, starts: np.ndarray, size: int) -> np.ndarray:
+    """For each quote, where the same exchange's next quote starts, or ``size`` if there is none."""
+    exchanges = _codes(quotes["quoted_on"])
     order = np.argsort(exchanges, kind="stable")
     followed = exchanges[order[:-1]] == exchanges[order[1:]]
     successors = np.full(len(starts), size)
@@ -114,6 +99,10 @@ def _successors(quotes: pa.RecordBatch, starts: np.ndarray, size: int) -> np.nda
     return successors
 
 
+def _codes(texts: pa.ChunkedArray) -> np.ndarray:
+    return texts.combine_chunks().dictionary_encode().indices.to_numpy()
+
+
 def _covering_max(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` rows, the greatest value whose range ``[start, end)`` covers it.
 

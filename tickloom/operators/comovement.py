@@ -15,8 +15,8 @@ from tickloom.scaling.quantiles import exact_percentiles
 from tickloom.storage.scratch import materialize
 
 # A tile of the returns matrix spans two panels of about this many symbols, and this many bars.
-PANEL_SYMBOLS = 256
-TILE_BARS = 4096
+PANEL_SYMBOLS = 128
+TILE_BARS = 2048
 
 # A variance below this share of the sum of squares is rounding noise: the values are all equal.
 _NOISE = 1e-13
@@ -93,8 +93,8 @@ def correlations(sums: DataFrame, min_shared: int = 3) -> DataFrame:
 def linked_groups(ticks: DataFrame, min_correlation: float = 0.7, min_shared: int = 15) -> DataFrame:
     """Every symbol with the group that chains of strong correlations tie it to, named by its least symbol."""
     pairs = correlations(pair_sums(bar_returns(ticks)), min_shared).where(F.col("correlation") >= min_correlation)
-    both_ways = [F.struct(F.col(f"symbol_{a}").alias("node"), F.col(f"symbol_{b}").alias("other")) for a, b in ("ab", "ba")]
-    links = materialize(pairs.select(F.inline(F.array(*both_ways))))
+    both_ways = F.stack(F.lit(2), "symbol_a", "symbol_b", "symbol_b", "symbol_a").alias("node", "other")
+    links = materialize(pairs.select(both_ways))
     components = connected_components(links)
     members = (
         components.join(components.groupBy("component").agg(F.count("*").alias("size")), "component")

@@ -39,3 +39,13 @@ def anomaly_counts(anomalies: DataFrame) -> DataFrame:
     """Anomalies per type and severity, most frequent first."""
     counts = anomalies.groupBy("anomaly_type", "severity").agg(F.count("*").alias("anomaly_count"))
     return counts.orderBy(F.desc("anomaly_count"), "anomaly_type")
+
+
+def symbol_anomalies(anomalies: DataFrame) -> DataFrame:
+    """Each affected symbol's anomalies, how many are of high severity, and the newest; worst symbol first."""
+    counts = anomalies.groupBy("symbol").agg(
+        F.count("*").alias("total_anomalies"),
+        F.count_if(F.col("severity") == "high").alias("high_anomalies"),
+        F.max("event_time").alias("latest_anomaly_time"),
+    )
+    return counts.orderBy(F.desc("total_anomalies"), "symbol")

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import PRICE_JUMP, TRADE_ORDER, hinted, notional_value
+from tickloom.functions.ticks import PRICE_JUMP, TRADE_ORDER, hinted, notional_value, relative_spread
 from tickloom.functions.times import MINUTE, shift, utc_date, window_number
 from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import Running, with_neighbours, with_running
@@ -36,7 +36,7 @@ def volume_outliers(ticks: DataFrame, factor: float = 8, thresholds: Thresholds
     """Ticks with at least ``factor`` times the exact median volume of their symbol and day."""
     keys = ["symbol", "day"]
     trades = ticks.select(*_TICK, "volume", utc_date("event_time").alias("day"))
-    medians = Lookup.of(exact_percentiles(trades, keys, {"median_volume": ("volume", 50)}))
+    medians = Lookup(exact_percentiles(trades, keys, {"median_volume": ("volume", 50)}))
     spikes = medians.join(trades, keys).where(F.col("volume") >= F.try_multiply("median_volume", F.lit(factor)))
     return spikes.select(
         *_TICK,
@@ -47,6 +47,26 @@ def volume_outliers(ticks: DataFrame, factor: float = 8, thresholds: Thresholds
     )
 
 
+def beyond_previous_day(ticks: DataFrame, percent: int = 99, min_ticks: int = 100) -> DataFrame:
+    """Volumes and relative spreads above the exact percentile of their symbol's previous trading day.
+
+    Such thresholds follow each symbol's own trading and are known before the day begins. A day with fewer
+    than ``min_ticks`` sets none.
+    """
+    keys = ["symbol", "day"]
+    measures = {"volume_spike": F.col("volume").cast("double"), "wide_spread": relative_spread()}
+    trades = ticks.withColumns({"day": utc_date("event_time"), **measures}).select(*_TICK, "day", *measures)
+    following = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    days = trades.groupBy(*keys).count().withColumn("applies_on", following).where(F.col("count") >= min_ticks)
+    wanted = {f"{name}_limit": (name, percent) for name in measures}
+    learned = exact_percentiles(trades, keys, wanted).join(days, keys)
+    limits = Lookup(learned.select("symbol", F.col("applies_on").alias("day"), *wanted))
+
+    tests = (part for name in measures for part in (F.lit(name), name, f"{name}_limit"))
+    findings = F.stack(F.lit(len(measures)), *tests).alias("anomaly_type", "observed_value", "threshold")
+    return limits.join(trades, keys).select(*_TICK, findings).where(F.col("observed_value") > F.col("threshold"))
+
+
 def spike_surroundings(
     ticks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, span: timedelta = MINUTE
 ) -> DataFrame:
@@ -71,12 +91,12 @@ def spike_surroundings(
         probe("after", timedelta(0), 1, "tail"),
         probe("after", span, 1, "head"),
     ]
-    place = ["symbol", F.hash("event_id").alias("tie")]
     probes = ticks.where(F.col("volume") >= thresholds.volume).select(
-        *place, F.inline(F.array(*edges)), F.struct(*spike).alias("spike")
+        "symbol", F.inline(F.array(*edges)), F.struct(*spike).alias("spike")
     )
-    trades = ticks.select(
-        *place, F.col("event_time").alias("time"), F.lit(0).alias("rank"), *(v.alias(n) for n, v in measures.items())
+    # The id tells equal trades apart, so that a crowded instant can be spread; it is not shuffled.
+    trades = ticks.withColumns({"time": F.col("event_time"), "rank": F.lit(0), **measures}).select(
+        "symbol", "event_id", "time", "rank", *measures
     )
     timeline = trades.unionByName(probes, allowMissingColumns=True).withColumn("window", window_number("time", span))
     totals = {
@@ -84,7 +104,7 @@ def spike_surroundings(
         for part in ("head", "tail")
         for name in measures
     }
-    readings = with_running(timeline, ["symbol", "window"], ["time", "rank", "tie"], totals).where(F.col("rank") != 0)
+    readings = with_running(timeline, ["symbol", "window"], ["time", "rank"], totals).where(F.col("rank") != 0)
 
     def total(name: str, side: str) -> Column:
         reading = F.when(F.col("part") == "head", F.col(f"head_{name}")).otherwise(F.col(f"tail_{name}"))

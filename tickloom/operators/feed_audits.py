@@ -160,6 +160,6 @@ def audit_files(files: DataFrame) -> DataFrame:
         .where(F.col("files") > 1)
     )
     copy_of = F.nullif(F.col("original"), F.col("file_name")).alias("copy_of")
-    return Lookup.of(originals).join(counted, ["digest"], "left").select(
+    return Lookup(originals).join(counted, ["digest"], "left").select(
         "file_name", "message_lines", "broken_lines", "valid_ticks", "cut_off", copy_of
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.rules import broken_rule_count
 from tickloom.functions.ticks import delay_seconds, ordered_trade
-from tickloom.functions.times import MINUTE, epoch_micros, instant, micros, micros_between, shift
+from tickloom.functions.times import MINUTE, epoch_micros, instant, interval, micros, micros_between, shift
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 
 STALE_AFTER = 5 * MINUTE
@@ -96,7 +96,7 @@ def health_history(
 
 def active_spells(ticks: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """First and last tick of each stretch in which a symbol never went stale. Works on streams too."""
-    session = F.session_window("event_time", f"{micros(stale_after)} microseconds")
+    session = F.session_window("event_time", interval(stale_after))
     bounds = [F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time")]
     return ticks.groupBy("symbol", session).agg(*bounds).drop("session_window")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import delay_seconds, notional_value, spread, vwap
-from tickloom.functions.times import DAY, HOUR, MINUTE, micros, shift, window_start
+from tickloom.functions.times import DAY, HOUR, MINUTE, interval, shift, window_start
 from tickloom.scaling.lookup import Lookup
 
 ROLLUP_GRAINS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
@@ -33,7 +33,7 @@ _MERGED_BY = {
 
 def window_totals(ticks: DataFrame, width: timedelta = MINUTE, *more: Column) -> DataFrame:
     """Mergeable totals, and any ``more`` aggregates, per symbol and window of event time. Works on streams too."""
-    return ticks.groupBy(window_start("event_time", width).alias("window_start"), "symbol").agg(
+    totals = [
         F.count("*").alias("trade_count"),
         F.sum("volume").alias("total_volume"),
         F.sum("price").alias("price_total"),
@@ -44,7 +44,12 @@ def window_totals(ticks: DataFrame, width: timedelta = MINUTE, *more: Column) ->
         F.count(spread()).alias("quote_count"),
         F.max(delay_seconds()).alias("max_event_delay_seconds"),
         *more,
-    )
+    ]
+    if not ticks.isStreaming:
+        return ticks.groupBy(window_start("event_time", width).alias("window_start"), "symbol").agg(*totals)
+    # Spark's own window is slower to group by, but only it lets a watermark expire the state.
+    windows = ticks.groupBy(F.window("event_time", interval(width)), "symbol").agg(*totals)
+    return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
 
 def merged_totals() -> list[Column]:
@@ -98,7 +103,7 @@ def rolled_up_kpis(ticks: DataFrame, grains: Mapping[str, timedelta] = ROLLUP_GR
 
 def sliding_vwap(ticks: DataFrame, width: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
     """Count, volume, VWAP and price range per symbol over overlapping windows. Works on streams too."""
-    window = F.window("event_time", f"{micros(width)} microseconds", f"{micros(step)} microseconds")
+    window = F.window("event_time", interval(width), interval(step))
     figures = ticks.groupBy(window, "symbol").agg(
         F.count("*").alias("trade_count"),
         F.sum("volume").alias("total_volume"),
@@ -118,4 +123,4 @@ def minutes_of(ticks: DataFrame) -> DataFrame:
 def ticks_within(ticks: DataFrame, minutes: Lookup) -> DataFrame:
     """The ticks that count in the KPI rows with the given keys."""
     keyed = ticks.withColumn("window_start", window_start("event_time", MINUTE))
-    return minutes.join(keyed, WINDOW_KEY, "left_semi").select(*ticks.columns)
+    return minutes.matching(keyed, WINDOW_KEY).drop("window_start")

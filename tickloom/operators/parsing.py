@@ -21,14 +21,17 @@ def with_tick_fields(
     field spoils no other. All fields are null unless the message is a complete JSON object.
     """
     text = F.col("_text")
-    typed = [read_as(F.when(is_readable(text), text[name]), TICK[name].dataType).alias(name) for name in fields]
+    readable = is_readable(text)
+    typed = {name: F.when(readable, read_as(text[name], TICK[name].dataType)) for name in fields}
     parsed = messages.withColumn("_text", json_fields(message, dict.fromkeys(fields, "string")))
-    return _evaluated_once(parsed, [*typed, is_readable(text).alias("is_json_object")]).drop("_text")
+    return _evaluated_once(parsed, **typed, is_json_object=readable).drop("_text")
 
 
-def _evaluated_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns behind a generator. A filter pushed through a plain projection would parse again per test."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    values = F.struct(*(F.col(f"_{name}").alias(name) for name in columns))
+    computed = {f"_{name}": value for name, value in columns.items()}
+    return rows.withColumns(computed).select("*", F.inline(F.array(values))).drop(*computed)
 
 
 def parse_ticks(bronze: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def parse_strictly(bronze: DataFrame) -> DataFrame:
     parsed = bronze.withColumn("_typed", json_fields("raw_json", {name: types[name] for name in names}))
     # A fault here may be one mistyped field or a broken message; only those few are read a second time.
     complete = is_readable(F.col("_typed")) | is_readable(json_fields("raw_json", dict.fromkeys(names, "string")))
-    ticks = _evaluated_once(parsed, [F.when(complete, F.col("_typed")).alias("tick")]).select("tick.*")
+    ticks = _evaluated_once(parsed, tick=F.when(complete, F.col("_typed"))).select("tick.*")
     return ticks.withColumn("parsed_event_time", read_producer_time(F.col("event_time")))
 
 

@@ -28,7 +28,14 @@ def without_hinted_jumps(ticks: DataFrame) -> DataFrame:
 
 def candlesticks(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """Open, high, low, close and turnover per symbol and window."""
-    return ticks.groupBy("symbol", window_start("event_time", width).alias("window_start")).agg(
+    # Taking the first and last trade sorts each task's rows by the key, which is quicker with time in front.
+    bars = ticks.groupBy(window_start("event_time", width).alias("window_start"), "symbol").agg(*candle_figures())
+    return bars.select("symbol", "window_start", *bars.columns[2:])
+
+
+def candle_figures() -> list[Column]:
+    """The aggregates of one candlestick."""
+    return [
         F.min(ordered_trade())["price"].alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -36,14 +43,14 @@ def candlesticks(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
         F.count("*").alias("trade_count"),
         F.sum("volume").alias("total_volume"),
         F.sum(notional_value()).alias("notional_value"),
-    )
+    ]
 
 
 def regular_prices(ticks: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
     """A price for every window between a symbol's first and last tick of each day, carried through quiet spells."""
     if DAY % width:
         raise ValueError("the window width must divide a day")
-    bars = ticks.groupBy("symbol", window_start("event_time", width).alias("bar")).agg(
+    bars = ticks.groupBy(window_start("event_time", width).alias("bar"), "symbol").agg(
         F.max(ordered_trade()).alias("last"), F.count("*").alias("trades"), F.sum("volume").alias("volume")
     )
     next_bar = F.lead("bar").over(Window.partitionBy("symbol", utc_date("bar")).orderBy("bar"))

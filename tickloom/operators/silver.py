@@ -1,15 +1,15 @@
 """From typed ticks to clean ones: check, keep one copy per event, enrich."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import delay_seconds, is_valid, mid_price, notional_value, quality_checks, spread
+from tickloom.functions.ticks import delay_seconds, is_valid, mid_price, notional_value, spread
 from tickloom.functions.times import instant
-from tickloom.operators.parsing import with_tick_fields
 from tickloom.scaling.lookup import Lookup
-from tickloom.schemas import LOADED_TICK, REQUIRED_FIELDS
+from tickloom.schemas import LOADED_TICK
 
 # Which copy of an event wins: the least in these columns, nulls last. The original was sent first, and
 # only it is sure to carry the true hint. The other columns make the choice repeatable.
@@ -50,36 +50,23 @@ def silver_rows(clean: DataFrame, clock: datetime | None = None) -> DataFrame:
     return with_measures(clean).withColumn("silver_processed_time", instant(clock))
 
 
-def with_reject_reason(bronze: DataFrame) -> DataFrame:
-    """Add to each raw message the first check that it fails, or null if it is a valid tick."""
-    reason = F.when(~F.col("is_json_object"), "not_json_object")
-    for fault, passed in quality_checks().items():
-        reason = reason.when(~passed, fault)
-    return with_tick_fields(bronze, fields=REQUIRED_FIELDS).select(*bronze.columns, reason.alias("reject_reason"))
+def unseen_ticks(candidates: Lookup, stored: DataFrame) -> DataFrame:
+    """The candidates whose event is not in ``stored``, of which only the ids are read."""
+    return candidates.rows.join(candidates.matching(stored.select("event_id"), ["event_id"]), "event_id", "left_anti")
 
 
-def unseen_ticks(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates whose event is not in ``stored``. They are read twice, so materialize them."""
-    return candidates.join(_stored_copies(stored.select("event_id"), candidates), "event_id", "left_anti")
-
-
-def merge_changes(candidates: DataFrame, stored: DataFrame, compare: tuple[str, ...] = COPY_ORDER) -> DataFrame:
-    """The candidates that change a stored table, each with the stored row that it ``displaces`` or null.
+def merge_changes(candidates: Lookup, stored: DataFrame, compare: Sequence[str] = COPY_ORDER) -> DataFrame:
+    """The candidates that change a stored table, each with the id, symbol and time that it ``displaces`` or null.
 
     A candidate, one per event, displaces its stored copy if it comes strictly first by the ``compare``
-    columns. Candidates are read twice, so materialize them.
+    columns. With a delivery whose ids can be broadcast, the history is scanned but never shuffled.
     """
-    rivals = _stored_copies(stored, candidates).select("event_id", F.struct(*LOADED_TICK.names).alias("displaces"))
-    wins = _rank([F.col(name) for name in compare]) < _rank([F.col("displaces")[name] for name in compare])
-    return candidates.join(rivals, "event_id", "left").where(F.col("displaces").isNull() | wins)
-
-
-def _stored_copies(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """With a delivery that is small enough to broadcast, the history is scanned but never shuffled."""
-    return Lookup.of(candidates.select("event_id")).join(stored, ["event_id"], "left_semi")
+    displaces = F.struct("event_id", "symbol", "event_time").alias("displaces")
+    rivals = candidates.matching(stored, ["event_id"]).select("event_id", displaces, _rank(compare).alias("_rival"))
+    paired = candidates.rows.join(rivals, "event_id", "left")
+    return paired.where(F.isnull("displaces") | (_rank(compare) < F.col("_rival"))).drop("_rival")
 
 
-def _rank(values: list[Column]) -> Column:
-    """A struct that compares as ``values`` sort, ascending with nulls last."""
-    parts = [part for value in values for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+def _rank(columns: Sequence[str]) -> Column:
+    """A struct that compares as ``columns`` sort, ascending with nulls last."""
+    return F.struct(*(part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))

@@ -90,9 +90,10 @@ def normal_spreads(ticks: DataFrame, deviations: float = 3, max_passes: int = 10
         start = values.groupBy("symbol").agg(F.count("*").alias("quote_count"), F.lit(0).alias("rounds"), *statistics)
         state = materialize(start)
         for done in range(1, max_passes + 1):
-            if state.where(unsettled).isEmpty():
+            clipping = Lookup(state.where(unsettled))
+            if not clipping.count:
                 break
-            kept = Lookup.of(state.where(unsettled)).join(values, ["symbol"]).where(
+            kept = clipping.join(values, ["symbol"]).where(
                 value.between(least, greatest) & (F.abs(value - mean) <= reach)
             )
             clipped = kept.groupBy("symbol", "quote_count").agg(F.lit(done).alias("rounds"), *statistics)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +14,7 @@ from tickloom.schemas import BROKER_RECORD
 from tickloom.settings import DEFAULT_THRESHOLDS, Broker, Thresholds
 from tickloom.sources.archive import stream_parquet
 from tickloom.sources.kafka import subscribe
+from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import BRONZE, SILVER
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.bronze import file_ingestion, record_ingestion
@@ -60,6 +62,12 @@ class Flow:
         if self.source_mode == "kafka" and not (self.broker or self.record_archive):
             raise ValueError("kafka mode needs a broker or a record archive")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, **settings: Any) -> "Flow":
+        """A flow with the given settings in a new, empty location in the session's shared working folder."""
+        folder = scratch_folder(spark, "ticks")
+        return cls(str(folder), folder.name, **settings)
+
     @property
     def landing(self) -> str:
         """The folder that ``files`` mode watches."""

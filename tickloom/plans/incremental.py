@@ -36,7 +36,7 @@ def merge_into_silver(warehouse: Warehouse, delivery: DataFrame, clock: datetime
     Returns the stored table. Only days in which a row is replaced are rewritten.
     """
     warehouse.recover(SILVER)
-    candidates = materialize(clean_ticks(delivery))
+    candidates = Lookup(clean_ticks(delivery))
     changes = materialize(merge_changes(candidates, warehouse.read(SILVER), compare=("producer_time",)))
     action = F.when(F.isnull("displaces"), "inserted").otherwise("replaced")
     added = silver_rows(changes.withColumn("merge_action", action), clock)
@@ -54,14 +54,14 @@ def add_to_kpis(
     """
     known = history.select(*LOADED_TICK.names)
     if warehouse.exists(LATE_ARRIVALS):
-        known = known.unionByName(unseen_ticks(warehouse.read(LATE_ARRIVALS), history))
-    new = materialize(unseen_ticks(materialize(clean_ticks(delivery)), known))
+        known = known.unionByName(unseen_ticks(Lookup(warehouse.read(LATE_ARRIVALS)), history))
+    new = materialize(unseen_ticks(Lookup(clean_ticks(delivery)), known))
 
-    ticks = _in_minutes(known, Lookup.of(minutes_of(new))).withColumn("is_new", F.lit(False))
+    ticks = _in_minutes(known, Lookup(minutes_of(new))).withColumn("is_new", F.lit(False))
     action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("merge_action")
     totals = window_totals(ticks.unionByName(new.withColumn("is_new", F.lit(True))), MINUTE, action)
     figures = totals.select(*kpi_columns(shift("window_start", MINUTE)), "merge_action")
-    warehouse.upsert(KPIS, materialize(stamped(figures, clock)))
+    warehouse.upsert(KPIS, stamped(figures, clock))
     warehouse.append_unseen(LATE_ARRIVALS, new)
     return warehouse.read(KPIS)
 
@@ -76,15 +76,15 @@ def absorb_ticks(
 
     The KPI table also keeps each minute's last trade and anomaly count, so health needs no scan of ticks.
     """
-    added = materialize(clean_ticks(delivery))
-    displaced = added.limit(0)
+    candidates = Lookup(clean_ticks(delivery))
+    added, displaced = candidates.rows, candidates.rows.limit(0)
     if not warehouse.exists(SILVER):
         _start_gold(warehouse, added, thresholds, clock)
     else:
         warehouse.recover(SILVER)
         if not (warehouse.exists(KPIS) and "last_trade" in warehouse.read(KPIS).columns):
             _start_gold(warehouse, warehouse.read(SILVER), thresholds, clock)
-        changes = materialize(merge_changes(added, warehouse.read(SILVER)))
+        changes = materialize(merge_changes(candidates, warehouse.read(SILVER)))
         added, displaced = changes.drop("displaces"), _displaced(changes)
         _update_gold(warehouse, added, displaced, thresholds, clock)
     warehouse.replace(HEALTH, health_at(_states_from(warehouse.read(KPIS)), clock))
@@ -99,8 +99,8 @@ def _start_gold(warehouse: Warehouse, ticks: DataFrame, thresholds: Thresholds,
 def _update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
-    touched = added.unionByName(displaced)
-    days, minutes = days_of(SILVER, touched), Lookup.of(minutes_of(touched))
+    touched = added.select(*displaced.columns).unionByName(displaced)
+    days, minutes = days_of(SILVER, touched), Lookup(minutes_of(touched))
 
     stored = ticks_within(warehouse.read(SILVER, days).select(*LOADED_TICK.names), minutes)
     current = stored.join(displaced.select("event_id"), "event_id", "left_anti").unionByName(added)

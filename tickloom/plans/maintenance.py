@@ -39,7 +39,7 @@ def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BY
     if warehouse.is_streamed(into):
         raise ValueError(f"{warehouse.name_of(into)} belongs to a stream; compact it into another table")
     stored = warehouse.table(BRONZE)
-    planned = Lookup.of(_planned_files(stored, target_file_bytes))
+    planned = Lookup(_planned_files(stored, target_file_bytes))
     layout = planned.rows
 
     def check(written: DataFrame) -> None:

@@ -3,12 +3,14 @@
 import json
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.operators.parsing import parse_counts, parse_ticks
-from tickloom.operators.silver import clean_ticks, silver_rows, with_reject_reason
+from tickloom.operators.parsing import parse_counts, parse_profile, parse_ticks
+from tickloom.operators.rejects import with_reject_reason
+from tickloom.operators.silver import clean_ticks, silver_rows
 from tickloom.operators.summaries import summarize_silver
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import ACCEPTED, QUARANTINE, SILVER
@@ -17,7 +19,7 @@ from tickloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, clock: datetime | None = None) -> dict[str, int | str | None]:
+def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, clock: datetime | None = None) -> dict[str, Any]:
     """Replace the silver table, and return and log what was parsed and what was stored.
 
     The parse counts ride along with the write, so no message is parsed twice.
@@ -26,7 +28,9 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, clock: datetime | No
     ticks = parse_ticks(bronze).observe(parsed, *parse_counts())
     stored = warehouse.replace(SILVER, silver_rows(clean_ticks(ticks), clock))
     as_text = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    report = parsed.get | json.loads(summarize_silver(stored).select(as_text).first()[0])
+    summary = json.loads(summarize_silver(stored).select(as_text).first()[0])
+    # If no tick is valid, Spark prunes the plan together with what it observed.
+    report = (parsed.get if summary["silver_rows"] else parse_profile(bronze).first().asDict()) | summary
     log.info("rebuilt %s: %s", warehouse.name_of(SILVER), report)
     return report
 

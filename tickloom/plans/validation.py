@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,26 @@ def missing_tables(warehouse: Warehouse, expected: Sequence[Table] = CORE_TABLES
     return [table.name for table in expected if table.name not in built & listed]
 
 
+def inventory(warehouse: Warehouse, expected: Sequence[Table] = CORE_TABLES) -> DataFrame:
+    """One row per expected table: whether it is there, its rows, and the files that hold them."""
+    missing = missing_tables(warehouse)
+
+    def describe(table: Table) -> DataFrame:
+        if table.name in missing:
+            files = warehouse.spark.range(0).select(F.col("id").alias("count"), F.col("id").alias("file_size"))
+        else:
+            files = warehouse.table(table).groupBy("_metadata.file_path", "_metadata.file_size").count()
+        return files.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(table.name not in missing).alias("is_present"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.coalesce(F.sum("file_size"), F.lit(0)).alias("total_bytes"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, expected))
+
+
 def validate(warehouse: Warehouse) -> Validation:
     """Measure all layers. A missing table is named, and measured as if it were empty."""
     missing = missing_tables(warehouse)

@@ -10,7 +10,7 @@ The input is scanned more than once and must give the same rows each time. Mater
 import json
 import math
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ BLOCK, FIRST, LAST = "_block", "_first", "_last"
 MIN_BLOCK_ROWS_SETTING = "spark.tickloom.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 20_000
 
-_TARGET_BLOCK_ROWS = 2_000_000
-_BLOCKS_PER_SLOT = 8
-_MAX_BLOCKS = 2**16
+_TARGET_BLOCK_ROWS = 1_000_000
+_BLOCKS_PER_SLOT = 4
+_MAX_BLOCKS = 2**17
 
 # Cuts are picked from marks, the positions of randomly drawn rows. These limits bound what one task sorts.
 _MARKS_PER_BLOCK = 256
@@ -41,22 +41,19 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._columns = columns
-        (drawn,) = _draw_cuts(rows, columns, distinct=False)
-        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(drawn)]
+        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(_draw_cuts(rows, columns, distinct=False))]
         self._cuts = [cut for cut, _ in runs]
         # The block of the rows before the first cut, then of those that follow each cut's own blocks.
-        self._between = [0]
-        for _, repeats in runs:
-            self._between.append(self._between[-1] + repeats + 1)
+        self._between = list(accumulate((repeats + 1 for _, repeats in runs), initial=0))
 
     @property
-    def is_divided(self) -> bool:
-        """Whether there is more than one block."""
-        return bool(self._cuts)
+    def count(self) -> int:
+        """How many blocks there are."""
+        return self._between[-1] + 1
 
     def span(self, rows: DataFrame, columns: Sequence[str], first: str, last: str) -> DataFrame:
         """Add the ``first`` and ``last`` block that holds the position which ``columns`` give."""
-        located = _with_cuts_passed(rows.withColumn("_position", _position(rows, columns)), self._cuts, "_passed")
+        located = _located(rows, columns, self._cuts)
         cuts = _constant_array(self._cuts, located.schema["_position"].dataType)
         between = _constant_array(self._between, IntegerType())
         latest = F.col("_passed") - 1
@@ -70,22 +67,28 @@ class Blocks:
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``BLOCK``, and the ``FIRST`` and ``LAST`` block of the rows that tie with it."""
         spanned = self.span(rows, self._columns, FIRST, LAST)
-        width = F.col(LAST) - F.col(FIRST) + 1
-        salt = F.when(width > 1, F.pmod(F.hash(*rows.columns), width)).otherwise(0)
+        if self.count == 2 * len(self._cuts) + 1:
+            # No position fills several blocks. Without a salt, a branch reads only the columns that it uses.
+            return spanned.withColumn(BLOCK, F.col(FIRST))
+        salt = F.pmod(F.hash(*rows.columns), F.col(LAST) - F.col(FIRST) + 1)
         return spanned.withColumn(BLOCK, F.col(FIRST) + salt)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to one task per ``BLOCK``."""
+        return rows.repartitionById(self.count, BLOCK)
+
 
 def overlapping_blocks(rows: DataFrame, columns: Sequence[str], before: int, after: int, own: str) -> DataFrame:
-    """Add each row's ``BLOCK``, and copy rows so that a block also has its ``before`` and ``after`` neighbours.
+    """Shuffle rows to one task per ``BLOCK``, with copies of at least ``before`` and ``after`` rows around it.
 
-    The column ``own`` is false in the copies. Every mark is a real row, so moving a cut by k marks moves
-    it past at least k rows.
+    The column ``own`` is false in the copies. Each cut is flanked by two more, that many marks away. Every
+    mark is a real row, so the rows between a cut and its flank are enough for the block on the other side.
     """
-    placed = rows.withColumn("_position", _position(rows, columns))
-    for name, cuts in zip(("_home", FIRST, LAST), _draw_cuts(rows, columns, distinct=True, shifts=(0, after, -before))):
-        placed = _with_cuts_passed(placed, cuts, name)
-    copies = placed.withColumn(BLOCK, F.explode(F.sequence(FIRST, LAST)))
-    return copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == F.col("_home")).alias(own))
+    cuts = _draw_cuts(rows, columns, distinct=True, shifts=(-before, 0, after))
+    first, home, last = (((F.col("_passed") + lead) / 3).cast("int") for lead in range(3))
+    copies = _located(rows, columns, cuts).withColumn(BLOCK, F.explode(F.sequence(first, last)))
+    marked = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
+    return marked.repartitionById(len(cuts) // 3 + 1, BLOCK)
 
 
 def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -100,13 +103,13 @@ def _constant_array(values: list, element: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element))
 
 
-def _with_cuts_passed(rows: DataFrame, cuts: list[dict], name: str) -> DataFrame:
-    """Count the cuts at or before each ``_position``: a binary search, one projection per level."""
+def _located(rows: DataFrame, columns: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Add each row's ``_position`` and how many cuts it has ``_passed``: a binary search, one step per level."""
+    rows = rows.withColumns({"_position": _position(rows, columns), "_passed": F.lit(0)})
     kind = rows.schema["_position"].dataType
-    rows = rows.withColumn(name, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
-        pivot = F.get(_constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], kind), name)
-        rows = rows.withColumn(name, 2 * F.col(name) + F.when(F.col("_position") >= pivot, 1).otherwise(0))
+        pivot = F.get(_constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], kind), "_passed")
+        rows = rows.withColumn("_passed", 2 * F.col("_passed") + F.when(F.col("_position") >= pivot, 1).otherwise(0))
     return rows
 
 
@@ -118,22 +121,18 @@ def _block_count(rows: DataFrame, row_count: int) -> int:
     return math.ceil(min(wanted, row_count / min_rows, _MAX_BLOCKS))
 
 
-def _draw_cuts(rows: DataFrame, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> list[list]:
-    """Evenly spaced marks in ascending order, once for each of ``shifts``, moved by that many marks."""
+def _draw_cuts(rows: DataFrame, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> list[dict]:
+    """Evenly spaced marks in ascending order, each replaced by the marks that lie ``shifts`` away from it."""
     row_count = rows.count()
     blocks = _block_count(rows, row_count)
     if blocks < 2:
-        return [[] for _ in shifts]
+        return []
 
     share = min(1.0, min(_MARKS_PER_BLOCK * blocks, _MAX_MARKS) / row_count)
     gather = F.collect_set if distinct else F.collect_list
     drawn = rows.sample(share, seed=1).agg(F.sort_array(gather(_position(rows, columns))).alias("marks"))
-    margin = max(map(abs, shifts))
-    usable = F.size("marks").cast("bigint") - 2 * margin
-
-    def cuts(shift: int) -> Column:
-        numbers = F.sequence(F.lit(1), F.lit(blocks - 1))
-        return F.transform(numbers, lambda cut: F.get("marks", (usable * cut / blocks).cast("int") + margin + shift))
-
-    picked = drawn.where(usable > 0).select(*(F.to_json(cuts(shift)) for shift in shifts)).first()
-    return [json.loads(text) for text in picked] if picked else [[] for _ in shifts]
+    stride = F.greatest(F.size("marks") / blocks, F.lit(max(1, shifts[-1] - shifts[0])))
+    places = F.transform(F.sequence(F.lit(1), F.lit(blocks - 1)), lambda number: (number * stride).cast("int"))
+    usable = F.filter(places, lambda place: place + shifts[-1] < F.size("marks"))
+    cuts = F.transform(usable, lambda place: F.array(*(F.get("marks", place + shift) for shift in shifts)))
+    return json.loads(drawn.select(F.to_json(F.flatten(cuts))).first()[0])

@@ -4,10 +4,10 @@ Spark cannot know the size of an aggregate before it has started to shuffle the
 Measuring first saves that shuffle, and nothing is broadcast that has not been measured.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.storage.scratch import materialize_and_measure
@@ -18,28 +18,25 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
-@dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join, with its number of rows and its size in bytes."""
+    """Rows that are materialized, and measured on the way, to be the smaller side of joins.
 
-    rows: DataFrame
-    count: int
-    size: int
+    Attributes:
+        rows: The materialized rows.
+        count: How many there are.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
-        """Materialize flat rows, measuring them on the way."""
-        stored, measures = materialize_and_measure(rows, count=F.count("*"), size=total_bytes(rows))
-        return cls(stored, **measures)
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows may be broadcast."""
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    def __init__(self, rows: DataFrame):
+        texts = {name: F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")}
+        self.rows, measured = materialize_and_measure(rows, _rows=F.count("*"), **texts)
+        self.count = measured["_rows"]
+        self._bytes = {name: _BYTES_PER_VALUE * self.count + (measured.get(name) or 0) for name in rows.columns}
+        # Nested columns are not measured, and so never broadcast.
+        self._bytes |= {name: math.inf for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))}
 
     def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``large`` joined with the lookup, by broadcast if it is small, else by shuffle. Null keys match nothing."""
-        if self.is_small:
+        """``large`` joined with the lookup, by broadcast if that is small, else by shuffle. Null matches nothing."""
+        if self._may_broadcast(self.rows.columns):
             return large.join(F.broadcast(self.rows), list(keys), how)
         # Adaptive execution splits a hot key only if no later step relies on the join's partitioning, and none
         # can rely on a column that is dropped.
@@ -48,13 +45,12 @@ class Lookup:
         others = (name for name in large.columns if name not in keys)
         return large.select(*keys, *others, packed).join(keyed, "_key", how).drop("_key")
 
+    def matching(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of ``large`` whose key is in the lookup. Only the keys have to be small to be broadcast."""
+        wanted = self.rows.select(*keys)
+        matches = large.join(F.broadcast(wanted) if self._may_broadcast(keys) else wanted, list(keys), "left_semi")
+        return matches.select(*large.columns)
 
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: a generous measure of the memory that flat rows take."""
-    size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind.startswith(("array", "map", "struct")):
-            raise TypeError(f"cannot measure the nested column {name}")
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+    def _may_broadcast(self, columns: Sequence[str]) -> bool:
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return sum(self._bytes[name] for name in columns) <= limit

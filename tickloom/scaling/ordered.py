@@ -38,7 +38,7 @@ def with_neighbours(
     """
     offsets = [0, *(offset for _, offset in wanted.values())]
     placed = overlapping_blocks(rows, [*keys, *order], before=-min(offsets), after=max(offsets), own="_own")
-    window = Window.partitionBy(BLOCK, *keys).orderBy(*order)
+    window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     nearby = {name: F.lead(value, offset).over(window) for name, (value, offset) in wanted.items()}
     return placed.withColumns(nearby).where("_own").select(*rows.columns, *wanted)
 
@@ -53,12 +53,12 @@ def with_running(
     in_one_block = F.col(FIRST) == F.col(LAST)
     values = (F.when(in_one_block, running.value).alias(name) for name, running in wanted.items())
     parts = placed.select(*rows.columns, BLOCK, F.lit(0).alias("_side"), *values)
-    if blocks.is_divided:
+    if blocks.count > 1:
         parts = parts.unionByName(_handed_totals(placed, keys, wanted), allowMissingColumns=True)
 
-    group = Window.partitionBy(BLOCK, *keys)
+    group = Window.partitionBy(*keys, BLOCK)
     totals = {name: running.over(name, group, ["_side", *order]) for name, running in wanted.items()}
-    return parts.withColumns(totals).where(F.col("_side") == 0).select(*rows.columns, *wanted)
+    return blocks.gather(parts).withColumns(totals).where(F.col("_side") == 0).select(*rows.columns, *wanted)
 
 
 def _handed_totals(placed: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:

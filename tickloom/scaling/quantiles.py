@@ -24,7 +24,7 @@ def exact_percentiles(
     with nothing else gives no row. Keys must not be null. ``accuracy`` affects cost, not results.
     """
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    bracketed = Lookup.of(_brackets(rows, keys, wanted, accuracy)).join(rows, keys)
+    bracketed = Lookup(_brackets(rows, keys, wanted, accuracy)).join(rows, keys)
 
     # Values below a bracket are counted as one null; values above it do not matter.
     candidates = [

@@ -18,17 +18,18 @@ DELIVERIES = 3
 def land_files(files: DataFrame, folder: str) -> None:
     """Add one file per archived ``body`` to a landing folder.
 
-    Executors write the files under names of Spark's choosing, so no name from the data becomes a path,
-    and a retried task lands nothing twice. A last line that had no line end gains one.
+    Executors write the files under new names, so no name from the data becomes a path. A last line that
+    had no line end gains one.
     """
-    append_text_files(files.select(without_suffix(F.col("body"), "\n")), folder, rows_per_file=1)
+    append_text_files(files, without_suffix(F.col("body"), "\n"), folder, rows_per_file=1)
 
 
 class Replay:
     """Archived rows as a stream that grows by one delivery at a time, in the order of an arrival time.
 
     Rows are cut into deliveries at ``cuts``, or else into ``deliveries`` parts of about equal size.
-    Iterating releases one delivery per step; drain a job on ``stream`` after each.
+    Iterating releases one delivery per step; drain a job on ``stream`` after each. Leaving the ``with``
+    block removes the replay's copy of the rows.
     """
 
     def __init__(
@@ -44,10 +45,16 @@ class Replay:
         self._count = len(bounds) + 1
         self._nothing = rows.limit(0)
         self._folder = scratch_folder(spark, "replay")
+        self._waiting, self._released = self._folder.path / "waiting", (self._folder.path / "released").make_folder()
         number = sum(((arrived >= bound).cast("int") for bound in bounds), F.lit(0))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._folder / "waiting"))
-        released = (self._folder / "released").make_folder()
-        self.stream = spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES).parquet(f"{released}/*")
+        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._waiting))
+        self.stream = spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES).parquet(f"{self._released}/*")
+
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
 
     def __iter__(self) -> Iterator[int]:
         for number in range(self._count):
@@ -56,7 +63,7 @@ class Replay:
 
     def release(self, number: int) -> None:
         """Let the stream see a delivery, counted from 0. One without rows still makes a batch."""
-        waiting, released = self._folder / f"waiting/delivery={number}", self._folder / f"released/{number}"
+        waiting, released = self._waiting / f"delivery={number}", self._released / str(number)
         if waiting.exists():
             waiting.rename(released)
         else:

@@ -3,8 +3,11 @@
 They go through the session's Hadoop configuration, so they work wherever Spark itself can write.
 """
 
+from copy import copy
+from pathlib import Path
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,19 +15,24 @@ class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._hadoop_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._text = self._path.toString()
+        self._text = self._fs.makeQualified(path).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._extended(f"/{name}")
+
+    @property
+    def mounted(self) -> Path | None:
+        """The path for the operating system, if it lies on a mounted file system."""
+        return Path(self._text.removeprefix("file:")) if self._text.startswith("file:") else None
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
@@ -32,15 +40,18 @@ class SharedPath:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
     def make_folder(self) -> "SharedPath":
+        """Create the folder and its parents where they are missing."""
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
         return self
 
     def rename(self, target: "SharedPath") -> None:
+        """Give the file or folder a name that is not yet taken."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -49,7 +60,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
+        draft = self._extended(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -57,18 +68,28 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._text)
+
+    def _extended(self, suffix: str) -> "SharedPath":
+        extended = copy(self)
+        extended._text += suffix
+        return extended
+
 
-class OwnFolder(SharedPath):
-    """A new, uniquely named folder. It is the only kind of path whose content the library can remove."""
+class OwnFolder:
+    """A new, uniquely named folder. It is the only kind of place whose content the library can remove."""
 
     def __init__(self, parent: SharedPath, label: str):
         self.name = f"{label}_{uuid4().hex}"
-        super().__init__(parent._spark, f"{parent}/{self.name}")
-        self.make_folder()
+        self.path = (parent / self.name).make_folder()
+
+    def __str__(self) -> str:
+        return str(self.path)
 
     def remove(self, entry: str = ".") -> None:
         """Remove an entry of the folder, by default the folder itself."""
-        target = self / entry
-        if not f"{target}/".startswith(f"{self}/"):
-            raise ValueError(f"{target} lies outside {self}")
-        self._fs.delete(target._path, True)
+        if ".." in entry.split("/"):
+            raise ValueError(f"{entry} may lie outside {self}")
+        self.path._fs.delete((self.path / entry)._path, True)

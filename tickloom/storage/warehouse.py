@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import HOUR, utc_date, window_number
 from tickloom.storage.folders import OwnFolder, SharedPath
-from tickloom.storage.scratch import scratch_folder
+from tickloom.storage.scratch import materialize_and_measure, scratch_folder
 from tickloom.storage.tables import Table
 
 _SIDES = ("blue", "green")
 _COMPLETE = "_complete.json"
 _PENDING = "_pending.json"
 _PUBLISHED = "_published.json"
+_BUILD_PROPERTY = "tickloom.build"
 
 Days = Collection[date | str]
 
@@ -49,7 +50,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = SharedPath(spark, location).make_folder()
-        self._opened: set[str] = set()
+        self._listed: dict[str, _Build] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
 
     @classmethod
@@ -68,11 +69,12 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been built, by this session or an earlier one."""
-        if table.name not in self._opened and (build := self._live_build(table)):
-            if not self.spark.catalog.tableExists(self.name_of(table)):
+        build = self._live_build(table)
+        if build and self._listed.get(table.name) != build:
+            if self._catalog_label(table) != self._label(table, build):
                 self._register(table, build)
-            self._opened.add(table.name)
-        return table.name in self._opened
+            self._listed[table.name] = build
+        return build is not None
 
     def table(self, table: Table) -> DataFrame:
         """The table as it is stored now, with its date column."""
@@ -105,7 +107,7 @@ class Warehouse:
         dated = _dated(table, rows)
         build = _Build(live.number + 1 if live else 0, dated.schema.toNullable().toDDL())
         folder = self._folder(table, build)
-        writer = _writer(table, dated if arranged else _by_day(table, dated))
+        writer = _writer(table, dated if arranged else _by_hour(table, dated))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(folder))
         if check:
             check(self.spark.read.schema(build.columns).parquet(str(folder)))
@@ -120,9 +122,9 @@ class Warehouse:
         self.recover(table)
         staging = OwnFolder(self.location / table.name, "_staged")
         dated = self._aligned(table, rows).where(_among(F.col(table.date_column), days))
-        _writer(table, _by_day(table, dated)).mode("append").parquet(str(staging))
-        (staging / _PENDING).create_text(json.dumps([str(day) for day in days]))
-        self._publish(table, staging)
+        _writer(table, _by_hour(table, dated)).mode("append").parquet(str(staging))
+        (staging.path / _PENDING).create_text(json.dumps([str(day) for day in days]))
+        self._publish(table, staging.path)
         staging.remove()
 
     def change(self, table: Table, added: DataFrame, dropped: DataFrame) -> None:
@@ -134,17 +136,17 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, added)
             return
-        self.recover(table)
         losing = days_of(table, dropped)
-        gaining = set() if added is dropped else days_of(table, added) - losing
-        if losing:
-            kept = self.read(table, losing).join(dropped.select(*table.key), list(table.key), "left_anti")
-            self.replace_days(table, kept.unionByName(added.select(*kept.columns)), losing)
-        self._append(table, added, gaining)
+        self._rewrite(table, added, dropped, losing)
+        self._append(table, added, days_of(table, added) - losing)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert materialized rows, or overwrite the stored ones of the same key and day."""
-        self.change(table, added=rows, dropped=rows)
+        """Insert rows, or overwrite the stored ones of the same key and day. ``rows`` are computed only once."""
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
+        rows, measured = materialize_and_measure(rows, days=_days(table))
+        self._rewrite(table, rows, rows, measured["days"])
 
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not yet stored under their day; stored rows never change."""
@@ -179,6 +181,12 @@ class Warehouse:
             if name.startswith("_staged") and (home / name / _PENDING).exists():
                 self._publish(table, home / name)
 
+    def _rewrite(self, table: Table, added: DataFrame, dropped: DataFrame, days: Days) -> None:
+        self.recover(table)
+        if days:
+            kept = self.read(table, days).join(dropped.select(*table.key), list(table.key), "left_anti")
+            self.replace_days(table, kept.unionByName(added.select(*kept.columns)), days)
+
     def _publish(self, table: Table, staging: SharedPath) -> None:
         staged = self.spark.read.schema(self.table(table).schema).parquet(str(staging))
         staged.write.insertInto(self.name_of(table), overwrite=True)
@@ -197,7 +205,7 @@ class Warehouse:
         partitions = " ".join(_partition(table, day) for day in days)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
         dated = self._aligned(table, rows).where(_among(F.col(table.date_column), days))
-        _by_day(table, dated).write.insertInto(self.name_of(table))
+        _by_hour(table, dated).write.insertInto(self.name_of(table))
 
     def _aligned(self, table: Table, rows: DataFrame) -> DataFrame:
         if self.is_streamed(table):
@@ -214,15 +222,29 @@ class Warehouse:
     def _take_over(self, table: Table, build: _Build) -> None:
         (self._folder(table, build) / _COMPLETE).create_text(json.dumps(build._asdict()))
         self._register(table, build)
-        self._opened.add(table.name)
+        self._listed[table.name] = build
+
+    def _label(self, table: Table, build: _Build) -> str:
+        return f"{build.number} in {self._folder(table, build)}"
+
+    def _catalog_label(self, table: Table) -> str | None:
+        """Which build the catalog lists, if any."""
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        if _BUILD_PROPERTY not in properties:
+            raise ValueError(f"{self.name_of(table)} was not made by a warehouse; replacing it could delete its data")
+        return properties[_BUILD_PROPERTY]
 
     def _register(self, table: Table, build: _Build) -> None:
         name = self.name_of(table)
         layout = f"PARTITIONED BY ({table.date_column})" if table.dated_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self._catalog_label(table):
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({build.columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{layout} LOCATION {_sql_text(self._folder(table, build))}"
+            f"{layout} LOCATION {_sql_text(self._folder(table, build))} "
+            f"TBLPROPERTIES ('{_BUILD_PROPERTY}' = {_sql_text(self._label(table, build))})"
         )
         if table.dated_by:
             self.spark.catalog.recoverPartitions(name)
@@ -230,17 +252,22 @@ class Warehouse:
 
 def days_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that rows fall in. The calendar bounds their number."""
-    days = rows.select(utc_date(table.dated_by).alias("day")).distinct()
-    return {row.day for row in days.select(F.col("day").cast("string")).collect()}
+    return set(rows.agg(_days(table)).first()[0])
+
+
+def _days(table: Table) -> Column:
+    return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
 
 
 def _dated(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(table.date_column, utc_date(table.dated_by)) if table.dated_by else rows
 
 
-def _by_day(table: Table, dated: DataFrame) -> DataFrame:
-    """Rebalancing gathers each day into few files, yet splits a large day over many tasks."""
-    return dated.hint("rebalance", table.date_column) if table.dated_by else dated
+def _by_hour(table: Table, dated: DataFrame) -> DataFrame:
+    """Rebalancing gathers each hour into few files, which time filters can skip, yet splits a large hour up."""
+    if not table.dated_by:
+        return dated
+    return dated.withColumn("_hour", window_number(table.dated_by, HOUR)).hint("rebalance", "_hour").drop("_hour")
 
 
 def _writer(table: Table, dated: DataFrame) -> DataFrameWriter:

@@ -36,7 +36,7 @@ def close_minutes(warehouse: Warehouse, ticks: DataFrame, number: int, allowance
         raise ValueError("the allowed lateness cannot be negative")
     still_open = warehouse.read(OPEN_MINUTES) if warehouse.exists(OPEN_MINUTES) else None
     # The newest minute is never closed, so the open minutes always know the front.
-    applied, front = still_open.agg(F.max("batch"), F.max("front")).first() if still_open else (None, None)
+    applied, front = (None, None) if still_open is None else still_open.agg(F.max("batch"), F.max("front")).first()
     if applied is not None and applied >= number:
         return
 
@@ -46,7 +46,7 @@ def close_minutes(warehouse: Warehouse, ticks: DataFrame, number: int, allowance
     # A tick dated after its own arrival must not close the minutes up to that date.
     reached = F.max(F.unix_micros(F.least("event_time", "ingestion_time"))).alias("front")
     totals = window_totals(ticks.where(~too_late), MINUTE, reached)
-    if still_open:
+    if still_open is not None:
         both = totals.unionByName(still_open.drop("batch"))
         totals = both.groupBy(*WINDOW_KEY).agg(*merged_totals(), F.max("front").alias("front"))
     minutes = materialize(totals)

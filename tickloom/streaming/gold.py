@@ -1,32 +1,33 @@
 """Keeping single gold tables current from a stream of clean ticks.
 
-There is no watermark: a tick counts however late it comes. Aggregates emit whole figures, not increments,
-so storing a batch twice is harmless.
+A tick counts however late it comes, so the state keeps a row per symbol and window. Where that is too much,
+a ``horizon`` lets Spark forget, and no longer correct, windows that far behind the newest event time.
+Aggregates emit whole figures, not increments, so storing a batch twice is harmless.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.functions.times import interval
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.health import health_at, symbol_states
 from tickloom.operators.kpis import sliding_vwap, symbol_kpis
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
-from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, SLIDING_VWAP, Table
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
 
 
-def live_kpis(warehouse: Warehouse, ticks: DataFrame) -> DataStreamWriter:
+def live_kpis(warehouse: Warehouse, ticks: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
     """Upsert the minutes that each batch changes into the KPI table."""
-    return _upserts(warehouse, KPIS, symbol_kpis(ticks))
+    return _upserts(warehouse, KPIS, symbol_kpis(_within(ticks, horizon)))
 
 
-def live_sliding_vwap(warehouse: Warehouse, ticks: DataFrame) -> DataStreamWriter:
+def live_sliding_vwap(warehouse: Warehouse, ticks: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
     """Upsert the five-minute windows, one starting every minute, that each batch changes."""
-    return _upserts(warehouse, SLIDING_VWAP, sliding_vwap(ticks))
+    return _upserts(warehouse, SLIDING_VWAP, sliding_vwap(_within(ticks, horizon)))
 
 
 def live_anomalies(
@@ -47,8 +48,12 @@ def live_health(
     return per_batch(symbol_states(ticks, thresholds), warehouse, HEALTH.name, "complete", store)
 
 
+def _within(ticks: DataFrame, horizon: timedelta | None) -> DataFrame:
+    return ticks if horizon is None else ticks.withWatermark("event_time", interval(horizon))
+
+
 def _upserts(warehouse: Warehouse, table: Table, figures: DataFrame) -> DataStreamWriter:
     def store(changed: DataFrame, _: int) -> None:
-        warehouse.upsert(table, materialize(changed))
+        warehouse.upsert(table, changed)
 
     return per_batch(figures, warehouse, table.name, "update", store)

@@ -1,11 +1,14 @@
 """Cleaning raw messages as they land."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.functions.times import interval
 from tickloom.operators.parsing import parse_ticks
 from tickloom.operators.silver import valid_ticks, with_measures
 from tickloom.plans.incremental import absorb_ticks
@@ -14,17 +17,18 @@ from tickloom.storage.tables import BRONZE, SILVER
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
 
-_COPY_SPLITS = 1024
 
-
-def append_only_silver(warehouse: Warehouse, bronze: DataFrame) -> DataStreamWriter:
+def append_only_silver(warehouse: Warehouse, bronze: DataFrame, memory: timedelta | None = None) -> DataStreamWriter:
     """Append each event once, as soon as any valid copy arrives. Written rows never change.
 
-    Ids are remembered for good, since a copy may come at any time. Streaming deduplication has no
-    map-side step, so copies are first thinned out per input split, which spreads a flood of one id.
+    Ids are remembered for good, since a copy may come at any time. ``memory`` bounds the state of a stream
+    that comes in the order of loading: a copy loaded more than that after the first may then pass as new.
     """
-    ticks = valid_ticks(parse_ticks(bronze)).withColumn("split", F.spark_partition_id() % _COPY_SPLITS)
-    events = ticks.dropDuplicates(["event_id", "split"]).drop("split").dropDuplicates(["event_id"])
+    ticks = with_fewer_copies(valid_ticks(parse_ticks(bronze)))
+    if memory is None:
+        events = ticks.dropDuplicates(["event_id"])
+    else:
+        events = ticks.withWatermark("ingestion_time", interval(memory)).dropDuplicatesWithinWatermark(["event_id"])
     return warehouse.stream_into(SILVER, with_measures(events))
 
 
@@ -40,3 +44,16 @@ def silver_and_gold(
         absorb_ticks(warehouse, parse_ticks(batch), thresholds, clock)
 
     return per_batch(warehouse.read_stream(BRONZE), warehouse, "silver_and_gold", "append", absorb)
+
+
+def with_fewer_copies(ticks: DataFrame) -> DataFrame:
+    """Keep one copy of an event per Arrow batch, without state or shuffle.
+
+    Streaming deduplication has no map-side step of its own, so a flood of one id would all go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+    return ticks.mapInArrow(thin, ticks.schema)
