@@ -1,8 +1,10 @@
 """Small inputs for tests. All ticks and messages here, the corrupted ones too, are made up for the tests."""
 
+import io
 import json
 import math
 import random
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.schemas import LOADED_TICK, RAW_MESSAGE, TICK_FIELDS
 from tickloom.sources.archive import SCHEMAS
+from tickloom.storage.tables import Table
+from tickloom.storage.warehouse import Warehouse
 
 NOON = datetime(2025, 3, 4, 12, tzinfo=timezone.utc)
 DAY_SECONDS = 86_400
@@ -56,7 +60,8 @@ def as_json(fields: dict) -> str:
 
 
 def message(raw_json: str | None, seconds: float = 5) -> dict:
-    return {"raw_json": raw_json, "source_timestamp": at(seconds), "ingestion_time": at(seconds), "source_type": "files"}
+    loaded = at(seconds)
+    return {"raw_json": raw_json, "source_timestamp": loaded, "ingestion_time": loaded, "source_type": "files"}
 
 
 def record(offset: int, fields: dict) -> dict:
@@ -92,6 +97,17 @@ def values_of(result: DataFrame, *columns: str) -> list:
     return sorted((row if len(columns) > 1 else row[0] for row in rows))
 
 
+def plan_of(result: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[str]:
+    return set(warehouse.table(table).inputFiles())
+
+
 def write_archive(folder: Path, **tables: list[dict]) -> str:
     """An archive in which every table is a folder of two files; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -177,10 +193,11 @@ def awkward_archive(folder: Path) -> str:
         | {name: fields[name] for name in ("ingestion_time", "source_type", "kafka_offset")}
         for fields in awkward_delivery(feed, seed=3)
     ]
+    blank = {"kafka_key": None, "kafka_value": None}
     records = [
         record(number * 2 + number // 100 * 2**33, fields | {"symbol": fields["symbol"] or ""})
         | {"topic": dice.choice(["ticks", "Ticks"]), "kafka_partition": dice.choice([0, 0, 1])}
-        | dice.choices([{"kafka_value": spoiled(fields).encode()}, {"kafka_key": None, "kafka_value": None}], [30, 1])[0]
+        | dice.choices([{"kafka_value": spoiled(fields).encode()}, blank], [30, 1])[0]
         for number, fields in enumerate(awkward_delivery(feed[:200], seed=4))
     ]
     lines = [spoiled(fields) for fields in awkward_delivery(feed[100:], seed=5)]

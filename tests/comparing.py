@@ -16,6 +16,7 @@ RUN_COLUMNS = {
     "bronze_ingest_files": ["source_timestamp", "ingestion_time"],
     "bronze_ingest_kafka": ["ingestion_time"],
     "bronze_compaction": ["files_before", "files_after"],
+    "table_inventory": ["file_count", "total_bytes"],
     "silver_build": ["silver_processed_time"],
     "gold_symbol_kpis": ["gold_processed_time"],
     "gold_anomalies": ["gold_processed_time"],
@@ -32,8 +33,7 @@ def run_sql(archive: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: str, archive: str) -> None:
-    actual = result.toArrow()
+def assert_matches_sql(actual: pa.Table, job: str, archive: str) -> None:
     of_the_run = RUN_COLUMNS.get(job, [])
     assert not any(actual[name].null_count for name in of_the_run)
     assert_same_rows(actual.drop_columns(of_the_run), run_sql(archive, expected_sql(job)))
@@ -46,8 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for number, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _close(got, wanted), (name, actual.slice(number, 1).to_pylist(), expected.slice(number, 1).to_pylist())
+        for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+            assert _close(*pair), (name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
 
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:

@@ -1,4 +1,6 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -34,3 +37,40 @@ def warehouse(spark):
 @pytest.fixture(scope="session")
 def archive():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append((name, spark.conf.get(name, None)))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, before in reversed(changed):
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@pytest.fixture
+def crashing(monkeypatch):
+    """A block that must die at the given call of a warehouse method, as a job does when its machine is lost."""
+
+    @contextmanager
+    def block(method, call=1):
+        original, calls = getattr(Warehouse, method), count(1)
+
+        def failing(*arguments, **keywords):
+            if next(calls) == call:
+                raise ConnectionError("machine lost")
+            return original(*arguments, **keywords)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
+            patch.setattr(Warehouse, method, failing)
+            yield
+
+    return block

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on recorded, awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.building import awkward_archive, write_archive
@@ -7,26 +9,44 @@ from tests.comparing import assert_matches_sql
 from tickloom.jobs.catalog import JOBS
 from tickloom.jobs.expected import has_expected_sql
 
+JOBS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return awkward_archive(tmp_path_factory.mktemp("awkward"))
+def archives(archive, tmp_path_factory):
+    return {
+        "recorded": archive,
+        "awkward": awkward_archive(tmp_path_factory.mktemp("awkward")),
+        "empty": write_archive(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
+def result_of(spark, archives, request):
+    """Small jobs spend their time planning, so those of the selected tests run side by side, a session each."""
+
+    def run(job, source):
+        return JOBS[job](spark.newSession(), archives[source]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    runs = {
+        (case["job"], source): pool.submit(run, case["job"], source)
+        for case in selected
+        for source in ([case["source"]] if "source" in case else ["awkward", "empty"])
+    }
+    yield lambda job, source: runs[job, source].result()
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("source", ["recorded", "awkward", "empty"])
 @pytest.mark.parametrize("job", [name for name in JOBS if has_expected_sql(name)])
-@pytest.mark.parametrize("source", ["archive", "awkward", "empty"])
-def test_job_returns_what_its_sql_states(spark, request, source, job):
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(JOBS[job](spark, folder), job, folder)
+def test_job_returns_what_its_sql_states(result_of, archives, job, source):
+    assert_matches_sql(result_of(job, source), job, archives[source])
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if not has_expected_sql(name)])
-def test_other_job_keeps_its_columns_on_awkward_and_empty_input(spark, awkward, empty, job):
-    filled, bare = (JOBS[job](spark, folder).toArrow() for folder in (awkward, empty))
+def test_other_job_keeps_its_columns_on_awkward_and_empty_input(result_of, job):
+    filled, bare = result_of(job, "awkward"), result_of(job, "empty")
     assert filled.num_rows > 1 >= bare.num_rows
     assert (filled.schema.names, filled.schema.types) == (bare.schema.names, bare.schema.types)
