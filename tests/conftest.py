@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tickloom.scaling.blocks import MIN_BLOCK_ROWS_SETTING
+from tickloom.scaling.blocks import BLOCK_ROWS_SETTING
 from tickloom.session import get_session
 from tickloom.storage.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Small inputs are cut into many blocks, as large ones are in production.
-        MIN_BLOCK_ROWS_SETTING: "100",
+        BLOCK_ROWS_SETTING: "200",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -55,7 +55,8 @@ def test_thresholds_are_inclusive_and_a_tick_can_break_every_rule(spark):
     on = tick(event_id="on", volume=10_000, bid=99.0, ask=101.0, ingestion_time=at(60), anomaly_hint="price_jump")
     below = tick(volume=9_999, bid=99.01, ask=101.0, ingestion_time=at(59.999), anomaly_hint="Price_Jump")
     ticks = frame(spark, [on, below, tick(bid=None, anomaly_hint=None)])
-    assert values_of(detect_anomalies(ticks), "event_id", "anomaly_type", "observed_value", "threshold", "severity") == [
+    found = detect_anomalies(ticks)
+    assert values_of(found, "event_id", "anomaly_type", "observed_value", "threshold", "severity") == [
         ("on", "delayed_event", 60.0, 60.0, "medium"),
         ("on", "price_jump", 100.0, None, "high"),
         ("on", "volume_spike", 10_000.0, 10_000.0, "high"),

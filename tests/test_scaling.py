@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 from tests.building import awkward_ticks, frame, plan_of, rows_of, tick, values_of
 from tests.comparing import assert_same_rows
 from tickloom.functions.ticks import TRADE_ORDER
-from tickloom.scaling.blocks import MIN_BLOCK_ROWS_SETTING, Blocks, overlapping_blocks
+from tickloom.operators.best_quotes import best_quotes
+from tickloom.operators.detectors import price_jumps
+from tickloom.operators.prices import vwap_so_far
+from tickloom.scaling.blocks import BLOCK_ROWS_SETTING, Blocks, overlapping_blocks
 from tickloom.scaling.components import connected_components
 from tickloom.scaling.lookup import BROADCAST_BYTES_SETTING, Lookup
 from tickloom.scaling.ordered import Running, with_neighbours, with_running
 from tickloom.scaling.quantiles import exact_percentiles
+from tickloom.scaling.spread import spread_out
+from tickloom.session import task_slots
 
-SIZES = pytest.mark.parametrize("size, block_rows", [(0, 1), (3, 1), (40, 1), (2_000, 50), (20_000, 50), (500, 9_999)])
+SIZES = pytest.mark.parametrize("size, block_rows", [(0, 1), (3, 1), (40, 1), (2_000, 50), (20_000, 999), (500, 10**6)])
 
 
 @SIZES
 def test_neighbours_equal_the_plain_window(spark, setting, size, block_rows):
-    setting(MIN_BLOCK_ROWS_SETTING, str(block_rows))
+    setting(BLOCK_ROWS_SETTING, str(block_rows))
     ticks = frame(spark, awkward_ticks(size)).select("symbol", *TRADE_ORDER)
     wanted = {"far_back": ("event_id", -5), "back": ("event_id", -1), "ahead": ("event_id", 2)}
     plain = Window.partitionBy("symbol").orderBy(*TRADE_ORDER)
@@ -32,7 +37,7 @@ def test_neighbours_equal_the_plain_window(spark, setting, size, block_rows):
 
 @SIZES
 def test_running_aggregates_equal_the_plain_window(spark, setting, size, block_rows):
-    setting(MIN_BLOCK_ROWS_SETTING, str(block_rows))
+    setting(BLOCK_ROWS_SETTING, str(block_rows))
     ticks = frame(spark, awkward_ticks(size)).select("event_id", "symbol", "event_time", "volume", "bid")
     wanted = {"so_far": Running(F.sum, F.col("volume")), "best_left": Running(F.max, F.col("bid"), onward=True)}
     plain = Window.partitionBy("symbol")
@@ -48,14 +53,31 @@ def test_running_aggregates_equal_the_plain_window(spark, setting, size, block_r
 def test_no_task_gets_a_hot_symbol_or_a_hot_instant(spark):
     crowded = [tick(0, symbol="HOT") for _ in range(4_000)] + [tick(second, symbol="HOT") for second in range(4_000)]
     ticks = frame(spark, crowded + awkward_ticks(4_000))
-    blocks = Blocks(ticks, ["symbol", "event_time"])
-    overlapping = overlapping_blocks(ticks, ["symbol", *TRADE_ORDER], before=5, after=1, own="own")
+    blocks = Blocks(ticks, ["symbol"], ["event_time"])
+    overlapping = overlapping_blocks(ticks, ["symbol"], TRADE_ORDER, before=5, after=1, own="own")
     for shuffled in (blocks.gather(blocks.deal(ticks)), overlapping):
         sizes = values_of(shuffled.groupBy(F.spark_partition_id()).count(), "count")
-        assert max(sizes) < 12_000 / 3 and max(sizes) < 3 * 12_000 / sum(size > 20 for size in sizes)
+        assert max(sizes) < 3 * int(spark.conf.get(BLOCK_ROWS_SETTING))
         assert 12_000 <= sum(sizes) < 13_000
 
 
+@pytest.mark.parametrize("operator", [price_jumps, vwap_so_far, best_quotes])
+def test_small_groups_are_dealt_whole_and_give_the_same(spark, setting, operator):
+    symbols = 4 * task_slots(spark)
+    ticks = frame(spark, [row | {"symbol": f"S{n % symbols}"} for n, row in enumerate(awkward_ticks(symbols * 50))])
+    assert not Blocks(ticks, ["symbol"], ["event_time"]).splits_groups
+    whole = operator(ticks)
+    setting(BLOCK_ROWS_SETTING, "25")
+    assert_same_rows(whole, operator(ticks))
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_spread_out(spark):
+    slots = task_slots(spark)
+    wide = spark.range(1_000, numPartitions=slots)
+    assert spread_out(wide) is wide
+    assert 2 * spread_out(wide.coalesce(1)).rdd.getNumPartitions() >= slots
+
+
 @pytest.mark.parametrize("accuracy, broadcast_bytes", [(10_000, "1000000"), (20, "0")])
 def test_percentiles_are_exact_whatever_the_sketch_accuracy(spark, setting, accuracy, broadcast_bytes):
     setting(BROADCAST_BYTES_SETTING, broadcast_bytes)

@@ -93,7 +93,7 @@ def test_a_merge_replaces_only_later_copies_and_can_be_repeated(spark, warehouse
     assert data_files(warehouse, SILVER) == files
 
 
-@pytest.mark.parametrize("step", ["replace_days", "_publish", "_append"])
+@pytest.mark.parametrize("step", ["_overwrite", "_publish", "_append"])
 def test_a_stopped_merge_loses_and_doubles_nothing(spark, warehouse, crashing, step):
     warehouse.replace(SILVER, frame(spark, HISTORY))
     with crashing(step):

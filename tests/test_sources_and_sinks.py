@@ -45,8 +45,8 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, warehouse, tmp_path):
 
 
 def test_connector_rows_land_with_payload_and_position(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    received = spark.createDataFrame([(" Ærø".encode(), b"", "ticks", 3, 2**40, at(0), 0)], columns)
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    received = spark.createDataFrame([(" Ærø".encode(), b"", "ticks", 3, 2**40, at(0))], columns)
     assert rows_of(bronze_from_records(as_records(received), instant(at(9)))) == [
         {
             "topic": "ticks",

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.scaling.spread import spread_out
 from tickloom.sources.archive import read_archive
 
 # The trading days that the jobs replay. Fixed clocks make their results repeatable.
@@ -13,8 +14,8 @@ ARCHIVE_CLOSE = datetime(2025, 3, 5, 21, tzinfo=timezone.utc)
 
 
 def tick_files(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived landing folder, one row per file."""
-    return read_archive(spark, archive, "tick_files")
+    """The archived landing folder, one row per file, spread over the cluster."""
+    return spread_out(read_archive(spark, archive, "tick_files"))
 
 
 def broker_records(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each trade against the best bid and ask that then stood on any exchange.
 
-This is an as-of join against all of a symbol's exchanges at once. Ticks are cut into blocks of symbol and
-time; each block is handed the few quotes that reach into it from outside, and is then swept once in time
+This is an as-of join against all of a symbol's exchanges at once. Ticks are dealt into blocks of about equal
+size; each block is handed the few quotes that reach into it from outside, and is then swept once in trade
 order. The cost does not depend on the number of exchanges, and no symbol or instant is bound to one task.
 """
 
@@ -33,12 +33,13 @@ def best_quotes(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     trade's own instant count, its own included.
     """
     ticks = ticks.select("symbol", F.when(has_sound_quote(), F.col("exchange")).alias("quoted_on"), "price", *_QUOTE)
-    blocks = Blocks(ticks, ["symbol", "event_time"])
+    blocks = Blocks(ticks, ["symbol"], ["event_time"])
     placed = blocks.deal(ticks)
-    own = placed.select(*ticks.columns, BLOCK, F.lit(True).alias("is_own"))
-    gathered = blocks.gather(own.unionByName(_reaching_quotes(placed, blocks, max_age), allowMissingColumns=True))
+    parts = placed.select(*ticks.columns, BLOCK, F.lit(True).alias("is_own"))
+    if blocks.splits_groups:
+        parts = parts.unionByName(_reaching_quotes(placed, blocks, max_age), allowMissingColumns=True)
     age = micros(max_age)
-    best = gathered.groupBy(BLOCK).applyInArrow(lambda block: _sweep(block, age), _RESULT)
+    best = blocks.gather(parts).groupBy(BLOCK).applyInArrow(lambda block: _sweep(block, age), _RESULT)
     return best.withColumn("outside_quote", ~F.col("price").between(F.col("best_bid"), F.col("best_ask")))
 
 
@@ -46,7 +47,7 @@ def _reaching_quotes(placed: DataFrame, blocks: Blocks, max_age: timedelta) -> D
     """Each block's last quote per exchange, addressed to the blocks up to its expiry or its successor's block."""
     quotes = placed.where(F.isnotnull("quoted_on")).withColumn("expiry", shift("event_time", max_age))
     last_quotes = (
-        blocks.span(quotes, ["symbol", "expiry"], first="expires_from", last="expires_in")
+        blocks.span(quotes, ["expiry"], first="expires_from", last="expires_in")
         # Behind a generator, the test is not pushed down, which would repeat both searches inside it.
         .select("*", F.explode(F.array(F.col(FIRST) < F.col("expires_in"))).alias("reaches_out"))
         .where("reaches_out")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.rules import broken_rule_count
 from tickloom.functions.ticks import ordered_trade
-from tickloom.functions.times import MINUTE, shift
+from tickloom.functions.times import MINUTE, micros, shift
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.health import health_at
 from tickloom.operators.kpis import kpi_columns, minutes_of, ticks_within, window_totals
@@ -22,7 +22,7 @@ from tickloom.schemas import LOADED_TICK
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, LATE_ARRIVALS, SILVER
-from tickloom.storage.warehouse import Warehouse, days_of
+from tickloom.storage.warehouse import Warehouse, days_in
 
 
 def with_merge_action(rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def add_to_kpis(
         known = known.unionByName(unseen_ticks(Lookup(warehouse.read(LATE_ARRIVALS)), history))
     new = materialize(unseen_ticks(Lookup(clean_ticks(delivery)), known))
 
-    ticks = _in_minutes(known, Lookup(minutes_of(new))).withColumn("is_new", F.lit(False))
+    ticks = _in_minutes_of(known, new).withColumn("is_new", F.lit(False))
     action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("merge_action")
     totals = window_totals(ticks.unionByName(new.withColumn("is_new", F.lit(True))), MINUTE, action)
     figures = totals.select(*kpi_columns(shift("window_start", MINUTE)), "merge_action")
@@ -100,14 +100,15 @@ def _update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
     touched = added.select(*displaced.columns).unionByName(displaced)
-    days, minutes = days_of(SILVER, touched), Lookup(minutes_of(touched))
+    minutes = Lookup(minutes_of(touched), days=days_in(KPIS))
+    days = minutes.measures["days"]
 
     stored = ticks_within(warehouse.read(SILVER, days).select(*LOADED_TICK.names), minutes)
     current = stored.join(displaced.select("event_id"), "event_id", "left_anti").unionByName(added)
     warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes.rows)
 
     warehouse.recover(ANOMALIES)
-    outdated = materialize(warehouse.read(ANOMALIES, days).join(added.select("event_id"), "event_id", "left_semi"))
+    outdated = warehouse.read(ANOMALIES, days).join(added.select("event_id"), "event_id", "left_semi")
     warehouse.change(ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated)
 
 
@@ -132,8 +133,9 @@ def _displaced(changes: DataFrame) -> DataFrame:
     return changes.where(F.isnotnull("displaces")).select("displaces.*")
 
 
-def _in_minutes(ticks: DataFrame, minutes: Lookup) -> DataFrame:
-    """Like ``ticks_within``, with the minutes' overall range as a plain filter that lets the scan skip files."""
-    bounds = minutes.rows.agg(F.unix_micros(F.min("window_start")), F.unix_micros(shift(F.max("window_start"), MINUTE)))
-    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first())
+def _in_minutes_of(ticks: DataFrame, new: DataFrame) -> DataFrame:
+    """The ticks that share a KPI row with a new one. The overall range, as a plain filter, lets the scan skip files."""
+    begins = F.unix_micros("window_start")
+    minutes = Lookup(minutes_of(new), start=F.min(begins), end=F.max(begins) + micros(MINUTE))
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in minutes.measures.values())
     return ticks_within(ticks.where(F.col("event_time").between(start, end)), minutes)

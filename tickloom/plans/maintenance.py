@@ -39,19 +39,18 @@ def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BY
     if warehouse.is_streamed(into):
         raise ValueError(f"{warehouse.name_of(into)} belongs to a stream; compact it into another table")
     stored = warehouse.table(BRONZE)
-    planned = Lookup(_planned_files(stored, target_file_bytes))
+    planned = Lookup(_planned_files(stored, target_file_bytes), total_files=F.sum("files"))
     layout = planned.rows
 
     def check(written: DataFrame) -> None:
-        counts = written.groupBy(_DAY).count().join(layout.hint("merge"), _DAY, "full")
+        counts = written.groupBy(_DAY).count().join(layout, _DAY, "full")
         if not counts.where(~F.col("count").eqNullSafe(F.col("rows_before"))).isEmpty():
             raise RuntimeError(f"compaction changed the row counts; {warehouse.name_of(into)} was left as it was")
 
     # A row's place in its old file spreads equal rows evenly, and stays the same when a task is retried.
     placed = planned.join(stored.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index")), [_DAY])
     new_file = (F.col("first_file") + F.pmod("origin", "files")).cast("int")
-    total_files = layout.agg(F.sum("files")).first()[0] or 1
-    rows = placed.repartitionById(total_files, new_file).select(*RAW_MESSAGE.names)
+    rows = placed.repartitionById(planned.measures["total_files"] or 1, new_file).select(*RAW_MESSAGE.names)
     warehouse.replace(into, rows, check, arranged=True)
     return _describe_days(warehouse.table(into), layout)
 

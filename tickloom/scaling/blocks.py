@@ -1,4 +1,7 @@
-"""Cutting sorted rows into numbered blocks of about equal size.
+"""Dealing groups of sorted rows into numbered blocks of about equal size, one task each.
+
+The groups are counted first. If all are small, whole groups are dealt by hash. If one is hot, the sorted
+rows are cut, wherever in a group the cuts happen to fall.
 
 ``repartitionByRange`` draws new boundaries each time it runs and cannot say where a row will go. Here the
 cuts are drawn once and a row's block is an ordinary column, so several branches of a query agree on it and
@@ -11,6 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +24,11 @@ from tickloom.session import task_slots
 
 BLOCK, FIRST, LAST = "_block", "_first", "_last"
 
-MIN_BLOCK_ROWS_SETTING = "spark.tickloom.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 20_000
+BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
+DEFAULT_BLOCK_ROWS = 1_000_000
 
-_TARGET_BLOCK_ROWS = 1_000_000
+# To keep the cluster busy, blocks may be up to this many times smaller than the setting says.
+_MAX_SHRINKAGE = 50
 _BLOCKS_PER_SLOT = 4
 _MAX_BLOCKS = 2**17
 
@@ -32,28 +37,39 @@ _MARKS_PER_BLOCK = 256
 _MAX_MARKS = 2**21
 
 
+class _Sizing(NamedTuple):
+    rows: int
+    blocks: int
+    has_hot_group: bool
+
+
 class Blocks:
-    """Blocks of ``rows`` in the order of ``columns``.
+    """Blocks of ``rows``, which are grouped by ``keys`` and sorted by ``order``.
 
     Rows that tie with a cut get blocks of their own: one if they are few, and as many as they fill if they
     are many. So a position has one block, or a run of blocks that hold nothing else.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._columns = columns
-        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(_draw_cuts(rows, columns, distinct=False))]
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = keys, order
+        sizing = _measure(rows, keys)
+        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(_draw_cuts(rows, order, sizing, distinct=False))]
         self._cuts = [cut for cut, _ in runs]
         # The block of the rows before the first cut, then of those that follow each cut's own blocks.
         self._between = list(accumulate((repeats + 1 for _, repeats in runs), initial=0))
+        self._has_crowded_ties = any(repeats > 1 for _, repeats in runs)
+        self._count = self._between[-1] + 1 if runs else sizing.blocks
 
     @property
-    def count(self) -> int:
-        """How many blocks there are."""
-        return self._between[-1] + 1
-
-    def span(self, rows: DataFrame, columns: Sequence[str], first: str, last: str) -> DataFrame:
-        """Add the ``first`` and ``last`` block that holds the position which ``columns`` give."""
-        located = _located(rows, columns, self._cuts)
+    def splits_groups(self) -> bool:
+        """Whether a group may lie in several blocks, which then follow ``order``."""
+        return bool(self._cuts)
+
+    def span(self, rows: DataFrame, order: Sequence[str], first: str, last: str) -> DataFrame:
+        """Add the ``first`` and ``last`` block that holds the position which ``order`` gives in a row's group."""
+        if not self.splits_groups:
+            return rows.withColumns(dict.fromkeys((first, last), _block_of_group(self._keys, self._count)))
+        located = _located(rows, order, self._cuts)
         cuts = _constant_array(self._cuts, located.schema["_position"].dataType)
         between = _constant_array(self._between, IntegerType())
         latest = F.col("_passed") - 1
@@ -66,29 +82,53 @@ class Blocks:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``BLOCK``, and the ``FIRST`` and ``LAST`` block of the rows that tie with it."""
-        spanned = self.span(rows, self._columns, FIRST, LAST)
-        if self.count == 2 * len(self._cuts) + 1:
-            # No position fills several blocks. Without a salt, a branch reads only the columns that it uses.
-            return spanned.withColumn(BLOCK, F.col(FIRST))
-        salt = F.pmod(F.hash(*rows.columns), F.col(LAST) - F.col(FIRST) + 1)
-        return spanned.withColumn(BLOCK, F.col(FIRST) + salt)
+        block = F.col(FIRST)
+        # The salt reads every column, which a branch of the query could otherwise prune.
+        if self._has_crowded_ties:
+            block += F.pmod(F.hash(*rows.columns), F.col(LAST) - F.col(FIRST) + 1)
+        return self.span(rows, self._order, FIRST, LAST).withColumn(BLOCK, block)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to one task per ``BLOCK``."""
-        return rows.repartitionById(self.count, BLOCK)
+        return rows.repartitionById(self._count, BLOCK)
 
 
-def overlapping_blocks(rows: DataFrame, columns: Sequence[str], before: int, after: int, own: str) -> DataFrame:
-    """Shuffle rows to one task per ``BLOCK``, with copies of at least ``before`` and ``after`` rows around it.
+def overlapping_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int, own: str
+) -> DataFrame:
+    """Shuffle rows to one task per ``BLOCK``, so that each meets ``before`` and ``after`` neighbours of its group.
 
-    The column ``own`` is false in the copies. Each cut is flanked by two more, that many marks away. Every
-    mark is a real row, so the rows between a cut and its flank are enough for the block on the other side.
+    Rows near a cut are copied across it; the column ``own`` is false in the copies. Each cut is flanked by
+    two more, that many marks away. Every mark is a real row, so enough rows lie between cut and flank.
     """
-    cuts = _draw_cuts(rows, columns, distinct=True, shifts=(-before, 0, after))
-    first, home, last = (((F.col("_passed") + lead) / 3).cast("int") for lead in range(3))
-    copies = _located(rows, columns, cuts).withColumn(BLOCK, F.explode(F.sequence(first, last)))
-    marked = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
-    return marked.repartitionById(len(cuts) // 3 + 1, BLOCK)
+    sizing, columns = _measure(rows, keys), [*keys, *order]
+    cuts = _draw_cuts(rows, columns, sizing, distinct=True, shifts=(-before, 0, after))
+    if cuts:
+        first, home, last = (((F.col("_passed") + lead) / 3).cast("int") for lead in range(3))
+        copies = _located(rows, columns, cuts).withColumn(BLOCK, F.explode(F.sequence(first, last)))
+        dealt = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
+    else:
+        dealt = rows.withColumns({BLOCK: _block_of_group(keys, sizing.blocks), own: F.lit(True)})
+    return dealt.repartitionById(sizing.blocks, BLOCK)
+
+
+def _measure(rows: DataFrame, keys: Sequence[str]) -> _Sizing:
+    """A group is hot if it exceeds a block, or one core's fair share of the rows."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return _Sizing(0, 1, False)
+    slots = task_slots(rows.sparkSession)
+    most = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+    def rows_each(tasks: int) -> float:
+        return max(most / _MAX_SHRINKAGE, min(most, total / tasks))
+
+    blocks = min(math.ceil(total / rows_each(_BLOCKS_PER_SLOT * slots)), _MAX_BLOCKS)
+    return _Sizing(total, blocks, has_hot_group=largest > rows_each(slots))
+
+
+def _block_of_group(keys: Sequence[str], blocks: int) -> Column:
+    return F.pmod(F.hash(F.lit(0), *keys), F.lit(blocks))
 
 
 def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -113,26 +153,17 @@ def _located(rows: DataFrame, columns: Sequence[str], cuts: list[dict]) -> DataF
     return rows
 
 
-def _block_count(rows: DataFrame, row_count: int) -> int:
-    """Enough blocks to fill the cluster and to keep each small, but no tiny ones."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    wanted = max(_BLOCKS_PER_SLOT * task_slots(spark), row_count / _TARGET_BLOCK_ROWS)
-    return math.ceil(min(wanted, row_count / min_rows, _MAX_BLOCKS))
-
-
-def _draw_cuts(rows: DataFrame, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> list[dict]:
-    """Evenly spaced marks in ascending order, each replaced by the marks that lie ``shifts`` away from it."""
-    row_count = rows.count()
-    blocks = _block_count(rows, row_count)
-    if blocks < 2:
+def _draw_cuts(
+    rows: DataFrame, columns: Sequence[str], sizing: _Sizing, distinct: bool, shifts: Sequence[int] = (0,)
+) -> list[dict]:
+    """Evenly spaced marks in ascending order, each replaced by those ``shifts`` away; none unless a group is hot."""
+    if not sizing.has_hot_group:
         return []
-
-    share = min(1.0, min(_MARKS_PER_BLOCK * blocks, _MAX_MARKS) / row_count)
+    share = min(1.0, min(_MARKS_PER_BLOCK * sizing.blocks, _MAX_MARKS) / sizing.rows)
     gather = F.collect_set if distinct else F.collect_list
     drawn = rows.sample(share, seed=1).agg(F.sort_array(gather(_position(rows, columns))).alias("marks"))
-    stride = F.greatest(F.size("marks") / blocks, F.lit(max(1, shifts[-1] - shifts[0])))
-    places = F.transform(F.sequence(F.lit(1), F.lit(blocks - 1)), lambda number: (number * stride).cast("int"))
+    stride = F.greatest(F.size("marks") / sizing.blocks, F.lit(max(1, shifts[-1] - shifts[0])))
+    places = F.transform(F.sequence(F.lit(1), F.lit(sizing.blocks - 1)), lambda number: (number * stride).cast("int"))
     usable = F.filter(places, lambda place: place + shifts[-1] < F.size("marks"))
     cuts = F.transform(usable, lambda place: F.array(*(F.get("marks", place + shift) for shift in shifts)))
     return json.loads(drawn.select(F.to_json(F.flatten(cuts))).first()[0])

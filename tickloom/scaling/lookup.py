@@ -7,7 +7,7 @@ Measuring first saves that shuffle, and nothing is broadcast that has not been m
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.storage.scratch import materialize_and_measure
@@ -24,11 +24,13 @@ class Lookup:
     Attributes:
         rows: The materialized rows.
         count: How many there are.
+        measures: The values of any further small ``aggregates``, which are taken in the same pass.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **aggregates: Column):
         texts = {name: F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")}
-        self.rows, measured = materialize_and_measure(rows, _rows=F.count("*"), **texts)
+        self.rows, measured = materialize_and_measure(rows, _rows=F.count("*"), **texts, **aggregates)
+        self.measures = {name: measured[name] for name in aggregates}
         self.count = measured["_rows"]
         self._bytes = {name: _BYTES_PER_VALUE * self.count + (measured.get(name) or 0) for name in rows.columns}
         # Nested columns are not measured, and so never broadcast.
@@ -47,9 +49,16 @@ class Lookup:
 
     def matching(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``large`` whose key is in the lookup. Only the keys have to be small to be broadcast."""
-        wanted = self.rows.select(*keys)
-        matches = large.join(F.broadcast(wanted) if self._may_broadcast(keys) else wanted, list(keys), "left_semi")
-        return matches.select(*large.columns)
+        return self._filter(large, keys, "left_semi")
+
+    def not_matching(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of ``large`` whose key is not in the lookup."""
+        return self._filter(large, keys, "left_anti")
+
+    def _filter(self, large: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        known = self.rows.select(*keys)
+        filtered = large.join(F.broadcast(known) if self._may_broadcast(keys) else known, list(keys), how)
+        return filtered.select(*large.columns)
 
     def _may_broadcast(self, columns: Sequence[str]) -> bool:
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

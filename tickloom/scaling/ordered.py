@@ -37,7 +37,7 @@ def with_neighbours(
     Rows that tie in ``order`` stay in one block, so let it end in a column that tells rows apart.
     """
     offsets = [0, *(offset for _, offset in wanted.values())]
-    placed = overlapping_blocks(rows, [*keys, *order], before=-min(offsets), after=max(offsets), own="_own")
+    placed = overlapping_blocks(rows, keys, order, before=-min(offsets), after=max(offsets), own="_own")
     window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     nearby = {name: F.lead(value, offset).over(window) for name, (value, offset) in wanted.items()}
     return placed.withColumns(nearby).where("_own").select(*rows.columns, *wanted)
@@ -47,13 +47,13 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
 ) -> DataFrame:
     """Add running aggregates over each group. A row's aggregate includes all rows that tie with it in ``order``."""
-    blocks = Blocks(rows, [*keys, *order])
+    blocks = Blocks(rows, keys, order)
     placed = blocks.deal(rows)
     # Tied rows that fill several blocks all have the same result, which is handed to them whole.
     in_one_block = F.col(FIRST) == F.col(LAST)
     values = (F.when(in_one_block, running.value).alias(name) for name, running in wanted.items())
     parts = placed.select(*rows.columns, BLOCK, F.lit(0).alias("_side"), *values)
-    if blocks.count > 1:
+    if blocks.splits_groups:
         parts = parts.unionByName(_handed_totals(placed, keys, wanted), allowMissingColumns=True)
 
     group = Window.partitionBy(*keys, BLOCK)

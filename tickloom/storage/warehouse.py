@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import HOUR, utc_date, window_number
+from tickloom.scaling.lookup import Lookup
 from tickloom.storage.folders import OwnFolder, SharedPath
-from tickloom.storage.scratch import materialize_and_measure, scratch_folder
+from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import Table
 
 _SIDES = ("blue", "green")
@@ -87,7 +88,7 @@ class Warehouse:
         """The rows that were written to the table; only the files of ``days`` are read if those are given."""
         rows = self.table(table)
         if days is not None:
-            rows = rows.where(_among(F.col(table.date_column), days))
+            rows = rows.where(_on_days(table, days))
         return rows.drop(table.date_column) if table.dated_by else rows
 
     def read_stream(self, table: Table) -> DataFrame:
@@ -120,40 +121,37 @@ class Warehouse:
         ``rows`` may be derived from the table itself. The files of other days are not touched.
         """
         self.recover(table)
-        staging = OwnFolder(self.location / table.name, "_staged")
-        dated = self._aligned(table, rows).where(_among(F.col(table.date_column), days))
-        _writer(table, _by_hour(table, dated)).mode("append").parquet(str(staging))
-        (staging.path / _PENDING).create_text(json.dumps([str(day) for day in days]))
-        self._publish(table, staging.path)
-        staging.remove()
+        self._overwrite(table, self._prepared(table, rows, days), days)
 
     def change(self, table: Table, added: DataFrame, dropped: DataFrame) -> None:
         """Take out the stored rows that have the key and day of a row in ``dropped``, and put in ``added``.
 
-        Only days that lose a row are rewritten; all others are appended to. Both inputs are read more than
-        once while the table changes, so materialize them first.
+        Only days that lose a row are rewritten; all others are appended to. ``added`` is read more than
+        once while the table changes, so materialize it first.
         """
         if not self.exists(table):
             self.replace(table, added)
             return
-        losing = days_of(table, dropped)
-        self._rewrite(table, added, dropped, losing)
-        self._append(table, added, days_of(table, added) - losing)
+        self.recover(table)
+        leaving = Lookup(dropped.select(*dict.fromkeys([*table.key, table.dated_by])), days=days_in(table))
+        self._swap(table, added, leaving)
+        self._append(table, added, _days_of(table, added) - set(leaving.measures["days"]))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, or overwrite the stored ones of the same key and day. ``rows`` are computed only once."""
         if not self.exists(table):
             self.replace(table, rows)
             return
-        rows, measured = materialize_and_measure(rows, days=_days(table))
-        self._rewrite(table, rows, rows, measured["days"])
+        self.recover(table)
+        arriving = Lookup(rows, days=days_in(table))
+        self._swap(table, arriving.rows, arriving)
 
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not yet stored under their day; stored rows never change."""
         if not self.exists(table):
             self.replace(table, rows)
             return
-        days = days_of(table, rows)
+        days = _days_of(table, rows)
         self._append(table, rows.join(self.read(table, days), list(table.key), "left_anti"), days)
 
     def stream_into(self, table: Table, rows: DataFrame) -> DataStreamWriter:
@@ -181,11 +179,18 @@ class Warehouse:
             if name.startswith("_staged") and (home / name / _PENDING).exists():
                 self._publish(table, home / name)
 
-    def _rewrite(self, table: Table, added: DataFrame, dropped: DataFrame, days: Days) -> None:
-        self.recover(table)
-        if days:
-            kept = self.read(table, days).join(dropped.select(*table.key), list(table.key), "left_anti")
-            self.replace_days(table, kept.unionByName(added.select(*kept.columns)), days)
+    def _swap(self, table: Table, added: DataFrame, leaving: Lookup) -> None:
+        """Rewrite the days of ``leaving``. If its keys can be broadcast, the rows that stay are not shuffled."""
+        if days := leaving.measures["days"]:
+            kept = leaving.not_matching(self.table(table).where(_on_days(table, days)), table.key)
+            self._overwrite(table, kept.unionByName(self._prepared(table, added, days)), days)
+
+    def _overwrite(self, table: Table, dated: DataFrame, days: Days) -> None:
+        staging = OwnFolder(self.location / table.name, "_staged")
+        _writer(table, dated).mode("append").parquet(str(staging))
+        (staging.path / _PENDING).create_text(json.dumps([str(day) for day in days]))
+        self._publish(table, staging.path)
+        staging.remove()
 
     def _publish(self, table: Table, staging: SharedPath) -> None:
         staged = self.spark.read.schema(self.table(table).schema).parquet(str(staging))
@@ -204,13 +209,13 @@ class Warehouse:
         # Announced first, so that a retry sees whatever files a stopped append left in a new day.
         partitions = " ".join(_partition(table, day) for day in days)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
-        dated = self._aligned(table, rows).where(_among(F.col(table.date_column), days))
-        _by_hour(table, dated).write.insertInto(self.name_of(table))
+        self._prepared(table, rows, days).write.insertInto(self.name_of(table))
 
-    def _aligned(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _prepared(self, table: Table, rows: DataFrame, days: Days) -> DataFrame:
+        """The rows of ``days`` in the stored table's columns, partitioned for writing."""
         if self.is_streamed(table):
             raise ValueError(f"{self.name_of(table)} belongs to a stream, whose log would hide the change")
-        return _dated(table, rows).select(*self.table(table).columns)
+        return _by_hour(table, _dated(table, rows).select(*self.table(table).columns).where(_on_days(table, days)))
 
     def _folder(self, table: Table, build: _Build) -> SharedPath:
         return self.location / f"{table.name}/{_SIDES[build.number % 2]}"
@@ -250,13 +255,13 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
 
 
-def days_of(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of ``table`` that rows fall in. The calendar bounds their number."""
-    return set(rows.agg(_days(table)).first()[0])
+def days_in(table: Table) -> Column:
+    """Aggregate: the partitions of ``table`` that rows fall in. The calendar bounds their number."""
+    return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
 
 
-def _days(table: Table) -> Column:
-    return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
+def _days_of(table: Table, rows: DataFrame) -> set[str]:
+    return set(rows.agg(days_in(table)).first()[0])
 
 
 def _dated(table: Table, rows: DataFrame) -> DataFrame:
@@ -274,8 +279,8 @@ def _writer(table: Table, dated: DataFrame) -> DataFrameWriter:
     return dated.write.partitionBy(table.date_column) if table.dated_by else dated.write
 
 
-def _among(day: Column, days: Days) -> Column:
-    return day.isin([F.lit(str(wanted)).cast("date") for wanted in days])
+def _on_days(table: Table, days: Days) -> Column:
+    return F.col(table.date_column).isin([F.lit(str(day)).cast("date") for day in days])
 
 
 def _partition(table: Table, day: date | str) -> str:

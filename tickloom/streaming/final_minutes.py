@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import MINUTE, micros, shift, window_start
 from tickloom.operators.kpis import WINDOW_KEY, kpi_columns, merged_totals, window_totals
-from tickloom.storage.scratch import materialize
+from tickloom.storage.scratch import materialize_and_measure
 from tickloom.storage.tables import FINAL_KPIS, OPEN_MINUTES, SET_ASIDE
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
@@ -49,9 +49,9 @@ def close_minutes(warehouse: Warehouse, ticks: DataFrame, number: int, allowance
     if still_open is not None:
         both = totals.unionByName(still_open.drop("batch"))
         totals = both.groupBy(*WINDOW_KEY).agg(*merged_totals(), F.max("front").alias("front"))
-    minutes = materialize(totals)
+    minutes, measured = materialize_and_measure(totals, front=F.max("front"))
 
-    closed = _is_closed(F.col("window_start"), minutes.agg(F.max("front")).first()[0], allowance)
+    closed = _is_closed(F.col("window_start"), measured["front"], allowance)
     warehouse.append_unseen(FINAL_KPIS, minutes.where(closed).select(*kpi_columns(shift("window_start", MINUTE))))
     warehouse.replace(OPEN_MINUTES, minutes.where(~closed).withColumn("batch", F.lit(number).cast("bigint")))
 

@@ -58,6 +58,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # Without this, a batch of small files spends one task per file just on listing.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+        # By default a task takes at most 32 files, however small, and so lands a small file of its own.
+        "spark.sql.files.openCostInBytes": "128k",
     }
     if is_single_machine(spark):
         # Every shuffle partition keeps a state store of its own, however little it holds.
