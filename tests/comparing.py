@@ -7,22 +7,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.jobs.expected import expected_sql
+from tickloom.jobs.expected import RUN_COLUMNS, expected_sql
 from tickloom.sources.archive import SCHEMAS
 
-# Columns that depend on the run itself, so that no SQL can state them.
-RUN_COLUMNS = {
-    "full_run_kafka": ["gold_processed_time"],
-    "bronze_ingest_files": ["source_timestamp", "ingestion_time"],
-    "bronze_ingest_kafka": ["ingestion_time"],
-    "bronze_compaction": ["files_before", "files_after"],
-    "table_inventory": ["file_count", "total_bytes"],
-    "silver_build": ["silver_processed_time"],
-    "gold_symbol_kpis": ["gold_processed_time"],
-    "gold_anomalies": ["gold_processed_time"],
-    "publish_kafka_records": ["message_value"],
-}
-
 
 def run_sql(archive: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:

@@ -123,7 +123,7 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, returns, max_dense_
 def test_planted_regimes_are_recovered_at_any_price_scale(spark):
     dice = np.random.default_rng(2)
     turbulent = np.arange(1_800) % 300 >= 220
-    rows = [tick(symbol="LONE"), *(tick(60 * minute, symbol="FLAT") for minute in range(30))]
+    rows = [tick(symbol="LONE", anomaly_hint="price_jump"), *(tick(60 * n, symbol="FLAT") for n in range(30))]
     for symbol, typical in {"STEADY": 1e-4, "WILD": 1e-2}.items():
         prices = np.exp(np.cumsum(dice.normal(size=1_800) * typical * np.where(turbulent, 4, 1)))
         rows += [tick(60 * minute, symbol=symbol, price=price) for minute, price in enumerate(prices)]

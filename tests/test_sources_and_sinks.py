@@ -2,6 +2,7 @@
 
 import json
 import os
+from uuid import uuid4
 
 import pytest
 
@@ -113,3 +114,13 @@ def test_exported_files_keep_to_the_chunk_size_and_read_back_exactly(spark, tmp_
     assert max(path.read_bytes().count(b"\n") for path in folder.glob("[!._]*")) <= 7
     read_back = with_tick_fields(read_lines(spark, str(folder)), "line").select(*TICK_FIELDS)
     assert_same_rows(read_back, ticks.union(ticks).select(*TICK_FIELDS))
+
+
+def test_a_second_attempt_of_a_task_writes_the_same_files_in_whatever_order_its_rows_come(spark, tmp_path, monkeypatch):
+    run, rows = uuid4(), awkward_ticks(30)
+    monkeypatch.setattr("tickloom.sinks.files.uuid4", lambda: run)
+    attempts = []
+    for arriving in (rows, rows[::-1]):
+        write_tick_files(frame(spark, arriving).coalesce(1), str(tmp_path), events_per_chunk=4)
+        attempts.append({path.name: path.read_bytes() for path in tmp_path.iterdir()})
+    assert attempts[0] == attempts[1] and len(attempts[0]) == 8

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what a job returns, written without regard to scale.
 
-``sql/<job>.sql`` runs over an archive's tables, registered as views, in a UTC session. It leaves out columns
-that depend on the run itself, such as its clock. ``$name`` stands for the shared query in ``sql/parts/<name>.sql``.
+``sql/<job>.sql`` runs over an archive's tables, registered as views, in a UTC session. It leaves out the
+``RUN_COLUMNS``. ``$name`` stands for the shared query in ``sql/parts/<name>.sql``.
 """
 
 from importlib.resources import files
@@ -9,6 +9,19 @@ from string import Template
 
 _FOLDER = files(__package__) / "sql"
 
+# Columns that depend on the run itself, so that no SQL can state them.
+RUN_COLUMNS = {
+    "full_run_kafka": ["gold_processed_time"],
+    "bronze_ingest_files": ["source_timestamp", "ingestion_time"],
+    "bronze_ingest_kafka": ["ingestion_time"],
+    "bronze_compaction": ["files_before", "files_after"],
+    "table_inventory": ["file_count", "total_bytes"],
+    "silver_build": ["silver_processed_time"],
+    "gold_symbol_kpis": ["gold_processed_time"],
+    "gold_anomalies": ["gold_processed_time"],
+    "publish_kafka_records": ["message_value"],
+}
+
 
 def has_expected_sql(job: str) -> bool:
     """Whether SQL states the job's result. It does not for estimates and fitted models."""

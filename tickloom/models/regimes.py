@@ -33,7 +33,7 @@ class Regimes(NamedTuple):
 
 
 def daily_sequences(ticks: DataFrame) -> DataFrame:
-    """Materialized minutes and standardized moves of each symbol and day. A day's first minute has no move (NaN)."""
+    """Materialized minutes and standardized moves of each symbol and day. A minute without return has NaN."""
     moves = minute_returns(ticks).withColumn("move", F.col("log_return") / F.sqrt("minutes"))
     days = materialize(
         moves.groupBy("symbol", "trade_date").agg(

@@ -128,16 +128,22 @@ def trend_lines(ticks: DataFrame, spans: Mapping[str, int] = TREND_SPANS, width:
 
 
 def minute_returns(ticks: DataFrame) -> DataFrame:
-    """Per symbol and minute with trades: the log return since the day's previous close, and how long that took."""
-    closes = candlesticks(without_hinted_jumps(ticks)).withColumn("trade_date", utc_date("window_start"))
+    """Per symbol and minute with trades: its close, the log return since the day's previous one, and its ``minutes``.
+
+    Hinted jumps close no minute, so a minute with nothing else has neither close nor return.
+    """
+    closes = ticks.groupBy(window_start("event_time", MINUTE).alias("window_start"), "symbol").agg(
+        F.max(F.when(~hinted(PRICE_JUMP), ordered_trade()))["price"].alias("close_price")
+    )
     day = Window.partitionBy("symbol", "trade_date").orderBy("window_start")
-    minute = window_number("window_start", MINUTE)
-    return closes.select(
-        "symbol",
-        "trade_date",
-        "window_start",
-        F.log(F.col("close_price") / F.lag("close_price").over(day)).alias("log_return"),
-        (minute - F.lag(minute).over(day)).alias("minutes"),
+
+    def previous(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+
+    close = F.col("close_price")
+    minute = F.when(close.isNotNull(), window_number("window_start", MINUTE))
+    return closes.withColumn("trade_date", utc_date("window_start")).withColumns(
+        {"log_return": F.log(close / previous(close)), "minutes": minute - previous(minute)}
     )
 
 
@@ -145,6 +151,7 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
     """Realized volatility, not annualized, and the largest minute move per symbol and day."""
     return (
         minute_returns(ticks)
+        .where(F.isnotnull("close_price"))
         .groupBy("symbol", "trade_date")
         .agg(
             F.count("log_return").alias("return_count"),
