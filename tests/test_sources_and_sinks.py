@@ -24,16 +24,17 @@ from tickloom.streaming.bronze import file_ingestion
 from tickloom.streaming.runner import drain
 
 
-def test_each_file_is_loaded_once_however_old_it_is(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("small_files", [False, True])
+def test_each_file_is_loaded_once_however_old_it_is(spark, warehouse, tmp_path, small_files):
     line = as_json(tick())
     (tmp_path / "first.jsonl").write_bytes(f"{line}\r\n \r\n\n{line}\n{line[:30]}".encode())
     (tmp_path / "empty.jsonl").touch()
-    drain(spark, file_ingestion(warehouse, str(tmp_path), at(1), files_per_batch=1))
+    drain(spark, file_ingestion(warehouse, str(tmp_path), at(1), files_per_batch=1, small_files=small_files))
 
     (tmp_path / "late upload [2].jsonl").write_text(line)
     os.utime(tmp_path / "late upload [2].jsonl", (0, at(-(10**8)).timestamp()))
     for clock in (at(2), at(3)):
-        drain(spark, file_ingestion(warehouse, str(tmp_path), clock))
+        drain(spark, file_ingestion(warehouse, str(tmp_path), clock, small_files=small_files))
 
     landed = warehouse.read(BRONZE)
     assert values_of(landed, "ingestion_time", "raw_json", "message_key") == [

@@ -3,14 +3,15 @@
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import DAY_SECONDS, data_files, frame, message, rows_of, tick, values_of
+from tests.building import DAY_SECONDS, at, data_files, frame, message, rows_of, tick, values_of
 from tests.comparing import assert_same_rows
 from tickloom.plans.maintenance import compact_bronze
 from tickloom.plans.validation import inventory, validate
-from tickloom.schemas import RAW_MESSAGE
+from tickloom.schemas import RAW_MESSAGE, TICK_FIELDS
 from tickloom.storage.scratch import materialize, scratch_folder, shared_root
 from tickloom.storage.tables import BRONZE, CORE_TABLES, HEALTH, SILVER
 from tickloom.storage.warehouse import Warehouse
@@ -25,6 +26,22 @@ def test_a_table_is_replaced_even_from_itself_and_with_other_columns(spark, ware
     assert values_of(spark.sql(f"SELECT * FROM {warehouse.name_of(HEALTH)}"), "second") == ["nn0", "nn1", "nn2"]
 
 
+def test_a_wide_session_does_not_scatter_an_hour_over_many_files(spark, warehouse, setting):
+    setting("spark.sql.shuffle.partitions", "200")
+    warehouse.replace(SILVER, frame(spark, [tick(second) for second in range(500)]).repartition(40))
+    assert len(data_files(warehouse, SILVER)) == 1
+
+
+def test_times_are_stored_with_statistics_in_a_session_that_was_not_set_up_for_it(spark):
+    session, encoding = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.unset(encoding)
+    warehouse = Warehouse.scratch(session)
+    warehouse.replace(SILVER, frame(session, [tick()]))
+    (file,) = warehouse.location.mounted.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(TICK_FIELDS.index("event_time")).statistics.max == at(0)
+    assert session.conf.get(encoding, None) is None
+
+
 def test_a_failed_rebuild_leaves_the_old_table_in_service(spark, warehouse):
     def refuse(_):
         raise RuntimeError("refused")

@@ -147,6 +147,7 @@ def _flow(options: argparse.Namespace) -> Flow:
         database=options.database,
         source_mode=options.source,
         landing_folder=options.landing_folder,
+        small_files=options.small_files,
         broker=_broker(options),
         record_archive=options.record_archive,
         use_broker_time=options.use_broker_time,
@@ -166,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     broker.add_argument("--sasl-mechanism", default=Broker.sasl_mechanism)
     source.add_argument("--source", choices=SOURCE_MODES, default=Flow.source_mode)
     source.add_argument("--landing-folder", help="where tick files appear; by default LOCATION/raw_ticks")
+    source.add_argument("--small-files", action="store_true", help="read small, uncompressed files faster")
     source.add_argument("--record-archive", help="Parquet records that stand in for a broker")
     source.add_argument("--use-broker-time", action="store_true", help="take records as loaded when they were sent")
     source.add_argument("--batch-size", type=int, help="most files or records per batch")

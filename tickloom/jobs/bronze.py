@@ -24,7 +24,7 @@ from tickloom.streaming.runner import drain
 
 def bronze_ingest_files(spark: SparkSession, archive: str) -> DataFrame:
     """Land the archived tick files, stream them into bronze, and return its rows with each message's event id."""
-    flow = Flow.scratch(spark)
+    flow = Flow.scratch(spark, small_files=True)
     land_files(tick_files(spark, archive), flow.landing)
     bronze = run_flow(spark, flow, stop_after="bronze").read(BRONZE)
     return with_tick_fields(bronze, fields=["event_id"]).select(*bronze.columns, "event_id")
@@ -38,7 +38,7 @@ def bronze_ingest_kafka(spark: SparkSession, archive: str, *, broker: Broker | N
 
 def bronze_restart_files(spark: SparkSession, archive: str) -> DataFrame:
     """Rehearse four nightly file loads, the last with nothing new, and count the rows per load and key."""
-    files, flow = tick_files(spark, archive), Flow.scratch(spark)
+    files, flow = tick_files(spark, archive), Flow.scratch(spark, small_files=True)
     first, second, third, fourth = (ARCHIVE_OPEN + night * DAY for night in (1, 2, 3, 4))
     by_first, by_second = (F.col("modified_time") < instant(night) for night in (first, second))
     for clock, uploaded in {first: by_first, second: by_second & ~by_first, third: ~by_second}.items():

@@ -11,12 +11,15 @@ from tickloom.sinks.kafka import RECORD_COLUMNS, publish_ticks
 from tickloom.sources.files import read_lines
 from tickloom.storage.scratch import scratch_folder
 
+_SMALL_FILE_EVENTS = 10_000
+
 
 def export_tick_files(spark: SparkSession, archive: str, *, events_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
     """Write the new delivery as chunked JSON-lines files, and return the ticks that the files hold."""
     folder = str(scratch_folder(spark, "export"))
     write_tick_files(new_delivery(spark, archive), folder, events_per_chunk)
-    return with_tick_fields(read_lines(spark, folder), "line").select(*TICK_FIELDS)
+    lines = read_lines(spark, folder, small_files=events_per_chunk <= _SMALL_FILE_EVENTS)
+    return with_tick_fields(lines, "line").select(*TICK_FIELDS)
 
 
 def publish_kafka_records(spark: SparkSession, archive: str) -> DataFrame:

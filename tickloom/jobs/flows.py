@@ -24,7 +24,7 @@ def full_run_files(
     spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
 ) -> DataFrame:
     """Land the archived tick files, run all layers at the close, and return the health table."""
-    flow = Flow.scratch(spark, thresholds=thresholds, clock=clock)
+    flow = Flow.scratch(spark, small_files=True, thresholds=thresholds, clock=clock)
     land_files(tick_files(spark, archive), flow.landing)
     return run_flow(spark, flow).read(HEALTH)
 
@@ -39,7 +39,7 @@ def full_run_kafka(spark: SparkSession, archive: str, *, thresholds: Thresholds
 def full_run_restart(spark: SparkSession, archive: str) -> DataFrame:
     """Rehearse two daily runs, of which the second stops after silver and is started again; return the KPIs."""
     files = tick_files(spark, archive)
-    yesterday = Flow.scratch(spark, clock=ARCHIVE_CLOSE - DAY)
+    yesterday = Flow.scratch(spark, small_files=True, clock=ARCHIVE_CLOSE - DAY)
     uploaded_by_then = F.col("modified_time") < instant(yesterday.clock)
     land_files(files.where(uploaded_by_then), yesterday.landing)
     run_flow(spark, yesterday)

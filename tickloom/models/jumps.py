@@ -13,7 +13,7 @@ _FEATURES = ("from_median", "from_nearest")
 
 # Log distances are measured in steps of this size. Beyond the last step a larger one says no more.
 _STEP = 0.002
-_STEPS = 50
+_STEPS = 30
 
 
 def jump_examples(ticks: DataFrame) -> DataFrame:

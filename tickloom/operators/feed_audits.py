@@ -10,7 +10,7 @@ from tickloom.operators.silver import valid_ticks
 from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import with_neighbours
 from tickloom.schemas import REQUIRED_FIELDS, TICK_FIELDS
-from tickloom.sources.files import archived_lines
+from tickloom.sources.files import body_lines
 from tickloom.storage.scratch import materialize
 
 _TRADE = ("symbol", "event_time", "price", "volume")
@@ -82,7 +82,7 @@ def field_usage(bronze: DataFrame) -> DataFrame:
 def _both_feeds(records: DataFrame, files: DataFrame) -> DataFrame:
     """All messages of both routes; exactly one of ``kafka_timestamp`` and ``modified_time`` is set."""
     from_broker = records.select(F.col("kafka_value").cast("string").alias("raw_json"), "kafka_timestamp")
-    from_files = archived_lines(files).select(F.col("line").alias("raw_json"), "modified_time")
+    from_files = body_lines(files).select(F.col("line").alias("raw_json"), "modified_time")
     return from_broker.unionByName(from_files, allowMissingColumns=True)
 
 
@@ -146,7 +146,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     described = files.withColumns(
         {"cut_off": (body != "") & ~body.endswith("\n"), "digest": F.when(body != "", F.sha2(body, 256))}
     )
-    lines = with_tick_fields(archived_lines(described, keep_empty_files=True), "line", REQUIRED_FIELDS)
+    lines = with_tick_fields(body_lines(described, keep_empty_files=True), "line", REQUIRED_FIELDS)
     counted = materialize(
         lines.groupBy("file_name", "modified_time", "cut_off", "digest").agg(
             F.count("line").alias("message_lines"),

@@ -37,6 +37,7 @@ class Flow:
         database: Name under which SQL finds the tables.
         source_mode: ``files`` or ``kafka``. A location keeps the mode of its first run.
         landing_folder: Where tick files appear; by default ``raw_ticks`` under ``location``.
+        small_files: All tick files are small and uncompressed, which allows a faster reader.
         broker: The subscription for ``kafka`` mode.
         record_archive: Parquet file or folder of records that stands in when there is no broker.
         use_broker_time: Take records as loaded when the broker got them, as a replay should.
@@ -49,6 +50,7 @@ class Flow:
     database: str = "market"
     source_mode: str = "files"
     landing_folder: str | None = None
+    small_files: bool = False
     broker: Broker | None = None
     record_archive: str | None = None
     use_broker_time: bool = False
@@ -77,7 +79,7 @@ class Flow:
 def ingestion(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     """The stream from the flow's source into bronze."""
     if flow.source_mode == "files":
-        return file_ingestion(warehouse, flow.landing, flow.clock, flow.batch_size)
+        return file_ingestion(warehouse, flow.landing, flow.clock, flow.batch_size, flow.small_files)
     if flow.broker:
         records = subscribe(warehouse.spark, flow.broker, flow.batch_size)
     else:

@@ -20,9 +20,10 @@ from tickloom.plans.gold import rebuild_anomalies, stamped
 from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import LOADED_TICK
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
-from tickloom.storage.scratch import materialize
+from tickloom.storage.days import days_in
+from tickloom.storage.scratch import materialize, materialize_and_measure
 from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, LATE_ARRIVALS, SILVER
-from tickloom.storage.warehouse import Warehouse, days_in
+from tickloom.storage.warehouse import Warehouse
 
 
 def with_merge_action(rows: DataFrame) -> DataFrame:
@@ -55,14 +56,15 @@ def add_to_kpis(
     known = history.select(*LOADED_TICK.names)
     if warehouse.exists(LATE_ARRIVALS):
         known = known.unionByName(unseen_ticks(Lookup(warehouse.read(LATE_ARRIVALS)), history))
-    new = materialize(unseen_ticks(Lookup(clean_ticks(delivery)), known))
+    unseen = unseen_ticks(Lookup(clean_ticks(delivery)), known)
+    new, measured = materialize_and_measure(unseen, days=days_in(LATE_ARRIVALS))
 
     ticks = _in_minutes_of(known, new).withColumn("is_new", F.lit(False))
     action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("merge_action")
     totals = window_totals(ticks.unionByName(new.withColumn("is_new", F.lit(True))), MINUTE, action)
     figures = totals.select(*kpi_columns(shift("window_start", MINUTE)), "merge_action")
     warehouse.upsert(KPIS, stamped(figures, clock))
-    warehouse.append_unseen(LATE_ARRIVALS, new)
+    warehouse.append_unseen(LATE_ARRIVALS, new, measured["days"])
     return warehouse.read(KPIS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.dashboards import newest_anomalies
 from tickloom.operators.summaries import side_by_side, summarize_bronze, summarize_silver, symbol_counts
-from tickloom.schemas import LOADED_TICK
+from tickloom.schemas import LOADED_TICK, no_rows
 from tickloom.storage.tables import ANOMALIES, BRONZE, CORE_TABLES, HEALTH, KPIS, SILVER, Table
 from tickloom.storage.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def inventory(warehouse: Warehouse, expected: Sequence[Table] = CORE_TABLES) ->
 def validate(warehouse: Warehouse) -> Validation:
     """Measure all layers. A missing table is named, and measured as if it were empty."""
     missing = missing_tables(warehouse)
-    no_ticks = warehouse.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in LOADED_TICK))
+    no_ticks = no_rows(warehouse.spark, LOADED_TICK)
 
     def rows_of(table: Table, otherwise: DataFrame = no_ticks) -> DataFrame:
         return otherwise if table.name in missing else warehouse.read(table)

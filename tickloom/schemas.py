@@ -1,5 +1,7 @@
 """Declared column layouts. Nothing in the library infers a schema from messages."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -56,3 +58,8 @@ LISTING = StructType(_fields(symbol=StringType(), asset_class=StringType(), base
 
 TICK_FIELDS = tuple(TICK.names)
 REQUIRED_FIELDS = ("event_id", "symbol", "event_time", "price", "volume")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame of the given columns. Unlike ``createDataFrame([])``, it starts no Python workers."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

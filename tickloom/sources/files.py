@@ -1,38 +1,51 @@
-"""JSON-lines tick files, read as text so that broken lines and undeclared fields are kept."""
+"""JSON-lines tick files, read as text so that broken lines and undeclared fields are kept.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The line reader splits large files and unpacks compressed ones, but takes milliseconds to open each. Where all
+are plain ``small_files``, as the producers' chunks are, reading them whole is several times faster.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.functions.messages import is_message_line, without_suffix
 
 # By default Spark skips files a week older than the newest one, which would lose late uploads.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-blank lines of the files that appear in a folder, as a stream of ``(line, modified_time)``."""
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, small_files: bool = False
+) -> DataFrame:
+    """The non-blank lines of the files that appear in a folder, as a stream of ``(modified_time, line)``."""
     reader = spark.readStream.options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _message_lines(reader.text(folder, lineSep="\n"))
+    return _lines(reader, folder, small_files)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of the files now in a folder, as ``(line, modified_time)``."""
-    return _message_lines(spark.read.text(folder, lineSep="\n"))
+def read_lines(spark: SparkSession, folder: str, small_files: bool = False) -> DataFrame:
+    """The non-blank lines of the files now in a folder, as ``(modified_time, line)``."""
+    return _lines(spark.read, folder, small_files)
 
 
-def archived_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per non-blank ``line`` of each archived file's ``body``; a kept empty file has one null line."""
+def body_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """One row per non-blank ``line`` of each file's ``body``; a kept empty file has one null line."""
     lines = F.filter(F.split("body", "\n"), is_message_line)
     explode = F.explode_outer if keep_empty_files else F.explode
-    return files.withColumn("line", explode(lines)).withColumn("line", _unterminated(F.col("line"))).drop("body")
+    return _without_line_ends(files.withColumn("line", explode(lines)).drop("body"))
 
 
-def _message_lines(text: DataFrame) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, small_files: bool) -> DataFrame:
     modified = F.col("_metadata.file_modification_time").alias("modified_time")
-    return text.where(is_message_line(F.col("value"))).select(_unterminated(F.col("value")).alias("line"), modified)
+    if small_files:
+        files = reader.format("binaryFile").schema(_WHOLE_FILE).load(folder)
+        return body_lines(files.select(modified, F.col("content").cast("string").alias("body")))
+    lines = reader.text(folder, lineSep="\n").select(modified, F.col("value").alias("line"))
+    return _without_line_ends(lines.where(is_message_line(F.col("line"))))
 
 
-def _unterminated(line: Column) -> Column:
-    return without_suffix(line, "\r")
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", without_suffix(F.col("line"), "\r"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.messages import without_suffix
 from tickloom.functions.times import epoch_micros
+from tickloom.session import WRITE_SETTINGS, default_settings
 from tickloom.sinks.files import append_text_files
 from tickloom.sources.files import KEEP_OLD_FILES
 from tickloom.storage.scratch import scratch_folder
@@ -47,7 +48,8 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
         self._waiting, self._released = self._folder.path / "waiting", (self._folder.path / "released").make_folder()
         number = sum(((arrived >= bound).cast("int") for bound in bounds), F.lit(0))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._waiting))
+        with default_settings(spark, WRITE_SETTINGS):
+            rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._waiting))
         self.stream = spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES).parquet(f"{self._released}/*")
 
     def __enter__(self) -> "Replay":

@@ -1,0 +1,49 @@
+"""Dividing a table's rows into one partition per UTC day."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.times import DAY, HOUR, utc_date, window_number
+from tickloom.storage.tables import Table
+
+Days = Collection[date | str]
+
+
+def with_date(table: Table, rows: DataFrame) -> DataFrame:
+    """Add the table's date column, if it has one."""
+    return rows.withColumn(table.date_column, utc_date(table.dated_by)) if table.dated_by else rows
+
+
+def on_days(table: Table, days: Days) -> Column:
+    """A test of the date column that lets a scan skip all other partitions."""
+    return F.col(table.date_column).isin([F.lit(str(day)).cast("date") for day in days])
+
+
+def days_in(table: Table) -> Column:
+    """Aggregate: the partitions of ``table`` that rows fall in. The calendar bounds their number."""
+    return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
+
+
+def days_of(table: Table, rows: DataFrame) -> set[str]:
+    """``days_in`` as a job of its own."""
+    return set(rows.agg(days_in(table)).first()[0])
+
+
+def by_hour(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers each hour into few files, which time filters can skip, yet splits a large hour up."""
+    if not table.dated_by:
+        return rows
+    return rows.withColumn("_hour", window_number(table.dated_by, HOUR)).hint("rebalance", "_hour").drop("_hour")
+
+
+def writes_few_files(spark: SparkSession) -> bool:
+    """Whether the session shuffles into so few partitions that ``by_hour`` would not leave a day fewer files."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) <= DAY // HOUR
+
+
+def day_writer(table: Table, dated: DataFrame) -> DataFrameWriter:
+    """A writer that gives each day a folder."""
+    return dated.write.partitionBy(table.date_column) if table.dated_by else dated.write

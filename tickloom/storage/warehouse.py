@@ -11,17 +11,16 @@ Each table must have one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import HOUR, utc_date, window_number
 from tickloom.scaling.lookup import Lookup
+from tickloom.session import WRITE_SETTINGS, default_settings
+from tickloom.storage.catalog import Database
+from tickloom.storage.days import Days, by_hour, day_writer, days_in, days_of, on_days, with_date, writes_few_files
 from tickloom.storage.folders import OwnFolder, SharedPath
 from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import Table
@@ -30,9 +29,6 @@ _SIDES = ("blue", "green")
 _COMPLETE = "_complete.json"
 _PENDING = "_pending.json"
 _PUBLISHED = "_published.json"
-_BUILD_PROPERTY = "tickloom.build"
-
-Days = Collection[date | str]
 
 
 class _Build(NamedTuple):
@@ -46,13 +42,11 @@ class Warehouse:
     """The tables of one database under one shared location; both are created if missing."""
 
     def __init__(self, spark: SparkSession, location: str, database: str = "market"):
-        if not re.fullmatch(r"\w+(\.\w+)?", database, re.ASCII):
-            raise ValueError(f"not a database name: {database!r}")
         self.spark = spark
         self.database = database
-        self.location = SharedPath(spark, location).make_folder()
+        self.location = SharedPath(spark, location)
+        self._catalog = Database(spark, database, str(self.location))
         self._listed: dict[str, _Build] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -62,7 +56,7 @@ class Warehouse:
 
     def name_of(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"{self.database}.{table.name}"
+        return self._catalog.name_of(table)
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream saves its progress and state."""
@@ -71,10 +65,8 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         """Whether the table has been built, by this session or an earlier one."""
         build = self._live_build(table)
-        if build and self._listed.get(table.name) != build:
-            if self._catalog_label(table) != self._label(table, build):
-                self._register(table, build)
-            self._listed[table.name] = build
+        if build:
+            self._register(table, build)
         return build is not None
 
     def table(self, table: Table) -> DataFrame:
@@ -88,7 +80,7 @@ class Warehouse:
         """The rows that were written to the table; only the files of ``days`` are read if those are given."""
         rows = self.table(table)
         if days is not None:
-            rows = rows.where(_on_days(table, days))
+            rows = rows.where(on_days(table, days))
         return rows.drop(table.date_column) if table.dated_by else rows
 
     def read_stream(self, table: Table) -> DataFrame:
@@ -105,11 +97,12 @@ class Warehouse:
         """
         self.recover(table)
         live = self._live_build(table)
-        dated = _dated(table, rows)
+        dated = with_date(table, rows)
         build = _Build(live.number + 1 if live else 0, dated.schema.toNullable().toDDL())
         folder = self._folder(table, build)
-        writer = _writer(table, dated if arranged else _by_hour(table, dated))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(folder))
+        writer = day_writer(table, dated if arranged or writes_few_files(self.spark) else by_hour(table, dated))
+        with default_settings(self.spark, WRITE_SETTINGS):
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(folder))
         if check:
             check(self.spark.read.schema(build.columns).parquet(str(folder)))
         self._take_over(table, build)
@@ -135,7 +128,7 @@ class Warehouse:
         self.recover(table)
         leaving = Lookup(dropped.select(*dict.fromkeys([*table.key, table.dated_by])), days=days_in(table))
         self._swap(table, added, leaving)
-        self._append(table, added, _days_of(table, added) - set(leaving.measures["days"]))
+        self._append(table, added, days_of(table, added) - set(leaving.measures["days"]))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, or overwrite the stored ones of the same key and day. ``rows`` are computed only once."""
@@ -146,17 +139,16 @@ class Warehouse:
         arriving = Lookup(rows, days=days_in(table))
         self._swap(table, arriving.rows, arriving)
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key is not yet stored under their day; stored rows never change."""
+    def append_unseen(self, table: Table, rows: DataFrame, days: Days) -> None:
+        """Append the rows, all of ``days``, whose key is not yet stored under their day; stored rows never change."""
         if not self.exists(table):
             self.replace(table, rows)
             return
-        days = _days_of(table, rows)
         self._append(table, rows.join(self.read(table, days), list(table.key), "left_anti"), days)
 
     def stream_into(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table exactly once, through the log of Spark's file sink."""
-        dated = _dated(table, rows)
+        dated = with_date(table, rows)
         build = self._live_build(table)
         if build is None:
             build = _Build(0, dated.schema.toNullable().toDDL())
@@ -182,40 +174,40 @@ class Warehouse:
     def _swap(self, table: Table, added: DataFrame, leaving: Lookup) -> None:
         """Rewrite the days of ``leaving``. If its keys can be broadcast, the rows that stay are not shuffled."""
         if days := leaving.measures["days"]:
-            kept = leaving.not_matching(self.table(table).where(_on_days(table, days)), table.key)
+            kept = leaving.not_matching(self.table(table).where(on_days(table, days)), table.key)
             self._overwrite(table, kept.unionByName(self._prepared(table, added, days)), days)
 
     def _overwrite(self, table: Table, dated: DataFrame, days: Days) -> None:
         staging = OwnFolder(self.location / table.name, "_staged")
-        _writer(table, dated).mode("append").parquet(str(staging))
+        with default_settings(self.spark, WRITE_SETTINGS):
+            day_writer(table, dated).mode("append").parquet(str(staging))
         (staging.path / _PENDING).create_text(json.dumps([str(day) for day in days]))
         self._publish(table, staging.path)
         staging.remove()
 
     def _publish(self, table: Table, staging: SharedPath) -> None:
         staged = self.spark.read.schema(self.table(table).schema).parquet(str(staging))
-        staged.write.insertInto(self.name_of(table), overwrite=True)
+        with default_settings(self.spark, WRITE_SETTINGS):
+            staged.write.insertInto(self.name_of(table), overwrite=True)
         filled = staging.names()
         for day in json.loads((staging / _PENDING).read_text()):
             if f"{table.date_column}={day}" not in filled:
-                target = f"{self.name_of(table)} {_partition(table, day)}"
-                nothing = staged.drop(table.date_column).limit(0)
-                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
+                self._catalog.empty_day(table, day)
         (staging / _PENDING).rename(staging / _PUBLISHED)
 
     def _append(self, table: Table, rows: DataFrame, days: Days) -> None:
         if not days:
             return
         # Announced first, so that a retry sees whatever files a stopped append left in a new day.
-        partitions = " ".join(_partition(table, day) for day in days)
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
-        self._prepared(table, rows, days).write.insertInto(self.name_of(table))
+        self._catalog.add_days(table, days)
+        with default_settings(self.spark, WRITE_SETTINGS):
+            self._prepared(table, rows, days).write.insertInto(self.name_of(table))
 
     def _prepared(self, table: Table, rows: DataFrame, days: Days) -> DataFrame:
         """The rows of ``days`` in the stored table's columns, partitioned for writing."""
         if self.is_streamed(table):
             raise ValueError(f"{self.name_of(table)} belongs to a stream, whose log would hide the change")
-        return _by_hour(table, _dated(table, rows).select(*self.table(table).columns).where(_on_days(table, days)))
+        return by_hour(table, with_date(table, rows).select(*self.table(table).columns).where(on_days(table, days)))
 
     def _folder(self, table: Table, build: _Build) -> SharedPath:
         return self.location / f"{table.name}/{_SIDES[build.number % 2]}"
@@ -227,66 +219,11 @@ class Warehouse:
     def _take_over(self, table: Table, build: _Build) -> None:
         (self._folder(table, build) / _COMPLETE).create_text(json.dumps(build._asdict()))
         self._register(table, build)
-        self._listed[table.name] = build
-
-    def _label(self, table: Table, build: _Build) -> str:
-        return f"{build.number} in {self._folder(table, build)}"
-
-    def _catalog_label(self, table: Table) -> str | None:
-        """Which build the catalog lists, if any."""
-        if not self.spark.catalog.tableExists(self.name_of(table)):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
-        if _BUILD_PROPERTY not in properties:
-            raise ValueError(f"{self.name_of(table)} was not made by a warehouse; replacing it could delete its data")
-        return properties[_BUILD_PROPERTY]
 
     def _register(self, table: Table, build: _Build) -> None:
-        name = self.name_of(table)
-        layout = f"PARTITIONED BY ({table.date_column})" if table.dated_by else ""
-        if self._catalog_label(table):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({build.columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{layout} LOCATION {_sql_text(self._folder(table, build))} "
-            f"TBLPROPERTIES ('{_BUILD_PROPERTY}' = {_sql_text(self._label(table, build))})"
-        )
-        if table.dated_by:
-            self.spark.catalog.recoverPartitions(name)
-
-
-def days_in(table: Table) -> Column:
-    """Aggregate: the partitions of ``table`` that rows fall in. The calendar bounds their number."""
-    return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
-
-
-def _days_of(table: Table, rows: DataFrame) -> set[str]:
-    return set(rows.agg(days_in(table)).first()[0])
-
-
-def _dated(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(table.date_column, utc_date(table.dated_by)) if table.dated_by else rows
-
-
-def _by_hour(table: Table, dated: DataFrame) -> DataFrame:
-    """Rebalancing gathers each hour into few files, which time filters can skip, yet splits a large hour up."""
-    if not table.dated_by:
-        return dated
-    return dated.withColumn("_hour", window_number(table.dated_by, HOUR)).hint("rebalance", "_hour").drop("_hour")
-
-
-def _writer(table: Table, dated: DataFrame) -> DataFrameWriter:
-    return dated.write.partitionBy(table.date_column) if table.dated_by else dated.write
-
-
-def _on_days(table: Table, days: Days) -> Column:
-    return F.col(table.date_column).isin([F.lit(str(day)).cast("date") for day in days])
-
-
-def _partition(table: Table, day: date | str) -> str:
-    return f"PARTITION ({table.date_column} = {_sql_text(day)})"
-
-
-def _sql_text(value: object) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+        """Make the catalog list this build, unless it does already."""
+        folder = self._folder(table, build)
+        version = f"{build.number} in {folder}"
+        if self._listed.get(table.name) != build and self._catalog.version_of(table) != version:
+            self._catalog.register(table, build.columns, str(folder), version)
+        self._listed[table.name] = build

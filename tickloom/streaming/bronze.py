@@ -15,11 +15,15 @@ from tickloom.storage.warehouse import Warehouse
 
 
 def file_ingestion(
-    warehouse: Warehouse, folder: str, clock: datetime | None = None, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    folder: str,
+    clock: datetime | None = None,
+    files_per_batch: int | None = None,
+    small_files: bool = False,
 ) -> DataStreamWriter:
     """Append the lines of each new file in ``folder``, which is created if missing. Loaded files stay there."""
     SharedPath(warehouse.spark, folder).make_folder()
-    lines = stream_lines(warehouse.spark, folder, files_per_batch)
+    lines = stream_lines(warehouse.spark, folder, files_per_batch, small_files)
     return warehouse.stream_into(BRONZE, bronze_from_lines(lines, instant(clock)))
 
 

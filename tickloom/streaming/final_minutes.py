@@ -1,8 +1,9 @@
 """Minute figures that are published once and never corrected, for consumers that cannot take updates.
 
-A minute closes when the newest event time seen is an allowance past its end. Spark's watermark has the
-same rule but discards later ticks unseen, so the rule is applied here and those ticks are kept in a table.
-Every tick is in exactly one of three tables: published, still open, or set aside.
+A minute closes when the front, the newest event time loaded, is an allowance past its end. Spark's watermark
+has the same rule, but it discards later ticks unseen and advances only between batches. Here the front
+advances with every load, so a backlog in one batch gives what a live run would have given, and late ticks
+are kept. Every tick is in exactly one of three tables: published, still open, or set aside.
 """
 
 from datetime import timedelta
@@ -13,6 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import MINUTE, micros, shift, window_start
 from tickloom.operators.kpis import WINDOW_KEY, kpi_columns, merged_totals, window_totals
+from tickloom.scaling.lookup import Lookup
+from tickloom.scaling.ordered import Running, with_running
+from tickloom.storage.days import days_in
 from tickloom.storage.scratch import materialize_and_measure
 from tickloom.storage.tables import FINAL_KPIS, OPEN_MINUTES, SET_ASIDE
 from tickloom.storage.warehouse import Warehouse
@@ -20,41 +24,58 @@ from tickloom.streaming.runner import per_batch
 
 ALLOWED_LATENESS = 2 * MINUTE
 
+_LOADED_MINUTE = ("ingestion_time", "window_start")
+
 
 def final_kpis(warehouse: Warehouse, ticks: DataFrame, allowance: timedelta = ALLOWED_LATENESS) -> DataStreamWriter:
     """Append each minute's figures when it closes, and set aside the ticks that come after that."""
+    if allowance < timedelta(0):
+        raise ValueError("the allowed lateness cannot be negative")
 
     def store(batch: DataFrame, number: int) -> None:
-        close_minutes(warehouse, batch, number, allowance)
+        _close_minutes(warehouse, batch, number, allowance)
 
     return per_batch(ticks, warehouse, FINAL_KPIS.name, "append", store)
 
 
-def close_minutes(warehouse: Warehouse, ticks: DataFrame, number: int, allowance: timedelta = ALLOWED_LATENESS) -> None:
+def _close_minutes(warehouse: Warehouse, batch: DataFrame, number: int, allowance: timedelta) -> None:
     """Take in batch ``number``. The open minutes are replaced last and record it, so a repeat is harmless."""
-    if allowance < timedelta(0):
-        raise ValueError("the allowed lateness cannot be negative")
     still_open = warehouse.read(OPEN_MINUTES) if warehouse.exists(OPEN_MINUTES) else None
     # The newest minute is never closed, so the open minutes always know the front.
     applied, front = (None, None) if still_open is None else still_open.agg(F.max("batch"), F.max("front")).first()
     if applied is not None and applied >= number:
         return
 
-    too_late = _is_closed(window_start("event_time", MINUTE), front, allowance)
-    warehouse.append_unseen(SET_ASIDE, ticks.where(too_late))
+    ticks = batch.withColumn("window_start", window_start("event_time", MINUTE))
+    too_late, front = _advance(ticks, front, allowance)
+    set_aside = too_late.matching(ticks, _LOADED_MINUTE).drop("window_start")
+    warehouse.append_unseen(SET_ASIDE, set_aside, too_late.measures["days"])
 
-    # A tick dated after its own arrival must not close the minutes up to that date.
-    reached = F.max(F.unix_micros(F.least("event_time", "ingestion_time"))).alias("front")
-    totals = window_totals(ticks.where(~too_late), MINUTE, reached)
+    totals = window_totals(too_late.not_matching(ticks, _LOADED_MINUTE))
     if still_open is not None:
-        both = totals.unionByName(still_open.drop("batch"))
-        totals = both.groupBy(*WINDOW_KEY).agg(*merged_totals(), F.max("front").alias("front"))
-    minutes, measured = materialize_and_measure(totals, front=F.max("front"))
+        totals = totals.unionByName(still_open.drop("batch", "front")).groupBy(*WINDOW_KEY).agg(*merged_totals())
+    totals, measured = materialize_and_measure(totals, days=days_in(FINAL_KPIS))
+    minutes = totals.withColumns({"front": _as_long(front), "batch": _as_long(number)})
+    final = minutes.where(_is_closed(allowance)).select(*kpi_columns(shift("window_start", MINUTE)))
+    warehouse.append_unseen(FINAL_KPIS, final, measured["days"])
+    warehouse.replace(OPEN_MINUTES, minutes.where(~_is_closed(allowance)))
+
+
+def _advance(ticks: DataFrame, front: int | None, allowance: timedelta) -> tuple[Lookup, int | None]:
+    """The pairs of load and minute that came too late, and the new front in epoch microseconds."""
+    # A tick dated after its own arrival must not close the minutes up to that date.
+    reached = F.greatest(F.max(F.unix_micros(F.least("event_time", "ingestion_time"))), _as_long(front))
+    loads, measured = materialize_and_measure(
+        ticks.groupBy(*_LOADED_MINUTE).agg(reached.alias("reached")), front=F.max("reached")
+    )
+    # Within a load only the same or earlier minutes come first, and those cannot close this one.
+    fronts = with_running(loads, [], _LOADED_MINUTE, {"front": Running(F.max, F.col("reached"))})
+    return Lookup(fronts.where(_is_closed(allowance)), days=days_in(FINAL_KPIS)), measured["front"]
+
 
-    closed = _is_closed(F.col("window_start"), measured["front"], allowance)
-    warehouse.append_unseen(FINAL_KPIS, minutes.where(closed).select(*kpi_columns(shift("window_start", MINUTE))))
-    warehouse.replace(OPEN_MINUTES, minutes.where(~closed).withColumn("batch", F.lit(number).cast("bigint")))
+def _is_closed(allowance: timedelta) -> Column:
+    return F.unix_micros("window_start") + micros(MINUTE + allowance) <= F.col("front")
 
 
-def _is_closed(minute: Column, front: int | None, allowance: timedelta) -> Column:
-    return F.lit(False) if front is None else F.unix_micros(minute) + micros(MINUTE + allowance) <= front
+def _as_long(value: int | None) -> Column:
+    return F.lit(value).cast("bigint")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.session import default_settings, is_single_machine, task_slots
+from tickloom.session import WRITE_SETTINGS, default_settings, is_single_machine, task_slots
 from tickloom.storage.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +49,7 @@ def per_batch(
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
+        **WRITE_SETTINGS,
         # No tick is ever too late, so state is never dropped and has to live on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
