@@ -1,8 +1,10 @@
 """A warehouse run from the command line. The broken line and the broker address are made up for the tests."""
 
+import gzip
+
 import pytest
 
-from tests.building import as_json, at, tick, values_of
+from tests.building import DAY_SECONDS, as_json, at, tick, values_of
 from tickloom.cli import main
 from tickloom.jobs.catalog import JOBS
 
@@ -43,6 +45,19 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "not a broker address" in capsys.readouterr().err
 
 
+def test_each_run_may_start_with_an_empty_catalog_as_a_new_process_does(spark, tmp_path):
+    (tmp_path / "raw_ticks").mkdir()
+    for day, command in enumerate(["run", "run", "follow", "follow"]):
+        line = as_json(tick(day * DAY_SECONDS))
+        (tmp_path / f"raw_ticks/{day}.jsonl.gz").write_bytes(gzip.compress(line.encode()))
+        clock = at(day * DAY_SECONDS + 10).isoformat()
+        assert main([command, "--location", str(tmp_path), "--database", f"process_{day}", "--clock", clock]) == 0
+        health = spark.table(f"process_{day}.gold_market_health")
+        assert values_of(health, "total_events", "max_event_delay_seconds") == [(day + 1, 10)]
+    for command in ("validate", "tables", "compact"):
+        assert main([command, "--location", str(tmp_path), "--database", f"process_{command}"]) == 0
+
+
 def test_jobs_are_listed_and_run_by_name(spark, archive, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

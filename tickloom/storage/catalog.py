@@ -44,8 +44,10 @@ class Database:
             f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
             f"LOCATION {_quoted(folder)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = {_quoted(version)})"
         )
-        if table.dated_by:
-            self._spark.catalog.recoverPartitions(name)
+
+    def discover_days(self, table: Table) -> None:
+        """List the partitions that the table's folder holds."""
+        self._spark.catalog.recoverPartitions(self.name_of(table))
 
     def add_days(self, table: Table, days: Days) -> None:
         """List partitions, so that queries see any files that appear in them."""

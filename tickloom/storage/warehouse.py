@@ -29,6 +29,7 @@ _SIDES = ("blue", "green")
 _COMPLETE = "_complete.json"
 _PENDING = "_pending.json"
 _PUBLISHED = "_published.json"
+_STREAM_LOG = "_spark_metadata"
 
 
 class _Build(NamedTuple):
@@ -85,7 +86,12 @@ class Warehouse:
 
     def read_stream(self, table: Table) -> DataFrame:
         """The rows that a stream appends to the table, as a stream."""
-        return self.spark.readStream.table(self.name_of(table)).drop(table.date_column)
+        if not self.is_streamed(table):
+            raise LookupError(f"no stream appends to {self.name_of(table)}")
+        # The catalog keeps no columns for a stream's folder that already held files when it was registered.
+        build = self._live_build(table)
+        rows = self.spark.readStream.schema(build.columns).parquet(str(self._folder(table, build)))
+        return rows.drop(table.date_column)
 
     def replace(
         self, table: Table, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, arranged: bool = False
@@ -152,7 +158,7 @@ class Warehouse:
         build = self._live_build(table)
         if build is None:
             build = _Build(0, dated.schema.toNullable().toDDL())
-            (self._folder(table, build) / "_spark_metadata").make_folder()
+            (self._folder(table, build) / _STREAM_LOG).make_folder()
             self._take_over(table, build)
         if not self.is_streamed(table):
             raise ValueError(f"{self.name_of(table)} was written by a batch job; a stream would hide its rows")
@@ -162,7 +168,7 @@ class Warehouse:
 
     def is_streamed(self, table: Table) -> bool:
         """Whether a stream owns the table, in which case the stream's log decides which files count."""
-        return self.exists(table) and (self._folder(table, self._live_build(table)) / "_spark_metadata").exists()
+        return self.exists(table) and (self._folder(table, self._live_build(table)) / _STREAM_LOG).exists()
 
     def recover(self, table: Table) -> None:
         """Finish an overwrite of days that a stopped job left half done. Writers call this before they read."""
@@ -226,4 +232,7 @@ class Warehouse:
         version = f"{build.number} in {folder}"
         if self._listed.get(table.name) != build and self._catalog.version_of(table) != version:
             self._catalog.register(table, build.columns, str(folder), version)
+            # A stream's log, and not the catalog, knows the files of its table.
+            if table.dated_by and not (folder / _STREAM_LOG).exists():
+                self._catalog.discover_days(table)
         self._listed[table.name] = build
