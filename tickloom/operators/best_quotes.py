@@ -45,9 +45,10 @@ def best_quotes(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
 
 def _reaching_quotes(placed: DataFrame, blocks: Blocks, max_age: timedelta) -> DataFrame:
     """Each block's last quote per exchange, addressed to the blocks up to its expiry or its successor's block."""
-    quotes = placed.where(F.isnotnull("quoted_on")).withColumn("expiry", shift("event_time", max_age))
+    quotes = placed.where(blocks.in_hot_group & F.isnotnull("quoted_on"))
+    expiring = quotes.withColumn("expiry", shift("event_time", max_age))
     last_quotes = (
-        blocks.span(quotes, ["expiry"], first="expires_from", last="expires_in")
+        blocks.span(expiring, ["expiry"], first="expires_from", last="expires_in")
         # Behind a generator, the test is not pushed down, which would repeat both searches inside it.
         .select("*", F.explode(F.array(F.col(FIRST) < F.col("expires_in"))).alias("reaches_out"))
         .where("reaches_out")
@@ -61,7 +62,8 @@ def _reaching_quotes(placed: DataFrame, blocks: Blocks, max_age: timedelta) -> D
 
 def _sweep(block: pa.Table, max_age: int) -> pa.Table:
     """Answer a block's own trades. In trade order, each quote stands for one unbroken range of rows."""
-    rows = block.sort_by([(name, "ascending") for name in ("symbol", *TRADE_ORDER)], null_placement="at_start")
+    order = [(name, "ascending") for name in ("symbol", *TRADE_ORDER)]
+    rows = block.combine_chunks().sort_by(order, null_placement="at_start")
     is_quote = rows["quoted_on"].is_valid()
     quotes, clock, size = rows.filter(is_quote), _clock(rows, max_age), len(rows)
     quoted_at = clock[is_quote.to_numpy()]

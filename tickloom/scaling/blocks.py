@@ -1,25 +1,20 @@
 """Dealing groups of sorted rows into numbered blocks of about equal size, one task each.
 
-The groups are counted first. If all are small, whole groups are dealt by hash. If one is hot, the sorted
-rows are cut, wherever in a group the cuts happen to fall.
-
-``repartitionByRange`` draws new boundaries each time it runs and cannot say where a row will go. Here the
-cuts are drawn once and a row's block is an ordinary column, so several branches of a query agree on it and
-can address rows to a block. Chance affects only the balance of the blocks, never a result.
+The groups are counted first. Small ones are packed into blocks whole. The rows of the hot ones are cut into
+further blocks, wherever in a group the cuts happen to fall.
 
 The input is scanned more than once and must give the same rows each time. Materialize it if it is costly.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType
+from pyspark.sql.types import IntegerType
 
+from tickloom.scaling.cuts import PASSED, POSITION, constant_array, draw_cuts, locate, position
 from tickloom.session import task_slots
 
 BLOCK, FIRST, LAST = "_block", "_first", "_last"
@@ -30,55 +25,81 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 # To keep the cluster busy, blocks may be up to this many times smaller than the setting says.
 _MAX_SHRINKAGE = 50
 _BLOCKS_PER_SLOT = 4
-_MAX_BLOCKS = 2**17
+_MAX_CUT_BLOCKS = 2**17
+
+# Groups are counted per hash bucket, which bounds what is collected. A group in a crowded bucket counts as hot.
+_BUCKETS = 4096
+
 
-# Cuts are picked from marks, the positions of randomly drawn rows. These limits bound what one task sorts.
-_MARKS_PER_BLOCK = 256
-_MAX_MARKS = 2**21
+class _Packing:
+    """Where the small groups go. A group is hot if it exceeds a block, or one core's fair share of the rows.
 
+    Attributes:
+        block: A row's block, or null if its group is hot.
+        count: How many blocks the small groups fill.
+    """
 
-class _Sizing(NamedTuple):
-    rows: int
-    blocks: int
-    has_hot_group: bool
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        bucket = F.pmod(F.hash(F.lit(0), *keys), F.lit(_BUCKETS))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        total, slots = sum(sizes.values()), task_slots(rows.sparkSession)
+        most = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        hot_above, block_rows = (
+            max(most / _MAX_SHRINKAGE, min(most, total / tasks)) for tasks in (slots, _BLOCKS_PER_SLOT * slots)
+        )
+
+        blocks, packed = [None] * _BUCKETS, 0
+        # The largest come first, so that their tasks start first.
+        for number in sorted(sizes, key=sizes.get, reverse=True):
+            if sizes[number] <= hot_above:
+                blocks[number] = int(packed / block_rows)
+                packed += sizes[number]
+        self.block = F.get(constant_array(blocks, IntegerType()), bucket)
+        self.count = int(packed / block_rows) + 1
+        self._hot, self._hot_rows = rows.where(self.block.isNull()), total - packed
+        self._hot_blocks = min(math.ceil(self._hot_rows / block_rows), _MAX_CUT_BLOCKS)
+
+    def cut_the_rest(self, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> list[dict]:
+        """Cuts through the rows of the hot groups; none if there are no such groups."""
+        return draw_cuts(self._hot, columns, self._hot_rows, self._hot_blocks, distinct, shifts)
 
 
 class Blocks:
-    """Blocks of ``rows``, which are grouped by ``keys`` and sorted by ``order``.
+    """Blocks of ``rows``, which are grouped by ``keys`` and sorted by ``order``. A group's blocks follow that order.
 
     Rows that tie with a cut get blocks of their own: one if they are few, and as many as they fill if they
     are many. So a position has one block, or a run of blocks that hold nothing else.
+
+    Attributes:
+        splits_groups: Whether any group is hot, and so may lie in several blocks.
+        in_hot_group: Whether a row belongs to such a group.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = keys, order
-        sizing = _measure(rows, keys)
-        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(_draw_cuts(rows, order, sizing, distinct=False))]
+        packing = _Packing(rows, keys)
+        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(packing.cut_the_rest(order, distinct=False))]
+        self.splits_groups, self.in_hot_group = bool(runs), packing.block.isNull()
+        self._order, self._packed = order, packing.block
         self._cuts = [cut for cut, _ in runs]
-        # The block of the rows before the first cut, then of those that follow each cut's own blocks.
-        self._between = list(accumulate((repeats + 1 for _, repeats in runs), initial=0))
+        # The block of the hot rows before the first cut, then of those that follow each cut's own blocks.
+        self._between = list(accumulate((repeats + 1 for _, repeats in runs), initial=packing.count))
         self._has_crowded_ties = any(repeats > 1 for _, repeats in runs)
-        self._count = self._between[-1] + 1 if runs else sizing.blocks
-
-    @property
-    def splits_groups(self) -> bool:
-        """Whether a group may lie in several blocks, which then follow ``order``."""
-        return bool(self._cuts)
 
     def span(self, rows: DataFrame, order: Sequence[str], first: str, last: str) -> DataFrame:
         """Add the ``first`` and ``last`` block that holds the position which ``order`` gives in a row's group."""
         if not self.splits_groups:
-            return rows.withColumns(dict.fromkeys((first, last), _block_of_group(self._keys, self._count)))
-        located = _located(rows, order, self._cuts)
-        cuts = _constant_array(self._cuts, located.schema["_position"].dataType)
-        between = _constant_array(self._between, IntegerType())
-        latest = F.col("_passed") - 1
-        on_cut, following = F.col("_position") == F.get(cuts, latest), F.get(between, "_passed")
+            return rows.withColumns(dict.fromkeys((first, last), F.coalesce(self._packed, F.lit(self._between[0]))))
+        located = locate(rows, F.when(self.in_hot_group, position(rows, order)), self._cuts)
+        cuts = constant_array(self._cuts, located.schema[POSITION].dataType)
+        between = constant_array(self._between, IntegerType())
+        latest = F.col(PASSED) - 1
+        on_cut, following = F.col(POSITION) == F.get(cuts, latest), F.get(between, PASSED)
+        only = F.coalesce(self._packed, following)
         ends = {
-            first: F.when(on_cut, F.get(between, latest) + 1).otherwise(following),
-            last: F.when(on_cut, following - 1).otherwise(following),
+            first: F.when(on_cut, F.get(between, latest) + 1).otherwise(only),
+            last: F.when(on_cut, following - 1).otherwise(only),
         }
-        return located.withColumns(ends).drop("_position", "_passed")
+        return located.withColumns(ends).drop(POSITION, PASSED)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``BLOCK``, and the ``FIRST`` and ``LAST`` block of the rows that tie with it."""
@@ -90,7 +111,7 @@ class Blocks:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to one task per ``BLOCK``."""
-        return rows.repartitionById(self._count, BLOCK)
+        return rows.repartitionById(self._between[-1] + 1, BLOCK)
 
 
 def overlapping_blocks(
@@ -101,69 +122,13 @@ def overlapping_blocks(
     Rows near a cut are copied across it; the column ``own`` is false in the copies. Each cut is flanked by
     two more, that many marks away. Every mark is a real row, so enough rows lie between cut and flank.
     """
-    sizing, columns = _measure(rows, keys), [*keys, *order]
-    cuts = _draw_cuts(rows, columns, sizing, distinct=True, shifts=(-before, 0, after))
-    if cuts:
-        first, home, last = (((F.col("_passed") + lead) / 3).cast("int") for lead in range(3))
-        copies = _located(rows, columns, cuts).withColumn(BLOCK, F.explode(F.sequence(first, last)))
-        dealt = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
-    else:
-        dealt = rows.withColumns({BLOCK: _block_of_group(keys, sizing.blocks), own: F.lit(True)})
-    return dealt.repartitionById(sizing.blocks, BLOCK)
-
-
-def _measure(rows: DataFrame, keys: Sequence[str]) -> _Sizing:
-    """A group is hot if it exceeds a block, or one core's fair share of the rows."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return _Sizing(0, 1, False)
-    slots = task_slots(rows.sparkSession)
-    most = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-
-    def rows_each(tasks: int) -> float:
-        return max(most / _MAX_SHRINKAGE, min(most, total / tasks))
-
-    blocks = min(math.ceil(total / rows_each(_BLOCKS_PER_SLOT * slots)), _MAX_BLOCKS)
-    return _Sizing(total, blocks, has_hot_group=largest > rows_each(slots))
-
-
-def _block_of_group(keys: Sequence[str], blocks: int) -> Column:
-    return F.pmod(F.hash(F.lit(0), *keys), F.lit(blocks))
-
-
-def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A struct that sorts as ``columns`` do. Times become numbers, which survive the trip through JSON exactly."""
-    kinds = dict(rows.dtypes)
-    parts = (F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in columns)
-    return F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
-
-
-def _constant_array(values: list, element: DataType) -> Column:
-    """One literal for a whole list, where ``F.lit`` would make an expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element))
-
-
-def _located(rows: DataFrame, columns: Sequence[str], cuts: list[dict]) -> DataFrame:
-    """Add each row's ``_position`` and how many cuts it has ``_passed``: a binary search, one step per level."""
-    rows = rows.withColumns({"_position": _position(rows, columns), "_passed": F.lit(0)})
-    kind = rows.schema["_position"].dataType
-    for level in reversed(range(len(cuts).bit_length())):
-        pivot = F.get(_constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], kind), "_passed")
-        rows = rows.withColumn("_passed", 2 * F.col("_passed") + F.when(F.col("_position") >= pivot, 1).otherwise(0))
-    return rows
-
-
-def _draw_cuts(
-    rows: DataFrame, columns: Sequence[str], sizing: _Sizing, distinct: bool, shifts: Sequence[int] = (0,)
-) -> list[dict]:
-    """Evenly spaced marks in ascending order, each replaced by those ``shifts`` away; none unless a group is hot."""
-    if not sizing.has_hot_group:
-        return []
-    share = min(1.0, min(_MARKS_PER_BLOCK * sizing.blocks, _MAX_MARKS) / sizing.rows)
-    gather = F.collect_set if distinct else F.collect_list
-    drawn = rows.sample(share, seed=1).agg(F.sort_array(gather(_position(rows, columns))).alias("marks"))
-    stride = F.greatest(F.size("marks") / sizing.blocks, F.lit(max(1, shifts[-1] - shifts[0])))
-    places = F.transform(F.sequence(F.lit(1), F.lit(sizing.blocks - 1)), lambda number: (number * stride).cast("int"))
-    usable = F.filter(places, lambda place: place + shifts[-1] < F.size("marks"))
-    cuts = F.transform(usable, lambda place: F.array(*(F.get("marks", place + shift) for shift in shifts)))
-    return json.loads(drawn.select(F.to_json(F.flatten(cuts))).first()[0])
+    packing, columns = _Packing(rows, keys), [*keys, *order]
+    cuts = packing.cut_the_rest(columns, distinct=True, shifts=(-before, 0, after))
+    first, home, last = (
+        F.coalesce("_packed", packing.count + ((F.col(PASSED) + lead) / 3).cast("int")) for lead in range(3)
+    )
+    at = F.when(F.isnull("_packed"), position(rows, columns))
+    located = locate(rows.withColumn("_packed", packing.block), at, cuts)
+    copies = located.withColumn(BLOCK, F.explode(F.sequence(first, last)) if cuts else home)
+    dealt = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
+    return dealt.repartitionById(packing.count + len(cuts) // 3 + 1, BLOCK)

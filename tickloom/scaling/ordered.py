@@ -54,7 +54,8 @@ def with_running(
     values = (F.when(in_one_block, running.value).alias(name) for name, running in wanted.items())
     parts = placed.select(*rows.columns, BLOCK, F.lit(0).alias("_side"), *values)
     if blocks.splits_groups:
-        parts = parts.unionByName(_handed_totals(placed, keys, wanted), allowMissingColumns=True)
+        handed = _handed_totals(placed.where(blocks.in_hot_group), keys, wanted)
+        parts = parts.unionByName(handed, allowMissingColumns=True)
 
     group = Window.partitionBy(*keys, BLOCK)
     totals = {name: running.over(name, group, ["_side", *order]) for name, running in wanted.items()}
