@@ -12,6 +12,8 @@ from tickloom.jobs.catalog import JOBS
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr("tickloom.cli.get_session", lambda: spark)
+    yield
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
@@ -45,7 +47,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "not a broker address" in capsys.readouterr().err
 
 
-def test_each_run_may_start_with_an_empty_catalog_as_a_new_process_does(spark, tmp_path):
+def test_each_run_may_start_with_an_empty_catalog_as_a_new_process_does(spark, tmp_path, capsys):
     (tmp_path / "raw_ticks").mkdir()
     for day, command in enumerate(["run", "run", "follow", "follow"]):
         line = as_json(tick(day * DAY_SECONDS))
@@ -57,6 +59,10 @@ def test_each_run_may_start_with_an_empty_catalog_as_a_new_process_does(spark, t
     for command in ("validate", "tables", "compact"):
         assert main([command, "--location", str(tmp_path), "--database", f"process_{command}"]) == 0
 
+    query = "SELECT concat(count(*), ' messages') FROM bronze_ticks_raw"
+    assert main(["sql", "--location", str(tmp_path), "--database", "process_sql", query]) == 0
+    assert "4 messages" in capsys.readouterr().out
+
 
 def test_jobs_are_listed_and_run_by_name(spark, archive, tmp_path, capsys):
     assert main(["jobs"]) == 0

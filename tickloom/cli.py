@@ -84,6 +84,13 @@ def _dashboard(options: argparse.Namespace) -> None:
     _show(view(_warehouse(options).read(table)), options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Show the result of a SQL query over the tables."""
+    warehouse = _warehouse(options)
+    warehouse.use()
+    _show(warehouse.spark.sql(options.query), options)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Redo one day of the anomaly table with other thresholds."""
     warehouse = _warehouse(options)
@@ -190,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, warehouse, output)
     command(_tables, warehouse, output)
     command(_dashboard, warehouse, output).add_argument("board", choices=_BOARDS)
+    command(_sql, warehouse, output).add_argument("query")
     command(_backfill, warehouse, rules).add_argument("day", type=date.fromisoformat)
     compact = command(_compact, warehouse, output)
     compact.add_argument("--into", default="bronze_ticks_compacted", help="name of the compacted table")

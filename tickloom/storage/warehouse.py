@@ -11,7 +11,7 @@ Each table must have one writer at a time.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from tickloom.storage.catalog import Database
 from tickloom.storage.days import Days, by_hour, day_writer, days_in, days_of, on_days, with_date, writes_few_files
 from tickloom.storage.folders import OwnFolder, SharedPath
 from tickloom.storage.scratch import scratch_folder
-from tickloom.storage.tables import Table
+from tickloom.storage.tables import CORE_TABLES, Table
 
 _SIDES = ("blue", "green")
 _COMPLETE = "_complete.json"
@@ -64,12 +64,18 @@ class Warehouse:
         return f"{self.location}/_progress/{stream_name}"
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has been built, by this session or an earlier one."""
+        """Whether the table has been built, by any session. If so, this session's catalog lists it afterwards."""
         build = self._live_build(table)
         if build:
             self._register(table, build)
         return build is not None
 
+    def use(self, tables: Iterable[Table] = CORE_TABLES) -> None:
+        """Make this the session's current database, with its built tables known to SQL even without a metastore."""
+        for table in tables:
+            self.exists(table)
+        self.spark.sql(f"USE {self.database}")
+
     def table(self, table: Table) -> DataFrame:
         """The table as it is stored now, with its date column."""
         if not self.exists(table):
