@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import DAY_SECONDS, at, data_files, frame, message, rows_of, tick, values_of
+from tests.building import DAY_SECONDS, at, data_files, frame, message, rows_of, table_of, tick, values_of
 from tests.comparing import assert_same_rows
 from tickloom.plans.maintenance import compact_bronze
 from tickloom.plans.validation import inventory, validate
-from tickloom.schemas import RAW_MESSAGE, TICK_FIELDS
+from tickloom.schemas import LOADED_TICK, RAW_MESSAGE, TICK_FIELDS
 from tickloom.storage.scratch import materialize, scratch_folder, shared_root
 from tickloom.storage.tables import BRONZE, CORE_TABLES, HEALTH, SILVER
 from tickloom.storage.warehouse import Warehouse
@@ -77,6 +77,24 @@ def test_an_overwrite_that_died_after_dropping_a_day_is_finished_by_the_next_wri
     assert values_of(warehouse.read(SILVER), "event_id", "price") == [("changed", 1.0), ("kept", 100.0), ("new", 2.0)]
 
 
+def test_an_append_does_not_adopt_the_task_output_of_one_that_died(spark, warehouse):
+    arriving = [tick(event_id="new")]
+    warehouse.replace(SILVER, frame(spark, [tick(event_id="old")]))
+    (day,) = warehouse.location.mounted.rglob("event_date=*")
+    left_behind = day.parent / "_temporary/0/task_202503041200_0001_m_000000" / day.name
+    left_behind.mkdir(parents=True)
+    pq.write_table(table_of(arriving, LOADED_TICK), left_behind / "part-00000.parquet")
+
+    warehouse.append_unseen(SILVER, frame(spark, arriving), ["2025-03-04"])
+    assert values_of(spark.table(warehouse.name_of(SILVER)), "event_id") == ["new", "old"]
+
+
+def test_days_that_a_stopped_job_did_not_list_are_found_when_the_table_is_next_opened(spark, warehouse):
+    warehouse.replace(SILVER, frame(spark, [tick()]))
+    spark.sql(f"ALTER TABLE {warehouse.name_of(SILVER)} DROP PARTITION (event_date = '2025-03-04')")
+    assert Warehouse(spark, str(warehouse.location), warehouse.database).read(SILVER).count() == 1
+
+
 def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
     spark.range(5).write.saveAsTable(warehouse.name_of(HEALTH))
     with pytest.raises(ValueError, match="not made by a warehouse"):

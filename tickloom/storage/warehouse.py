@@ -4,13 +4,14 @@ Two habits make up for Parquet's lack of transactions:
 
 * A table is replaced blue/green. It alternates between two folders, and the catalog switches only once
   the new one is complete, so a failed rebuild leaves the old table in service.
-* Days are replaced from a staged copy. If a job stops while it overwrites them, the next job that opens
+* Days are replaced from a staged copy. If a job stops while it overwrites them, the next job that writes
   the table finishes the overwrite from that copy.
 
 Each table must have one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -212,7 +213,9 @@ class Warehouse:
             return
         # Announced first, so that a retry sees whatever files a stopped append left in a new day.
         self._catalog.add_days(table, days)
-        with default_settings(self.spark, WRITE_SETTINGS):
+        # Hadoop commits all task output that it finds under its attempt number, even that of a job that died.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        with default_settings(rows.sparkSession, WRITE_SETTINGS | own_attempt):
             self._prepared(table, rows, days).write.insertInto(self.name_of(table))
 
     def _prepared(self, table: Table, rows: DataFrame, days: Days) -> DataFrame:
@@ -233,12 +236,14 @@ class Warehouse:
         self._register(table, build)
 
     def _register(self, table: Table, build: _Build) -> None:
-        """Make the catalog list this build, unless it does already."""
+        """Make the catalog list this build and all its days."""
+        if self._listed.get(table.name) == build:
+            return
         folder = self._folder(table, build)
         version = f"{build.number} in {folder}"
-        if self._listed.get(table.name) != build and self._catalog.version_of(table) != version:
+        if self._catalog.version_of(table) != version:
             self._catalog.register(table, build.columns, str(folder), version)
-            # A stream's log, and not the catalog, knows the files of its table.
-            if table.dated_by and not (folder / _STREAM_LOG).exists():
-                self._catalog.discover_days(table)
+        # A stream's log, and not the catalog, knows the files of its table.
+        if table.dated_by and not (folder / _STREAM_LOG).exists():
+            self._catalog.discover_days(table)
         self._listed[table.name] = build
