@@ -11,37 +11,59 @@ from tickloom.storage.warehouse import Warehouse
 
 
 def computed_price_jumps(spark: SparkSession, archive: str) -> DataFrame:
-    """Price jumps found from the prices themselves, whatever the hints say."""
+    """Price jumps found from the prices themselves, whatever the hints say.
+
+    A tick jumps if it is five percent or more from the median of the five before it. For feeds without hints.
+    """
     return detectors.price_jumps(tick_history(spark, archive))
 
 
 def relative_volume_spikes(spark: SparkSession, archive: str) -> DataFrame:
-    """Volumes that are large for their own symbol and day."""
+    """Volumes that are large for their own symbol and day.
+
+    One fixed threshold misses the spikes of thin symbols and flags every trade of a cheap coin. Here a spike is
+    eight times the day's median.
+    """
     return detectors.volume_outliers(tick_history(spark, archive))
 
 
 def adaptive_anomalies(spark: SparkSession, archive: str) -> DataFrame:
-    """Volumes and spreads above the 99th percentile of their symbol's previous trading day."""
+    """Volumes and spreads above the 99th percentile of their symbol's previous trading day.
+
+    Unlike a median of the same day, such thresholds are known before the first trade.
+    """
     return detectors.beyond_previous_day(tick_history(spark, archive))
 
 
 def anomaly_context(spark: SparkSession, archive: str) -> DataFrame:
-    """Trading in the minute before and after each volume spike."""
+    """Trading in the minute before and after each volume spike.
+
+    Comparing the two sides shows whether the spike moved the market.
+    """
     return detectors.spike_surroundings(tick_history(spark, archive))
 
 
 def anomaly_episodes(spark: SparkSession, archive: str) -> DataFrame:
-    """Anomalies that follow each other closely, grouped into incidents."""
+    """Anomalies that follow each other closely, grouped into incidents.
+
+    An incident ends when its symbol has no anomaly for over a minute, so a burst is reported once.
+    """
     return episodes(tick_history(spark, archive))
 
 
 def rule_hint_agreement(spark: SparkSession, archive: str) -> DataFrame:
-    """Where the measured rules and the producer's hints agree and disagree, per symbol."""
+    """Where the measured rules and the producer's hints agree and disagree, per symbol.
+
+    Low recall suggests a threshold that is too high for the symbol, low precision one that is too low.
+    """
     return tuning.hint_agreement(tick_history(spark, archive))
 
 
 def threshold_sweep(spark: SparkSession, archive: str) -> DataFrame:
-    """How many alerts each candidate threshold would raise."""
+    """How many alerts each candidate threshold would raise.
+
+    Five thresholds per rule are tried in one scan, to choose those whose alerts a desk can handle.
+    """
     return tuning.alerts_by_threshold(tick_history(spark, archive))
 
 
@@ -51,5 +73,8 @@ def approx_threshold_calibration(spark: SparkSession, archive: str) -> DataFrame
 
 
 def clipped_spread_baseline(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's normal relative spread, found by repeatedly discarding outliers."""
+    """Each symbol's normal relative spread, found by repeatedly discarding outliers.
+
+    A plain mean and deviation would be inflated by the very spreads that an alert should catch.
+    """
     return tuning.normal_spreads(tick_history(spark, archive))

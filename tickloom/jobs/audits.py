@@ -20,77 +20,122 @@ from tickloom.storage.warehouse import Warehouse
 
 
 def layer_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
-    """Every landed message accounted for, by hour, as rejected, duplicate or kept."""
+    """Every landed message accounted for, by hour, as rejected, duplicate or kept.
+
+    The three add up to the hour's messages, which explains why silver is smaller than bronze.
+    """
     return feed_audits.reconcile_layers(raw_messages(spark, archive))
 
 
 def duplicate_event_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """The new delivery's events that came more than once, and whether the choice of copy matters."""
+    """The new delivery's events that came more than once, and whether the choice of copy matters.
+
+    It matters if the copies differ in their values, or if only some carry the price-jump hint.
+    """
     return feed_audits.repeated_events(new_delivery(spark, archive))
 
 
 def schema_drift_report(spark: SparkSession, archive: str) -> DataFrame:
-    """The fields and value kinds that producers really send, and since when."""
+    """The fields and value kinds that producers really send, and since when.
+
+    There is one row per field and JSON kind, so a new field or a number that turns into text shows up at once.
+    """
     return feed_audits.field_usage(raw_messages(spark, archive))
 
 
 def source_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
-    """The broker feed against the file feed, event by event."""
+    """The broker feed against the file feed, event by event.
+
+    Run it before switching from one source to the other: it shows which events would be lost or change.
+    """
     return feed_audits.reconcile_sources(broker_records(spark, archive), tick_files(spark, archive))
 
 
 def kafka_partition_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Missing offsets and uneven load in each broker partition."""
+    """Missing offsets and uneven load in each broker partition.
+
+    A gap in the offsets is a record that the subscriber never saw; a large share marks an overloaded partition.
+    """
     return feed_audits.audit_partitions(broker_records(spark, archive))
 
 
 def tick_file_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """Each landed file's good and broken lines, cut-off ending and earlier twin."""
+    """Each landed file's good and broken lines, cut-off ending and earlier twin.
+
+    It tells interrupted and repeated uploads from faults in the ticks themselves.
+    """
     return feed_audits.audit_files(tick_files(spark, archive))
 
 
 def sequence_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """Ranges of sequence numbers that never arrived, as evidence of lost ticks."""
+    """Ranges of sequence numbers that never arrived, as evidence of lost ticks.
+
+    There is one row per symbol and range, with the tick times on either side to search the producer's logs by.
+    """
     return tick_audits.missing_sequence_ranges(tick_history(spark, archive))
 
 
 def symbol_coverage(spark: SparkSession, archive: str) -> DataFrame:
-    """Listed symbols that never trade, and traded ones that are unlisted or misspelt."""
+    """Listed symbols that never trade, and traded ones that are unlisted or misspelt.
+
+    An unlisted symbol that differs from a listed one only in case or padding is shown with that one.
+    """
     return tick_audits.listing_coverage(tick_history(spark, archive), read_archive(spark, archive, "listed_symbols"))
 
 
 def quote_quality(spark: SparkSession, archive: str) -> DataFrame:
-    """Missing, crossed and otherwise suspect quotes per symbol and exchange."""
+    """Missing, crossed and otherwise suspect quotes per symbol and exchange.
+
+    The quality check does not look at quotes, so such ticks reach silver and distort its spreads.
+    """
     return tick_audits.quote_classes(tick_history(spark, archive))
 
 
 def lateness_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """How many ticks each allowed lateness would lose."""
+    """How many ticks each allowed lateness would lose.
+
+    Use it to choose how long a minute stays open before its figures are published for good.
+    """
     return timeliness.losses_by_allowance(tick_history(spark, archive))
 
 
 def latency_breakdown(spark: SparkSession, archive: str) -> DataFrame:
-    """Delay split into producer lag and load lag, per source and hour."""
+    """Delay split into producer lag and load lag, per source and hour.
+
+    It shows whether delay alerts come from late producers or from slow ingestion. Percentiles are exact.
+    """
     return timeliness.lag_by_stage(tick_history(spark, archive))
 
 
 def freshness_history(spark: SparkSession, archive: str) -> DataFrame:
-    """The health board as it would have looked every quarter hour."""
+    """The health board as it would have looked every quarter hour.
+
+    Each check knows only the ticks loaded by then, so outages show even though the ticks came in later.
+    """
     every = 15 * MINUTE
     return health_history(tick_history(spark, archive), ARCHIVE_OPEN + every, ARCHIVE_CLOSE, every)
 
 
 def approx_distinct_events(spark: SparkSession, archive: str) -> DataFrame:
-    """Store a sketch of each day's event ids, and estimate from those the events per day and overall."""
+    """Store a sketch of each day's event ids, and estimate from those the events per day and overall.
+
+    Sketches merge, so any range of days can be checked for duplicates without reading a message again.
+    """
     daily = sketches.daily_id_sketches(raw_messages(spark, archive))
     return sketches.distinct_event_estimates(Warehouse.scratch(spark).replace(DAILY_ID_SKETCHES, daily))
 
 
 def approx_delay_quantiles(spark: SparkSession, archive: str) -> DataFrame:
-    """Estimated median and tail delay per symbol and source."""
+    """Estimated median and tail delay per symbol and source.
+
+    One pass is enough, which makes this cheap to run for service-level monitoring.
+    """
     return sketches.delay_quantiles(tick_history(spark, archive))
 
 
 def approx_hot_keys(spark: SparkSession, archive: str) -> DataFrame:
-    """The message keys with two percent or more of the broker's traffic."""
+    """The message keys with two percent or more of the broker's traffic.
+
+    Such keys overload their partitions. They are found in memory that does not grow with the number of keys.
+    """
     return sketches.hot_keys(broker_records(spark, archive))

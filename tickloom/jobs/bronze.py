@@ -23,7 +23,10 @@ from tickloom.streaming.runner import drain
 
 
 def bronze_ingest_files(spark: SparkSession, archive: str) -> DataFrame:
-    """Land the archived tick files, stream them into bronze, and return its rows with each message's event id."""
+    """Land the archived tick files, stream them into bronze, and return its rows with each message's event id.
+
+    Every non-blank line is kept, broken and repeated ones too, so later layers can always be rebuilt.
+    """
     flow = Flow.scratch(spark, small_files=True)
     land_files(tick_files(spark, archive), flow.landing)
     bronze = run_flow(spark, flow, stop_after="bronze").read(BRONZE)
@@ -31,13 +34,19 @@ def bronze_ingest_files(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def bronze_ingest_kafka(spark: SparkSession, archive: str, *, broker: Broker | None = None) -> DataFrame:
-    """Stream a broker's records, or else the archived ones, into bronze with payload and position."""
+    """Stream a broker's records, or else the archived ones, into bronze with payload and position.
+
+    Nothing is parsed or filtered, and topic, partition and offset trace each row back to its record.
+    """
     flow = Flow.scratch(spark, source_mode="kafka", broker=broker, record_archive=archive_path(archive, "kafka_ticks"))
     return run_flow(spark, flow, stop_after="bronze").read(BRONZE)
 
 
 def bronze_restart_files(spark: SparkSession, archive: str) -> DataFrame:
-    """Rehearse four nightly file loads, the last with nothing new, and count the rows per load and key."""
+    """Rehearse four nightly file loads, the last with nothing new, and count the rows per load and key.
+
+    Files stay in the folder; the saved progress alone keeps a load from taking one twice.
+    """
     files, flow = tick_files(spark, archive), Flow.scratch(spark, small_files=True)
     first, second, third, fourth = (ARCHIVE_OPEN + night * DAY for night in (1, 2, 3, 4))
     by_first, by_second = (F.col("modified_time") < instant(night) for night in (first, second))
@@ -77,12 +86,18 @@ def bronze_restart_kafka(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def bronze_summary(spark: SparkSession, archive: str) -> DataFrame:
-    """How many raw messages have landed, and when the newest load ran."""
+    """How many raw messages have landed, and when the newest load ran.
+
+    The first thing to look at when the dashboard goes stale.
+    """
     return summarize_bronze(raw_messages(spark, archive))
 
 
 def bronze_compaction(spark: SparkSession, archive: str, *, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Store the archived landing table in hourly files, compact it, and describe each day before and after."""
+    """Store the archived landing table in hourly files, compact it, and describe each day before and after.
+
+    Frequent loads leave many small files, which slow every scan. Row counts are compared before the switch.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(BRONZE, _in_hourly_files(raw_messages(spark, archive)), arranged=True)
     return compact_bronze(warehouse, target_file_bytes)

@@ -15,7 +15,10 @@ _SMALL_FILE_EVENTS = 10_000
 
 
 def export_tick_files(spark: SparkSession, archive: str, *, events_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
-    """Write the new delivery as chunked JSON-lines files, and return the ticks that the files hold."""
+    """Write the new delivery as chunked JSON-lines files, and return the ticks that the files hold.
+
+    Such a folder can be handed to another site, whose file ingestion reads it like a producer's.
+    """
     folder = str(scratch_folder(spark, "export"))
     write_tick_files(new_delivery(spark, archive), folder, events_per_chunk)
     lines = read_lines(spark, folder, small_files=events_per_chunk <= _SMALL_FILE_EVENTS)

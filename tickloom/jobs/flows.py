@@ -23,21 +23,30 @@ from tickloom.storage.warehouse import Warehouse
 def full_run_files(
     spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
 ) -> DataFrame:
-    """Land the archived tick files, run all layers at the close, and return the health table."""
+    """Land the archived tick files, run all layers at the close, and return the health table.
+
+    This is the scheduled run for a file feed. Every tick counts as loaded at the clock.
+    """
     flow = Flow.scratch(spark, small_files=True, thresholds=thresholds, clock=clock)
     land_files(tick_files(spark, archive), flow.landing)
     return run_flow(spark, flow).read(HEALTH)
 
 
 def full_run_kafka(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Replay the archived broker records through all layers, and return the anomaly table."""
+    """Replay the archived broker records through all layers, and return the anomaly table.
+
+    A record counts as loaded when the broker got it, so delays are those of the live feed and not of the replay.
+    """
     records = archive_path(archive, "kafka_ticks")
     flow = Flow.scratch(spark, source_mode="kafka", record_archive=records, use_broker_time=True, thresholds=thresholds)
     return run_flow(spark, flow).read(ANOMALIES)
 
 
 def full_run_restart(spark: SparkSession, archive: str) -> DataFrame:
-    """Rehearse two daily runs, of which the second stops after silver and is started again; return the KPIs."""
+    """Rehearse two daily runs, of which the second stops after silver and is started again; return the KPIs.
+
+    It shows that a failed run needs no clean-up: each line is loaded once, and late ticks correct old minutes.
+    """
     files = tick_files(spark, archive)
     yesterday = Flow.scratch(spark, small_files=True, clock=ARCHIVE_CLOSE - DAY)
     uploaded_by_then = F.col("modified_time") < instant(yesterday.clock)
@@ -63,7 +72,10 @@ def validation_report(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, archive: str) -> DataFrame:
-    """Build all layers from the archived landing table, and list each table's rows, files and bytes."""
+    """Build all layers from the archived landing table, and list each table's rows, files and bytes.
+
+    A table with many files for its bytes is due for compaction.
+    """
     return inventory(_all_layers(spark, archive))
 
 

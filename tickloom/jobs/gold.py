@@ -21,31 +21,46 @@ BACKFILL_THRESHOLDS = Thresholds(volume=5_000, relative_spread=0.04, delay_secon
 
 
 def gold_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
-    """Build and return the table of one-minute trading figures per symbol."""
+    """Build and return the table of one-minute trading figures per symbol.
+
+    A row holds count, volume, price range, VWAP, mean spread and worst delay. Minutes without ticks have none.
+    """
     return rebuild_kpis(Warehouse.scratch(spark), tick_history(spark, archive))
 
 
 def gold_anomalies(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Build and return the table of ticks that break the volume, spread, delay or price-jump rule."""
+    """Build and return the table of ticks that break the volume, spread, delay or price-jump rule.
+
+    There is one row per tick and broken rule, with the measured value beside its threshold.
+    """
     return rebuild_anomalies(Warehouse.scratch(spark), tick_history(spark, archive), thresholds)
 
 
 def gold_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
-    """Build and return the table of each symbol's last price, totals and freshness at the close."""
+    """Build and return the table of each symbol's last price, totals and freshness at the close.
+
+    A symbol is stale if its last tick is more than five minutes before the clock.
+    """
     return rebuild_health(Warehouse.scratch(spark), tick_history(spark, archive), clock=clock)
 
 
 def gold_refresh(
     spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
 ) -> DataFrame:
-    """Rebuild all three gold tables, and return how full each one is."""
+    """Rebuild all three gold tables, and return how full each one is.
+
+    The minute figures and the health table must both cover every tick.
+    """
     warehouse = Warehouse.scratch(spark)
     rebuild_gold(warehouse, tick_history(spark, archive), thresholds, clock)
     return gold_fill(warehouse)
 
 
 def kpi_late_upsert(spark: SparkSession, archive: str) -> DataFrame:
-    """Store the history's minute figures, count the new delivery in, and return them with what happened to each."""
+    """Store the history's minute figures, count the new delivery in, and return them with what happened to each.
+
+    Only the minutes that new ticks fall in are computed again, yet the figures equal a full rebuild.
+    """
     warehouse, history = Warehouse.scratch(spark), tick_history(spark, archive)
     warehouse.replace(KPIS, with_merge_action(symbol_kpis(history)))
     return add_to_kpis(warehouse, history, new_delivery(spark, archive))
@@ -54,7 +69,10 @@ def kpi_late_upsert(spark: SparkSession, archive: str) -> DataFrame:
 def anomaly_backfill_day(
     spark: SparkSession, archive: str, *, day: date = BACKFILL_DAY, thresholds: Thresholds = BACKFILL_THRESHOLDS
 ) -> DataFrame:
-    """Store the anomalies by day, redo one day with other thresholds, and return the whole table."""
+    """Store the anomalies by day, redo one day with other thresholds, and return the whole table.
+
+    For correcting a day on which the thresholds were wrong. The files of other days are not touched.
+    """
     warehouse, ticks = Warehouse.scratch(spark), tick_history(spark, archive)
     rebuild_anomalies(warehouse, ticks)
     backfill_anomalies(warehouse, ticks, day, thresholds)

@@ -9,80 +9,128 @@ from tickloom.operators.kpis import rolled_up_kpis
 
 
 def kpi_rollup(spark: SparkSession, archive: str) -> DataFrame:
-    """The minute figures at five-minute, hourly and daily grain."""
+    """The minute figures at five-minute, hourly and daily grain.
+
+    For dashboard ranges too long to draw by the minute. Means are over ticks, never over the minutes' means.
+    """
     return rolled_up_kpis(tick_history(spark, archive))
 
 
 def ohlc_bars(spark: SparkSession, archive: str) -> DataFrame:
-    """One-minute candlesticks per symbol."""
+    """One-minute candlesticks per symbol.
+
+    Trades of the same instant are put in order by sequence number and id, so open and close are repeatable.
+    """
     return prices.candlesticks(tick_history(spark, archive))
 
 
 def gap_filled_prices(spark: SparkSession, archive: str) -> DataFrame:
-    """A regular five-minute price series per symbol, carried through quiet spells."""
+    """A regular five-minute price series per symbol, carried through quiet spells.
+
+    Charts and joins need a price in every window. Filled windows are marked, and nothing is carried overnight.
+    """
     return prices.regular_prices(tick_history(spark, archive))
 
 
 def running_vwap(spark: SparkSession, archive: str) -> DataFrame:
-    """Each trade with its symbol's volume and VWAP so far that day."""
+    """Each trade with its symbol's volume and VWAP so far that day.
+
+    This is the benchmark against which the price of a single trade is usually judged.
+    """
     return prices.vwap_so_far(tick_history(spark, archive))
 
 
 def smoothed_price(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's minute VWAP with a fast and a slow exponential average."""
+    """Each symbol's minute VWAP with a fast and a slow exponential average.
+
+    The averages span 12 and 26 traded minutes; a trend turns where they cross.
+    """
     return prices.trend_lines(tick_history(spark, archive))
 
 
 def realized_volatility(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's daily volatility from minute closes."""
+    """Each symbol's daily volatility from minute closes.
+
+    Hinted price jumps are left out, since one of them would outweigh a whole day of real moves.
+    """
     return prices.daily_volatility(tick_history(spark, archive))
 
 
 def top_movers(spark: SparkSession, archive: str) -> DataFrame:
-    """The five strongest gainers and losers of every hour."""
+    """The five strongest gainers and losers of every hour.
+
+    A move runs from the hour's first trade to its last, without hinted price jumps.
+    """
     return prices.hourly_movers(tick_history(spark, archive))
 
 
 def exchange_share(spark: SparkSession, archive: str) -> DataFrame:
-    """How each symbol's daily trading splits across exchanges."""
+    """How each symbol's daily trading splits across exchanges.
+
+    A share that suddenly drops is often a venue whose feed has failed.
+    """
     return prices.venue_shares(tick_history(spark, archive))
 
 
 def best_quote(spark: SparkSession, archive: str) -> DataFrame:
-    """Every trade against the best bid and ask then standing on any exchange."""
+    """Every trade against the best bid and ask then standing on any exchange.
+
+    A quote stands for at most a minute. Trades outside the best quote are marked for review.
+    """
     return best_quotes(tick_history(spark, archive))
 
 
 def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's hourly spread, weighted by how long each quote stood."""
+    """Each symbol's hourly spread, weighted by how long each quote stood.
+
+    A plain mean is dominated by bursts; this is the spread that someone trading at a random moment would meet.
+    """
     return quotes.hourly_weighted_spread(tick_history(spark, archive))
 
 
 def order_flow(spark: SparkSession, archive: str) -> DataFrame:
-    """The volume that buyers and sellers started, per symbol and minute."""
+    """The volume that buyers and sellers started, per symbol and minute.
+
+    A lasting imbalance tells a price move with pressure behind it from a stray print.
+    """
     return trade_flow.signed_volumes(tick_history(spark, archive))
 
 
 def volume_bars(spark: SparkSession, archive: str) -> DataFrame:
-    """Fifty candlesticks of equal volume per symbol and day."""
+    """Fifty candlesticks of equal volume per symbol and day.
+
+    Unlike minute bars, they give the open and the close the detail that their trading deserves.
+    """
     return trade_flow.equal_volume_bars(tick_history(spark, archive))
 
 
 def intraday_drawdown(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's deepest fall from its high so far, per day."""
+    """Each symbol's deepest fall from its high so far, per day.
+
+    It finds crashes that recover within the day, which open and close hide.
+    """
     return trade_flow.deepest_falls(tick_history(spark, archive))
 
 
 def symbol_correlation(spark: SparkSession, archive: str) -> DataFrame:
-    """How closely the five-minute returns of every two symbols move together."""
+    """How closely the five-minute returns of every two symbols move together.
+
+    There is one row per pair with at least three common returns.
+    """
     return comovement.correlations(comovement.pair_sums(comovement.bar_returns(tick_history(spark, archive))))
 
 
 def comovement_groups(spark: SparkSession, archive: str) -> DataFrame:
-    """Groups of symbols that chains of strong correlations tie together."""
+    """Groups of symbols that chains of strong correlations tie together.
+
+    Alerts within a group tend to have one cause. A symbol without strong links is a group of its own.
+    """
     return comovement.linked_groups(tick_history(spark, archive))
 
 
 def symbol_beta(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's sensitivity to the rest of the market."""
+    """Each symbol's sensitivity to the rest of the market.
+
+    The fitted line separates a symbol's own moves from those that it shares with all others.
+    """
     return comovement.market_betas(comovement.bar_returns(tick_history(spark, archive)))

@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def price_jump_classifier(spark: SparkSession, archive: str) -> DataFrame:
-    """Learn price jumps from the hints, save the model, score the last day, and log precision and recall."""
+    """Learn price jumps from the hints, save the model, score the last day, and log precision and recall.
+
+    The model sees only neighbouring prices, so it can mark jumps in feeds that carry no hints.
+    """
     warehouse = Warehouse.scratch(spark)
     examples = materialize(jumps.jump_examples(tick_history(spark, archive)))
     for_training = F.col("event_time") < instant(LAST_DAY)
@@ -30,30 +33,45 @@ def price_jump_classifier(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def tick_outlier_scores(spark: SparkSession, archive: str) -> DataFrame:
-    """How unusual each tick is for its symbol, beside whether the producer hinted at an anomaly."""
+    """How unusual each tick is for its symbol, beside whether the producer hinted at an anomaly.
+
+    The score needs neither labels nor thresholds. The hint comes along only to judge it by.
+    """
     hint = F.col("anomaly_hint")
     hinted = F.when(hint.isin([rule.name for rule in all_rules()]), True).when(hint == "normal", False)
     return outliers.outlier_scores(tick_history(spark, archive), hinted.alias("hinted"))
 
 
 def activity_forecast(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's forecast and actual tick count per half hour of the last day."""
+    """Each symbol's forecast and actual tick count per half hour of the last day.
+
+    Only earlier days are used. The forecast sizes capacity, and tells a worrying silence from a usual one.
+    """
     slots = (ARCHIVE_CLOSE - LAST_DAY) // activity.SLOT
     return activity.forecast_activity(tick_history(spark, archive), LAST_DAY, slots, LAST_DAY - ARCHIVE_OPEN)
 
 
 def liquidity_clusters(spark: SparkSession, archive: str) -> DataFrame:
-    """Symbols in four clusters by typical trade size and spread."""
+    """Symbols in four clusters by typical trade size and spread.
+
+    Symbols of one cluster can share alert thresholds, which helps those with too few ticks of their own.
+    """
     return liquidity.cluster_profiles(liquidity.liquidity_profiles(tick_history(spark, archive)))
 
 
 def market_factor(spark: SparkSession, archive: str) -> DataFrame:
-    """The strongest common movement of all symbols, and each symbol's weight in it."""
+    """The strongest common movement of all symbols, and each symbol's weight in it.
+
+    The explained share says how far the market moves as one.
+    """
     return factor.leading_factor(bar_returns(tick_history(spark, archive)))
 
 
 def volatility_regimes(spark: SparkSession, archive: str) -> DataFrame:
-    """Every traded minute of every symbol labelled as calm or turbulent."""
+    """Every traded minute of every symbol labelled as calm or turbulent.
+
+    Alerts can then allow for the wider swings of turbulent spells, such as the open, the close and news.
+    """
     sequences = regimes.daily_sequences(tick_history(spark, archive))
     model = regimes.fit_regimes(sequences)
     log.info("volatility regimes: %s", model)

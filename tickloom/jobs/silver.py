@@ -17,17 +17,26 @@ log = logging.getLogger(__name__)
 
 
 def tick_parse(spark: SparkSession, archive: str) -> DataFrame:
-    """Every raw message as typed tick fields, with nulls for whatever cannot be read."""
+    """Every raw message as typed tick fields, with nulls for whatever cannot be read.
+
+    Nothing is checked or deduplicated yet: there is one row per message.
+    """
     return parsing.parse_ticks(raw_messages(spark, archive))
 
 
 def silver_parse_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """How many raw messages yield each required field, before the quality check."""
+    """How many raw messages yield each required field, before the quality check.
+
+    A count far below the total points to the field that is emptying silver.
+    """
     return parsing.parse_profile(raw_messages(spark, archive))
 
 
 def parse_debug_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """How many raw messages keep to the producers' own format. A few of them are logged as examples."""
+    """How many raw messages keep to the producers' own format. A few of them are logged as examples.
+
+    The gap to the tolerant profile is the share of the feed that relies on quoted numbers or other time formats.
+    """
     bronze = raw_messages(spark, archive)
     for (example,) in parsing.strict_parse_sample(bronze).select(F.to_json(F.struct("*"))).collect():
         log.info("strictly parsed: %s", example)
@@ -45,19 +54,28 @@ def parsed_sample(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, archive: str) -> DataFrame:
-    """Parse, check, deduplicate and enrich the raw messages, and return the stored silver table."""
+    """Parse, check, deduplicate and enrich the raw messages, and return the stored silver table.
+
+    It has one row per event: the valid copy that was sent first, with its spread, mid price, value and delay.
+    """
     warehouse = Warehouse.scratch(spark)
     rebuild_silver(warehouse, raw_messages(spark, archive))
     return warehouse.read(SILVER)
 
 
 def silver_quarantine(spark: SparkSession, archive: str) -> DataFrame:
-    """Store accepted and rejected raw messages apart, and return the rejected with their reasons."""
+    """Store accepted and rejected raw messages apart, and return the rejected with their reasons.
+
+    Together the two tables are exactly the input, so a faulty message can be repaired and replayed.
+    """
     return split_rejects(Warehouse.scratch(spark), raw_messages(spark, archive))
 
 
 def quarantine_repair(spark: SparkSession, archive: str) -> DataFrame:
-    """The rejected messages that can be mended from their own content, as a delivery for silver."""
+    """The rejected messages that can be mended from their own content, as a delivery for silver.
+
+    A mended tick may be a copy of a stored event; the merge into silver decides which one stays.
+    """
     return rejects.repaired_ticks(raw_messages(spark, archive))
 
 
@@ -67,17 +85,26 @@ def lost_events(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, archive: str) -> DataFrame:
-    """Store the tick history, merge the new delivery into it, and return it with what happened to each row."""
+    """Store the tick history, merge the new delivery into it, and return it with what happened to each row.
+
+    Unknown events are inserted, and an original that comes late replaces the copy that was stored in its place.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(SILVER, with_merge_action(tick_history(spark, archive)))
     return merge_into_silver(warehouse, new_delivery(spark, archive))
 
 
 def silver_summary(spark: SparkSession, archive: str) -> DataFrame:
-    """The clean ticks' count, distinct ids, time range and worst delay."""
+    """The clean ticks' count, distinct ids, time range and worst delay.
+
+    Deduplication has worked if the first two are equal.
+    """
     return summarize_silver(tick_history(spark, archive))
 
 
 def rows_per_symbol(spark: SparkSession, archive: str) -> DataFrame:
-    """Each symbol's tick count, price range and volume, busiest first."""
+    """Each symbol's tick count, price range and volume, busiest first.
+
+    Misspelt symbols and impossible prices stand out here.
+    """
     return symbol_counts(tick_history(spark, archive))

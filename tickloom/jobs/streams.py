@@ -35,13 +35,19 @@ _EVENTS = (*_QUOTED_TRADES, "event_id", "sequence_number", "anomaly_hint")
 
 
 def stream_silver(spark: SparkSession, archive: str) -> DataFrame:
-    """Clean raw messages continuously, appending each event once."""
+    """Clean raw messages continuously, appending each event once.
+
+    An event is written as soon as any valid copy arrives and never changes, so other streams can follow the table.
+    """
     messages = raw_messages(spark, archive).drop("source_timestamp", "message_key")
     return _played(messages, messages.columns, append_only_silver).read(tables.SILVER)
 
 
 def stream_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
-    """Keep the minute figures current as clean ticks arrive, late ones included."""
+    """Keep the minute figures current as clean ticks arrive, late ones included.
+
+    No minute is held back or closed: at any time the table equals the batch figures of what has arrived.
+    """
     return _played(tick_history(spark, archive), _QUOTED_TRADES, live_kpis).read(tables.KPIS)
 
 
@@ -52,7 +58,10 @@ def stream_anomalies(spark: SparkSession, archive: str, *, thresholds: Threshold
 
 
 def stream_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
-    """Keep each symbol's last price, totals and freshness current as clean ticks arrive."""
+    """Keep each symbol's last price, totals and freshness current as clean ticks arrive.
+
+    A late tick counts in the totals but never displaces a newer price.
+    """
     return _played(tick_history(spark, archive), _EVENTS, partial(live_health, clock=clock)).read(tables.HEALTH)
 
 
@@ -62,18 +71,27 @@ def stream_sliding_vwap(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_stale_alerts(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
-    """Track silences of over five minutes per symbol, correcting them when late ticks arrive."""
+    """Track silences of over five minutes per symbol, correcting them when late ticks arrive.
+
+    A silence that still lasts at the clock has no ``resumed_time``.
+    """
     return _played(tick_history(spark, archive), _TIMES, partial(live_silences, clock=clock)).read(tables.SILENT_SPELLS)
 
 
 def stream_final_kpis(spark: SparkSession, archive: str, *, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Publish each minute's figures once, after two minutes of allowed lateness, and set later ticks aside."""
+    """Publish each minute's figures once, after two minutes of allowed lateness, and set later ticks aside.
+
+    For consumers that cannot take corrections. The newest minutes are still open and so not in the result.
+    """
     job = partial(final_kpis, allowance=allowance)
     return _played(tick_history(spark, archive), _EVENTS, job).read(tables.FINAL_KPIS)
 
 
 def stream_source_match(spark: SparkSession, archive: str) -> DataFrame:
-    """Match events across the broker and file streams, and measure how far the files trail."""
+    """Match events across the broker and file streams, and measure how far the files trail.
+
+    The lag is what a switch from the broker to files would add to every tick's delay.
+    """
     warehouse = Warehouse.scratch(spark)
     with (
         Replay(broker_records(spark, archive).select("kafka_timestamp", "kafka_value"), "kafka_timestamp") as records,
@@ -88,7 +106,10 @@ def stream_source_match(spark: SparkSession, archive: str) -> DataFrame:
 def stream_kafka_to_gold(
     spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
 ) -> DataFrame:
-    """Run bronze, silver and gold continuously from the broker, and return the minute figures."""
+    """Run bronze, silver and gold continuously from the broker, and return the minute figures.
+
+    After every batch the tables equal a full rebuild, even if an original arrives after its copy.
+    """
     warehouse = Warehouse.scratch(spark)
     with Replay(broker_records(spark, archive), "kafka_timestamp") as replay:
         landing = record_ingestion(warehouse, replay.stream, use_broker_time=True)
