@@ -165,3 +165,10 @@ def test_serving_runs_until_told_to_stop_and_leaves_the_session_as_it_was(spark,
     serve(spark, job, every="100 milliseconds", until=lambda: not warehouse.read(tables.ANOMALIES).isEmpty())
     assert not spark.streams.active
     assert dict(spark.conf.getAll) == settings
+
+
+def test_one_failing_job_stops_all_that_are_served_with_it(spark, warehouse, feed, crashing):
+    feed.deliver([tick()])
+    with crashing("replace"):
+        serve(spark, live_anomalies(warehouse, feed.stream), live_health(warehouse, feed.stream))
+    assert not spark.streams.active

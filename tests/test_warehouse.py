@@ -130,6 +130,15 @@ def test_compaction_follows_the_target_size_and_keeps_every_row(spark, warehouse
     assert_same_rows(warehouse.read(BRONZE), landed)
 
 
+def test_a_compaction_that_loses_a_row_does_not_take_over(spark, warehouse, monkeypatch):
+    warehouse.replace(BRONZE, frame(spark, [message("a"), message("b")], RAW_MESSAGE))
+    write = warehouse.replace
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, check, arranged: write(table, rows.limit(1), check))
+    with pytest.raises(RuntimeError, match="changed the row counts"):
+        compact_bronze(warehouse)
+    assert values_of(warehouse.read(BRONZE), "raw_json") == ["a", "b"]
+
+
 def test_a_table_that_a_stream_owns_is_compacted_only_into_another(spark, warehouse, tmp_path):
     (tmp_path / "a.jsonl").write_text("{}\n{}\n")
     drain(spark, file_ingestion(warehouse, str(tmp_path)))

@@ -35,7 +35,7 @@ def price_jump_classifier(spark: SparkSession, archive: str) -> DataFrame:
 def tick_outlier_scores(spark: SparkSession, archive: str) -> DataFrame:
     """How unusual each tick is for its symbol, beside whether the producer hinted at an anomaly.
 
-    The score needs neither labels nor thresholds. The hint comes along only to judge it by.
+    The score needs neither labels nor thresholds. The hint comes along only to measure it by.
     """
     hint = F.col("anomaly_hint")
     hinted = F.when(hint.isin([rule.name for rule in all_rules()]), True).when(hint == "normal", False)
