@@ -37,11 +37,11 @@ def merge_into_silver(warehouse: Warehouse, delivery: DataFrame, clock: datetime
     Returns the stored table. Only days in which a row is replaced are rewritten.
     """
     warehouse.recover(SILVER)
-    candidates = Lookup(clean_ticks(delivery))
+    candidates = Lookup(clean_ticks(delivery), days=days_in(SILVER))
     changes = materialize(merge_changes(candidates, warehouse.read(SILVER), compare=("producer_time",)))
     action = F.when(F.isnull("displaces"), "inserted").otherwise("replaced")
     added = silver_rows(changes.withColumn("merge_action", action), clock)
-    warehouse.change(SILVER, added, _displaced(changes))
+    warehouse.change(SILVER, added, _displaced(changes), candidates.measures["days"])
     return warehouse.read(SILVER)
 
 
@@ -78,7 +78,7 @@ def absorb_ticks(
 
     The KPI table also keeps each minute's last trade and anomaly count, so health needs no scan of ticks.
     """
-    candidates = Lookup(clean_ticks(delivery))
+    candidates = Lookup(clean_ticks(delivery), days=days_in(SILVER))
     added, displaced = candidates.rows, candidates.rows.limit(0)
     if not warehouse.exists(SILVER):
         _start_gold(warehouse, added, thresholds, clock)
@@ -90,7 +90,7 @@ def absorb_ticks(
         added, displaced = changes.drop("displaces"), _displaced(changes)
         _update_gold(warehouse, added, displaced, thresholds, clock)
     warehouse.replace(HEALTH, health_at(_states_from(warehouse.read(KPIS)), clock))
-    warehouse.change(SILVER, silver_rows(added, clock), displaced)
+    warehouse.change(SILVER, silver_rows(added, clock), displaced, candidates.measures["days"])
 
 
 def _start_gold(warehouse: Warehouse, ticks: DataFrame, thresholds: Thresholds, clock: datetime | None) -> None:
@@ -107,11 +107,11 @@ def _update_gold(
 
     stored = ticks_within(warehouse.read(SILVER, days).select(*LOADED_TICK.names), minutes)
     current = stored.join(displaced.select("event_id"), "event_id", "left_anti").unionByName(added)
-    warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes.rows)
+    warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes.rows, days)
 
     warehouse.recover(ANOMALIES)
     outdated = warehouse.read(ANOMALIES, days).join(added.select("event_id"), "event_id", "left_semi")
-    warehouse.change(ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated)
+    warehouse.change(ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated, days)
 
 
 def _minute_figures(ticks: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -28,7 +28,7 @@ _BLOCKS_PER_SLOT = 4
 _MAX_CUT_BLOCKS = 2**17
 
 # Groups are counted per hash bucket, which bounds what is collected. A group in a crowded bucket counts as hot.
-_BUCKETS = 4096
+_BUCKETS = 1024
 
 
 class _Packing:

@@ -27,7 +27,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
+    """A session with the recommended settings, except where ``settings`` say otherwise.
+
+    Without ``master``, ``spark-submit`` decides where it runs.
+    """
     builder = SparkSession.builder.appName("tickloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -27,11 +27,6 @@ def days_in(table: Table) -> Column:
     return F.collect_set(utc_date(table.dated_by)).cast("array<string>")
 
 
-def days_of(table: Table, rows: DataFrame) -> set[str]:
-    """``days_in`` as a job of its own."""
-    return set(rows.agg(days_in(table)).first()[0])
-
-
 def by_hour(table: Table, rows: DataFrame) -> DataFrame:
     """Rebalancing gathers each hour into few files, which time filters can skip, yet splits a large hour up."""
     if not table.dated_by:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.scaling.lookup import Lookup
 from tickloom.session import WRITE_SETTINGS, default_settings
 from tickloom.storage.catalog import Database
-from tickloom.storage.days import Days, by_hour, day_writer, days_in, days_of, on_days, with_date, writes_few_files
+from tickloom.storage.days import Days, by_hour, day_writer, days_in, on_days, with_date, writes_few_files
 from tickloom.storage.folders import OwnFolder, SharedPath
 from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import CORE_TABLES, Table
@@ -129,11 +129,11 @@ class Warehouse:
         self.recover(table)
         self._overwrite(table, self._prepared(table, rows, days), days)
 
-    def change(self, table: Table, added: DataFrame, dropped: DataFrame) -> None:
+    def change(self, table: Table, added: DataFrame, dropped: DataFrame, days: Days) -> None:
         """Take out the stored rows that have the key and day of a row in ``dropped``, and put in ``added``.
 
-        Only days that lose a row are rewritten; all others are appended to. ``added`` is read more than
-        once while the table changes, so materialize it first.
+        Only days that lose a row are rewritten; all others are appended to. ``added`` must fall on ``days``.
+        It is read more than once while the table changes, so materialize it first.
         """
         if not self.exists(table):
             self.replace(table, added)
@@ -141,7 +141,7 @@ class Warehouse:
         self.recover(table)
         leaving = Lookup(dropped.select(*dict.fromkeys([*table.key, table.dated_by])), days=days_in(table))
         self._swap(table, added, leaving)
-        self._append(table, added, days_of(table, added) - set(leaving.measures["days"]))
+        self._append(table, added, set(days) - set(leaving.measures["days"]))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, or overwrite the stored ones of the same key and day. ``rows`` are computed only once."""
@@ -181,7 +181,7 @@ class Warehouse:
         """Finish an overwrite of days that a stopped job left half done. Writers call this before they read."""
         home = self.location / table.name
         for name in home.names():
-            if name.startswith("_staged") and (home / name / _PENDING).exists():
+            if name.startswith("_staged") and (home / name / _PENDING).exists() and self.exists(table):
                 self._publish(table, home / name)
 
     def _swap(self, table: Table, added: DataFrame, leaving: Lookup) -> None:
@@ -199,7 +199,7 @@ class Warehouse:
         staging.remove()
 
     def _publish(self, table: Table, staging: SharedPath) -> None:
-        staged = self.spark.read.schema(self.table(table).schema).parquet(str(staging))
+        staged = self.spark.read.schema(self._live_build(table).columns).parquet(str(staging))
         with default_settings(self.spark, WRITE_SETTINGS):
             staged.write.insertInto(self.name_of(table), overwrite=True)
         filled = staging.names()

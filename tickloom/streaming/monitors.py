@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.times import utc_date
 from tickloom.operators.feed_audits import match_sources
 from tickloom.operators.health import active_spells, silent_spells
-from tickloom.storage.scratch import materialize, materialize_and_measure
+from tickloom.storage.days import days_in
+from tickloom.storage.scratch import materialize_and_measure
 from tickloom.storage.tables import SILENT_SPELLS, SOURCE_MATCHES
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
@@ -32,24 +33,25 @@ def live_source_matches(warehouse: Warehouse, records: DataFrame, files: DataFra
     """Keep the table of events that both routes have carried current, however far apart they arrive."""
 
     def store(changed: DataFrame, _: int) -> None:
-        store_matches(warehouse, changed)
+        _store_matches(warehouse, changed)
 
     return per_batch(match_sources(records, files), warehouse, SOURCE_MATCHES.name, "update", store)
 
 
-def store_matches(warehouse: Warehouse, sighted: DataFrame) -> None:
+def _store_matches(warehouse: Warehouse, sighted: DataFrame) -> None:
     """Append new matches. A day is rewritten only if an earlier copy has changed one of its rows."""
     # An earlier copy moves a match to an earlier day, so its old row lies on a day between its copies.
     first, last = F.min(utc_date("first_kafka_time")), F.max(utc_date("last_kafka_time"))
-    sighted, days = materialize_and_measure(sighted, first=first.cast("string"), last=last.cast("string"))
+    sighted, reach = materialize_and_measure(sighted, first=first.cast("string"), last=last.cast("string"))
     matches = sighted.drop("last_kafka_time")
     if not warehouse.exists(SOURCE_MATCHES):
         warehouse.replace(SOURCE_MATCHES, matches)
         return
 
     warehouse.recover(SOURCE_MATCHES)
-    in_reach = F.col(SOURCE_MATCHES.date_column).between(days["first"], days["last"])
+    in_reach = F.col(SOURCE_MATCHES.date_column).between(reach["first"], reach["last"])
     stored = warehouse.table(SOURCE_MATCHES).where(in_reach).select("event_id", F.struct(*matches.columns).alias("old"))
-    compared = matches.join(stored, "event_id", "left")
-    changes = materialize(compared.where(~F.col("old").eqNullSafe(F.struct(*matches.columns))))
-    warehouse.change(SOURCE_MATCHES, changes.drop("old"), changes.where(F.isnotnull("old")).select("old.*"))
+    differing = matches.join(stored, "event_id", "left").where(~F.col("old").eqNullSafe(F.struct(*matches.columns)))
+    changes, measured = materialize_and_measure(differing, days=days_in(SOURCE_MATCHES))
+    outdated = changes.where(F.isnotnull("old")).select("old.*")
+    warehouse.change(SOURCE_MATCHES, changes.drop("old"), outdated, measured["days"])
