@@ -1,35 +1,49 @@
-"""Connected components by repeated joins."""
+"""Connected components by repeated contraction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.storage.scratch import materialize
+from tickloom.scaling.lookup import Lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(node, other)`` given in both directions: ``(node, component)``, named by its least node.
+    """For links ``(node, other)`` in either direction: ``(node, component)``, named by its least node."""
+    labels = Lookup(component_labels(links)).rows
+    names = Lookup(labels.groupBy("label").agg(F.min("node").alias("component")))
+    return names.join(labels, ["label"]).select("node", "component")
 
-    Every node points at a lesser node of its component. In each pass the least grandparent among a node's
-    neighbours is offered to the node and to its parent, and every node skips to its own grandparent, so
-    a chain is resolved in about the logarithm of its length (FastSV: Zhang, Azad and Hu, 2020).
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """For links ``(node, other)`` in either direction: ``(node, label)``, with some node of its component as label.
+
+    In each pass every node joins the neighbour, itself included, that a hash ranks first, and only the links
+    between different leaders remain. The graph shrinks by a constant factor per pass, so even a chain takes about
+    the logarithm of its length (local contraction: Lacki, Mirrokni and Wlodarczyk, 2018).
     """
-    parents = materialize(links.groupBy("node").agg(F.least("node", F.min("other")).alias("parent")))
-    while _disagree(links, parents):
-        upper = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        family = parents.join(upper, "parent")
-        offers = (
-            links.join(family.select(F.col("node").alias("other"), "grandparent"), "other")
-            .groupBy("node")
-            .agg(F.min("grandparent").alias("offer"))
-        )
-        proposals = family.join(offers, "node").select(
-            F.explode(F.array("node", "parent")).alias("node"), F.least("offer", "grandparent").alias("parent")
-        )
-        parents = materialize(proposals.groupBy("node").agg(F.min("parent").alias("parent")))
-    return parents.withColumnRenamed("parent", "component")
-
-
-def _disagree(links: DataFrame, parents: DataFrame) -> bool:
-    """Whether any link still joins nodes with different parents."""
-    ends = links.join(parents, "node").join(parents.toDF("other", "other_parent"), "other")
-    return not ends.where(F.col("parent") != F.col("other_parent")).isEmpty()
+    passes: list[Lookup] = []
+    remaining = _distinct_links(links)
+    while not passes or remaining.count:
+        passes.append(_leaders(remaining.rows, seed=len(passes)))
+        moved = _relabel(_relabel(remaining.rows, "node", passes[-1]), "other", passes[-1])
+        remaining = _distinct_links(moved.where(F.col("node") != F.col("other")))
+    labels = passes.pop().rows
+    while passes:
+        later = Lookup(labels.toDF("end", "leader"))
+        labels = _relabel(passes.pop().rows.toDF("node", "label"), "label", later).select("node", "label")
+    return labels.toDF("node", "label")
+
+
+def _distinct_links(links: DataFrame) -> Lookup:
+    return Lookup(links.select(F.least("node", "other"), F.greatest("node", "other")).toDF("node", "other").distinct())
+
+
+def _leaders(links: DataFrame, seed: int) -> Lookup:
+    either_end = F.explode(F.array("node", "other"))
+    offers = links.withColumn("end", either_end).withColumn("offer", either_end)
+    return Lookup(offers.groupBy("end").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("leader")))
+
+
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    joined = leaders.join(rows.withColumnRenamed(column, "end"), ["end"], "left")
+    return joined.withColumn(column, F.coalesce("leader", "end")).drop("end", "leader")
