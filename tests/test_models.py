@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def returns():
 
 def as_rows(spark, returns):
     cells = returns.rename_axis("bar").reset_index().melt("bar", var_name="symbol", value_name="log_return")
-    return spark.createDataFrame(cells.dropna())
+    return spark.createDataFrame(pa.Table.from_pandas(cells.dropna(), preserve_index=False))
 
 
 def test_the_jump_classifier_is_accurate_on_the_held_out_day(spark, archive):
@@ -109,10 +110,9 @@ def test_correlations_do_not_depend_on_the_tiling(spark, returns):
     assert found == pytest.approx({(a, b): direct[a][b] for a in direct for b in direct if a < b})
 
 
-@pytest.mark.parametrize("max_dense_symbols", [100, 0])
-def test_the_market_factor_is_the_leading_eigenvector(spark, returns, max_dense_symbols):
+def test_the_market_factor_is_the_leading_eigenvector(spark, returns):
     rows = as_rows(spark, returns.assign(FLAT=0.0, RARE=returns["S0"].head(4)))
-    found = factor.leading_factor(rows, max_dense_symbols=max_dense_symbols).toPandas().set_index("symbol")
+    found = factor.leading_factor(rows).toPandas().set_index("symbol")
     scaled = returns.fillna(0) / np.linalg.norm(returns.fillna(0), axis=0)
     values, vectors = np.linalg.eigh(scaled.T @ scaled)
     expected = dict(zip(returns.columns, vectors[:, -1] * np.sign(vectors[:, -1].sum()), strict=True))
@@ -120,6 +120,38 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, returns, max_dense_
     assert found["explained_share"].to_numpy() == pytest.approx(values[-1] / 12)
 
 
+def test_the_factor_tells_two_nearly_equal_sectors_of_many_symbols_apart(spark):
+    dice = np.random.default_rng(4)
+    sectors = np.linalg.qr(dice.normal(size=(260, 2)))[0]
+    returns = pd.DataFrame(sectors[:, [0] * 501 + [1] * 500] + dice.normal(size=(260, 1_001)) / 2_000).add_prefix("S")
+    found = factor.leading_factor(as_rows(spark, returns)).toPandas().set_index("symbol")["loading"]
+    leading = np.linalg.svd(returns / np.linalg.norm(returns, axis=0), full_matrices=False)[2][0]
+    assert found[returns.columns].to_numpy() == pytest.approx(leading * np.sign(leading.sum()), abs=1e-6)
+
+
+def test_no_score_depends_on_the_ids_of_tied_ticks(spark):
+    prices = [90.0, 100.0, 130.0, 130.0, 101.0, 150.0]
+    rows = [tick(second, price=price) for second, price in zip([0, 1, 2, 2, 3, 4], prices)]
+    tied = F.col("event_id").isin([row["event_id"] for row in rows[2:4]])
+    for scored in (outliers.outlier_scores(frame(spark, rows)), jumps.jump_examples(frame(spark, rows))):
+        assert scored.where(tied).drop("event_id").distinct().count() == 1
+
+
+def test_recorded_turbulence_has_larger_moves_and_lasts(spark, large_archive):
+    minutes = models.volatility_regimes(spark, large_archive).toPandas().sort_values("window_start")
+    by_symbol = minutes.groupby("symbol")
+    pauses = by_symbol["window_start"].diff() / pd.Timedelta(minutes=1)
+    sizes = (minutes["log_return"].abs() / np.sqrt(pauses)).groupby([minutes["symbol"], minutes["regime"]]).median()
+    ratios = (sizes[:, "turbulent"] / sizes[:, "calm"]).dropna()
+    assert ratios.median() > 2 and (ratios > 1).mean() > 0.95
+    assert (minutes["regime"] == by_symbol["regime"].shift()).mean() > 0.8
+
+
+def test_an_unconverged_regime_model_is_refused(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        regimes.fit_regimes(regimes.daily_sequences(frame(spark, awkward_ticks(300))), max_iterations=1)
+
+
 def test_planted_regimes_are_recovered_at_any_price_scale(spark):
     dice = np.random.default_rng(2)
     turbulent = np.arange(1_800) % 300 >= 220

@@ -1,72 +1,85 @@
-"""The strongest common movement of all symbols: the leading eigenvector of their returns' dot products."""
+"""The strongest common movement of all symbols: the leading eigenvector of their returns' dot products.
+
+The matrix of dot products is never formed. The same factor is sought as a series over the bars, whose number the
+calendar bounds, by block Lanczos iteration. Each product is one pass over the symbols, however many there are.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.comovement import pair_sums
-from tickloom.storage.scratch import materialize
+from tickloom.storage.scratch import materialize_and_measure
 
-# Up to this many symbols, the matrix of dot products (8 MB) is collected and solved directly.
-MAX_DENSE_SYMBOLS = 1_000
+_BLOCK = 24
+_MAX_BASIS = 8 * _BLOCK
+# The vector is accepted at this error, or, if the two largest eigenvalues tie, at a residual of rounding size.
+_TOLERANCE = 1e-6
+_ROUNDING = 1e-12
 
-_TOLERANCE = 1e-7
-_MAX_ITERATIONS = 1_000
 
-
-def leading_factor(returns: DataFrame, min_returns: int = 5, max_dense_symbols: int = MAX_DENSE_SYMBOLS) -> DataFrame:
+def leading_factor(returns: DataFrame, min_returns: int = 5) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the share of all movement that the factor explains.
 
     A symbol's returns, 0 where missing, are scaled to length 1, so volatile symbols do not dominate.
     Loadings form a unit vector whose total is not negative.
     """
-    lengths = returns.groupBy("symbol").agg(
-        F.count("*").alias("return_count"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("length")
-    )
-    symbols = materialize(lengths.where((F.col("return_count") >= min_returns) & (F.col("length") > 0)))
-    scaled = returns.join(symbols, "symbol").select(
-        "symbol", "bar", (F.col("log_return") / F.col("length")).alias("log_return")
+    gathered = returns.groupBy("symbol").agg(
+        F.collect_list(F.struct("bar", "log_return")).alias("cells"),
+        F.count("*").alias("return_count"),
+        F.sqrt(F.sum(F.col("log_return") ** 2)).alias("length"),
     )
-    count = symbols.count()
-    if count == 0:
-        eigenvalue, loadings = 0.0, symbols.select("symbol", F.lit(0.0).alias("loading"))
-    elif count <= max_dense_symbols:
-        eigenvalue, loadings = _solve_directly(scaled, symbols)
-    else:
-        eigenvalue, loadings = _solve_by_iteration(materialize(scaled), symbols)
-    share = F.lit(eigenvalue / max(count, 1)).alias("explained_share")
-    return symbols.join(loadings, "symbol").select("symbol", "return_count", "loading", share)
-
-
-def _solve_directly(scaled: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    """Spark computes the dot products; only that small matrix is collected."""
-    names = sorted(row.symbol for row in symbols.select("symbol").collect())
-    place = {name: number for number, name in enumerate(names)}
-    pairs = pair_sums(scaled).select("symbol_a", "symbol_b", "products").toArrow().to_pydict()
-    rows, columns = ([place[name] for name in pairs[side]] for side in ("symbol_a", "symbol_b"))
-    matrix = np.identity(len(names))
-    matrix[rows, columns] = matrix[columns, rows] = pairs["products"]
-    values, vectors = np.linalg.eigh(matrix)
-    loading = vectors[:, -1] if vectors[:, -1].sum() >= 0 else -vectors[:, -1]
-    return float(values[-1]), scaled.sparkSession.createDataFrame(pa.table({"symbol": names, "loading": loading}))
-
-
-def _solve_by_iteration(scaled: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    """Power iteration by joins. The matrix is never formed, and only three numbers per step are collected."""
-    # An uneven start cannot be at right angles to the factor merely through a symmetry of the market.
-    vector = symbols.select("symbol", (1 + F.pmod(F.hash("symbol"), F.lit(1000)) / 1000).alias("loading"))
-    for _ in range(_MAX_ITERATIONS):
-        factor = scaled.join(vector, "symbol").groupBy("bar").agg(_dot("log_return", "loading").alias("factor"))
-        image = scaled.join(factor, "bar").groupBy("symbol").agg(_dot("log_return", "factor").alias("image"))
-        step = materialize(image.join(vector, "symbol"))
-        length, total = step.agg(F.sqrt(_dot("image", "image")), F.sum("image")).first()
-        loading = F.col("image") / (length if total >= 0 else -length)
-        vector = step.select("symbol", loading.alias("loading"))
-        if step.agg(F.max(F.abs(loading - F.col("loading")))).first()[0] < _TOLERANCE:
-            return length, vector
-    raise RuntimeError("no single strongest factor emerged: the two largest eigenvalues are too close")
-
-
-def _dot(left: str, right: str) -> Column:
-    return F.sum(F.col(left) * F.col(right))
+    moving = gathered.where((F.col("return_count") >= min_returns) & (F.col("length") > 0))
+    scaled = F.transform("cells.log_return", lambda value: value / F.col("length")).alias("moves")
+    rows = moving.select("symbol", "return_count", F.col("cells.bar").alias("bars"), scaled)
+    series, measured = materialize_and_measure(rows, symbols=F.count("*"))
+    if not measured["symbols"]:
+        return series.select("symbol", "return_count", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+
+    market = series.select(F.inline(F.arrays_zip("bars", "moves"))).groupBy("bars").sum("moves").toArrow()
+    bars, totals = (column.to_numpy() for column in market.sort_by("bars").columns)
+    eigenvalue, factor = _leading_eigenpair(lambda block: _product(series, bars, block), len(bars))
+    weights = factor * np.copysign(eigenvalue**-0.5, totals @ factor)
+
+    @F.pandas_udf("double")
+    def loading(own_bars: pd.Series, moves: pd.Series) -> pd.Series:
+        return pd.Series([weights[np.searchsorted(bars, at)] @ values for at, values in zip(own_bars, moves)])
+
+    share = F.lit(eigenvalue / measured["symbols"]).alias("explained_share")
+    return series.select("symbol", "return_count", loading("bars", "moves").alias("loading"), share)
+
+
+def _product(series: DataFrame, bars: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """``X' X block``, where X has a row per symbol and a column per bar."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(block)
+        for batch in batches:
+            for own_bars, moves in zip(batch["bars"], batch["moves"]):
+                places = np.searchsorted(bars, own_bars)
+                total[places] += np.outer(moves, moves @ block[places])
+        yield pd.DataFrame(np.column_stack([np.arange(len(bars)), total]))
+
+    names = [f"vector_{number}" for number in range(block.shape[1])]
+    parts = series.mapInPandas(partial_sums, ", ".join(f"{name} double" for name in ["place", *names]))
+    summed = parts.groupBy("place").sum(*names).toArrow().sort_by("place")
+    return np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+
+
+def _leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
+    """Extend a basis by the residuals of its best vectors, restarting from those when it is full."""
+    basis, images = np.empty((size, 0)), np.empty((size, 0))
+    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(size, _BLOCK))))[0]
+    while True:
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, vectors = (part[..., ::-1] for part in np.linalg.eigh(basis.T @ images))
+        residuals = images @ vectors[:, :_BLOCK] - basis @ vectors[:, :_BLOCK] * values[:_BLOCK]
+        gap = values[0] - values[1:2].sum()
+        allowed = max(_TOLERANCE * gap, _ROUNDING * values[0])
+        if np.linalg.norm(residuals[:, 0]) <= allowed or basis.shape[1] == size:
+            return float(values[0]), basis @ vectors[:, 0]
+        if basis.shape[1] >= _MAX_BASIS:
+            basis, images = (part @ vectors[:, : _MAX_BASIS // 2] for part in (basis, images))
+        block = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]

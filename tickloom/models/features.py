@@ -1,14 +1,15 @@
-"""Features that several models share. None of them looks at the producer's hint."""
+"""Features that several models share. None of them looks at the producer's hint or at the event's id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import with_neighbours
+from tickloom.storage.scratch import materialize
 
 _OFFSETS = (-3, -2, -1, 1, 2, 3)
 
-# The id comes last, so it only orders ticks that a model cannot tell apart.
-_ORDER = ("event_time", "sequence_number", "price", "event_id")
+_ORDER = ("event_time", "sequence_number", "price")
 
 
 def with_price_context(ticks: DataFrame) -> DataFrame:
@@ -16,19 +17,24 @@ def with_price_context(ticks: DataFrame) -> DataFrame:
 
     ``from_median`` is the distance from the median of up to three ticks on either side. ``from_nearest`` is
     the distance from the closer adjacent tick: large for a one-tick spike, small for a move that lasts.
+    Ticks that agree in time, sequence number and price count as one, and so get the same distances.
     """
     around = {f"_price{number}": ("price", offset) for number, offset in enumerate(_OFFSETS)}
     adjacent = [name for name, (_, offset) in around.items() if abs(offset) == 1]
     present = sum(F.isnotnull(name).cast("int") for name in around)
-    ranked = with_neighbours(ticks, ["symbol"], _ORDER, around).withColumns(
+    prints = materialize(ticks.select("symbol", *_ORDER).distinct())
+    ranked = with_neighbours(prints, ["symbol"], _ORDER, around).withColumns(
         {"_sorted": F.sort_array(F.array(*around), asc=False), "_present": present}
     )
     middles = [F.get("_sorted", F.floor((F.col("_present") - less) / 2).cast("int")) for less in (0, 1)]
     distances = {"from_median": middles, "from_nearest": list(map(F.col, adjacent))}
-    return ranked.select(
-        *ticks.columns,
+    # As a struct, the key also matches where the sequence number is null.
+    key = F.struct("symbol", *_ORDER).alias("_print")
+    context = ranked.select(
+        key,
         *(
             F.coalesce(F.least(*(F.abs(F.log("price") - F.log(other)) for other in others)), F.lit(0.0)).alias(name)
             for name, others in distances.items()
         ),
     )
+    return Lookup(context).join(ticks.select("*", key), ["_print"]).drop("_print")

@@ -48,15 +48,18 @@ def daily_sequences(ticks: DataFrame) -> DataFrame:
     return materialize(days.join(typical, "symbol").select("symbol", "bars", scaled.alias("moves")))
 
 
-def fit_regimes(sequences: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> Regimes:
-    """Fit the model, one Spark job per iteration, until no parameter changes by more than ``tolerance`` of itself."""
+def fit_regimes(sequences: DataFrame, max_iterations: int = 1_000, tolerance: float = 0.01) -> Regimes:
+    """Fit the model, one Spark job per iteration, until no parameter changes by more than ``tolerance`` of itself.
+
+    A model that has not settled after ``max_iterations`` is refused.
+    """
     model = Regimes()
     for _ in range(max_iterations):
         improved = _improve(model, sequences)
         if np.allclose(improved, model, rtol=tolerance):
             return improved
         model = improved
-    return model
+    raise RuntimeError(f"the regimes did not converge in {max_iterations} iterations; the last model was {model}")
 
 
 def label_minutes(model: Regimes, sequences: DataFrame) -> DataFrame:
