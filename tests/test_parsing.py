@@ -43,6 +43,9 @@ READINGS = {
         '"2025-03-04T14:00:00+02:00"': at(0),
         '"2025-03-04 06:30:00-05:30"': at(0),
         '"2025-03-04 12:00:00"': at(0),
+        '"2025-03-04T12:00Z"': at(0),
+        '"2025-03-04T14:01+02:00"': at(60),
+        '"2025-03-04 12:02"': at(120),
         '"2025-02-30T12:00:00Z"': None,
         '"2025-03-04T25:00:00Z"': None,
         '"2025-03-04"': None,
@@ -51,6 +54,8 @@ READINGS = {
         "1741089600": None,
     },
     "symbol": {'" brk.b "': " brk.b ", '""': "", '"\\u00c6r\\u00f8"': "Ærø", "42": "42", "null": None},
+    "exchange": {bare: bare for bare in ("1.50", "12e3", "-0", "0", "1e999", "1.00000000000000000001", "1" * 30)}
+    | {'"1.50"': "1.50", ' 2.50, "note": {"exchange": 7.0}': "2.50"},
 }
 
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', '[{"event_id":"a"}]', "link lost", '{"event_id":"a","symbol":"AA']
@@ -142,3 +147,8 @@ def test_an_event_is_lost_only_if_no_copy_is_valid(spark):
     saved = [tick(event_id="saved", price=0), tick(event_id="saved")]
     events = rejects.unrecovered_events(bronze(spark, *map(as_json, lost + saved)))
     assert values_of(events, "event_id", "rejected_copies", "faults") == [("lost", 2, "missing_symbol,bad_price")]
+
+
+def test_the_strict_sample_shows_only_tick_fields(spark):
+    shown = ["event_id", "symbol", "event_time", "parsed_event_time", "price", "volume", "anomaly_hint"]
+    assert parsing.strict_parse_sample(bronze(spark, "{")).columns == shown

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, TimestampType
 
 from tickloom.schemas import TICK_FIELDS
 
@@ -23,9 +23,13 @@ _JSON_OPTIONS = {
 _INTEGER = r"[+-]?\d+"
 _SHORT_DECIMAL = r"\d{1,18}\.\d{1,18}"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-_DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_DATE_AND_TIME = _DATE_AND_MINUTE + r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _PRODUCER_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}Z"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# What Spark makes of a bare number that it does not give back as it was written.
+_RESPELT_NUMBER = r'(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")'
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -43,6 +47,12 @@ def is_readable(fields: Column) -> Column:
     return fields.isNotNull() & fields[_UNREADABLE].isNull()
 
 
+def read_text(text: Column, message: Column | str, name: str) -> Column:
+    """A field that was read as text, with a bare number as it was written: ids 1.5 and 1.50 are not the same."""
+    quoted = F.regexp_replace(message, rf'("{name}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    return F.when(_is(text, _RESPELT_NUMBER), F.get_json_object(quoted, f"$.{name}")).otherwise(text)
+
+
 def read_number(text: Column) -> Column:
     """A finite decimal number, with or without exponent; else null."""
     number = text.try_cast("double")
@@ -56,9 +66,10 @@ def read_integer(text: Column) -> Column:
 
 
 def read_time(text: Column) -> Column:
-    """A real ISO-8601 date and time, in UTC unless it names a zone; else null."""
+    """A real ISO-8601 date and time, with or without seconds, in UTC unless it names a zone; else null."""
     zoned = F.when(_is(text, _DATE_AND_TIME + _ZONE), text).when(_is(text, _DATE_AND_TIME), F.concat(text, F.lit("Z")))
-    return zoned.try_cast(TimestampType())
+    full_minute = F.regexp_replace(F.concat(text, F.lit("Z")), f"({_DATE_AND_MINUTE})({_ZONE}).*", "$1:00$2")
+    return zoned.when(_is(text, f"{_DATE_AND_MINUTE}{_ZONE}?"), full_minute).try_cast(TimestampType())
 
 
 def read_producer_time(text: Column) -> Column:
@@ -69,9 +80,9 @@ def read_producer_time(text: Column) -> Column:
 _READERS = {DoubleType(): read_number, LongType(): read_integer, TimestampType(): read_time}
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    """The text of a tick field as a value of the field's type, or null."""
-    return text if data_type == StringType() else _READERS[data_type](text)
+def read_as(text: Column, field: StructField, message: Column | str) -> Column:
+    """The text of a message's tick field as a value of the field's type, or null."""
+    return read_text(text, message, field.name) if field.dataType == StringType() else _READERS[field.dataType](text)
 
 
 def tick_json() -> Column:

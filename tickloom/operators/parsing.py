@@ -22,7 +22,7 @@ def with_tick_fields(
     """
     text = F.col("_text")
     readable = is_readable(text)
-    typed = {name: F.when(readable, read_as(text[name], TICK[name].dataType)) for name in fields}
+    typed = {name: F.when(readable, read_as(text[name], TICK[name], message)) for name in fields}
     parsed = messages.withColumn("_text", json_fields(message, dict.fromkeys(fields, "string")))
     return _evaluated_once(parsed, **typed, is_json_object=readable).drop("_text")
 
@@ -68,7 +68,8 @@ def parse_strictly(bronze: DataFrame) -> DataFrame:
     # A fault here may be one mistyped field or a broken message; only those few are read a second time.
     complete = is_readable(F.col("_typed")) | is_readable(json_fields("raw_json", dict.fromkeys(names, "string")))
     ticks = _evaluated_once(parsed, tick=F.when(complete, F.col("_typed"))).select("tick.*")
-    return ticks.withColumn("parsed_event_time", read_producer_time(F.col("event_time")))
+    parsed_time = read_producer_time(F.col("event_time")).alias("parsed_event_time")
+    return ticks.select("event_id", "symbol", "event_time", parsed_time, "price", "volume", "anomaly_hint")
 
 
 def strict_parse_profile(bronze: DataFrame) -> DataFrame:
