@@ -1,18 +1,22 @@
 """Worked examples of the market statistics and audits, at the edges of their time ranges."""
 
+import pytest
+
 from tests.building import DAY_SECONDS, at, frame, record, rows_of, tick, values_of
 from tickloom.operators import detectors, prices, trade_flow
 from tickloom.operators.anomalies import episodes
 from tickloom.operators.best_quotes import best_quotes
 from tickloom.operators.feed_audits import audit_partitions
-from tickloom.operators.quotes import hourly_weighted_spread
+from tickloom.operators.quotes import hourly_weighted_spread, trading_costs
 from tickloom.operators.tick_audits import missing_sequence_ranges
 from tickloom.operators.timeliness import losses_by_allowance
 from tickloom.operators.tuning import normal_spreads
-from tickloom.schemas import BROKER_RECORD
+from tickloom.schemas import BROKER_RECORD, LISTING
 
 
-def test_a_quote_stands_until_its_exchange_quotes_again_or_a_full_minute_has_passed(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_a_quote_stands_until_its_exchange_quotes_again_or_a_full_minute_has_passed(spark, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     ticks = [
         tick(0, exchange="X", bid=99.0, ask=101.0),
         tick(10, exchange="Y", bid=99.5, ask=99.9),
@@ -63,7 +67,10 @@ def test_thresholds_come_from_the_previous_trading_day_only(spark):
     learned = [tick(volume=volume) for volume in range(1, 101)]
     later = [tick(3 * DAY_SECONDS, volume=99), tick(3 * DAY_SECONDS, volume=100), tick(4 * DAY_SECONDS, volume=10**6)]
     found = detectors.beyond_previous_day(frame(spark, learned + later))
-    assert values_of(found, "anomaly_type", "observed_value", "threshold") == [("volume_spike", 100.0, 99.0)]
+    assert values_of(found, "anomaly_type", "observed_value", "threshold", "previous_day_ticks") == [
+        ("volume_spike", 100.0, 99.0, 100),
+        ("volume_spike", 1e6, 100.0, 2),
+    ]
 
 
 def test_a_pause_of_exactly_a_minute_continues_an_episode(spark):
@@ -94,9 +101,10 @@ def test_the_quote_gives_a_trade_its_side_and_else_the_previous_price_does(spark
     assert values_of(flow, "buy_volume", "sell_volume", "unsigned_volume", "imbalance") == [(6, 8, 17, -1 / 7)]
 
 
-def test_a_large_trade_stays_whole_in_the_volume_bar_where_it_begins(spark):
-    ticks = frame(spark, [tick(second, volume=volume) for second, volume in enumerate([10, 65, 20, 5])])
-    assert values_of(trade_flow.equal_volume_bars(ticks, 4), "bar_number", "total_volume") == [(0, 75), (3, 25)]
+def test_a_large_trade_is_split_among_the_volume_bars_that_it_spans(spark):
+    ticks = frame(spark, [tick(n, price=n + 1.0, volume=volume) for n, volume in enumerate([10, 65, 20, 6])])
+    bars = values_of(trade_flow.equal_volume_bars(ticks, 4), "bar_number", "total_volume", "open_price", "close_price")
+    assert bars == [(0, 25, 1.0, 2.0), (1, 25, 2.0, 2.0), (2, 25, 2.0, 2.0), (3, 26, 3.0, 4.0)]
 
 
 def test_a_drawdown_runs_from_an_earlier_high(spark):
@@ -123,3 +131,21 @@ def test_only_earlier_loads_make_a_tick_late(spark):
     first_load = [tick(0, ingestion_time=at(100)), tick(90, ingestion_time=at(100))]
     losses = losses_by_allowance(frame(spark, [*first_load, tick(1, ingestion_time=at(110))]), allowances=(30, 31))
     assert values_of(losses, "allowed_seconds", "late_ticks") == [(30, 1), (31, 0)]
+
+
+def test_an_index_carries_prices_over_days_and_ignores_jumps_and_strangers(spark):
+    bases = {"A": 10.0, "B": 200.0, "UNPRICED": None}
+    listed = [{"symbol": symbol, "asset_class": "equity", "base_price": base} for symbol, base in bases.items()]
+    ticks = [tick(0, symbol="A", price=99.0), tick(59, symbol="A", price=15.0), tick(DAY_SECONDS, symbol="B")]
+    ticks += [tick(60, symbol="A", anomaly_hint="price_jump"), tick(120, symbol="UNPRICED"), tick(180, symbol="a")]
+    index = prices.class_indices(frame(spark, ticks), frame(spark, listed, LISTING))
+    assert values_of(index, *index.columns[1:]) == [(at(0), 1, 1, 150.0, 1, 0), (at(DAY_SECONDS), 2, 1, 100.0, 1, 1)]
+
+
+def test_price_impact_is_read_from_the_last_quote_within_five_minutes_on_any_exchange(spark):
+    def quote(seconds, mid, **fields):
+        return tick(seconds, bid=mid - 2, ask=mid + 2, price=mid, exchange="Y") | fields
+
+    buy, sale = quote(0, 100.0, price=102.0, exchange="X", volume=3), quote(900, 50.0, price=49.0, exchange="X", volume=1)
+    (row,) = rows_of(trading_costs(frame(spark, [buy, quote(300, 101.0), quote(300.000001, 500.0), sale])))
+    assert list(row.values())[2:] == ["X", 2, 4, pytest.approx(0.04), pytest.approx(0.015), pytest.approx(0.025)]

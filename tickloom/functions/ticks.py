@@ -78,4 +78,19 @@ def ordered_trade() -> Column:
 
 def vwap() -> Column:
     """Aggregate: the volume-weighted mean price."""
-    return F.try_divide(F.sum(notional_value()), F.sum("volume"))
+    return F.try_divide(F.sum(notional_value()), volume_weight())
+
+
+def volume_weight() -> Column:
+    """Aggregate: the total volume as a double, which cannot overflow."""
+    return F.sum(F.col("volume").cast("double"))
+
+
+def total_volume() -> Column:
+    """Aggregate: the exact total volume; null beyond 64 bits, so that one absurd tick cannot stop a job."""
+    return F.try_sum("volume").alias("total_volume")
+
+
+def merged_volume(name: str = "total_volume") -> Column:
+    """Aggregate: the sum of several ``total_volume``; null if any of them is."""
+    return F.when(F.count(name) == F.count("*"), F.try_sum(name))

@@ -5,11 +5,11 @@ WITH measured AS (
 days AS (
     SELECT
         symbol, anomaly_type, event_time::DATE AS trade_date,
-        CASE WHEN count(*) >= 100 THEN quantile_disc(observed_value, 0.99) END AS threshold
+        quantile_disc(observed_value, 0.99) AS threshold, count(*) AS previous_day_ticks
     FROM measured
     GROUP BY ALL
 )
-SELECT event_id, measured.symbol, event_time, measured.anomaly_type, observed_value, threshold
+SELECT event_id, measured.symbol, event_time, measured.anomaly_type, observed_value, threshold, previous_day_ticks
 FROM measured
 ASOF JOIN days
     ON measured.symbol = days.symbol AND measured.anomaly_type = days.anomaly_type AND event_time::DATE > trade_date

@@ -1,11 +1,13 @@
 """Each trade against the best bid and ask that then stood on any exchange.
 
 This is an as-of join against all of a symbol's exchanges at once. Ticks are dealt into blocks of about equal
-size; each block is handed the few quotes that reach into it from outside, and is then swept once in trade
-order. The cost does not depend on the number of exchanges, and no symbol or instant is bound to one task.
+size; each block is handed the few quotes that reach into it from outside, and is then sorted by Spark and
+swept once, an Arrow batch at a time. No symbol or instant is bound to one task, and none has to fit into memory.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,12 @@ def best_quotes(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     parts = placed.select(*ticks.columns, BLOCK, F.lit(True).alias("is_own"))
     if blocks.splits_groups:
         parts = parts.unionByName(_reaching_quotes(placed, blocks, max_age), allowMissingColumns=True)
-    age = micros(max_age)
-    best = blocks.gather(parts).groupBy(BLOCK).applyInArrow(lambda block: _sweep(block, age), _RESULT)
+    # A tick is both a quote and a trade. An instant's quotes come first, so a trade depends on no later row.
+    is_trade = F.col("is_trade")
+    roles = blocks.gather(parts).withColumn("is_trade", F.explode(F.lit([False, True])))
+    roles = roles.where(F.when(is_trade, F.col("is_own")).otherwise(F.isnotnull("quoted_on")))
+    in_order = roles.sortWithinPartitions("symbol", "event_time", is_trade, *TRADE_ORDER[1:]).drop(BLOCK, "is_own")
+    best = in_order.mapInArrow(partial(_sweep_batches, max_age=micros(max_age)), _RESULT)
     return best.withColumn("outside_quote", ~F.col("price").between(F.col("best_bid"), F.col("best_ask")))
 
 
@@ -60,13 +66,20 @@ def _reaching_quotes(placed: DataFrame, blocks: Blocks, max_age: timedelta) -> D
     return standing.select("symbol", "quoted_on", "quote.*", F.explode(F.sequence(FIRST, "until")).alias(BLOCK))
 
 
-def _sweep(block: pa.Table, max_age: int) -> pa.Table:
-    """Answer a block's own trades. In trade order, each quote stands for one unbroken range of rows."""
-    order = [(name, "ascending") for name in ("symbol", *TRADE_ORDER)]
-    rows = block.combine_chunks().sort_by(order, null_placement="at_start")
-    is_quote = rows["quoted_on"].is_valid()
+def _sweep_batches(batches: Iterator[pa.RecordBatch], max_age: int) -> Iterator[pa.RecordBatch]:
+    """Only the quotes that still stand, one per exchange, are carried from a batch to the next."""
+    standing: list[pa.RecordBatch] = []
+    for batch in batches:
+        answers, left = _sweep(pa.Table.from_batches([*standing, batch]).combine_chunks(), max_age)
+        standing = left.to_batches()
+        yield from answers.to_batches()
+
+
+def _sweep(rows: pa.Table, max_age: int) -> tuple[pa.Table, pa.Table]:
+    """The answers to sorted trades, and the quotes left standing. Each quote stands for one unbroken range of rows."""
+    is_quote = ~rows["is_trade"].to_numpy()
     quotes, clock, size = rows.filter(is_quote), _clock(rows, max_age), len(rows)
-    quoted_at = clock[is_quote.to_numpy()]
+    quoted_at = clock[is_quote]
     starts = np.searchsorted(clock, quoted_at)
     ends = np.minimum(np.searchsorted(clock, quoted_at + max_age, side="right"), _successors(quotes, starts, size))
 
@@ -82,7 +95,7 @@ def _sweep(block: pa.Table, max_age: int) -> pa.Table:
         "best_bid": pa.array(bids, mask=counts == 0),
         "best_ask": pa.array(asks, mask=counts == 0),
     }
-    return pa.table(answers).filter(rows["is_own"])
+    return pa.table(answers).filter(rows["is_trade"]), quotes.filter(ends == size)
 
 
 def _clock(rows: pa.Table, max_age: int) -> np.ndarray:

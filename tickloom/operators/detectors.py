@@ -47,24 +47,25 @@ def volume_outliers(ticks: DataFrame, factor: float = 8, thresholds: Thresholds
     )
 
 
-def beyond_previous_day(ticks: DataFrame, percent: int = 99, min_ticks: int = 100) -> DataFrame:
+def beyond_previous_day(ticks: DataFrame, percent: int = 99) -> DataFrame:
     """Volumes and relative spreads above the exact percentile of their symbol's previous trading day.
 
-    Such thresholds follow each symbol's own trading and are known before the day begins. A day with fewer
-    than ``min_ticks`` sets none.
+    Such thresholds follow each symbol's own trading and are known before the day begins. Every symbol with an
+    earlier day is judged; ``previous_day_ticks`` tells how much evidence its threshold rests on.
     """
     keys = ["symbol", "day"]
     measures = {"volume_spike": F.col("volume").cast("double"), "wide_spread": relative_spread()}
     trades = ticks.withColumns({"day": utc_date("event_time"), **measures}).select(*_TICK, "day", *measures)
     following = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
-    days = trades.groupBy(*keys).count().withColumn("applies_on", following).where(F.col("count") >= min_ticks)
+    days = trades.groupBy(*keys).agg(F.count("*").alias("previous_day_ticks")).withColumn("applies_on", following)
     wanted = {f"{name}_limit": (name, percent) for name in measures}
     learned = exact_percentiles(trades, keys, wanted).join(days, keys)
-    limits = Lookup(learned.select("symbol", F.col("applies_on").alias("day"), *wanted))
+    limits = Lookup(learned.select("symbol", F.col("applies_on").alias("day"), "previous_day_ticks", *wanted))
 
     tests = (part for name in measures for part in (F.lit(name), name, f"{name}_limit"))
     findings = F.stack(F.lit(len(measures)), *tests).alias("anomaly_type", "observed_value", "threshold")
-    return limits.join(trades, keys).select(*_TICK, findings).where(F.col("observed_value") > F.col("threshold"))
+    judged = limits.join(trades, keys).select(*_TICK, findings, "previous_day_ticks")
+    return judged.where(F.col("observed_value") > F.col("threshold"))
 
 
 def spike_surroundings(

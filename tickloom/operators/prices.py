@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import PRICE_JUMP, hinted, notional_value, ordered_trade, vwap
+from tickloom.functions.ticks import PRICE_JUMP, hinted, notional_value, ordered_trade, total_volume, vwap
 from tickloom.functions.times import DAY, HOUR, MINUTE, shift, time_steps, utc_date, window_number, window_start
 from tickloom.scaling.ordered import Running, with_running
+from tickloom.storage.scratch import materialize
 
 # Spans, in bars, of the usual fast and slow trend lines.
 TREND_SPANS = {"fast_average": 12, "slow_average": 26}
@@ -41,7 +42,7 @@ def candle_figures() -> list[Column]:
         F.min("price").alias("low_price"),
         F.max(ordered_trade())["price"].alias("close_price"),
         F.count("*").alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
+        total_volume(),
         F.sum(notional_value()).alias("notional_value"),
     ]
 
@@ -51,7 +52,7 @@ def regular_prices(ticks: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame
     if DAY % width:
         raise ValueError("the window width must divide a day")
     bars = ticks.groupBy(window_start("event_time", width).alias("bar"), "symbol").agg(
-        F.max(ordered_trade()).alias("last"), F.count("*").alias("trades"), F.sum("volume").alias("volume")
+        F.max(ordered_trade()).alias("last"), F.count("*").alias("trades"), F.try_sum("volume").alias("volume")
     )
     next_bar = F.lead("bar").over(Window.partitionBy("symbol", utc_date("bar")).orderBy("bar"))
     filled = F.col("window_start") > F.col("bar")
@@ -181,9 +182,43 @@ def venue_shares(ticks: DataFrame) -> DataFrame:
     """How each symbol's daily trading splits across exchanges; an unknown exchange is one of them."""
     venues = ticks.groupBy(utc_date("event_time").alias("trade_date"), "symbol", "exchange").agg(
         F.count("*").alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
+        total_volume(),
         F.sum(notional_value()).alias("notional_value"),
         vwap().alias("vwap"),
     )
-    day_volume = F.sum("total_volume").over(Window.partitionBy("trade_date", "symbol"))
+    day_volume = F.try_sum("total_volume").over(Window.partitionBy("trade_date", "symbol"))
     return venues.withColumn("volume_share", F.try_divide("total_volume", day_volume))
+
+
+def class_indices(ticks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per asset class and traded minute: 100 times its members' mean price relative to their base price.
+
+    A member counts from its first trade on, with its last price however old. Each of its minutes' closes is
+    repeated over the class's traded minutes up to its next one, so nothing is ever subtracted from a sum.
+    """
+    members = listed.where(F.col("base_price") > 0)
+    minute = window_start("event_time", MINUTE).alias("window_start")
+    closes = without_hinted_jumps(ticks).groupBy(minute, "symbol").agg(F.max(ordered_trade())["price"].alias("price"))
+    closes = materialize(closes.join(members, "symbol"))
+    of_class = Window.partitionBy("asset_class")
+    numbers = {"step": F.row_number().over(of_class.orderBy("window_start")), "steps": F.count("*").over(of_class)}
+    minutes = closes.groupBy("asset_class", "window_start").agg(F.count("*").alias("traded_members"))
+    minutes = materialize(minutes.withColumns(numbers))
+
+    stands_until = F.coalesce(F.lead("step").over(Window.partitionBy("symbol").orderBy("step")) - 1, "steps")
+    price, base = F.col("price"), F.col("base_price")
+    levels = (
+        closes.join(minutes, ["asset_class", "window_start"])
+        .withColumn("stands_until", stands_until)
+        .withColumn("step", F.explode(F.sequence("step", "stands_until")))
+        .groupBy("asset_class", "step")
+        .agg(
+            F.count("*").alias("member_count"),
+            (100 * F.avg(price / base)).alias("index_level"),
+            F.count_if(price > base).alias("above_base"),
+            F.count_if(price < base).alias("below_base"),
+        )
+    )
+    return minutes.join(levels, ["asset_class", "step"]).select(
+        "asset_class", "window_start", "member_count", "traded_members", "index_level", "above_base", "below_base"
+    )

@@ -5,9 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote, spread
-from tickloom.functions.times import HOUR, MINUTE, micros, micros_between, shift, window_start
-from tickloom.scaling.ordered import with_neighbours
+from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote, mid_price, spread, total_volume, volume_weight
+from tickloom.functions.times import HOUR, MINUTE, micros, micros_between, shift, utc_date, window_start
+from tickloom.operators.prices import without_hinted_jumps
+from tickloom.scaling.ordered import Running, with_neighbours, with_running
+
+# A price within this share of itself from the middle of its quote is on the middle, but for rounding.
+_ROUNDING = 1e-12
 
 
 def hourly_weighted_spread(ticks: DataFrame, max_standing: timedelta = 5 * MINUTE) -> DataFrame:
@@ -29,3 +33,31 @@ def hourly_weighted_spread(ticks: DataFrame, max_standing: timedelta = 5 * MINUT
         F.sum("stood").alias("quoted_microseconds"),
         (F.sum(F.col("spread") * F.col("stood")) / F.sum("stood")).alias("weighted_spread"),
     )
+
+
+def trading_costs(ticks: DataFrame, horizon: timedelta = 5 * MINUTE) -> DataFrame:
+    """Per day, symbol and exchange: the spread that trades paid, split into lasting price impact and the rest.
+
+    A trade above the middle of its quote is a buy and one below a sale. Its impact is how far the middle has moved
+    its way ``horizon`` later, on any exchange. Instead of an as-of join, each trade puts a probe among the quotes at
+    that later time, which reads the running latest quote. All three figures are volume-weighted shares of the middle.
+    """
+    price, mid, later = F.col("price"), F.col("mid"), F.col("latest.mid")
+    quotes = without_hinted_jumps(ticks).where(has_sound_quote()).withColumn("mid", mid_price())
+    standing = quotes.select("symbol", F.col("event_time").alias("time"), F.struct(*TRADE_ORDER, "mid").alias("quote"))
+    probes = quotes.where(F.abs(price - mid) > price * _ROUNDING).select(
+        "symbol", shift("event_time", horizon).alias("time"), "event_id", "event_time", "exchange", "volume", price, mid
+    )
+    timeline = standing.unionByName(probes, allowMissingColumns=True)
+    read = with_running(timeline, ["symbol"], ["time"], {"latest": Running(F.max, F.col("quote"))})
+    moves = {"effective_spread": price - mid, "price_impact": later - mid, "realized_spread": price - later}
+    weight = 2 * F.signum(price - mid) * F.col("volume") / mid
+    return (
+        read.where(F.isnotnull("event_time"))
+        .groupBy(utc_date("event_time").alias("trade_date"), "symbol", "exchange")
+        .agg(
+            F.count("*").alias("trade_count"),
+            total_volume(),
+            *((F.sum(weight * move) / volume_weight()).alias(name) for name, move in moves.items()),
+        )
+    )

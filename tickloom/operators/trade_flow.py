@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote, mid_price, spread
@@ -41,16 +41,28 @@ def signed_volumes(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
 def equal_volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
     """Candlesticks that each cover an equal share of a symbol's daily volume, so that busy spells get more bars.
 
-    A trade belongs, whole, to the bar in which it begins; a very large one makes the day skip bar numbers.
+    A trade is split among the bars that it spans, and counts in each. Volumes of bars differ by one unit at most,
+    so only a day with fewer units than bars lacks any.
     """
     trades = ticks.select("symbol", utc_date("event_time").alias("trade_date"), *TRADE_ORDER, "price", "volume")
     days = Lookup(trades.groupBy(*_SYMBOL_DAY).agg(F.sum("volume").alias("day_volume")))
     running = with_running(trades, _SYMBOL_DAY, TRADE_ORDER, {"so_far": Running(F.sum, F.col("volume"))})
-    share_before = (F.col("so_far") - F.col("volume")) / F.col("day_volume")
-    number = F.least(F.floor(share_before * bars_per_day), F.lit(bars_per_day - 1)).cast("int")
+    last_unit, day_volume = (F.col(name).cast("decimal(20, 0)") for name in ("so_far", "day_volume"))
+    units_before = last_unit - F.col("volume")
+
+    def bar_of(unit: Column) -> Column:
+        return F.call_function("div", unit * bars_per_day - 1, day_volume).cast("int")
+
+    def units_up_to(bar: Column) -> Column:
+        return F.call_function("div", day_volume * bar, F.lit(bars_per_day))
+
+    opens, closes = units_up_to(F.col("bar_number")), units_up_to(F.col("bar_number") + 1)
     return (
         days.join(running, _SYMBOL_DAY)
-        .groupBy(*_SYMBOL_DAY, number.alias("bar_number"))
+        .withColumn("bar_number", F.explode(F.sequence(bar_of(units_before + 1), bar_of(last_unit))))
+        .withColumn("volume", (F.least(last_unit, closes) - F.greatest(units_before, opens)).cast("bigint"))
+        .where(F.col("volume") > 0)
+        .groupBy(*_SYMBOL_DAY, "bar_number")
         .agg(F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"), *candle_figures())
     )
 
