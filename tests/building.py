@@ -108,6 +108,10 @@ def data_files(warehouse: Warehouse, table: Table) -> set[str]:
     return set(warehouse.table(table).inputFiles())
 
 
+def folder_of(warehouse: Warehouse) -> Path:
+    return Path(str(warehouse.location).removeprefix("file:"))
+
+
 def write_archive(folder: Path, **tables: list[dict]) -> str:
     """An archive in which every table is a folder of two files; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -8,15 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.jobs.expected import RUN_COLUMNS, expected_sql
-from tickloom.sources.archive import SCHEMAS
 
 
 def run_sql(archive: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(archive, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(archive).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 

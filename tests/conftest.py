@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tickloom.scaling.blocks import BLOCK_ROWS_SETTING
-from tickloom.session import get_session
+from tickloom.session import LOCAL_DISK_SETTINGS, get_session
+from tickloom.storage import updates
 from tickloom.storage.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -15,6 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -31,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.scratch(spark)
+    return Warehouse.at(spark)
 
 
 @pytest.fixture(scope="session")
@@ -58,11 +60,12 @@ def setting(spark):
 
 @pytest.fixture
 def crashing(monkeypatch):
-    """A block that must die at the given call of a warehouse method, as a job does when its machine is lost."""
+    """A block that must die at the given call of a storage step, as a job does when its machine is lost."""
 
     @contextmanager
     def block(method, call=1):
-        original, calls = getattr(Warehouse, method), count(1)
+        owner = updates if hasattr(updates, method) else Warehouse
+        original, calls = getattr(owner, method), count(1)
 
         def failing(*arguments, **keywords):
             if next(calls) == call:
@@ -70,7 +73,7 @@ def crashing(monkeypatch):
             return original(*arguments, **keywords)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
-            patch.setattr(Warehouse, method, failing)
+            patch.setattr(owner, method, failing)
             yield
 
     return block

@@ -4,9 +4,10 @@ import gzip
 
 import pytest
 
-from tests.building import DAY_SECONDS, as_json, at, tick, values_of
+from tests.building import DAY_SECONDS, as_json, at, frame, tick, values_of
 from tickloom.cli import main
 from tickloom.jobs.catalog import JOBS
+from tickloom.schemas import LISTING
 
 
 @pytest.fixture(autouse=True)
@@ -64,8 +65,34 @@ def test_each_run_may_start_with_an_empty_catalog_as_a_new_process_does(spark, t
     assert "4 messages" in capsys.readouterr().out
 
 
+def test_a_layer_is_rerun_alone_on_a_named_database(spark, tmp_path, capsys):
+    (tmp_path / "raw_ticks").mkdir()
+    (tmp_path / "raw_ticks/ticks.jsonl").write_text(f"{as_json(tick(symbol='aaa'))}\n{as_json(tick(-DAY_SECONDS))}")
+    named = ["--database", "layers"]
+    assert main(["run", *named, "--location", str(tmp_path), "--stop-after", "bronze"]) == 0
+    with pytest.raises(SystemExit):
+        main(["run", *named, "--start-at", "gold"])
+    assert "has not been built" in capsys.readouterr().err and not list(tmp_path.glob("gold_*"))
+
+    assert main(["run", *named, "--start-at", "silver", "--stop-after", "silver"]) == 0
+    assert not list(tmp_path.glob("gold_*"))
+    silver = set(tmp_path.glob("silver_*/**/*.parquet"))
+    assert main(["run", *named, "--start-at", "gold", "--volume-threshold", "5", "--delay-threshold", "1e12"]) == 0
+    assert set(tmp_path.glob("silver_*/**/*.parquet")) == silver
+    assert values_of(spark.table("layers.gold_anomalies"), "threshold") == [5.0, 5.0]
+
+    frame(spark, [{"symbol": "AAA", "asset_class": "equity"}], LISTING).write.parquet(str(tmp_path / "listed"))
+    assert main(["restate", *named, str(tmp_path / "listed")]) == 0
+    assert main(["expire", *named, "2025-03-04"]) == 0
+    assert values_of(spark.table("layers.gold_market_health"), "symbol", "total_events") == [("AAA", 1)]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, archive, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     assert main(["job", "bronze_summary", archive, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).first().bronze_rows > 0
+    assert main(["job", "gold_anomalies", archive, "--location", str(tmp_path / "kept"), "--database", "kept"]) == 0
+    assert all("/kept/" in name for name in spark.table("kept.gold_anomalies").inputFiles())
+    with pytest.raises(SystemExit):
+        main(["job", "bronze_summary", archive, "--database", "kept"])

@@ -15,14 +15,23 @@ from tickloom.operators.health import health_at, symbol_states
 from tickloom.operators.kpis import rolled_up_kpis, symbol_kpis
 from tickloom.operators.silver import clean_ticks, silver_rows
 from tickloom.plans.gold import rebuild_anomalies, rebuild_gold, rebuild_kpis, stamped
+from tickloom.plans.history import archive_of, correct_symbols, expire_ticks
 from tickloom.plans.incremental import absorb_ticks, add_to_kpis
 from tickloom.plans.maintenance import backfill_anomalies
+from tickloom.schemas import LISTING
 from tickloom.settings import Thresholds
-from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, SILVER
+from tickloom.storage.tables import ANOMALIES, CORRECTIONS, EXPIRED, HEALTH, KPIS, SILVER
 
 CLOCK = at(600)
 
 
+def assert_equals_a_rebuild(warehouse, clean):
+    assert_same_rows(warehouse.read(SILVER), silver_rows(clean, CLOCK))
+    assert_same_rows(dashboards.kpi_figures(warehouse.read(KPIS)), symbol_kpis(clean))
+    assert_same_rows(warehouse.read(ANOMALIES), stamped(detect_anomalies(clean), CLOCK))
+    assert_same_rows(warehouse.read(HEALTH), health_at(symbol_states(clean), CLOCK))
+
+
 def test_a_minute_holds_its_start_and_not_its_end(spark):
     ticks = [
         tick(0, price=10.0, volume=1, bid=9.0, ask=11.0),
@@ -145,9 +154,64 @@ def test_absorbing_deliveries_equals_a_rebuild_even_after_a_crash(spark, warehou
     with crashing("change", call=3):
         absorb_ticks(warehouse, frame(spark, rows[150:]), clock=CLOCK)
     absorb_ticks(warehouse, frame(spark, rows[150:]), clock=CLOCK)
+    assert_equals_a_rebuild(warehouse, clean_ticks(frame(spark, rows)))
 
-    clean = clean_ticks(frame(spark, rows))
-    assert_same_rows(warehouse.read(SILVER), silver_rows(clean, CLOCK))
-    assert_same_rows(dashboards.kpi_figures(warehouse.read(KPIS)), symbol_kpis(clean))
-    assert_same_rows(warehouse.read(ANOMALIES), stamped(detect_anomalies(clean), CLOCK))
-    assert_same_rows(warehouse.read(HEALTH), health_at(symbol_states(clean), CLOCK))
+
+def test_new_minutes_are_appended_and_a_late_tick_rewrites_only_its_hour(spark, warehouse):
+    def files():
+        return {name for table in (SILVER, KPIS, ANOMALIES) for name in data_files(warehouse, table)}
+
+    absorb_ticks(warehouse, frame(spark, [tick(hour * 3_600, volume=20_000) for hour in range(3)]), clock=CLOCK)
+    before = files()
+    absorb_ticks(warehouse, frame(spark, [tick(symbol="NEW", volume=20_000), tick(60)]), clock=CLOCK)
+    assert before < files()
+    absorb_ticks(warehouse, frame(spark, [tick(3_601)]), clock=CLOCK)
+    (rewritten,) = before - files()
+    assert KPIS.name in rewritten and "hour_of_day=13" in rewritten
+
+
+def test_health_counts_the_stored_anomalies_after_a_backfill_and_after_the_next_delivery(spark, warehouse):
+    absorb_ticks(warehouse, frame(spark, [tick(0), tick(3_600), tick(DAY_SECONDS)]), clock=CLOCK)
+    backfill_anomalies(warehouse, warehouse.read(SILVER), date(2025, 3, 4), Thresholds(volume=5))
+    assert values_of(warehouse.read(HEALTH), "total_anomalies") == [2]
+    absorb_ticks(warehouse, frame(spark, [tick(1, volume=20_000)]), clock=CLOCK)
+    assert values_of(warehouse.read(HEALTH), "total_anomalies") == [warehouse.read(ANOMALIES).count()] == [3]
+
+
+def test_a_volume_beyond_64_bits_blanks_its_totals_and_stops_nothing(spark, warehouse):
+    rebuild_gold(warehouse, frame(spark, [tick(volume=2**63 - 1, price=2.0), tick(1), tick(60)]))
+    assert values_of(warehouse.read(KPIS), "vwap", "total_volume") == [(2.0, None), (100.0, 10)]
+    assert values_of(warehouse.read(HEALTH), "total_events", "total_volume") == [(3, None)]
+    rolled = rolled_up_kpis(frame(spark, [tick(volume=2**63 - 1), tick(1), tick(600)])).where("grain = '1d'")
+    assert values_of(rolled, "total_volume") == [None]
+
+
+def test_a_stopped_or_repeated_correction_of_symbols_equals_a_rebuild(spark, warehouse, crashing):
+    rows = awkward_ticks(200)
+    listed = frame(spark, [{"symbol": symbol, "asset_class": "equity"} for symbol in ("AAA", "AAA ")], LISTING)
+    rebuild_gold(warehouse, warehouse.replace(SILVER, silver_rows(frame(spark, rows), CLOCK)), clock=CLOCK)
+    with crashing("change", call=3):
+        correct_symbols(warehouse, listed, clock=CLOCK)
+    for _ in range(2):
+        correct_symbols(warehouse, listed, clock=CLOCK)
+
+    wrong = [row for row in rows if row["symbol"] in ("aaa", " AAA")]
+    recorded = values_of(warehouse.read(CORRECTIONS), "event_id", "old_symbol", "new_symbol")
+    assert wrong and recorded == sorted((row["event_id"], row["symbol"], "AAA") for row in wrong)
+    assert_equals_a_rebuild(warehouse, frame(spark, [row | {"symbol": "AAA"} if row in wrong else row for row in rows]))
+
+
+def test_expired_ticks_are_archived_once_and_later_days_are_left_alone(spark, warehouse, crashing, tmp_path):
+    old = [tick(-DAY_SECONDS, symbol="GONE"), tick(29.999999, volume=20_000)]
+    live = [tick(30, volume=20_000), tick(7_200), tick(DAY_SECONDS)]
+    archive = archive_of(warehouse, str(tmp_path))
+    rebuild_gold(warehouse, warehouse.replace(SILVER, silver_rows(frame(spark, old + live), CLOCK)), clock=CLOCK)
+    (later,) = (name for name in data_files(warehouse, SILVER) if "2025-03-05" in name)
+    with crashing("_publish", call=4):
+        expire_ticks(warehouse, at(30), archive, CLOCK)
+    for _ in range(2):
+        expire_ticks(warehouse, at(30), archive, CLOCK)
+
+    assert later in data_files(warehouse, SILVER)
+    assert_same_rows(archive.read(EXPIRED), silver_rows(frame(spark, old), CLOCK))
+    assert_equals_a_rebuild(warehouse, frame(spark, live))

@@ -4,17 +4,18 @@ import re
 
 import pytest
 
-from tests.building import plan_of
+from tests.building import NOON, plan_of
 from tickloom.jobs.common import raw_messages, tick_history
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.best_quotes import best_quotes
 from tickloom.operators.dashboards import newest_anomalies
 from tickloom.operators.detectors import price_jumps
 from tickloom.operators.health import health_at, symbol_states
-from tickloom.operators.kpis import rolled_up_kpis, symbol_kpis
+from tickloom.operators.kpis import rolled_up_kpis, sliding_vwap, symbol_kpis
 from tickloom.operators.parsing import parse_ticks
 from tickloom.operators.prices import vwap_so_far
 from tickloom.operators.silver import clean_ticks, silver_rows
+from tickloom.storage.partitions import hours_of_day
 from tickloom.storage.tables import SILVER
 
 
@@ -47,9 +48,9 @@ def test_minute_figures_read_only_their_columns_and_combine_before_the_shuffle(t
         (detect_anomalies, 0),
         (lambda ticks: newest_anomalies(detect_anomalies(ticks)), 0),
         (symbol_kpis, 1),
-        (lambda ticks: health_at(symbol_states(ticks)), 1),
         (price_jumps, 1),
         (rolled_up_kpis, 2),
+        (sliding_vwap, 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(ticks, operator, shuffles):
@@ -57,6 +58,12 @@ def test_one_scan_few_shuffles_and_no_python(ticks, operator, shuffles):
     assert (steps(result, "Scan"), steps(result, "Exchange"), steps(result, "Python")) == (1, shuffles, 0)
 
 
+def test_health_sorts_only_the_trades_of_each_symbols_last_instant(ticks):
+    tree = plan_of(health_at(symbol_states(ticks))).split("\n\n")[0]
+    above, below = tree.split("BroadcastHashJoin")
+    assert "Sort" in above and "Sort" not in below and "Scan parquet" in below
+
+
 @pytest.mark.parametrize("operator", [vwap_so_far, best_quotes])
 def test_per_trade_results_need_no_join_and_shuffle_the_trades_once_by_block(ticks, operator):
     result = operator(ticks)
@@ -67,4 +74,4 @@ def test_per_trade_results_need_no_join_and_shuffle_the_trades_once_by_block(tic
 
 def test_reading_a_day_skips_the_other_partitions(warehouse, ticks):
     warehouse.replace(SILVER, ticks)
-    assert re.search(r"PartitionFilters: .*2025-03-04", plan_of(warehouse.read(SILVER, ["2025-03-04"])))
+    assert re.search(r"PartitionFilters: .*2025-03-04", plan_of(warehouse.read(SILVER, hours_of_day(NOON.date()))))

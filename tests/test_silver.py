@@ -1,15 +1,17 @@
 """Building and updating the clean table. Broken messages here are made up for the tests."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
-from tests.building import DAY_SECONDS, as_json, at, bronze, data_files, frame, rows_of, tick, values_of
+from tests.building import DAY_SECONDS, as_json, at, bronze, data_files, frame, plan_of, rows_of, tick, values_of
 from tickloom.operators.silver import clean_ticks, with_measures
+from tickloom.plans.id_index import index_entries
 from tickloom.plans.incremental import merge_into_silver, with_merge_action
-from tickloom.plans.silver import rebuild_silver, split_rejects
+from tickloom.plans.silver import ACCEPTED, QUARANTINE, rebuild_silver, split_rejects
 from tickloom.scaling.lookup import BROADCAST_BYTES_SETTING
-from tickloom.storage.tables import ACCEPTED, SILVER
+from tickloom.storage.tables import SILVER
 
 
 def test_the_valid_copy_that_was_sent_first_survives(spark):
@@ -58,7 +60,16 @@ def test_splitting_rejects_twice_adds_no_row(spark, warehouse):
     messages = bronze(spark, as_json(tick()), "{", "{")
     split_rejects(warehouse, messages)
     assert values_of(split_rejects(warehouse, messages), "raw_json") == ["{", "{"]
-    assert warehouse.read(ACCEPTED).count() == 1
+    accepted, rejected = (spark.table(f"{warehouse.database}.{name}") for name in (ACCEPTED, QUARANTINE))
+    assert (accepted.columns, accepted.count(), rejected.count()) == (messages.columns, 1, 2)
+
+
+def test_splitting_rejects_takes_one_job(spark, warehouse):
+    messages = bronze(spark, as_json(tick()), "{")
+    spark.sparkContext.setJobGroup(warehouse.database, "split")
+    split_rejects(warehouse, messages)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(warehouse.database)) == 1
 
 
 HISTORY = [
@@ -93,9 +104,35 @@ def test_a_merge_replaces_only_later_copies_and_can_be_repeated(spark, warehouse
     assert data_files(warehouse, SILVER) == files
 
 
-@pytest.mark.parametrize("step", ["_overwrite", "_publish", "_append"])
+@pytest.mark.parametrize("step", ["_overwrite", "_publish", "append", "change"])
 def test_a_stopped_merge_loses_and_doubles_nothing(spark, warehouse, crashing, step):
     warehouse.replace(SILVER, frame(spark, HISTORY))
     with crashing(step):
         merge_into_silver(warehouse, frame(spark, DELIVERY))
     assert values_of(merge_into_silver(warehouse, frame(spark, DELIVERY)), "event_id", "price") == MERGED
+
+
+def test_a_merge_opens_no_unrelated_hour_and_does_not_shuffle_the_index(spark, warehouse, setting):
+    setting(BROADCAST_BYTES_SETTING, "0")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse.replace(SILVER, frame(spark, [*HISTORY, tick(3_600), tick(-9 * DAY_SECONDS)]), hourly=True)
+    plan = plan_of(index_entries(warehouse, frame(spark, DELIVERY)))
+    assert "Bucketed: true" in plan and plan.split("\n\n")[0].count("Exchange") == 1
+
+    unrelated = [name for name in data_files(warehouse, SILVER) if "hour_of_day=13" in name or "2025-02" in name]
+    contents = {path: path.read_bytes() for path in map(Path.from_uri, unrelated)}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    merged = merge_into_silver(warehouse, frame(spark, DELIVERY))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(contents) == 2 and merged.count() == len(MERGED) + 2
+
+
+def test_the_index_follows_merges_and_is_rebuilt_with_silver(spark, warehouse):
+    warehouse.replace(SILVER, frame(spark, []))
+    for day in (2, 1):
+        merged = merge_into_silver(warehouse, frame(spark, [tick(day * DAY_SECONDS, event_id="moving")]))
+    assert values_of(merged, "event_time") == [at(DAY_SECONDS)]
+    warehouse.replace(SILVER, frame(spark, HISTORY))
+    assert values_of(merge_into_silver(warehouse, frame(spark, DELIVERY)), "event_id", "price") == MERGED

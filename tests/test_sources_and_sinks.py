@@ -1,10 +1,11 @@
 """Taking ticks in and sending them out. Broker addresses, sign-ins and broken lines are made up for the tests."""
 
+import gzip
 import json
 import os
-from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import as_json, at, awkward_delivery, awkward_ticks, frame, rows_of, tick, values_of
 from tests.comparing import assert_same_rows
@@ -18,23 +19,21 @@ from tickloom.sinks.files import write_tick_files
 from tickloom.sinks.kafka import publish_ticks, to_records
 from tickloom.sources.files import read_lines
 from tickloom.sources.kafka import as_records, subscription_options
-from tickloom.storage.folders import SharedPath
 from tickloom.storage.tables import BRONZE
 from tickloom.streaming.bronze import file_ingestion
 from tickloom.streaming.runner import drain
 
 
-@pytest.mark.parametrize("small_files", [False, True])
-def test_each_file_is_loaded_once_however_old_it_is(spark, warehouse, tmp_path, small_files):
+def test_each_file_is_loaded_once_however_old_it_is(spark, warehouse, tmp_path):
     line = as_json(tick())
     (tmp_path / "first.jsonl").write_bytes(f"{line}\r\n \r\n\n{line}\n{line[:30]}".encode())
     (tmp_path / "empty.jsonl").touch()
-    drain(spark, file_ingestion(warehouse, str(tmp_path), at(1), files_per_batch=1, small_files=small_files))
+    drain(spark, file_ingestion(warehouse, str(tmp_path), at(1), files_per_batch=1))
 
     (tmp_path / "late upload [2].jsonl").write_text(line)
     os.utime(tmp_path / "late upload [2].jsonl", (0, at(-(10**8)).timestamp()))
     for clock in (at(2), at(3)):
-        drain(spark, file_ingestion(warehouse, str(tmp_path), clock, small_files=small_files))
+        drain(spark, file_ingestion(warehouse, str(tmp_path), clock))
 
     landed = warehouse.read(BRONZE)
     assert values_of(landed, "ingestion_time", "raw_json", "message_key") == [
@@ -103,10 +102,7 @@ def test_a_record_is_keyed_by_symbol_and_holds_only_the_tick_fields(spark):
     assert (value["event_time"], value["price"], value["volume"]) == ("2025-03-04T12:00:00.000001Z", 100.0, 10)
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_exported_files_keep_to_the_chunk_size_and_read_back_exactly(spark, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(SharedPath, "mounted", None)
+def test_exported_files_keep_to_the_chunk_size_and_read_back_exactly(spark, tmp_path):
     odd = [{}, tick(symbol='line\nbreak\r  "quoted"', price=1e-7, bid=1e21)]
     ticks, folder = frame(spark, awkward_delivery(awkward_ticks(40)) + odd), tmp_path / "new/folder"
     write_tick_files(ticks, str(folder), events_per_chunk=7)
@@ -117,11 +113,20 @@ def test_exported_files_keep_to_the_chunk_size_and_read_back_exactly(spark, tmp_
     assert_same_rows(read_back, ticks.union(ticks).select(*TICK_FIELDS))
 
 
-def test_a_second_attempt_of_a_task_writes_the_same_files_in_whatever_order_its_rows_come(spark, tmp_path, monkeypatch):
-    run, rows = uuid4(), awkward_ticks(30)
-    monkeypatch.setattr("tickloom.sinks.files.uuid4", lambda: run)
-    attempts = []
-    for arriving in (rows, rows[::-1]):
-        write_tick_files(frame(spark, arriving).coalesce(1), str(tmp_path), events_per_chunk=4)
-        attempts.append({path.name: path.read_bytes() for path in tmp_path.iterdir()})
-    assert attempts[0] == attempts[1] and len(attempts[0]) == 8
+def test_a_failed_export_leaves_nothing_visible_and_its_rerun_doubles_nothing(spark, tmp_path):
+    ticks = frame(spark, awkward_ticks(64)).repartition(16)
+    failing = ticks.where(F.isnull(F.assert_true(F.spark_partition_id() < 15, "task died")))
+    with pytest.raises(Exception, match="task died"):
+        write_tick_files(failing, str(tmp_path), events_per_chunk=2)
+    assert read_lines(spark, str(tmp_path)).isEmpty()
+    write_tick_files(ticks, str(tmp_path), events_per_chunk=2)
+    assert read_lines(spark, str(tmp_path)).count() == 64
+
+
+def test_nested_compressed_and_marked_files_are_loaded(spark, warehouse, tmp_path):
+    (tmp_path / "day=1/deeper").mkdir(parents=True)
+    (tmp_path / "day=1/deeper/nested.jsonl").write_text(as_json(tick(symbol="NESTED")))
+    (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress(as_json(tick(symbol="PACKED")).encode()))
+    (tmp_path / "marked.jsonl").write_text(as_json(tick(symbol="MARKED")), encoding="utf-8-sig")
+    drain(spark, file_ingestion(warehouse, str(tmp_path)))
+    assert values_of(warehouse.read(BRONZE), "message_key") == ["MARKED", "NESTED", "PACKED"]

@@ -5,17 +5,32 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import DAY_SECONDS, as_json, at, awkward_ticks, frame, message, record, table_of, tick, values_of
+from tests.building import (
+    DAY_SECONDS,
+    as_json,
+    at,
+    awkward_ticks,
+    data_files,
+    folder_of,
+    frame,
+    message,
+    record,
+    table_of,
+    tick,
+    values_of,
+)
 from tests.comparing import assert_same_rows
 from tickloom.functions.times import HOUR
-from tickloom.jobs.common import raw_messages
-from tickloom.jobs.streams import stream_silver
+from tickloom.jobs.common import raw_messages, tick_history
+from tickloom.jobs.streams import stream_final_kpis, stream_silver
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.health import health_at, symbol_states
 from tickloom.operators.kpis import sliding_vwap, symbol_kpis
 from tickloom.operators.parsing import parse_ticks
 from tickloom.operators.silver import valid_ticks, with_measures
+from tickloom.plans.incremental import merge_into_silver
 from tickloom.schemas import BROKER_RECORD, LOADED_TICK, RAW_MESSAGE, TICK_FILE
+from tickloom.settings import Site
 from tickloom.storage import tables
 from tickloom.streaming.bronze import record_ingestion
 from tickloom.streaming.final_minutes import final_kpis
@@ -45,7 +60,7 @@ def feed(spark, tmp_path):
 
 def repeat_last_batch(warehouse, *jobs):
     """Restart the jobs as if each had died after writing its last batch and before saving its progress."""
-    for commits in warehouse.location.mounted.glob("_progress/*/commits"):
+    for commits in folder_of(warehouse).glob("_progress/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -130,6 +145,25 @@ def test_late_ticks_split_and_withdraw_silences(warehouse, feed):
     assert spells() == [(at(600), at(1_000)), (at(1_000), at(2_000)), (at(2_000), at(2_700))]
 
 
+def test_a_late_tick_mends_the_silence_that_began_days_before_and_leaves_other_files_alone(warehouse, feed):
+    job = live_silences(warehouse, feed.stream, clock=at(9 * DAY_SECONDS))
+    feed.deliver([tick(day * DAY_SECONDS) for day in (0, 1, 5, 9)], job)
+    untouched = {name for name in data_files(warehouse, tables.SILENT_SPELLS) if "2025-03-05" not in name}
+    feed.deliver([tick(3 * DAY_SECONDS)], job)
+    repeat_last_batch(warehouse, job)
+    expected = [(at(start * DAY_SECONDS), at(end * DAY_SECONDS)) for start, end in [(0, 1), (1, 3), (3, 5), (5, 9)]]
+    assert values_of(warehouse.read(tables.SILENT_SPELLS), "last_event_time", "resumed_time") == expected
+    assert len(untouched) == 2 and untouched <= data_files(warehouse, tables.SILENT_SPELLS)
+
+
+def test_ticks_that_were_set_aside_merge_into_silver_unchanged(spark, warehouse, archive):
+    stream_final_kpis(spark, archive, site=Site(database=warehouse.database))
+    history, late = tick_history(spark, archive), warehouse.read(tables.SET_ASIDE)
+    warehouse.replace(tables.SILVER, history.join(late, "event_id", "left_anti"))
+    assert not late.isEmpty()
+    assert_same_rows(merge_into_silver(warehouse, late), history)
+
+
 def test_an_earlier_copy_moves_a_match_to_its_own_day(spark, warehouse, tmp_path):
     records, files = Feed(spark, tmp_path / "records", BROKER_RECORD), Feed(spark, tmp_path / "files", TICK_FILE)
     job = live_source_matches(warehouse, records.stream, files.stream)

@@ -1,22 +1,26 @@
 """Stored tables survive failed and repeated writes. Broken messages here are made up for the tests."""
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import DAY_SECONDS, at, data_files, frame, message, rows_of, table_of, tick, values_of
+from tests.building import DAY_SECONDS, as_json, at, data_files, folder_of, frame, message, record, rows_of, table_of, tick, values_of
 from tests.comparing import assert_same_rows
 from tickloom.plans.maintenance import compact_bronze
 from tickloom.plans.validation import inventory, validate
-from tickloom.schemas import LOADED_TICK, RAW_MESSAGE, TICK_FIELDS
+from tickloom.schemas import BROKER_RECORD, LOADED_TICK, RAW_MESSAGE, TICK_FIELDS
+from tickloom.settings import Site
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_of_day
 from tickloom.storage.scratch import materialize, scratch_folder, shared_root
 from tickloom.storage.tables import BRONZE, CORE_TABLES, HEALTH, SILVER
 from tickloom.storage.warehouse import Warehouse
-from tickloom.streaming.bronze import file_ingestion
+from tickloom.streaming.bronze import file_ingestion, record_ingestion
 from tickloom.streaming.runner import drain
+from tickloom.streaming.silver import silver_and_gold
 
 
 def test_a_table_is_replaced_even_from_itself_and_with_other_columns(spark, warehouse):
@@ -26,8 +30,9 @@ def test_a_table_is_replaced_even_from_itself_and_with_other_columns(spark, ware
     assert values_of(spark.sql(f"SELECT * FROM {warehouse.name_of(HEALTH)}"), "second") == ["nn0", "nn1", "nn2"]
 
 
-def test_a_wide_session_does_not_scatter_an_hour_over_many_files(spark, warehouse, setting):
-    setting("spark.sql.shuffle.partitions", "200")
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_no_session_scatters_an_hour_over_many_files(spark, warehouse, setting, partitions):
+    setting("spark.sql.shuffle.partitions", partitions)
     warehouse.replace(SILVER, frame(spark, [tick(second) for second in range(500)]).repartition(40))
     assert len(data_files(warehouse, SILVER)) == 1
 
@@ -35,9 +40,9 @@ def test_a_wide_session_does_not_scatter_an_hour_over_many_files(spark, warehous
 def test_times_are_stored_with_statistics_in_a_session_that_was_not_set_up_for_it(spark):
     session, encoding = spark.newSession(), "spark.sql.parquet.outputTimestampType"
     session.conf.unset(encoding)
-    warehouse = Warehouse.scratch(session)
+    warehouse = Warehouse.at(session)
     warehouse.replace(SILVER, frame(session, [tick()]))
-    (file,) = warehouse.location.mounted.rglob("*.parquet")
+    (file,) = folder_of(warehouse).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(TICK_FIELDS.index("event_time")).statistics.max == at(0)
     assert session.conf.get(encoding, None) is None
 
@@ -69,29 +74,29 @@ def test_a_catalog_that_has_forgotten_or_fallen_behind_finds_the_current_table(s
 def test_an_overwrite_that_died_after_dropping_a_day_is_finished_by_the_next_writer(spark, warehouse, crashing):
     warehouse.replace(SILVER, frame(spark, [tick(event_id="kept"), tick(event_id="changed")]))
     with crashing("_publish"):
-        warehouse.upsert(SILVER, frame(spark, [tick(event_id="changed", price=1.0)]))
+        updates.upsert(warehouse, SILVER, frame(spark, [tick(event_id="changed", price=1.0)]))
     for name in data_files(warehouse, SILVER):
-        warehouse.location.mounted.joinpath(name.split(f"{warehouse.database}/")[1]).unlink()
+        folder_of(warehouse).joinpath(name.split(f"{warehouse.database}/")[1]).unlink()
 
-    warehouse.upsert(SILVER, frame(spark, [tick(event_id="new", price=2.0)]))
+    updates.upsert(warehouse, SILVER, frame(spark, [tick(event_id="new", price=2.0)]))
     assert values_of(warehouse.read(SILVER), "event_id", "price") == [("changed", 1.0), ("kept", 100.0), ("new", 2.0)]
 
 
 def test_an_append_does_not_adopt_the_task_output_of_one_that_died(spark, warehouse):
     arriving = [tick(event_id="new")]
     warehouse.replace(SILVER, frame(spark, [tick(event_id="old")]))
-    (day,) = warehouse.location.mounted.rglob("event_date=*")
+    (day,) = folder_of(warehouse).rglob("event_date=*")
     left_behind = day.parent / "_temporary/0/task_202503041200_0001_m_000000" / day.name
     left_behind.mkdir(parents=True)
     pq.write_table(table_of(arriving, LOADED_TICK), left_behind / "part-00000.parquet")
 
-    warehouse.append_unseen(SILVER, frame(spark, arriving), ["2025-03-04"])
+    updates.append_unseen(warehouse, SILVER, frame(spark, arriving), hours_of_day(at(0).date()))
     assert values_of(spark.table(warehouse.name_of(SILVER)), "event_id") == ["new", "old"]
 
 
 def test_days_that_a_stopped_job_did_not_list_are_found_when_the_table_is_next_opened(spark, warehouse):
     warehouse.replace(SILVER, frame(spark, [tick()]))
-    spark.sql(f"ALTER TABLE {warehouse.name_of(SILVER)} DROP PARTITION (event_date = '2025-03-04')")
+    spark.sql(f"ALTER TABLE {warehouse.name_of(SILVER)}__0 DROP PARTITION (event_date = '2025-03-04')")
     assert Warehouse(spark, str(warehouse.location), warehouse.database).read(SILVER).count() == 1
 
 
@@ -133,18 +138,67 @@ def test_compaction_follows_the_target_size_and_keeps_every_row(spark, warehouse
 def test_a_compaction_that_loses_a_row_does_not_take_over(spark, warehouse, monkeypatch):
     warehouse.replace(BRONZE, frame(spark, [message("a"), message("b")], RAW_MESSAGE))
     write = warehouse.replace
-    monkeypatch.setattr(warehouse, "replace", lambda table, rows, check, arranged: write(table, rows.limit(1), check))
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, check, **_: write(table, rows.limit(1), check))
     with pytest.raises(RuntimeError, match="changed the row counts"):
         compact_bronze(warehouse)
     assert values_of(warehouse.read(BRONZE), "raw_json") == ["a", "b"]
 
 
-def test_a_table_that_a_stream_owns_is_compacted_only_into_another(spark, warehouse, tmp_path):
-    (tmp_path / "a.jsonl").write_text("{}\n{}\n")
-    drain(spark, file_ingestion(warehouse, str(tmp_path)))
-    with pytest.raises(ValueError, match="belongs to a stream"):
+def test_both_sources_feed_one_table_through_stopped_and_overtaken_compactions(spark, warehouse, tmp_path, monkeypatch):
+    files, records = tmp_path / "files", tmp_path / "records"
+    records.mkdir()
+    from_broker = spark.readStream.schema(BROKER_RECORD).parquet(str(records))
+    jobs = [file_ingestion(warehouse, str(files), at(9)), record_ingestion(warehouse, from_broker, at(9))]
+
+    def load(number):
+        shared = tick(event_id=f"shared-{number}")
+        (files / f"{number}.jsonl").write_text(as_json(shared))
+        pq.write_table(table_of([record(number, shared)], BROKER_RECORD), records / f"{number}.parquet")
+        drain(spark, *jobs)
+
+    def overtaken(*arguments, **keywords):
+        load(2)
+        return Warehouse.replace(warehouse, *arguments, **keywords)
+
+    load(0)
+    load(1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tickloom.storage.folders.SharedPath.create_text", lambda *_: 1 / 0)
         compact_bronze(warehouse)
-    assert values_of(compact_bronze(warehouse, into=replace(BRONZE, name="compacted")), "bronze_rows") == [2]
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "replace", overtaken)
+        assert values_of(compact_bronze(warehouse), "bronze_rows", "files_before", "files_after") == [(4, 4, 1)]
+    load(3)
+
+    expected = ["files"] * 4 + ["kafka"] * 4
+    assert values_of(warehouse.read(BRONZE), "source_type") == expected
+    assert values_of(inventory(warehouse, [BRONZE]), "file_count") == [5]
+    assert values_of(spark.newSession().table(warehouse.name_of(BRONZE)), "source_type") == expected
+    drain(spark, silver_and_gold(warehouse))
+    assert values_of(warehouse.read(SILVER), "event_id") == [f"shared-{number}" for number in range(4)]
+
+
+def test_another_session_sees_a_whole_table_at_every_instant_of_a_refresh(spark, warehouse):
+    def ticks(days):
+        return frame(spark, [tick(day * DAY_SECONDS) for day in range(days)])
+
+    reader = spark.newSession()
+    warehouse.replace(SILVER, ticks(2))
+    for days in (3, 4, 5):
+        begun_before, seen = reader.table(warehouse.name_of(SILVER)), set()
+        with ThreadPoolExecutor(1) as pool:
+            refresh = pool.submit(warehouse.replace, SILVER, ticks(days))
+            while not refresh.done():
+                seen.add(reader.table(warehouse.name_of(SILVER)).count())
+        assert seen <= {days - 1, days} and begun_before.count() == days - 1
+        assert reader.table(warehouse.name_of(SILVER)).count() == refresh.result().count() == days
+
+
+def test_a_site_is_found_again_by_its_database_alone(spark, tmp_path):
+    Warehouse.at(spark, Site(str(tmp_path / "two words"), "named")).replace(HEALTH, spark.range(2))
+    assert Warehouse.at(spark, Site(database="named")).read(HEALTH).count() == 2
+    with pytest.raises(LookupError, match="no database"):
+        Warehouse(spark, None, "never_made")
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -1,5 +1,5 @@
 """Market ticks on Spark: land raw messages, clean them, and serve figures, alerts and audits."""
 
-from tickloom.settings import Broker, Thresholds
+from tickloom.settings import Broker, Site, Thresholds
 
-__all__ = ["Broker", "Thresholds"]
+__all__ = ["Broker", "Site", "Thresholds"]

@@ -1,24 +1,26 @@
 """The command line: run, check and look after a tick warehouse."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tickloom.jobs.catalog import JOBS
 from tickloom.operators import dashboards
-from tickloom.plans.flow import LAYERS, SOURCE_MODES, Flow, ingestion, run_flow
+from tickloom.plans.flow import LAYERS, Flow, ingestion, run_flow
+from tickloom.plans.history import archive_of, correct_symbols, expire_ticks
 from tickloom.plans.maintenance import TARGET_FILE_BYTES, backfill_anomalies, compact_bronze
 from tickloom.plans.validation import inventory, validate
 from tickloom.session import get_session
-from tickloom.settings import DEFAULT_THRESHOLDS, Broker, Thresholds
+from tickloom.settings import DEFAULT_THRESHOLDS, Broker, Site, Thresholds
 from tickloom.sinks.files import EVENTS_PER_CHUNK, write_tick_files
 from tickloom.sinks.kafka import publish_ticks
-from tickloom.storage.tables import ANOMALIES, BRONZE, HEALTH, KPIS, SILVER
+from tickloom.storage.partitions import hours_of_day
+from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, SILVER, SOURCE_MODES
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import drain, serve
 from tickloom.streaming.silver import silver_and_gold
@@ -45,9 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Load what is new, then rebuild silver and gold."""
-    flow = _flow(options)
-    run_flow(get_session(), flow, options.stop_after)
+    """Load what is new, then rebuild silver and gold; or run only some of these layers."""
+    run_flow(get_session(), _flow(options), options.start_at, options.stop_after)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -94,13 +95,25 @@ def _sql(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Redo one day of the anomaly table with other thresholds."""
     warehouse = _warehouse(options)
-    backfill_anomalies(warehouse, warehouse.read(SILVER, [options.day]), options.day, _thresholds(options))
+    ticks = warehouse.read(SILVER, hours_of_day(options.day))
+    backfill_anomalies(warehouse, ticks, options.day, _thresholds(options))
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the landing table as few files per day."""
-    into = replace(BRONZE, name=options.into)
-    _show(compact_bronze(_warehouse(options), options.target_file_bytes, into), options)
+    _show(compact_bronze(_warehouse(options), options.target_file_bytes), options)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    """Correct misspelt symbols in silver, and restate gold."""
+    warehouse = _warehouse(options)
+    correct_symbols(warehouse, warehouse.spark.read.parquet(options.listings), _thresholds(options))
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Move the ticks from before a time to an archive, and take them out of gold."""
+    warehouse = _warehouse(options)
+    expire_ticks(warehouse, options.cutoff, archive_of(warehouse, options.archive_location))
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -121,7 +134,12 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job over an archive."""
-    result = JOBS[options.name](get_session(), options.archive)
+    job, site = JOBS[options.name], Site(options.location, options.database)
+    given = {"site": site if site != Site() else None, "broker": _broker(options), "folder": options.folder}
+    settings = {name: value for name, value in given.items() if value}
+    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = job(get_session(), options.archive, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -154,7 +172,7 @@ def _flow(options: argparse.Namespace) -> Flow:
         database=options.database,
         source_mode=options.source,
         landing_folder=options.landing_folder,
-        small_files=options.small_files,
+        file_memory=timedelta(days=options.file_memory_days),
         broker=_broker(options),
         record_archive=options.record_archive,
         use_broker_time=options.use_broker_time,
@@ -166,7 +184,7 @@ def _flow(options: argparse.Namespace) -> Flow:
 
 def _parser() -> argparse.ArgumentParser:
     warehouse, broker, source, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    warehouse.add_argument("--location", required=True, help="shared folder of the tables")
+    warehouse.add_argument("--location", help="shared folder of the tables; by default that of the database")
     warehouse.add_argument("--database", default=Flow.database)
     broker.add_argument("--servers", help="broker address; sign in with KAFKA_USERNAME and KAFKA_PASSWORD")
     broker.add_argument("--topic", default=Broker.topic)
@@ -174,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     broker.add_argument("--sasl-mechanism", default=Broker.sasl_mechanism)
     source.add_argument("--source", choices=SOURCE_MODES, default=Flow.source_mode)
     source.add_argument("--landing-folder", help="where tick files appear; by default LOCATION/raw_ticks")
-    source.add_argument("--small-files", action="store_true", help="read small, uncompressed files faster")
+    source.add_argument("--file-memory-days", type=float, default=0, help="skip files this much older than the newest")
     source.add_argument("--record-archive", help="Parquet records that stand in for a broker")
     source.add_argument("--use-broker-time", action="store_true", help="take records as loaded when they were sent")
     source.add_argument("--batch-size", type=int, help="most files or records per batch")
@@ -192,23 +210,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    command(_run, warehouse, source, broker, rules).add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
+    run = command(_run, warehouse, source, broker, rules)
+    run.add_argument("--start-at", choices=LAYERS, default=LAYERS[0])
+    run.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     command(_follow, warehouse, source, broker, rules).add_argument("--every", help="keep running, e.g. '30 seconds'")
     command(_validate, warehouse, output)
     command(_tables, warehouse, output)
     command(_dashboard, warehouse, output).add_argument("board", choices=_BOARDS)
     command(_sql, warehouse, output).add_argument("query")
     command(_backfill, warehouse, rules).add_argument("day", type=date.fromisoformat)
-    compact = command(_compact, warehouse, output)
-    compact.add_argument("--into", default="bronze_ticks_compacted", help="name of the compacted table")
-    compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command(_compact, warehouse, output).add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command(_restate, warehouse, rules).add_argument("listings", help="Parquet table of the listed symbols")
+    expire = command(_expire, warehouse)
+    expire.add_argument("cutoff", type=datetime.fromisoformat, help="UTC unless it has a zone")
+    expire.add_argument("--archive-location", help="shared folder for expired ticks; by default that of the tables")
     export = command(_export, warehouse)
     export.add_argument("folder")
     export.add_argument("--events-per-chunk", type=int, default=EVENTS_PER_CHUNK)
     command(_publish, warehouse, broker).add_argument("--folder", help="where records go when there is no broker")
     command(_jobs)
-    job = command(_job, output)
+    job = command(_job, output, broker)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("archive", help="folder with the archive's Parquet tables")
     job.add_argument("--output", help="new folder for the whole result as Parquet")
+    job.add_argument("--location", help="shared folder for the job's tables; by default a scratch folder")
+    job.add_argument("--database", help="database for the job's tables")
+    job.add_argument("--folder", help="where an export goes")
     return parser

@@ -2,6 +2,6 @@
 
 Keyword arguments, where a job has any, change its thresholds, clock or sizes.
 
-A job that stores tables does so in a new scratch warehouse, so it can be run at any time without touching
-anything else. To keep the tables, call the plan or stream that the job calls with a warehouse of your own.
+A job that stores tables takes a ``site`` with their location and database. By default that is a new scratch
+warehouse, so the job can be run at any time without touching anything else.
 """

@@ -6,6 +6,7 @@ from tickloom.jobs.common import tick_history
 from tickloom.operators import detectors, tuning
 from tickloom.operators.anomalies import episodes
 from tickloom.operators.sketches import proposed_thresholds
+from tickloom.settings import SCRATCH, Site
 from tickloom.storage.tables import PROPOSED_THRESHOLDS
 from tickloom.storage.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def relative_volume_spikes(spark: SparkSession, archive: str) -> DataFrame:
 def adaptive_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Volumes and spreads above the 99th percentile of their symbol's previous trading day.
 
-    Unlike a median of the same day, such thresholds are known before the first trade.
+    Unlike a median of the same day, such thresholds are known before the first trade. Each alert says
+    how many ticks its threshold rests on.
     """
     return detectors.beyond_previous_day(tick_history(spark, archive))
 
@@ -67,9 +69,9 @@ def threshold_sweep(spark: SparkSession, archive: str) -> DataFrame:
     return tuning.alerts_by_threshold(tick_history(spark, archive))
 
 
-def approx_threshold_calibration(spark: SparkSession, archive: str) -> DataFrame:
+def approx_threshold_calibration(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Store and return per-symbol volume and spread thresholds that would flag about one tick in a hundred."""
-    return Warehouse.scratch(spark).replace(PROPOSED_THRESHOLDS, proposed_thresholds(tick_history(spark, archive)))
+    return Warehouse.at(spark, site).replace(PROPOSED_THRESHOLDS, proposed_thresholds(tick_history(spark, archive)))
 
 
 def clipped_spread_baseline(spark: SparkSession, archive: str) -> DataFrame:

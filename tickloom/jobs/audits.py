@@ -7,6 +7,7 @@ from tickloom.jobs.common import (
     ARCHIVE_CLOSE,
     ARCHIVE_OPEN,
     broker_records,
+    listings,
     new_delivery,
     raw_messages,
     tick_files,
@@ -14,7 +15,7 @@ from tickloom.jobs.common import (
 )
 from tickloom.operators import feed_audits, sketches, tick_audits, timeliness
 from tickloom.operators.health import health_history
-from tickloom.sources.archive import read_archive
+from tickloom.settings import SCRATCH, Site
 from tickloom.storage.tables import DAILY_ID_SKETCHES
 from tickloom.storage.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ def symbol_coverage(spark: SparkSession, archive: str) -> DataFrame:
 
     An unlisted symbol that differs from a listed one only in case or padding is shown with that one.
     """
-    return tick_audits.listing_coverage(tick_history(spark, archive), read_archive(spark, archive, "listed_symbols"))
+    return tick_audits.listing_coverage(tick_history(spark, archive), listings(spark, archive))
 
 
 def quote_quality(spark: SparkSession, archive: str) -> DataFrame:
@@ -116,13 +117,13 @@ def freshness_history(spark: SparkSession, archive: str) -> DataFrame:
     return health_history(tick_history(spark, archive), ARCHIVE_OPEN + every, ARCHIVE_CLOSE, every)
 
 
-def approx_distinct_events(spark: SparkSession, archive: str) -> DataFrame:
+def approx_distinct_events(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Store a sketch of each day's event ids, and estimate from those the events per day and overall.
 
     Sketches merge, so any range of days can be checked for duplicates without reading a message again.
     """
     daily = sketches.daily_id_sketches(raw_messages(spark, archive))
-    return sketches.distinct_event_estimates(Warehouse.scratch(spark).replace(DAILY_ID_SKETCHES, daily))
+    return sketches.distinct_event_estimates(Warehouse.at(spark, site).replace(DAILY_ID_SKETCHES, daily))
 
 
 def approx_delay_quantiles(spark: SparkSession, archive: str) -> DataFrame:

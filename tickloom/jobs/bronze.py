@@ -12,7 +12,7 @@ from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.summaries import summarize_bronze
 from tickloom.plans.flow import Flow, run_flow
 from tickloom.plans.maintenance import TARGET_FILE_BYTES, compact_bronze
-from tickloom.settings import Broker
+from tickloom.settings import SCRATCH, Broker, Site
 from tickloom.sources.archive import archive_path
 from tickloom.sources.replay import Replay, land_files
 from tickloom.storage.scratch import scratch_folder
@@ -22,36 +22,39 @@ from tickloom.streaming.bronze import record_ingestion
 from tickloom.streaming.runner import drain
 
 
-def bronze_ingest_files(spark: SparkSession, archive: str) -> DataFrame:
+def bronze_ingest_files(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Land the archived tick files, stream them into bronze, and return its rows with each message's event id.
 
     Every non-blank line is kept, broken and repeated ones too, so later layers can always be rebuilt.
     """
-    flow = Flow.scratch(spark, small_files=True)
-    land_files(tick_files(spark, archive), flow.landing)
+    flow = Flow.at(spark, site)
+    land_files(tick_files(spark, archive), flow.landing_folder)
     bronze = run_flow(spark, flow, stop_after="bronze").read(BRONZE)
     return with_tick_fields(bronze, fields=["event_id"]).select(*bronze.columns, "event_id")
 
 
-def bronze_ingest_kafka(spark: SparkSession, archive: str, *, broker: Broker | None = None) -> DataFrame:
+def bronze_ingest_kafka(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, broker: Broker | None = None
+) -> DataFrame:
     """Stream a broker's records, or else the archived ones, into bronze with payload and position.
 
     Nothing is parsed or filtered, and topic, partition and offset trace each row back to its record.
     """
-    flow = Flow.scratch(spark, source_mode="kafka", broker=broker, record_archive=archive_path(archive, "kafka_ticks"))
+    records = archive_path(archive, "kafka_ticks")
+    flow = Flow.at(spark, site, source_mode="kafka", broker=broker, record_archive=records)
     return run_flow(spark, flow, stop_after="bronze").read(BRONZE)
 
 
-def bronze_restart_files(spark: SparkSession, archive: str) -> DataFrame:
+def bronze_restart_files(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Rehearse four nightly file loads, the last with nothing new, and count the rows per load and key.
 
     Files stay in the folder; the saved progress alone keeps a load from taking one twice.
     """
-    files, flow = tick_files(spark, archive), Flow.scratch(spark, small_files=True)
+    files, flow = tick_files(spark, archive), Flow.at(spark, site)
     first, second, third, fourth = (ARCHIVE_OPEN + night * DAY for night in (1, 2, 3, 4))
     by_first, by_second = (F.col("modified_time") < instant(night) for night in (first, second))
     for clock, uploaded in {first: by_first, second: by_second & ~by_first, third: ~by_second}.items():
-        land_files(files.where(uploaded), flow.landing)
+        land_files(files.where(uploaded), flow.landing_folder)
         run_flow(spark, replace(flow, clock=clock), stop_after="bronze")
     bronze = run_flow(spark, replace(flow, clock=fourth), stop_after="bronze").read(BRONZE)
     return bronze.groupBy("ingestion_time", "message_key").agg(F.count("*").alias("bronze_rows"))
@@ -66,7 +69,7 @@ def bronze_restart_kafka(spark: SparkSession, archive: str) -> DataFrame:
     folder = scratch_folder(spark, "ticks")
     warehouse = Warehouse(spark, str(folder), folder.name)
     first_clock = ARCHIVE_OPEN + DAY + 18 * HOUR
-    commits = warehouse.progress_folder(BRONZE.name).removeprefix(f"{folder}/") + "/commits"
+    commits = warehouse.feed_progress(BRONZE, "kafka").removeprefix(f"{folder}/") + "/commits"
     with Replay(broker_records(spark, archive), "kafka_timestamp", cuts=[first_clock]) as replay:
         for _, clock in zip(replay, (first_clock, ARCHIVE_CLOSE), strict=True):
             drain(spark, record_ingestion(warehouse, replay.stream, clock))
@@ -93,12 +96,14 @@ def bronze_summary(spark: SparkSession, archive: str) -> DataFrame:
     return summarize_bronze(raw_messages(spark, archive))
 
 
-def bronze_compaction(spark: SparkSession, archive: str, *, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Store the archived landing table in hourly files, compact it, and describe each day before and after.
 
     Frequent loads leave many small files, which slow every scan. Row counts are compared before the switch.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     warehouse.replace(BRONZE, _in_hourly_files(raw_messages(spark, archive)), arranged=True)
     return compact_bronze(warehouse, target_file_bytes)
 

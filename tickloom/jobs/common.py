@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.scaling.spread import spread_out
+from tickloom.settings import Thresholds
 from tickloom.sources.archive import read_archive
 
 # The trading days that the jobs replay. Fixed clocks make their results repeatable.
@@ -12,6 +13,9 @@ ARCHIVE_OPEN = datetime(2025, 3, 3, tzinfo=timezone.utc)
 LAST_DAY = datetime(2025, 3, 5, tzinfo=timezone.utc)
 ARCHIVE_CLOSE = datetime(2025, 3, 5, 21, tzinfo=timezone.utc)
 
+# What the jobs that redo stored anomalies change the thresholds to.
+REVISED_THRESHOLDS = Thresholds(volume=5_000, relative_spread=0.04, delay_seconds=30)
+
 
 def tick_files(spark: SparkSession, archive: str) -> DataFrame:
     """The archived landing folder, one row per file, spread over the cluster."""
@@ -36,3 +40,8 @@ def new_delivery(spark: SparkSession, archive: str) -> DataFrame:
 def tick_history(spark: SparkSession, archive: str) -> DataFrame:
     """The clean ticks."""
     return read_archive(spark, archive, "silver_ticks")
+
+
+def listings(spark: SparkSession, archive: str) -> DataFrame:
+    """The symbols that producers are set up to send."""
+    return read_archive(spark, archive, "listed_symbols")

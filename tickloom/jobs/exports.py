@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from tickloom.jobs.common import new_delivery, tick_history
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.schemas import TICK_FIELDS
+from tickloom.settings import Broker
 from tickloom.sinks.files import EVENTS_PER_CHUNK, write_tick_files
-from tickloom.sinks.kafka import RECORD_COLUMNS, publish_ticks
+from tickloom.sinks.kafka import RECORD_COLUMNS, publish_ticks, to_records
 from tickloom.sources.files import read_lines
 from tickloom.storage.scratch import scratch_folder
 
-_SMALL_FILE_EVENTS = 10_000
 
-
-def export_tick_files(spark: SparkSession, archive: str, *, events_per_chunk: int = EVENTS_PER_CHUNK) -> DataFrame:
-    """Write the new delivery as chunked JSON-lines files, and return the ticks that the files hold.
+def export_tick_files(
+    spark: SparkSession, archive: str, *, folder: str | None = None, events_per_chunk: int = EVENTS_PER_CHUNK
+) -> DataFrame:
+    """Write the new delivery as chunked JSON-lines files, and return the ticks that the folder holds.
 
     Such a folder can be handed to another site, whose file ingestion reads it like a producer's.
     """
-    folder = str(scratch_folder(spark, "export"))
+    folder = folder or str(scratch_folder(spark, "export"))
     write_tick_files(new_delivery(spark, archive), folder, events_per_chunk)
-    lines = read_lines(spark, folder, small_files=events_per_chunk <= _SMALL_FILE_EVENTS)
-    return with_tick_fields(lines, "line").select(*TICK_FIELDS)
+    return with_tick_fields(read_lines(spark, folder), "line").select(*TICK_FIELDS)
+
 
+def publish_kafka_records(
+    spark: SparkSession, archive: str, *, broker: Broker | None = None, folder: str | None = None
+) -> DataFrame:
+    """Publish the clean ticks as records keyed by symbol, and return each record with the tick it holds.
 
-def publish_kafka_records(spark: SparkSession, archive: str) -> DataFrame:
-    """Publish the clean ticks as records keyed by symbol, to a folder, and return each with the tick it holds."""
-    folder = str(scratch_folder(spark, "records"))
-    publish_ticks(tick_history(spark, archive), folder=folder)
-    records = spark.read.schema(RECORD_COLUMNS).parquet(folder)
+    They go to the broker's topic or, without a broker, to a folder, from which they are read back.
+    """
+    ticks, folder = tick_history(spark, archive), folder or str(scratch_folder(spark, "records"))
+    publish_ticks(ticks, broker, folder)
+    records = to_records(ticks) if broker else spark.read.schema(RECORD_COLUMNS).parquet(folder)
     messages = records.select(*(F.col(name).cast("string").alias(f"message_{name}") for name in records.columns))
     return with_tick_fields(messages, "message_value").select(*messages.columns, *TICK_FIELDS)

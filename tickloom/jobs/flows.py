@@ -7,80 +7,144 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, instant
-from tickloom.jobs.common import ARCHIVE_CLOSE, raw_messages, tick_files
+from tickloom.jobs.common import ARCHIVE_CLOSE, LAST_DAY, REVISED_THRESHOLDS, broker_records, raw_messages, tick_files
 from tickloom.operators.dashboards import kpi_figures
+from tickloom.operators.feed_audits import copies_by_source
 from tickloom.plans.flow import Flow, run_flow
-from tickloom.plans.gold import rebuild_gold
+from tickloom.plans.gold import layer_tallies, rebuild_gold
+from tickloom.plans.maintenance import compact_bronze
 from tickloom.plans.silver import rebuild_silver
 from tickloom.plans.validation import inventory, validate
-from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
+from tickloom.schemas import REQUIRED_FIELDS
+from tickloom.settings import DEFAULT_THRESHOLDS, SCRATCH, Broker, Site, Thresholds
 from tickloom.sources.archive import archive_path
-from tickloom.sources.replay import land_files
+from tickloom.sources.replay import Replay, land_files
+from tickloom.storage import updates
+from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import ANOMALIES, BRONZE, HEALTH, KPIS, RECENT_ANOMALIES, SILVER, SYMBOL_COUNTS
 from tickloom.storage.warehouse import Warehouse
 
 
 def full_run_files(
-    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+    spark: SparkSession,
+    archive: str,
+    *,
+    site: Site = SCRATCH,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    clock: datetime = ARCHIVE_CLOSE,
 ) -> DataFrame:
     """Land the archived tick files, run all layers at the close, and return the health table.
 
     This is the scheduled run for a file feed. Every tick counts as loaded at the clock.
     """
-    flow = Flow.scratch(spark, small_files=True, thresholds=thresholds, clock=clock)
-    land_files(tick_files(spark, archive), flow.landing)
+    flow = Flow.at(spark, site, thresholds=thresholds, clock=clock)
+    land_files(tick_files(spark, archive), flow.landing_folder)
     return run_flow(spark, flow).read(HEALTH)
 
 
-def full_run_kafka(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def full_run_kafka(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Replay the archived broker records through all layers, and return the anomaly table.
 
     A record counts as loaded when the broker got it, so delays are those of the live feed and not of the replay.
     """
-    records = archive_path(archive, "kafka_ticks")
-    flow = Flow.scratch(spark, source_mode="kafka", record_archive=records, use_broker_time=True, thresholds=thresholds)
+    source = {"source_mode": "kafka", "record_archive": archive_path(archive, "kafka_ticks"), "use_broker_time": True}
+    flow = Flow.at(spark, site, thresholds=thresholds, **source)
     return run_flow(spark, flow).read(ANOMALIES)
 
 
-def full_run_restart(spark: SparkSession, archive: str) -> DataFrame:
+def full_run_restart(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Rehearse two daily runs, of which the second stops after silver and is started again; return the KPIs.
 
     It shows that a failed run needs no clean-up: each line is loaded once, and late ticks correct old minutes.
     """
     files = tick_files(spark, archive)
-    yesterday = Flow.scratch(spark, small_files=True, clock=ARCHIVE_CLOSE - DAY)
+    yesterday = Flow.at(spark, site, clock=ARCHIVE_CLOSE - DAY)
     uploaded_by_then = F.col("modified_time") < instant(yesterday.clock)
-    land_files(files.where(uploaded_by_then), yesterday.landing)
+    land_files(files.where(uploaded_by_then), yesterday.landing_folder)
     run_flow(spark, yesterday)
 
     today = replace(yesterday, clock=ARCHIVE_CLOSE)
-    land_files(files.where(~uploaded_by_then), today.landing)
+    land_files(files.where(~uploaded_by_then), today.landing_folder)
     run_flow(spark, today, stop_after="silver")
     return kpi_figures(run_flow(spark, today).read(KPIS))
 
 
-def validation_report(spark: SparkSession, archive: str) -> DataFrame:
+def full_run_both_sources(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, broker: Broker | None = None
+) -> DataFrame:
+    """Feed one database from the files and the broker on two days, compact in between, and return the clean ticks.
+
+    Each source keeps its own progress, and an event that both carry counts once. Beside each tick stand its valid
+    copies per source and its anomalies.
+    """
+    files, yesterday = tick_files(spark, archive), ARCHIVE_CLOSE - DAY
+    by_then = F.col("modified_time") < instant(yesterday)
+    with Replay(broker_records(spark, archive), "kafka_timestamp", cuts=[yesterday]) as records:
+        flow = Flow.at(spark, site, broker=broker, record_archive=records.pattern, use_broker_time=True)
+        for _, clock, uploaded in zip(records, (yesterday, ARCHIVE_CLOSE), (by_then, ~by_then), strict=True):
+            land_files(files.where(uploaded), flow.landing_folder)
+            for mode in BRONZE.feeds:
+                warehouse = run_flow(spark, replace(flow, source_mode=mode, clock=clock))
+            if clock == yesterday:
+                compact_bronze(warehouse)
+
+    anomalies = warehouse.read(ANOMALIES).groupBy("event_id").agg(F.count("*").alias("anomaly_count"))
+    ticks = warehouse.read(SILVER).select(*REQUIRED_FIELDS, "ingestion_time", "source_type")
+    copied = ticks.join(copies_by_source(warehouse.read(BRONZE)), "event_id")
+    return copied.join(anomalies, "event_id", "left").fillna({"anomaly_count": 0})
+
+
+def layer_rerun(
+    spark: SparkSession,
+    archive: str,
+    *,
+    site: Site = SCRATCH,
+    thresholds: Thresholds = REVISED_THRESHOLDS,
+    clock: datetime = ARCHIVE_CLOSE,
+) -> DataFrame:
+    """Rehearse rerunning silver alone after a load, then gold alone with new thresholds; tally each stage by symbol.
+
+    A new threshold thus needs no new parsing. The later runs are given only the name of the database.
+    """
+    warehouse, messages = Warehouse.at(spark, site), raw_messages(spark, archive)
+    flow, is_early = Flow(database=warehouse.database, clock=clock), F.col("ingestion_time") < instant(LAST_DAY)
+
+    def tally(stage: str, after_run: Warehouse) -> DataFrame:
+        counts = ("silver_rows", "kpi_rows", "anomaly_rows", "kpi_trades", "health_events", "health_anomalies")
+        return materialize(layer_tallies(after_run).select(F.lit(stage).alias("stage"), "symbol", *counts))
+
+    warehouse.replace(BRONZE, messages.where(is_early), arranged=True)
+    first_run = tally("first_run", run_flow(spark, flow, start_at="silver"))
+    updates.append(warehouse, BRONZE, messages.where(~is_early))
+    silver_only = tally("silver_only", run_flow(spark, flow, start_at="silver", stop_after="silver"))
+    gold_only = tally("gold_only", run_flow(spark, replace(flow, thresholds=thresholds), start_at="gold"))
+    return first_run.union(silver_only).union(gold_only)
+
+
+def validation_report(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Build all layers from the archived landing table, and return one row of checks on the stored tables.
 
     The per-symbol counts and the newest anomalies are stored beside them as audit tables.
     """
-    warehouse = _all_layers(spark, archive)
+    warehouse = _all_layers(spark, archive, site)
     validation = validate(warehouse)
     warehouse.replace(SYMBOL_COUNTS, validation.symbol_counts)
     warehouse.replace(RECENT_ANOMALIES, validation.newest_anomalies)
     return validation.summary
 
 
-def table_inventory(spark: SparkSession, archive: str) -> DataFrame:
+def table_inventory(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Build all layers from the archived landing table, and list each table's rows, files and bytes.
 
     A table with many files for its bytes is due for compaction.
     """
-    return inventory(_all_layers(spark, archive))
+    return inventory(_all_layers(spark, archive, site))
 
 
-def _all_layers(spark: SparkSession, archive: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+def _all_layers(spark: SparkSession, archive: str, site: Site) -> Warehouse:
+    warehouse = Warehouse.at(spark, site)
     rebuild_silver(warehouse, warehouse.replace(BRONZE, raw_messages(spark, archive), arranged=True))
     rebuild_gold(warehouse, warehouse.read(SILVER))
     return warehouse

@@ -5,98 +5,111 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import DAY
-from tickloom.jobs.common import ARCHIVE_CLOSE, LAST_DAY, new_delivery, tick_history
+from tickloom.jobs.common import ARCHIVE_CLOSE, LAST_DAY, REVISED_THRESHOLDS, new_delivery, tick_history
 from tickloom.operators import dashboards
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.kpis import symbol_kpis
 from tickloom.plans.gold import gold_fill, rebuild_anomalies, rebuild_gold, rebuild_health, rebuild_kpis
 from tickloom.plans.incremental import add_to_kpis, with_merge_action
 from tickloom.plans.maintenance import backfill_anomalies
-from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
+from tickloom.settings import DEFAULT_THRESHOLDS, SCRATCH, Site, Thresholds
 from tickloom.storage.tables import ANOMALIES, KPIS
 from tickloom.storage.warehouse import Warehouse
 
 BACKFILL_DAY = (LAST_DAY - DAY).date()
-BACKFILL_THRESHOLDS = Thresholds(volume=5_000, relative_spread=0.04, delay_seconds=30)
 
 
-def gold_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def gold_symbol_kpis(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Build and return the table of one-minute trading figures per symbol.
 
     A row holds count, volume, price range, VWAP, mean spread and worst delay. Minutes without ticks have none.
     """
-    return rebuild_kpis(Warehouse.scratch(spark), tick_history(spark, archive))
+    return rebuild_kpis(Warehouse.at(spark, site), tick_history(spark, archive))
 
 
-def gold_anomalies(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def gold_anomalies(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Build and return the table of ticks that break the volume, spread, delay or price-jump rule.
 
     There is one row per tick and broken rule, with the measured value beside its threshold.
     """
-    return rebuild_anomalies(Warehouse.scratch(spark), tick_history(spark, archive), thresholds)
+    return rebuild_anomalies(Warehouse.at(spark, site), tick_history(spark, archive), thresholds)
 
 
-def gold_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
+def gold_market_health(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Build and return the table of each symbol's last price, totals and freshness at the close.
 
     A symbol is stale if its last tick is more than five minutes before the clock.
     """
-    return rebuild_health(Warehouse.scratch(spark), tick_history(spark, archive), clock=clock)
+    return rebuild_health(Warehouse.at(spark, site), tick_history(spark, archive), clock=clock)
 
 
 def gold_refresh(
-    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+    spark: SparkSession,
+    archive: str,
+    *,
+    site: Site = SCRATCH,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    clock: datetime = ARCHIVE_CLOSE,
 ) -> DataFrame:
     """Rebuild all three gold tables, and return how full each one is.
 
     The minute figures and the health table must both cover every tick.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     rebuild_gold(warehouse, tick_history(spark, archive), thresholds, clock)
     return gold_fill(warehouse)
 
 
-def kpi_late_upsert(spark: SparkSession, archive: str) -> DataFrame:
+def kpi_late_upsert(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Store the history's minute figures, count the new delivery in, and return them with what happened to each.
 
     Only the minutes that new ticks fall in are computed again, yet the figures equal a full rebuild.
     """
-    warehouse, history = Warehouse.scratch(spark), tick_history(spark, archive)
-    warehouse.replace(KPIS, with_merge_action(symbol_kpis(history)))
+    warehouse, history = Warehouse.at(spark, site), tick_history(spark, archive)
+    warehouse.replace(KPIS, with_merge_action(symbol_kpis(history)), hourly=True)
     return add_to_kpis(warehouse, history, new_delivery(spark, archive))
 
 
 def anomaly_backfill_day(
-    spark: SparkSession, archive: str, *, day: date = BACKFILL_DAY, thresholds: Thresholds = BACKFILL_THRESHOLDS
+    spark: SparkSession,
+    archive: str,
+    *,
+    site: Site = SCRATCH,
+    day: date = BACKFILL_DAY,
+    thresholds: Thresholds = REVISED_THRESHOLDS,
 ) -> DataFrame:
     """Store the anomalies by day, redo one day with other thresholds, and return the whole table.
 
     For correcting a day on which the thresholds were wrong. The files of other days are not touched.
     """
-    warehouse, ticks = Warehouse.scratch(spark), tick_history(spark, archive)
+    warehouse, ticks = Warehouse.at(spark, site), tick_history(spark, archive)
     rebuild_anomalies(warehouse, ticks)
     backfill_anomalies(warehouse, ticks, day, thresholds)
     return warehouse.table(ANOMALIES).drop("gold_processed_time")
 
 
-def dashboard_health_board(spark: SparkSession, archive: str) -> DataFrame:
+def dashboard_health_board(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """The stored health table as a board of latest prices and freshness, by symbol."""
-    return dashboards.health_board(gold_market_health(spark, archive))
+    return dashboards.health_board(gold_market_health(spark, archive, site=site))
 
 
-def dashboard_kpi_trend(spark: SparkSession, archive: str) -> DataFrame:
+def dashboard_kpi_trend(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """The stored minute figures as a trend, newest minute first."""
-    return dashboards.kpi_trend(gold_symbol_kpis(spark, archive))
+    return dashboards.kpi_trend(gold_symbol_kpis(spark, archive, site=site))
 
 
-def dashboard_anomaly_list(spark: SparkSession, archive: str) -> DataFrame:
+def dashboard_anomaly_list(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """All stored anomalies, newest first."""
-    return dashboards.anomaly_list(gold_anomalies(spark, archive))
+    return dashboards.anomaly_list(gold_anomalies(spark, archive, site=site))
 
 
-def dashboard_anomaly_counts(spark: SparkSession, archive: str) -> DataFrame:
+def dashboard_anomaly_counts(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """The stored anomalies counted by type and severity, most frequent first."""
-    return dashboards.anomaly_counts(gold_anomalies(spark, archive))
+    return dashboards.anomaly_counts(gold_anomalies(spark, archive, site=site))
 
 
 def anomalies_per_symbol(spark: SparkSession, archive: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.common import tick_history
+from tickloom.jobs.common import listings, tick_history
 from tickloom.operators import comovement, prices, quotes, trade_flow
 from tickloom.operators.best_quotes import best_quotes
 from tickloom.operators.kpis import rolled_up_kpis
@@ -88,6 +88,22 @@ def time_weighted_spread(spark: SparkSession, archive: str) -> DataFrame:
     return quotes.hourly_weighted_spread(tick_history(spark, archive))
 
 
+def execution_costs(spark: SparkSession, archive: str) -> DataFrame:
+    """What trading costs on each exchange: the spread really paid, and how much of it is lasting price impact.
+
+    The rest, the realized spread, is what those who quote there earn within five minutes.
+    """
+    return quotes.trading_costs(tick_history(spark, archive))
+
+
+def market_index(spark: SparkSession, archive: str) -> DataFrame:
+    """One minute-by-minute index per asset class, with how many members stand above and below their starting price.
+
+    All listed members weigh the same, so the counts tell a broad move from that of a few symbols.
+    """
+    return prices.class_indices(tick_history(spark, archive), listings(spark, archive))
+
+
 def order_flow(spark: SparkSession, archive: str) -> DataFrame:
     """The volume that buyers and sellers started, per symbol and minute.
 
@@ -99,7 +115,8 @@ def order_flow(spark: SparkSession, archive: str) -> DataFrame:
 def volume_bars(spark: SparkSession, archive: str) -> DataFrame:
     """Fifty candlesticks of equal volume per symbol and day.
 
-    Unlike minute bars, they give the open and the close the detail that their trading deserves.
+    Unlike minute bars, they give the open and the close the detail that their trading deserves. A trade that
+    spans several bars is split among them.
     """
     return trade_flow.equal_volume_bars(tick_history(spark, archive))
 

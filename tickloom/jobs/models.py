@@ -10,6 +10,8 @@ from tickloom.functions.times import instant
 from tickloom.jobs.common import ARCHIVE_CLOSE, ARCHIVE_OPEN, LAST_DAY, tick_history
 from tickloom.models import activity, factor, jumps, liquidity, outliers, regimes
 from tickloom.operators.comovement import bar_returns
+from tickloom.settings import SCRATCH, Site
+from tickloom.storage.folders import OwnFolder
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import JUMP_SCORES
 from tickloom.storage.warehouse import Warehouse
@@ -17,15 +19,16 @@ from tickloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def price_jump_classifier(spark: SparkSession, archive: str) -> DataFrame:
+def price_jump_classifier(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Learn price jumps from the hints, save the model, score the last day, and log precision and recall.
 
     The model sees only neighbouring prices, so it can mark jumps in feeds that carry no hints.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     examples = materialize(jumps.jump_examples(tick_history(spark, archive)))
     for_training = F.col("event_time") < instant(LAST_DAY)
-    model, saved_at = jumps.train(examples.where(for_training)), str(warehouse.location / "_models/price_jump")
+    model = jumps.train(examples.where(for_training))
+    saved_at = str(OwnFolder(warehouse.location / "_models", "price_jump").path / "model")
     model.save(saved_at)
     scores = warehouse.replace(JUMP_SCORES, jumps.score(model, examples.where(~for_training)))
     log.info("price jump model %s: %s", saved_at, jumps.accuracy(scores).first().asDict())

@@ -10,6 +10,7 @@ from tickloom.operators import parsing, rejects
 from tickloom.operators.summaries import summarize_silver, symbol_counts
 from tickloom.plans.incremental import merge_into_silver, with_merge_action
 from tickloom.plans.silver import rebuild_silver, split_rejects
+from tickloom.settings import SCRATCH, Site
 from tickloom.storage.tables import SILVER
 from tickloom.storage.warehouse import Warehouse
 
@@ -53,22 +54,22 @@ def parsed_sample(spark: SparkSession, archive: str) -> DataFrame:
     return parsing.parse_sample(raw_messages(spark, archive))
 
 
-def silver_build(spark: SparkSession, archive: str) -> DataFrame:
+def silver_build(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Parse, check, deduplicate and enrich the raw messages, and return the stored silver table.
 
     It has one row per event: the valid copy that was sent first, with its spread, mid price, value and delay.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     rebuild_silver(warehouse, raw_messages(spark, archive))
     return warehouse.read(SILVER)
 
 
-def silver_quarantine(spark: SparkSession, archive: str) -> DataFrame:
+def silver_quarantine(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Store accepted and rejected raw messages apart, and return the rejected with their reasons.
 
     Together the two tables are exactly the input, so a faulty message can be repaired and replayed.
     """
-    return split_rejects(Warehouse.scratch(spark), raw_messages(spark, archive))
+    return split_rejects(Warehouse.at(spark, site), raw_messages(spark, archive))
 
 
 def quarantine_repair(spark: SparkSession, archive: str) -> DataFrame:
@@ -84,13 +85,13 @@ def lost_events(spark: SparkSession, archive: str) -> DataFrame:
     return rejects.unrecovered_events(raw_messages(spark, archive))
 
 
-def silver_incremental_merge(spark: SparkSession, archive: str) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Store the tick history, merge the new delivery into it, and return it with what happened to each row.
 
     Unknown events are inserted, and an original that comes late replaces the copy that was stored in its place.
     """
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(SILVER, with_merge_action(tick_history(spark, archive)))
+    warehouse = Warehouse.at(spark, site)
+    warehouse.replace(SILVER, with_merge_action(tick_history(spark, archive)), hourly=True)
     return merge_into_silver(warehouse, new_delivery(spark, archive))
 
 

@@ -4,7 +4,7 @@ The archive arrives in several deliveries. After each the job runs until it has
 later delivery also exercises a restart from saved progress. The final table is returned.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import zip_longest
@@ -16,7 +16,7 @@ from tickloom.jobs.common import ARCHIVE_CLOSE, broker_records, raw_messages, ti
 from tickloom.operators.dashboards import kpi_figures
 from tickloom.operators.parsing import parse_ticks
 from tickloom.plans.incremental import absorb_ticks
-from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
+from tickloom.settings import DEFAULT_THRESHOLDS, SCRATCH, Site, Thresholds
 from tickloom.sources.replay import Replay
 from tickloom.storage import tables
 from tickloom.storage.warehouse import Warehouse
@@ -34,65 +34,79 @@ _QUOTED_TRADES = (*_TRADES, "bid", "ask")
 _EVENTS = (*_QUOTED_TRADES, "event_id", "sequence_number", "anomaly_hint")
 
 
-def stream_silver(spark: SparkSession, archive: str) -> DataFrame:
+def stream_silver(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Clean raw messages continuously, appending each event once.
 
     An event is written as soon as any valid copy arrives and never changes, so other streams can follow the table.
     """
     messages = raw_messages(spark, archive).drop("source_timestamp", "message_key")
-    return _played(messages, messages.columns, append_only_silver).read(tables.SILVER)
+    return _played(messages, append_only_silver, site).read(tables.SILVER)
 
 
-def stream_symbol_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def stream_symbol_kpis(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Keep the minute figures current as clean ticks arrive, late ones included.
 
     No minute is held back or closed: at any time the table equals the batch figures of what has arrived.
     """
-    return _played(tick_history(spark, archive), _QUOTED_TRADES, live_kpis).read(tables.KPIS)
+    ticks = tick_history(spark, archive).select(*_QUOTED_TRADES)
+    return _played(ticks, live_kpis, site).read(tables.KPIS)
 
 
-def stream_anomalies(spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def stream_anomalies(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Raise each anomaly alert exactly once as clean ticks arrive."""
     job = partial(live_anomalies, thresholds=thresholds)
-    return _played(tick_history(spark, archive), _EVENTS, job).read(tables.ANOMALIES)
+    ticks = tick_history(spark, archive).select(*_EVENTS)
+    return _played(ticks, job, site).read(tables.ANOMALIES)
 
 
-def stream_market_health(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
+def stream_market_health(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Keep each symbol's last price, totals and freshness current as clean ticks arrive.
 
     A late tick counts in the totals but never displaces a newer price.
     """
-    return _played(tick_history(spark, archive), _EVENTS, partial(live_health, clock=clock)).read(tables.HEALTH)
+    ticks = tick_history(spark, archive).select(*_EVENTS)
+    return _played(ticks, partial(live_health, clock=clock), site).read(tables.HEALTH)
 
 
-def stream_sliding_vwap(spark: SparkSession, archive: str) -> DataFrame:
+def stream_sliding_vwap(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Keep a five-minute VWAP and volume per symbol, advancing every minute."""
-    return _played(tick_history(spark, archive), _TRADES, live_sliding_vwap).read(tables.SLIDING_VWAP)
+    ticks = tick_history(spark, archive).select(*_TRADES)
+    return _played(ticks, live_sliding_vwap, site).read(tables.SLIDING_VWAP)
 
 
-def stream_stale_alerts(spark: SparkSession, archive: str, *, clock: datetime = ARCHIVE_CLOSE) -> DataFrame:
+def stream_stale_alerts(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, clock: datetime = ARCHIVE_CLOSE
+) -> DataFrame:
     """Track silences of over five minutes per symbol, correcting them when late ticks arrive.
 
     A silence that still lasts at the clock has no ``resumed_time``.
     """
-    return _played(tick_history(spark, archive), _TIMES, partial(live_silences, clock=clock)).read(tables.SILENT_SPELLS)
+    ticks = tick_history(spark, archive).select(*_TIMES)
+    return _played(ticks, partial(live_silences, clock=clock), site).read(tables.SILENT_SPELLS)
 
 
-def stream_final_kpis(spark: SparkSession, archive: str, *, allowance: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def stream_final_kpis(
+    spark: SparkSession, archive: str, *, site: Site = SCRATCH, allowance: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """Publish each minute's figures once, after two minutes of allowed lateness, and set later ticks aside.
 
     For consumers that cannot take corrections. The newest minutes are still open and so not in the result.
+    Ticks are set aside whole, so they can be merged into silver later.
     """
     job = partial(final_kpis, allowance=allowance)
-    return _played(tick_history(spark, archive), _EVENTS, job).read(tables.FINAL_KPIS)
+    return _played(tick_history(spark, archive), job, site).read(tables.FINAL_KPIS)
 
 
-def stream_source_match(spark: SparkSession, archive: str) -> DataFrame:
+def stream_source_match(spark: SparkSession, archive: str, *, site: Site = SCRATCH) -> DataFrame:
     """Match events across the broker and file streams, and measure how far the files trail.
 
     The lag is what a switch from the broker to files would add to every tick's delay.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     with (
         Replay(broker_records(spark, archive).select("kafka_timestamp", "kafka_value"), "kafka_timestamp") as records,
         Replay(tick_files(spark, archive), "modified_time") as files,
@@ -104,13 +118,18 @@ def stream_source_match(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def stream_kafka_to_gold(
-    spark: SparkSession, archive: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime = ARCHIVE_CLOSE
+    spark: SparkSession,
+    archive: str,
+    *,
+    site: Site = SCRATCH,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    clock: datetime = ARCHIVE_CLOSE,
 ) -> DataFrame:
     """Run bronze, silver and gold continuously from the broker, and return the minute figures.
 
     After every batch the tables equal a full rebuild, even if an original arrives after its copy.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, site)
     with Replay(broker_records(spark, archive), "kafka_timestamp") as replay:
         landing = record_ingestion(warehouse, replay.stream, use_broker_time=True)
         refining = silver_and_gold(warehouse, thresholds, clock)
@@ -122,12 +141,10 @@ def stream_kafka_to_gold(
     return kpi_figures(warehouse.read(tables.KPIS))
 
 
-def _played(
-    rows: DataFrame, columns: Sequence[str], job: Callable[[Warehouse, DataFrame], DataStreamWriter]
-) -> Warehouse:
-    """A scratch warehouse after a job has taken in the rows in the order of their loading."""
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    with Replay(rows.select(*columns), "ingestion_time") as replay:
+def _played(rows: DataFrame, job: Callable[[Warehouse, DataFrame], DataStreamWriter], site: Site) -> Warehouse:
+    """The site's warehouse after a job has taken in the rows in the order of their loading."""
+    warehouse = Warehouse.at(rows.sparkSession, site)
+    with Replay(rows, "ingestion_time") as replay:
         writer = job(warehouse, replay.stream)
         for _ in replay:
             drain(warehouse.spark, writer)

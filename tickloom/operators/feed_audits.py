@@ -86,6 +86,14 @@ def _both_feeds(records: DataFrame, files: DataFrame) -> DataFrame:
     return from_broker.unionByName(from_files, allowMissingColumns=True)
 
 
+def copies_by_source(bronze: DataFrame) -> DataFrame:
+    """Per event, how many valid messages each route has landed."""
+    valid = with_tick_fields(bronze, fields=REQUIRED_FIELDS).where(is_valid())
+    route = F.col("source_type")
+    copies = F.count_if(route == "kafka").alias("kafka_copies"), F.count_if(route == "files").alias("file_copies")
+    return valid.groupBy("event_id").agg(*copies)
+
+
 def reconcile_sources(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per event: how often each route carried it, and whether both carried the same trades under its id."""
     ticks = valid_ticks(with_tick_fields(_both_feeds(records, files), fields=REQUIRED_FIELDS))

@@ -1,13 +1,15 @@
-"""Whether each symbol is still sending: now, in the past, and as spells of silence."""
+"""Whether each symbol is still sending, now and in the past."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.rules import broken_rule_count
-from tickloom.functions.ticks import delay_seconds, ordered_trade
-from tickloom.functions.times import MINUTE, epoch_micros, instant, interval, micros, micros_between, shift
+from tickloom.functions.ticks import TRADE_ORDER, delay_seconds, merged_volume, ordered_trade, total_volume
+from tickloom.functions.times import MINUTE, epoch_micros, instant, micros, micros_between
+from tickloom.scaling.lookup import Lookup
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
 
 STALE_AFTER = 5 * MINUTE
@@ -27,21 +29,42 @@ def _last_trade() -> list[Column]:
     return [F.col("last_trade.event_time").alias("latest_event_time"), F.col("last_trade.price").alias("last_price")]
 
 
-def symbol_states(ticks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Each symbol's last trade, totals and anomaly count, combined map-side in one scan. Works on streams too."""
-    return ticks.groupBy("symbol").agg(
-        F.max(ordered_trade()).alias("last_trade"),
+def symbol_states(
+    ticks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """The last trade, totals and anomaly count of each symbol, or of other ``keys``. Works on streams too.
+
+    Taking the greatest of whole trades makes Spark sort them. So a batch first finds the totals and the latest time
+    by hashing, and then compares only the trades of that instant.
+    """
+    last_trade = F.max(ordered_trade()).alias("last_trade")
+    totals = [
         F.count("*").alias("total_events"),
-        F.sum("volume").alias("total_volume"),
+        total_volume(),
         F.max(delay_seconds()).alias("max_event_delay_seconds"),
         F.sum(broken_rule_count(thresholds)).alias("total_anomalies"),
+    ]
+    if ticks.isStreaming:
+        return ticks.groupBy(*keys).agg(last_trade, *totals)
+    latest = Lookup(ticks.groupBy(*keys).agg(F.max("event_time").alias("event_time"), *totals))
+    closing = latest.join(ticks.select(*keys, *TRADE_ORDER, "price"), [*keys, "event_time"])
+    return closing.groupBy(*latest.rows.drop("event_time").columns).agg(last_trade)
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """Each symbol's state from its ``symbol_states`` for separate periods."""
+    return states.groupBy("symbol").agg(
+        F.max("last_trade").alias("last_trade"),
+        F.sum("total_events").alias("total_events"),
+        merged_volume().alias("total_volume"),
+        F.max("max_event_delay_seconds").alias("max_event_delay_seconds"),
+        F.sum("total_anomalies").alias("total_anomalies"),
     )
 
 
-def with_counts_from(states: DataFrame, anomalies: DataFrame) -> DataFrame:
+def with_counts_from(states: DataFrame, anomalies: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Take the states' anomaly counts from an anomaly table, so that the two agree whatever built that table."""
-    counts = anomalies.groupBy("symbol").count()
-    counted = states.join(counts, "symbol", "left")
+    counted = states.join(anomalies.groupBy(*keys).count(), list(keys), "left")
     return counted.withColumn("total_anomalies", F.coalesce("count", F.lit(0))).drop("count")
 
 
@@ -92,22 +115,3 @@ def health_history(
     return checks.select(
         now.alias("check_time"), "symbol", "total_events", *_last_trade(), _freshness(now, stale_after)
     )
-
-
-def active_spells(ticks: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
-    """First and last tick of each stretch in which a symbol never went stale. Works on streams too."""
-    session = F.session_window("event_time", interval(stale_after))
-    bounds = [F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time")]
-    return ticks.groupBy("symbol", session).agg(*bounds).drop("session_window")
-
-
-def silent_spells(active: DataFrame, clock: datetime | None = None, stale_after: timedelta = STALE_AFTER) -> DataFrame:
-    """The silences between ``active_spells``. One that still lasts at ``clock`` has no ``resumed_time``."""
-    resumed = F.lead("first_event_time").over(Window.partitionBy("symbol").orderBy("first_event_time"))
-    spells = active.select(
-        "symbol",
-        "last_event_time",
-        shift("last_event_time", stale_after).alias("stale_from"),
-        resumed.alias("resumed_time"),
-    )
-    return spells.where(F.col("resumed_time").isNotNull() | is_stale("last_event_time", instant(clock), stale_after))

@@ -10,17 +10,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import delay_seconds, notional_value, spread, vwap
+from tickloom.functions.ticks import delay_seconds, merged_volume, notional_value, spread, total_volume, volume_weight
 from tickloom.functions.times import DAY, HOUR, MINUTE, interval, shift, window_start
 from tickloom.scaling.lookup import Lookup
 
 ROLLUP_GRAINS = {"5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
+SLIDING_WIDTH = 5 * MINUTE
 
 WINDOW_KEY = ("window_start", "symbol")
 
 _MERGED_BY = {
     "trade_count": F.sum,
-    "total_volume": F.sum,
+    "total_volume": merged_volume,
+    "volume_weight": F.sum,
     "price_total": F.sum,
     "min_price": F.min,
     "max_price": F.max,
@@ -34,15 +36,27 @@ _MERGED_BY = {
 def window_totals(ticks: DataFrame, width: timedelta = MINUTE, *more: Column) -> DataFrame:
     """Mergeable totals, and any ``more`` aggregates, per symbol and window of event time. Works on streams too."""
     totals = [
-        F.count("*").alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
         F.sum("price").alias("price_total"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.sum(notional_value()).alias("notional_total"),
         F.sum(spread()).alias("spread_total"),
         F.count(spread()).alias("quote_count"),
         F.max(delay_seconds()).alias("max_event_delay_seconds"),
+    ]
+    return _turnover(ticks, width, *totals, *more)
+
+
+def minute_turnover(ticks: DataFrame) -> DataFrame:
+    """Those of a minute's ``window_totals`` that need only prices and volumes. Works on streams too."""
+    return _turnover(ticks, MINUTE)
+
+
+def _turnover(ticks: DataFrame, width: timedelta, *more: Column) -> DataFrame:
+    totals = [
+        F.count("*").alias("trade_count"),
+        total_volume(),
+        volume_weight().alias("volume_weight"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum(notional_value()).alias("notional_total"),
         *more,
     ]
     if not ticks.isStreaming:
@@ -68,7 +82,7 @@ def kpi_columns(window_end: Column) -> list[Column | str]:
         (F.col("price_total") / F.col("trade_count")).alias("avg_price"),
         "min_price",
         "max_price",
-        F.try_divide("notional_total", "total_volume").alias("vwap"),
+        F.try_divide("notional_total", "volume_weight").alias("vwap"),
         F.try_divide("spread_total", "quote_count").alias("avg_spread"),
         "max_event_delay_seconds",
     ]
@@ -101,18 +115,26 @@ def rolled_up_kpis(ticks: DataFrame, grains: Mapping[str, timedelta] = ROLLUP_GR
     )
 
 
-def sliding_vwap(ticks: DataFrame, width: timedelta = 5 * MINUTE, step: timedelta = MINUTE) -> DataFrame:
-    """Count, volume, VWAP and price range per symbol over overlapping windows. Works on streams too."""
-    window = F.window("event_time", interval(width), interval(step))
-    figures = ticks.groupBy(window, "symbol").agg(
-        F.count("*").alias("trade_count"),
-        F.sum("volume").alias("total_volume"),
-        vwap().alias("vwap"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+def sliding_vwap(ticks: DataFrame, width: timedelta = SLIDING_WIDTH) -> DataFrame:
+    """Count, volume, VWAP and price range per symbol over windows of whole minutes, one starting every minute."""
+    return sliding_figures(covering_windows(minute_turnover(ticks), width), width)
+
+
+def covering_windows(minutes: DataFrame, width: timedelta = SLIDING_WIDTH) -> DataFrame:
+    """Each row of ``minute_turnover`` once for every sliding window that holds it, under that window's start."""
+    starts = (shift("window_start", -back * MINUTE) for back in range(width // MINUTE))
+    return minutes.withColumn("window_start", F.explode(F.array(*starts)))
+
+
+def sliding_figures(parts: DataFrame, width: timedelta = SLIDING_WIDTH) -> DataFrame:
+    """The figures of the windows that rows of ``covering_windows`` make up."""
+    return parts.groupBy("window_start", shift("window_start", width).alias("window_end"), "symbol").agg(
+        F.sum("trade_count").alias("trade_count"),
+        merged_volume().alias("total_volume"),
+        F.try_divide(F.sum("notional_total"), F.sum("volume_weight")).alias("vwap"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
     )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return figures.select(*bounds, *figures.columns[1:])
 
 
 def minutes_of(ticks: DataFrame) -> DataFrame:

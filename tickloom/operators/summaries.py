@@ -1,11 +1,12 @@
 """Sizes and ranges of each layer, for checking a run."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import delay_seconds
+from tickloom.functions.ticks import delay_seconds, total_volume
 
 
 def summarize_bronze(bronze: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def symbol_counts(ticks: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.sum("volume").alias("total_volume"),
+        total_volume(),
     )
     return counts.orderBy(F.desc("events"), "symbol")
 
@@ -51,5 +52,16 @@ def table_fill(name: str, rows: DataFrame, ticks_covered: Column) -> DataFrame:
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, without a join."""
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), single_rows)
+    stacked = _stacked(single_rows)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def counts_by_symbol(*tables: DataFrame) -> DataFrame:
+    """Per ``symbol`` in any of the tables, the sum of each of their other columns, 0 if none. One shuffle, no join."""
+    stacked = _stacked(tables)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.drop("symbol").columns)
+    return stacked.groupBy("symbol").agg(*sums)
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

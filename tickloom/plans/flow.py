@@ -1,7 +1,7 @@
 """The whole flow from a source through bronze and silver to gold."""
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,16 +11,15 @@ from tickloom.plans.gold import rebuild_gold
 from tickloom.plans.silver import rebuild_silver
 from tickloom.plans.validation import missing_tables
 from tickloom.schemas import BROKER_RECORD
-from tickloom.settings import DEFAULT_THRESHOLDS, Broker, Thresholds
+from tickloom.settings import DEFAULT_DATABASE, DEFAULT_THRESHOLDS, Broker, Site, Thresholds
 from tickloom.sources.archive import stream_parquet
 from tickloom.sources.kafka import subscribe
-from tickloom.storage.scratch import scratch_folder
-from tickloom.storage.tables import BRONZE, SILVER
+from tickloom.storage import updates
+from tickloom.storage.tables import BRONZE, SILVER, SOURCE_MODES
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.bronze import file_ingestion, record_ingestion
 from tickloom.streaming.runner import drain
 
-SOURCE_MODES = ("files", "kafka")
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -33,24 +32,24 @@ class Flow:
     """The settings of a flow.
 
     Attributes:
-        location: Shared folder for the tables and for saved progress.
+        location: Shared folder for the tables and for saved progress; by default that of the existing database.
         database: Name under which SQL finds the tables.
-        source_mode: ``files`` or ``kafka``. A location keeps the mode of its first run.
+        source_mode: ``files`` or ``kafka``. Runs in both modes may feed one database, each with its own progress.
         landing_folder: Where tick files appear; by default ``raw_ticks`` under ``location``.
-        small_files: All tick files are small and uncompressed, which allows a faster reader.
+        file_memory: Forget, and from then on skip, files this much older than the newest; by default never.
         broker: The subscription for ``kafka`` mode.
         record_archive: Parquet file or folder of records that stands in when there is no broker.
         use_broker_time: Take records as loaded when the broker got them, as a replay should.
-        batch_size: At most this many files or records per ingestion batch.
+        batch_size: At most this many files or records per ingestion batch; by default the source's own limit.
         thresholds: Limits of the anomaly rules.
         clock: The time of the run; by default the current time.
     """
 
-    location: str
-    database: str = "market"
+    location: str | None = None
+    database: str = DEFAULT_DATABASE
     source_mode: str = "files"
     landing_folder: str | None = None
-    small_files: bool = False
+    file_memory: timedelta | None = None
     broker: Broker | None = None
     record_archive: str | None = None
     use_broker_time: bool = False
@@ -65,21 +64,17 @@ class Flow:
             raise ValueError("kafka mode needs a broker or a record archive")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **settings: Any) -> "Flow":
-        """A flow with the given settings in a new, empty location in the session's shared working folder."""
-        folder = scratch_folder(spark, "ticks")
-        return cls(str(folder), folder.name, **settings)
-
-    @property
-    def landing(self) -> str:
-        """The folder that ``files`` mode watches."""
-        return self.landing_folder or f"{self.location.rstrip('/')}/raw_ticks"
+    def at(cls, spark: SparkSession, site: Site, **settings: Any) -> "Flow":
+        """A flow with the given settings into the warehouse of a site, whose ``landing_folder`` it names."""
+        warehouse = Warehouse.at(spark, site)
+        return cls(str(warehouse.location), warehouse.database, landing_folder=_usual_landing(warehouse), **settings)
 
 
 def ingestion(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     """The stream from the flow's source into bronze."""
     if flow.source_mode == "files":
-        return file_ingestion(warehouse, flow.landing, flow.clock, flow.batch_size, flow.small_files)
+        folder = flow.landing_folder or _usual_landing(warehouse)
+        return file_ingestion(warehouse, folder, flow.clock, flow.batch_size, flow.file_memory)
     if flow.broker:
         records = subscribe(warehouse.spark, flow.broker, flow.batch_size)
     else:
@@ -87,26 +82,30 @@ def ingestion(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     return record_ingestion(warehouse, records, flow.clock, flow.use_broker_time)
 
 
-def run_flow(spark: SparkSession, flow: Flow, stop_after: str = "gold") -> Warehouse:
+def run_flow(spark: SparkSession, flow: Flow, start_at: str = "bronze", stop_after: str = "gold") -> Warehouse:
     """Load what is new into bronze, then rebuild silver and gold from all of it, and check the result.
 
-    Made to be scheduled: wherever a run stops, the next one neither loses nor doubles a row.
+    Made to be scheduled: wherever a run stops, the next one neither loses nor doubles a row. A run that starts at
+    a later layer reads only the stored layer before it, and fails without a change if that is missing.
     """
-    if stop_after not in LAYERS:
-        raise ValueError(f"a run can stop after one of {LAYERS}, not {stop_after!r}")
+    if not {start_at, stop_after} <= set(LAYERS) or LAYERS.index(start_at) > LAYERS.index(stop_after):
+        raise ValueError(f"a run covers some of {LAYERS} in this order, not {start_at!r} to {stop_after!r}")
+    layers = LAYERS[LAYERS.index(start_at) : LAYERS.index(stop_after) + 1]
     warehouse = Warehouse(spark, flow.location, flow.database)
-    drain(spark, ingestion(warehouse, flow))
-    if stop_after == "bronze":
-        return warehouse
+    if "bronze" in layers:
+        drain(spark, ingestion(warehouse, flow))
 
     clock = flow.clock or datetime.now(timezone.utc)
-    report = rebuild_silver(warehouse, warehouse.read(BRONZE), clock)
-    if report["silver_rows"] != report["distinct_event_ids"]:
-        raise FlowCheckError(f"event ids repeat in {warehouse.name_of(SILVER)}: {report}")
-    if stop_after == "silver":
-        return warehouse
-
-    rebuild_gold(warehouse, warehouse.read(SILVER), flow.thresholds, clock)
-    if missing := missing_tables(warehouse):
+    if "silver" in layers:
+        report = rebuild_silver(warehouse, warehouse.read(BRONZE), clock)
+        if report["silver_rows"] != report["distinct_event_ids"]:
+            raise FlowCheckError(f"event ids repeat in {warehouse.name_of(SILVER)}: {report}")
+    if "gold" in layers:
+        rebuild_gold(warehouse, updates.recovered(warehouse, SILVER), flow.thresholds, clock)
+    if layers == LAYERS and (missing := missing_tables(warehouse)):
         raise FlowCheckError(f"missing from {warehouse.database}: {', '.join(missing)}")
     return warehouse
+
+
+def _usual_landing(warehouse: Warehouse) -> str:
+    return str(warehouse.location / "raw_ticks")

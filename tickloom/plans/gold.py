@@ -9,10 +9,10 @@ from tickloom.functions.times import instant
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.health import health_at, symbol_states, with_counts_from
 from tickloom.operators.kpis import symbol_kpis
-from tickloom.operators.summaries import table_fill
+from tickloom.operators.summaries import counts_by_symbol, table_fill
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
-from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS
-from tickloom.storage.warehouse import Warehouse
+from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, SILVER
+from tickloom.storage.warehouse import Check, Warehouse
 
 
 def stamped(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -40,13 +40,21 @@ def rebuild_health(
 
 
 def rebuild_gold(
-    warehouse: Warehouse, ticks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, clock: datetime | None = None
+    warehouse: Warehouse,
+    ticks: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    clock: datetime | None = None,
+    check: Check | None = None,
+    hourly: bool = False,
 ) -> None:
-    """Replace all three tables at one clock. Health comes last and counts the anomalies as stored."""
+    """Replace all three tables at one clock. Health comes last and counts the anomalies as stored.
+
+    ``check`` may refuse each table before it takes over. ``hourly`` partitions suit later changes in place.
+    """
     clock = clock or datetime.now(timezone.utc)
-    rebuild_kpis(warehouse, ticks, clock)
-    anomalies = rebuild_anomalies(warehouse, ticks, thresholds, clock)
-    warehouse.replace(HEALTH, health_at(with_counts_from(symbol_states(ticks), anomalies), clock))
+    warehouse.replace(KPIS, stamped(symbol_kpis(ticks), clock), check, hourly=hourly)
+    anomalies = warehouse.replace(ANOMALIES, stamped(detect_anomalies(ticks, thresholds), clock), check, hourly=hourly)
+    warehouse.replace(HEALTH, health_at(with_counts_from(symbol_states(ticks), anomalies), clock), check)
 
 
 def gold_fill(warehouse: Warehouse) -> DataFrame:
@@ -55,3 +63,17 @@ def gold_fill(warehouse: Warehouse) -> DataFrame:
     anomalies = table_fill(ANOMALIES.name, warehouse.read(ANOMALIES), F.count_distinct("event_id"))
     health = table_fill(HEALTH.name, warehouse.read(HEALTH), F.sum("total_events"))
     return kpis.unionByName(anomalies).unionByName(health)
+
+
+def layer_tallies(warehouse: Warehouse, *more: DataFrame) -> DataFrame:
+    """Per symbol, what silver and each gold table hold of it, and any ``more`` counts, to see whether they agree."""
+    one = F.lit(1)
+    return counts_by_symbol(
+        warehouse.read(SILVER).select("symbol", one.alias("silver_rows")),
+        warehouse.read(KPIS).select("symbol", one.alias("kpi_rows"), F.col("trade_count").alias("kpi_trades")),
+        warehouse.read(ANOMALIES).select("symbol", one.alias("anomaly_rows")),
+        warehouse.read(HEALTH).select(
+            "symbol", F.col("total_events").alias("health_events"), F.col("total_anomalies").alias("health_anomalies")
+        ),
+        *more,
+    )

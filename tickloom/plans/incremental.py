@@ -9,20 +9,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.rules import broken_rule_count
-from tickloom.functions.ticks import ordered_trade
 from tickloom.functions.times import MINUTE, micros, shift
 from tickloom.operators.anomalies import detect_anomalies
-from tickloom.operators.health import health_at
-from tickloom.operators.kpis import kpi_columns, minutes_of, ticks_within, window_totals
+from tickloom.operators.kpis import kpi_columns, minutes_of, symbol_kpis, ticks_within, window_totals
 from tickloom.operators.silver import clean_ticks, merge_changes, silver_rows, unseen_ticks
-from tickloom.plans.gold import rebuild_anomalies, stamped
+from tickloom.plans.gold import rebuild_gold, stamped
+from tickloom.plans.health import rebuild_hour_states, restate_health
+from tickloom.plans.id_index import announce, possible_rivals
 from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import LOADED_TICK
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
-from tickloom.storage.days import days_in
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_in
 from tickloom.storage.scratch import materialize, materialize_and_measure
-from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, LATE_ARRIVALS, SILVER
+from tickloom.storage.tables import ANOMALIES, HOUR_STATES, KPIS, LATE_ARRIVALS, SILVER
 from tickloom.storage.warehouse import Warehouse
 
 
@@ -34,14 +34,13 @@ def with_merge_action(rows: DataFrame) -> DataFrame:
 def merge_into_silver(warehouse: Warehouse, delivery: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Insert a delivery's unknown events, let those that were sent strictly earlier replace their stored copy.
 
-    Returns the stored table. Only days in which a row is replaced are rewritten.
+    Returns the stored table. Only partitions that hold a copy are read, and only those that lose one are rewritten.
     """
-    warehouse.recover(SILVER)
-    candidates = Lookup(clean_ticks(delivery), days=days_in(SILVER))
-    changes = materialize(merge_changes(candidates, warehouse.read(SILVER), compare=("producer_time",)))
+    candidates = Lookup(clean_ticks(delivery), hours=hours_in(SILVER))
+    rivals = possible_rivals(warehouse, candidates.rows)
+    changes = materialize(merge_changes(candidates, rivals, compare=("producer_time",)))
     action = F.when(F.isnull("displaces"), "inserted").otherwise("replaced")
-    added = silver_rows(changes.withColumn("merge_action", action), clock)
-    warehouse.change(SILVER, added, _displaced(changes), candidates.measures["days"])
+    _change_silver(warehouse, changes.withColumn("merge_action", action), candidates, clock)
     return warehouse.read(SILVER)
 
 
@@ -57,14 +56,14 @@ def add_to_kpis(
     if warehouse.exists(LATE_ARRIVALS):
         known = known.unionByName(unseen_ticks(Lookup(warehouse.read(LATE_ARRIVALS)), history))
     unseen = unseen_ticks(Lookup(clean_ticks(delivery)), known)
-    new, measured = materialize_and_measure(unseen, days=days_in(LATE_ARRIVALS))
+    new, measured = materialize_and_measure(unseen, hours=hours_in(LATE_ARRIVALS))
 
     ticks = _in_minutes_of(known, new).withColumn("is_new", F.lit(False))
     action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("merge_action")
     totals = window_totals(ticks.unionByName(new.withColumn("is_new", F.lit(True))), MINUTE, action)
     figures = totals.select(*kpi_columns(shift("window_start", MINUTE)), "merge_action")
-    warehouse.upsert(KPIS, stamped(figures, clock))
-    warehouse.append_unseen(LATE_ARRIVALS, new, measured["days"])
+    updates.upsert(warehouse, KPIS, stamped(figures, clock))
+    updates.append_unseen(warehouse, LATE_ARRIVALS, new, measured["hours"])
     return warehouse.read(KPIS)
 
 
@@ -76,59 +75,47 @@ def absorb_ticks(
 ) -> None:
     """Bring silver and the three gold tables to what a full rebuild with the delivery would give.
 
-    The KPI table also keeps each minute's last trade and anomaly count, so health needs no scan of ticks.
+    The first delivery after a full rebuild lays the tables out by the hour. From then on a delivery reads the id
+    index, the hourly states, and the ticks of only the hours that it touches.
     """
-    candidates = Lookup(clean_ticks(delivery), days=days_in(SILVER))
-    added, displaced = candidates.rows, candidates.rows.limit(0)
     if not warehouse.exists(SILVER):
-        _start_gold(warehouse, added, thresholds, clock)
-    else:
-        warehouse.recover(SILVER)
-        if not (warehouse.exists(KPIS) and "last_trade" in warehouse.read(KPIS).columns):
-            _start_gold(warehouse, warehouse.read(SILVER), thresholds, clock)
-        changes = materialize(merge_changes(candidates, warehouse.read(SILVER)))
-        added, displaced = changes.drop("displaces"), _displaced(changes)
-        _update_gold(warehouse, added, displaced, thresholds, clock)
-    warehouse.replace(HEALTH, health_at(_states_from(warehouse.read(KPIS)), clock))
-    warehouse.change(SILVER, silver_rows(added, clock), displaced, candidates.measures["days"])
+        _lay_out(warehouse, silver_rows(clean_ticks(delivery), clock), thresholds, clock)
+        return
+    if not warehouse.is_current(HOUR_STATES):
+        _lay_out(warehouse, updates.recovered(warehouse, SILVER), thresholds, clock)
+    candidates = Lookup(clean_ticks(delivery), hours=hours_in(SILVER))
+    changes = materialize(merge_changes(candidates, possible_rivals(warehouse, candidates.rows)))
+    update_gold(warehouse, changes.drop("displaces"), _displaced(changes), thresholds, clock)
+    _change_silver(warehouse, changes, candidates, clock)
 
 
-def _start_gold(warehouse: Warehouse, ticks: DataFrame, thresholds: Thresholds, clock: datetime | None) -> None:
-    rebuild_anomalies(warehouse, ticks, thresholds, clock)
-    warehouse.replace(KPIS, stamped(_minute_figures(ticks, thresholds), clock))
-
-
-def _update_gold(
+def update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
+    """Restate gold for materialized ticks that are about to be added to silver, and the stored copies that they oust."""
     touched = added.select(*displaced.columns).unionByName(displaced)
-    minutes = Lookup(minutes_of(touched), days=days_in(KPIS))
-    days = minutes.measures["days"]
+    minutes = Lookup(minutes_of(touched), hours=hours_in(KPIS))
+    hours = minutes.measures["hours"]
 
-    stored = ticks_within(warehouse.read(SILVER, days).select(*LOADED_TICK.names), minutes)
-    current = stored.join(displaced.select("event_id"), "event_id", "left_anti").unionByName(added)
-    warehouse.change(KPIS, materialize(stamped(_minute_figures(current, thresholds), clock)), minutes.rows, days)
+    arriving = Lookup(added.select("event_id"))
+    stored = warehouse.read(SILVER, hours).select(*LOADED_TICK.names)
+    current = arriving.not_matching(stored, ["event_id"]).union(added.select(*LOADED_TICK.names))
+    figures = materialize(stamped(symbol_kpis(ticks_within(current, minutes)), clock))
+    updates.change(warehouse, KPIS, figures, minutes.rows, hours)
 
-    warehouse.recover(ANOMALIES)
-    outdated = warehouse.read(ANOMALIES, days).join(added.select("event_id"), "event_id", "left_semi")
-    warehouse.change(ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated, days)
+    outdated = arriving.matching(updates.recovered(warehouse, ANOMALIES, hours), ["event_id"])
+    updates.change(warehouse, ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated, hours)
+    restate_health(warehouse, current, hours, clock)
 
 
-def _minute_figures(ticks: DataFrame, thresholds: Thresholds) -> DataFrame:
-    last_trade = F.max(ordered_trade()).alias("last_trade")
-    anomaly_count = F.sum(broken_rule_count(thresholds)).alias("anomaly_count")
-    totals = window_totals(ticks, MINUTE, last_trade, anomaly_count)
-    return totals.select(*kpi_columns(shift("window_start", MINUTE)), "last_trade", "anomaly_count")
+def _lay_out(warehouse: Warehouse, silver: DataFrame, thresholds: Thresholds, clock: datetime | None) -> None:
+    rebuild_gold(warehouse, warehouse.replace(SILVER, silver, hourly=True), thresholds, clock, hourly=True)
+    rebuild_hour_states(warehouse)
 
 
-def _states_from(minutes: DataFrame) -> DataFrame:
-    return minutes.groupBy("symbol").agg(
-        F.max("last_trade").alias("last_trade"),
-        F.sum("trade_count").alias("total_events"),
-        F.sum("total_volume").alias("total_volume"),
-        F.max("max_event_delay_seconds").alias("max_event_delay_seconds"),
-        F.sum("anomaly_count").alias("total_anomalies"),
-    )
+def _change_silver(warehouse: Warehouse, changes: DataFrame, candidates: Lookup, clock: datetime | None) -> None:
+    announce(warehouse, changes)
+    updates.change(warehouse, SILVER, silver_rows(changes, clock), _displaced(changes), candidates.measures["hours"])
 
 
 def _displaced(changes: DataFrame) -> DataFrame:

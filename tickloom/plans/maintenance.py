@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, instant
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.plans.gold import stamped
+from tickloom.plans.health import recount_anomalies
 from tickloom.scaling.lookup import Lookup
 from tickloom.schemas import RAW_MESSAGE
 from tickloom.settings import Thresholds
-from tickloom.storage.tables import ANOMALIES, BRONZE, Table
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_of_day
+from tickloom.storage.tables import ANOMALIES, BRONZE
 from tickloom.storage.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -22,42 +25,42 @@ _DAY = BRONZE.date_column
 def backfill_anomalies(
     warehouse: Warehouse, ticks: DataFrame, day: date, thresholds: Thresholds, clock: datetime | None = None
 ) -> None:
-    """Replace one UTC day of the anomaly table by what the thresholds find, even if that is nothing."""
+    """Replace one UTC day of the anomaly table by what the thresholds find, even by nothing, and recount health."""
     start = datetime.combine(day, time.min, timezone.utc)
     of_day = ticks.where((F.col("event_time") >= instant(start)) & (F.col("event_time") < instant(start + DAY)))
-    warehouse.replace_days(ANOMALIES, stamped(detect_anomalies(of_day, thresholds), clock), [day])
+    updates.replace_hours(warehouse, ANOMALIES, stamped(detect_anomalies(of_day, thresholds), clock), hours_of_day(day))
+    recount_anomalies(warehouse, hours_of_day(day))
 
 
-def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, into: Table = BRONZE) -> DataFrame:
+def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the landing table as few files per day, and return a row per day that describes the result.
 
-    The new table takes over only if every day has kept its row count. A landing table that a stream
-    still writes can only be compacted ``into`` another table, since the stream's log names its files.
+    The new table takes over only if every day has kept its row count. Streams may go on appending meanwhile
+    and afterwards. The small files that they wrote before are no longer read, but are left where they are.
     """
     if target_file_bytes < 1:
         raise ValueError("the target file size must be positive")
-    if warehouse.is_streamed(into):
-        raise ValueError(f"{warehouse.name_of(into)} belongs to a stream; compact it into another table")
-    stored = warehouse.table(BRONZE)
+    marks = warehouse.stream_marks(BRONZE)
+    stored = warehouse.table_with_files(BRONZE, until=marks)
     planned = Lookup(_planned_files(stored, target_file_bytes), total_files=F.sum("files"))
     layout = planned.rows
 
     def check(written: DataFrame) -> None:
         counts = written.groupBy(_DAY).count().join(layout, _DAY, "full")
         if not counts.where(~F.col("count").eqNullSafe(F.col("rows_before"))).isEmpty():
-            raise RuntimeError(f"compaction changed the row counts; {warehouse.name_of(into)} was left as it was")
+            raise RuntimeError(f"compaction changed the row counts; {warehouse.name_of(BRONZE)} was left as it was")
 
     # A row's place in its old file spreads equal rows evenly, and stays the same when a task is retried.
-    placed = planned.join(stored.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index")), [_DAY])
+    placed = planned.join(stored.withColumn("origin", F.xxhash64("file.file_path", "file.row_index")), [_DAY])
     new_file = (F.col("first_file") + F.pmod("origin", "files")).cast("int")
     rows = placed.repartitionById(planned.measures["total_files"] or 1, new_file).select(*RAW_MESSAGE.names)
-    warehouse.replace(into, rows, check, arranged=True)
-    return _describe_days(warehouse.table(into), layout)
+    warehouse.replace(BRONZE, rows, check, arranged=True, until=marks)
+    return _describe_days(warehouse.table_with_files(BRONZE, until=marks), layout)
 
 
 def _planned_files(stored: DataFrame, target_file_bytes: int) -> DataFrame:
     """Per day: its rows and files now, how many files it should have, and the number of the first of those."""
-    files = stored.groupBy(_DAY, "_metadata.file_path", "_metadata.file_size").count()
+    files = stored.groupBy(_DAY, "file.file_path", "file.file_size").count()
     days = files.groupBy(_DAY).agg(
         F.sum("count").alias("rows_before"),
         F.count("*").alias("files_before"),
@@ -75,5 +78,5 @@ def _describe_days(compacted: DataFrame, layout: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.octet_length("raw_json")), F.lit(0)).alias("payload_bytes"),
         F.max("ingestion_time").alias("latest_ingestion_time"),
     )
-    files = compacted.groupBy(_DAY).agg(F.count_distinct("_metadata.file_path").alias("files_after"))
+    files = compacted.groupBy(_DAY).agg(F.count_distinct("file.file_path").alias("files_after"))
     return contents.join(layout.select(_DAY, "files_before"), _DAY).join(files, _DAY)

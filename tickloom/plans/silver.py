@@ -12,12 +12,13 @@ from tickloom.operators.parsing import parse_counts, parse_profile, parse_ticks
 from tickloom.operators.rejects import with_reject_reason
 from tickloom.operators.silver import clean_ticks, silver_rows
 from tickloom.operators.summaries import summarize_silver
-from tickloom.storage.scratch import materialize
-from tickloom.storage.tables import ACCEPTED, QUARANTINE, SILVER
+from tickloom.storage.tables import CHECKED, SILVER
 from tickloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+QUARANTINE, ACCEPTED = "bronze_ticks_rejected", "bronze_ticks_accepted"
+
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, clock: datetime | None = None) -> dict[str, Any]:
     """Replace the silver table, and return and log what was parsed and what was stored.
@@ -36,7 +37,13 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, clock: datetime | No
 
 
 def split_rejects(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Replace the tables of rejected and of accepted raw messages, and return the rejected with their reasons."""
-    judged = materialize(with_reject_reason(bronze))
-    warehouse.replace(ACCEPTED, judged.where(F.isnull("reject_reason")).drop("reject_reason"))
-    return warehouse.replace(QUARANTINE, judged.where(F.isnotnull("reject_reason")))
+    """Replace the tables of rejected and of accepted raw messages, and return the rejected with their reasons.
+
+    The messages are parsed and written once, into two folders that switch together. Each name shows one folder.
+    """
+    judged = with_reject_reason(bronze).withColumn(CHECKED.split_by, F.isnotnull("reject_reason"))
+    checked = warehouse.replace(CHECKED, judged)
+    columns, source = ", ".join(bronze.columns), warehouse.name_of(CHECKED)
+    warehouse.catalog.point(ACCEPTED, f"SELECT {columns} FROM {source} WHERE NOT {CHECKED.split_by}")
+    warehouse.catalog.point(QUARANTINE, f"SELECT {columns}, reject_reason FROM {source} WHERE {CHECKED.split_by}")
+    return checked.where(CHECKED.split_by).drop(CHECKED.split_by)

@@ -40,7 +40,7 @@ def inventory(warehouse: Warehouse, expected: Sequence[Table] = CORE_TABLES) ->
         if table.name in missing:
             files = warehouse.spark.range(0).select(F.col("id").alias("count"), F.col("id").alias("file_size"))
         else:
-            files = warehouse.table(table).groupBy("_metadata.file_path", "_metadata.file_size").count()
+            files = warehouse.table_with_files(table).groupBy("file.file_path", "file.file_size").count()
         return files.agg(
             F.lit(table.name).alias("table_name"),
             F.lit(table.name not in missing).alias("is_present"),

@@ -1,9 +1,10 @@
 """Session set-up. The library runs in any session; these settings only make it run better."""
 
 import re
+import secrets
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -25,6 +26,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For those who keep stream progress on a local disk, where the default manager starts several processes per file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, except where ``settings`` say otherwise.
@@ -48,6 +56,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def appending(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings for a block that adds files to an existing folder.
+
+    Hadoop commits all task output that it finds under its attempt number, even that of an earlier job that died.
+    """
+    return default_settings(spark, WRITE_SETTINGS | {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
+
+
 def send_with_tasks(module_name: str) -> None:
     """Let a module's functions travel inside the tasks that use them, so executors need no copy of the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -14,6 +14,20 @@ class Thresholds:
 
 DEFAULT_THRESHOLDS = Thresholds()
 
+DEFAULT_DATABASE = "market"
+
+
+@dataclass(frozen=True)
+class Site:
+    """Where a job keeps its tables: a shared folder, the database that names them, or both."""
+
+    location: str | None = None
+    database: str | None = None
+
+
+# A new, empty database in the session's shared working folder.
+SCRATCH = Site()
+
 
 @dataclass(frozen=True)
 class Broker:

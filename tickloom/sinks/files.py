@@ -1,16 +1,9 @@
 """Ticks as chunked JSON-lines files that file ingestion can read again."""
 
-from collections.abc import Iterator
-from itertools import batched
-from pathlib import Path
-from uuid import uuid4
-
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from tickloom.functions.messages import tick_json
-from tickloom.storage.folders import SharedPath
+from tickloom.session import appending
 
 EVENTS_PER_CHUNK = 25
 
@@ -23,27 +16,6 @@ def write_tick_files(ticks: DataFrame, folder: str, events_per_chunk: int = EVEN
 
 
 def append_text_files(rows: DataFrame, text: Column, folder: str, rows_per_file: int) -> None:
-    """Add each row's ``text`` and a line end to new files in a folder. A retried task writes no row twice."""
-    texts = rows.select(text.alias("text"))
-    if mounted := SharedPath(rows.sparkSession, folder).make_folder().mounted:
-        _write_to_mount(texts, mounted, rows_per_file)
-    else:
-        texts.write.mode("append").option("maxRecordsPerFile", rows_per_file).text(folder, lineSep="\n")
-
-
-def _write_to_mount(texts: DataFrame, folder: Path, rows_per_file: int) -> None:
-    """On a mounted folder Hadoop adds a checksum file and up to two ``chmod`` processes to every small file.
-
-    So tasks write the files themselves. Each appears whole, and as the rows are sorted, every attempt of a
-    task gives the same names the same content.
-    """
-    run = uuid4().hex
-
-    def write(rows: Iterator[Row]) -> None:
-        task = TaskContext.get()
-        draft = folder / f".{run}-{task.taskAttemptId()}"
-        for number, chunk in enumerate(batched(rows, rows_per_file)):
-            draft.write_bytes("".join(f"{text}\n" for (text,) in chunk).encode())
-            draft.replace(folder / f"ticks-{run}-{task.partitionId()}-{number}.jsonl")
-
-    texts.sortWithinPartitions(F.hash("text"), "text").foreachPartition(write)
+    """Add each row's ``text`` and a line end to new files in a folder. They appear only if the whole job succeeds."""
+    with appending(rows.sparkSession):
+        rows.select(text).write.mode("append").option("maxRecordsPerFile", rows_per_file).text(folder, lineSep="\n")

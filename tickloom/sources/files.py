@@ -1,34 +1,38 @@
 """JSON-lines tick files, read as text so that broken lines and undeclared fields are kept.
 
-The line reader splits large files and unpacks compressed ones, but takes milliseconds to open each. Where all
-are plain ``small_files``, as the producers' chunks are, reading them whole is several times faster.
+Subfolders count, compressed files are unpacked, large ones are split, and a byte-order mark is skipped.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.functions.messages import is_message_line, without_suffix
+from tickloom.functions.times import SECOND
 
 # By default Spark skips files a week older than the newest one, which would lose late uploads.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 100_000
 
 
 def stream_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, small_files: bool = False
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, memory: timedelta | None = None
 ) -> DataFrame:
-    """The non-blank lines of the files that appear in a folder, as a stream of ``(modified_time, line)``."""
-    reader = spark.readStream.options(**KEEP_OLD_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader, folder, small_files)
+    """The non-blank lines of the files that appear in a folder, as a stream of ``(modified_time, line)``.
+
+    Spark remembers the name of every file that it has loaded. ``memory`` bounds that list, for those who accept
+    that a file which is that much older than the newest one when it appears is skipped.
+    """
+    age = {"maxFileAge": f"{memory // SECOND}s"} if memory else KEEP_OLD_FILES
+    return _lines(spark.readStream.options(**age, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH), folder)
 
 
-def read_lines(spark: SparkSession, folder: str, small_files: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of the files now in a folder, as ``(modified_time, line)``."""
-    return _lines(spark.read, folder, small_files)
+    return _lines(spark.read, folder)
 
 
 def body_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -38,12 +42,9 @@ def body_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     return _without_line_ends(files.withColumn("line", explode(lines)).drop("body"))
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str, small_files: bool) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     modified = F.col("_metadata.file_modification_time").alias("modified_time")
-    if small_files:
-        files = reader.format("binaryFile").schema(_WHOLE_FILE).load(folder)
-        return body_lines(files.select(modified, F.col("content").cast("string").alias("body")))
-    lines = reader.text(folder, lineSep="\n").select(modified, F.col("value").alias("line"))
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(modified, F.col("value").alias("line"))
     return _without_line_ends(lines.where(is_message_line(F.col("line"))))
 
 

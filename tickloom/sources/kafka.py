@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import BROKER_RECORD
 from tickloom.settings import Broker
 
+RECORDS_PER_BATCH = 100_000_000
+
 
 def subscription_options(broker: Broker, records_per_batch: int | None = None) -> dict[str, str]:
     """Source options for the broker's topic. A new stream starts at the earliest offsets, a saved one resumes."""
-    options = {**broker.options(), "subscribe": broker.topic, "startingOffsets": "earliest"}
-    if records_per_batch:
-        options["maxOffsetsPerTrigger"] = str(records_per_batch)
-    return options
+    batch = {"maxOffsetsPerTrigger": str(records_per_batch or RECORDS_PER_BATCH)}
+    return {**broker.options(), "subscribe": broker.topic, "startingOffsets": "earliest", **batch}
 
 
 def as_records(received: DataFrame) -> DataFrame:

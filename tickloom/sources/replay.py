@@ -29,8 +29,8 @@ class Replay:
     """Archived rows as a stream that grows by one delivery at a time, in the order of an arrival time.
 
     Rows are cut into deliveries at ``cuts``, or else into ``deliveries`` parts of about equal size.
-    Iterating releases one delivery per step; drain a job on ``stream`` after each. Leaving the ``with``
-    block removes the replay's copy of the rows.
+    Iterating releases one delivery per step; drain a job on ``stream``, or on the folders that match ``pattern``,
+    after each. Leaving the ``with`` block removes the replay's copy of the rows.
     """
 
     def __init__(
@@ -50,7 +50,8 @@ class Replay:
         number = sum(((arrived >= bound).cast("int") for bound in bounds), F.lit(0))
         with default_settings(spark, WRITE_SETTINGS):
             rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(str(self._waiting))
-        self.stream = spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES).parquet(f"{self._released}/*")
+        self.pattern = f"{self._released}/*"
+        self.stream = spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES).parquet(self.pattern)
 
     def __enter__(self) -> "Replay":
         return self

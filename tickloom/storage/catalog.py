@@ -1,68 +1,86 @@
-"""The statements that make a warehouse's folders known to SQL as external tables."""
+"""The statements that make a warehouse's folders known to SQL: an external table per folder, a view per name."""
 
 import re
-from datetime import date
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from tickloom.schemas import no_rows
-from tickloom.storage.days import Days
-from tickloom.storage.tables import Table
 
 _VERSION_PROPERTY = "tickloom.version"
 
 
+def database_location(spark: SparkSession, name: str) -> str:
+    """The folder of a database that the session's catalog knows."""
+    if not spark.catalog.databaseExists(_checked(name)):
+        raise LookupError(f"the catalog has no database {name}; give its location")
+    return unquote(spark.catalog.getDatabase(name).locationUri)
+
+
 class Database:
     """One database of the session's catalog, created if missing."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
-            raise ValueError(f"not a database name: {name!r}")
-        self._spark, self._name = spark, name
+        self._spark, self._name = spark, _checked(name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
-    def name_of(self, table: Table) -> str:
-        """The name under which SQL finds the table."""
-        return f"{self._name}.{table.name}"
+    def qualified(self, name: str) -> str:
+        """The name under which SQL finds a table or view from any database."""
+        return f"{self._name}.{name}"
+
+    def list_folder(self, name: str, columns: str, division: str, folder: str) -> None:
+        """Make a folder known as an external table. ``division`` is the clause for its partitions or buckets."""
+        definition = f"({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {division}"
+        definition += f" LOCATION {_quoted(folder)}"
+        if (listed := self._version_of(name)) != definition:
+            if listed:
+                self.forget(name)
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {definition} {_marked(definition)}")
+
+    def forget(self, name: str) -> None:
+        """Take an external table off the list. Its folder is left as it is."""
+        if self._version_of(name):
+            self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def point(self, name: str, query: str) -> None:
+        """Let a view show a query. Altering it, unlike replacing it, leaves no moment in which it is missing."""
+        if self._version_of(name):
+            self._spark.sql(f"ALTER VIEW {self.qualified(name)} AS {query}")
+        else:
+            self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} {_marked('view')} AS {query}")
+
+    def add_partitions(self, name: str, partitions: Iterable[Mapping[str, str]]) -> None:
+        """List partitions, so that queries see any files that appear in them."""
+        self._spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(map(_clause, partitions))}")
+
+    def empty_partition(self, name: str, partition: Mapping[str, str]) -> None:
+        """Overwrite a partition with no rows, which a dynamic overwrite cannot do."""
+        table = self.qualified(name)
+        nothing = no_rows(self._spark, self._spark.table(table).schema).drop(*partition)
+        self._spark.sql(f"INSERT OVERWRITE {table} {_clause(partition)} SELECT * FROM {{nothing}}", nothing=nothing)
 
-    def version_of(self, table: Table) -> str | None:
-        """The version with which the table was registered, or None if it is not listed."""
-        if not self._spark.catalog.tableExists(self.name_of(table)):
+    def _version_of(self, name: str) -> str | None:
+        if not self._spark.catalog.tableExists(self.qualified(name)):
             return None
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
         if _VERSION_PROPERTY not in properties:
-            raise ValueError(f"{self.name_of(table)} was not made by a warehouse; replacing it could delete its data")
+            raise ValueError(f"{self.qualified(name)} was not made by a warehouse; replacing it could delete its data")
         return properties[_VERSION_PROPERTY]
 
-    def register(self, table: Table, columns: str, folder: str, version: str) -> None:
-        """Point the table's name at a folder. The folder that it pointed at before is left as it is."""
-        name = self.name_of(table)
-        layout = f"PARTITIONED BY ({table.date_column})" if table.dated_by else ""
-        if self.version_of(table):
-            self._spark.sql(f"DROP TABLE {name}")
-        self._spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
-            f"LOCATION {_quoted(folder)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = {_quoted(version)})"
-        )
-
-    def discover_days(self, table: Table) -> None:
-        """List the partitions that the table's folder holds."""
-        self._spark.catalog.recoverPartitions(self.name_of(table))
-
-    def add_days(self, table: Table, days: Days) -> None:
-        """List partitions, so that queries see any files that appear in them."""
-        partitions = " ".join(_partition(table, day) for day in days)
-        self._spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
 
-    def empty_day(self, table: Table, day: date | str) -> None:
-        """Overwrite a partition with no rows, which a dynamic overwrite cannot do."""
-        name = self.name_of(table)
-        nothing = no_rows(self._spark, self._spark.table(name).schema).drop(table.date_column)
-        self._spark.sql(f"INSERT OVERWRITE {name} {_partition(table, day)} SELECT * FROM {{nothing}}", nothing=nothing)
+def _checked(database: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)?", database, re.ASCII):
+        raise ValueError(f"not a database name: {database!r}")
+    return database
+
+
+def _marked(version: str) -> str:
+    return f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = {_quoted(version)})"
 
 
-def _partition(table: Table, day: date | str) -> str:
-    return f"PARTITION ({table.date_column} = {_quoted(day)})"
+def _clause(partition: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in partition.items())})"
 
 
 def _quoted(value: object) -> str:

@@ -4,7 +4,6 @@ They go through the session's Hadoop configuration, so they work wherever Spark
 """
 
 from copy import copy
-from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -26,11 +25,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return self._extended(f"/{name}")
 
-    @property
-    def mounted(self) -> Path | None:
-        """The path for the operating system, if it lies on a mounted file system."""
-        return Path(self._text.removeprefix("file:")) if self._text.startswith("file:") else None
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)

@@ -1,19 +1,36 @@
-"""The tables that jobs keep: name, key and division into days."""
+"""The tables that jobs keep: name, key and division into folders."""
 
 from dataclasses import dataclass
 
+SOURCE_MODES = ("files", "kafka")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With ``dated_by`` it has one partition per UTC day of that timestamp column."""
+    """A stored table.
+
+    Attributes:
+        name: Its name in the database.
+        key: The columns by which a stored row is found.
+        dated_by: The timestamp column whose UTC day, as ``date_column``, divides the table into partitions.
+        date_column: The name of that partition column.
+        split_by: For a table without days, the column whose values divide it.
+        bucketed_by: For a table without partitions, the column by which it is joined without being shuffled.
+        feeds: The streams that may append to it, each with its own progress.
+        derived_from: The tables whose replacement puts it out of date.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     date_column: str = "event_date"
+    split_by: str | None = None
+    bucketed_by: str | None = None
+    feeds: tuple[str, ...] = ("stream",)
+    derived_from: tuple["Table", ...] = ()
 
 
-BRONZE = Table("bronze_ticks_raw", dated_by="ingestion_time", date_column="ingestion_date")
+BRONZE = Table("bronze_ticks_raw", dated_by="ingestion_time", date_column="ingestion_date", feeds=SOURCE_MODES)
 SILVER = Table("silver_ticks_clean", ("event_id",), "event_time")
 KPIS = Table("gold_symbol_kpis", ("window_start", "symbol"), "window_start")
 ANOMALIES = Table("gold_anomalies", ("event_id", "anomaly_type"), "event_time")
@@ -21,14 +38,20 @@ HEALTH = Table("gold_market_health", ("symbol",))
 
 CORE_TABLES = (BRONZE, SILVER, KPIS, ANOMALIES, HEALTH)
 
-QUARANTINE = Table("bronze_ticks_rejected")
-ACCEPTED = Table("bronze_ticks_accepted")
+ID_INDEX = Table("silver_id_index", bucketed_by="id_hash", derived_from=(SILVER,))
+HOUR_STATES = Table("gold_symbol_hours", ("hour_start", "symbol"), "hour_start", derived_from=(SILVER, ANOMALIES))
+
+CHECKED = Table("bronze_ticks_checked", split_by="is_rejected")
+EXPIRED = Table("silver_ticks_expired", ("event_id",), "event_time")
+CORRECTIONS = Table("silver_symbol_corrections", ("event_id", "old_symbol", "new_symbol"), "event_time")
 LATE_ARRIVALS = Table("silver_late_arrivals", ("event_id",), "event_time")
 SET_ASIDE = Table("silver_ticks_set_aside", ("event_id",), "event_time")
 FINAL_KPIS = Table("gold_final_kpis", ("window_start", "symbol"), "window_start")
 OPEN_MINUTES = Table("gold_open_minutes", ("window_start", "symbol"))
+MINUTE_TURNOVER = Table("gold_minute_turnover", ("window_start", "symbol"), "window_start")
 SLIDING_VWAP = Table("gold_sliding_vwap", ("window_start", "symbol"), "window_start")
-SILENT_SPELLS = Table("gold_silent_spells", ("symbol", "last_event_time"))
+ACTIVE_DAYS = Table("gold_active_days", ("day_start", "symbol"), "day_start")
+SILENT_SPELLS = Table("gold_silent_spells", ("symbol", "last_event_time"), "last_event_time")
 SOURCE_MATCHES = Table("audit_source_matches", ("event_id",), "first_kafka_time", "kafka_date")
 DAILY_ID_SKETCHES = Table("audit_daily_id_sketches", ("ingestion_date",))
 SYMBOL_COUNTS = Table("audit_symbol_counts", ("symbol",))

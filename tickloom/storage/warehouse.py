@@ -1,69 +1,84 @@
-"""A database of plain Parquet tables, written so that a stopped job can simply be run again.
+"""A database of plain Parquet tables that stay readable while they are replaced.
 
-Two habits make up for Parquet's lack of transactions:
+* A table alternates between two folders. Its name is a view, which is switched once the new folder is complete
+  and listed. So readers see all of the old rows or all of the new, and a failed rebuild changes nothing.
+* Streams append beside those folders, each through the log of Spark's file sink. The view adds the batches that
+  came after the last replacement, so several streams can feed one table, and it can be compacted under them.
 
-* A table is replaced blue/green. It alternates between two folders, and the catalog switches only once
-  the new one is complete, so a failed rebuild leaves the old table in service.
-* Days are replaced from a staged copy. If a job stops while it overwrites them, the next job that writes
-  the table finishes the overwrite from that copy.
-
-Each table must have one writer at a time.
+``storage.updates`` changes tables in place. Besides its streams, a table must have one writer at a time.
 """
 
 import json
-import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tickloom.scaling.lookup import Lookup
+from tickloom.schemas import no_rows
 from tickloom.session import WRITE_SETTINGS, default_settings
-from tickloom.storage.catalog import Database
-from tickloom.storage.days import Days, by_hour, day_writer, days_in, on_days, with_date, writes_few_files
-from tickloom.storage.folders import OwnFolder, SharedPath
+from tickloom.settings import DEFAULT_DATABASE, SCRATCH, Site
+from tickloom.storage.catalog import Database, database_location
+from tickloom.storage.folders import SharedPath
+from tickloom.storage.partitions import Hours, Layout, in_hours
 from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.tables import CORE_TABLES, Table
 
+Check = Callable[[DataFrame], None]
+
 _SIDES = ("blue", "green")
 _COMPLETE = "_complete.json"
-_PENDING = "_pending.json"
-_PUBLISHED = "_published.json"
 _STREAM_LOG = "_spark_metadata"
+_BATCH = "batch_millis"
 
 
 class _Build(NamedTuple):
-    """The note that marks a table folder as complete."""
+    """The note that marks a table folder as complete, with the stream batches and the builds that it stands for."""
 
     number: int
     columns: str
+    hourly: bool
+    buckets: int
+    absorbed: dict[str, int]
+    basis: list[int | None]
 
 
 class Warehouse:
-    """The tables of one database under one shared location; both are created if missing."""
+    """The tables of one database under one shared location; both are created if missing.
+
+    Without a location, the session's catalog must know the database.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "market"):
+    def __init__(self, spark: SparkSession, location: str | None, database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.database = database
-        self.location = SharedPath(spark, location)
-        self._catalog = Database(spark, database, str(self.location))
-        self._listed: dict[str, _Build] = {}
+        self.location = SharedPath(spark, location or database_location(spark, database))
+        self.catalog = Database(spark, database, str(self.location))
+        self._listed: dict[str, tuple[_Build, tuple[str, ...]]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty database in the session's shared working folder."""
+    def at(cls, spark: SparkSession, site: Site = SCRATCH) -> "Warehouse":
+        """The warehouse of a site. One without a location or a known database is new, in the shared working folder."""
+        if site.location or site.database and spark.catalog.databaseExists(site.database):
+            return cls(spark, site.location, site.database or DEFAULT_DATABASE)
         folder = scratch_folder(spark, "ticks")
-        return cls(spark, str(folder), folder.name)
+        return cls(spark, str(folder), site.database or folder.name)
 
     def name_of(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return self._catalog.name_of(table)
+        return self.catalog.qualified(table.name)
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream saves its progress and state."""
         return f"{self.location}/_progress/{stream_name}"
 
+    def feed_progress(self, table: Table, feed: str) -> str:
+        """The ``progress_folder`` of one of the streams that append to a table."""
+        return self.progress_folder(_part_name(table, feed))
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been built, by any session. If so, this session's catalog lists it afterwards."""
         build = self._live_build(table)
@@ -71,179 +86,184 @@ class Warehouse:
             self._register(table, build)
         return build is not None
 
+    def is_current(self, table: Table) -> bool:
+        """Whether the table exists, and none that it is derived from has been replaced since it was."""
+        return self.exists(table) and self._live_build(table).basis == self._basis(table)
+
     def use(self, tables: Iterable[Table] = CORE_TABLES) -> None:
-        """Make this the session's current database, with its built tables known to SQL even without a metastore."""
-        for table in tables:
-            self.exists(table)
+        """Make this the session's current database, with its tables as they are now, even without a metastore."""
+        for table in filter(self.exists, tables):
+            for part in (self._live_build(table).number, *self._feeds(table)):
+                self.spark.catalog.refreshTable(self.catalog.qualified(_part_name(table, part)))
         self.spark.sql(f"USE {self.database}")
 
+    def storage_of(self, table: Table) -> tuple[str, SharedPath, Layout]:
+        """What lies behind the table's view: the name of the external table, its folder and its layout."""
+        build = self._build(table)
+        return _part_name(table, build.number), self._folder(table, build), Layout(table, build.hourly)
+
     def table(self, table: Table) -> DataFrame:
-        """The table as it is stored now, with its date column."""
-        if not self.exists(table):
-            raise LookupError(f"{self.name_of(table)} has not been built")
-        self.spark.catalog.refreshTable(self.name_of(table))
-        return self.spark.table(self.name_of(table))
+        """The table as it is stored now, with its partition columns."""
+        return self._stored(table)
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The rows that were written to the table; only the files of ``days`` are read if those are given."""
-        rows = self.table(table)
-        if days is not None:
-            rows = rows.where(on_days(table, days))
-        return rows.drop(table.date_column) if table.dated_by else rows
+    def table_with_files(self, table: Table, until: Mapping[str, int] | None = None) -> DataFrame:
+        """The ``table`` with each row's ``file``, and without stream batches after the ``stream_marks`` in ``until``."""
+        return self._stored(table, F.col("_metadata").alias("file"), until=until)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The rows that a stream appends to the table, as a stream."""
-        if not self.is_streamed(table):
-            raise LookupError(f"no stream appends to {self.name_of(table)}")
-        # The catalog keeps no columns for a stream's folder that already held files when it was registered.
-        build = self._live_build(table)
-        rows = self.spark.readStream.schema(build.columns).parquet(str(self._folder(table, build)))
-        return rows.drop(table.date_column)
+    def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
+        """The rows that were written to the table. Given ``hours``: their rows, from only their partitions."""
+        rows, layout = self.table(table), Layout(table, self._live_build(table).hourly)
+        if hours is not None:
+            rows = rows.where(layout.holding(hours) & in_hours(table, hours))
+        return rows.drop(*layout.time_columns)
 
     def replace(
-        self, table: Table, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, arranged: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        check: Check | None = None,
+        *,
+        hourly: bool = False,
+        arranged: bool = False,
+        until: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content, whatever its columns were, and return the stored rows.
 
-        ``check`` sees the written rows before they take over and may raise to keep the old table.
-        ``arranged`` rows are written in the partitions that they come in.
+        ``check`` sees the written rows before they take over and may raise to keep the old table. A table that will
+        be changed in place should have ``hourly`` partitions. ``arranged`` rows are written as they are partitioned.
+        Stream batches after the marks in ``until`` stay part of the table.
         """
-        self.recover(table)
-        live = self._live_build(table)
-        dated = with_date(table, rows)
-        build = _Build(live.number + 1 if live else 0, dated.schema.toNullable().toDDL())
+        live, layout = self._live_build(table), Layout(table, hourly)
+        dated = layout.with_time_columns(rows if arranged else layout.gathered(rows))
+        build = _Build(
+            number=live.number + 1 if live else 0,
+            columns=dated.schema.toNullable().toDDL(),
+            hourly=hourly,
+            buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            absorbed=dict(self.stream_marks(table) if until is None else until),
+            basis=self._basis(table),
+        )
         folder = self._folder(table, build)
-        writer = day_writer(table, dated if arranged or writes_few_files(self.spark) else by_hour(table, dated))
-        with default_settings(self.spark, WRITE_SETTINGS):
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(folder))
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            if table.bucketed_by:
+                dated.write.insertInto(self._list_folder(table, build), overwrite=True)
+            else:
+                writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                writer.partitionBy(layout.columns).parquet(str(folder))
         if check:
             check(self.spark.read.schema(build.columns).parquet(str(folder)))
-        self._take_over(table, build)
+        (folder / _COMPLETE).create_text(json.dumps(build._asdict()))
         return self.read(table)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
-        """Make those of ``rows`` that fall on ``days`` the whole content of these days, even if there are none.
-
-        ``rows`` may be derived from the table itself. The files of other days are not touched.
-        """
-        self.recover(table)
-        self._overwrite(table, self._prepared(table, rows, days), days)
-
-    def change(self, table: Table, added: DataFrame, dropped: DataFrame, days: Days) -> None:
-        """Take out the stored rows that have the key and day of a row in ``dropped``, and put in ``added``.
-
-        Only days that lose a row are rewritten; all others are appended to. ``added`` must fall on ``days``.
-        It is read more than once while the table changes, so materialize it first.
-        """
-        if not self.exists(table):
-            self.replace(table, added)
-            return
-        self.recover(table)
-        leaving = Lookup(dropped.select(*dict.fromkeys([*table.key, table.dated_by])), days=days_in(table))
-        self._swap(table, added, leaving)
-        self._append(table, added, set(days) - set(leaving.measures["days"]))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, or overwrite the stored ones of the same key and day. ``rows`` are computed only once."""
-        if not self.exists(table):
-            self.replace(table, rows)
-            return
-        self.recover(table)
-        arriving = Lookup(rows, days=days_in(table))
-        self._swap(table, arriving.rows, arriving)
-
-    def append_unseen(self, table: Table, rows: DataFrame, days: Days) -> None:
-        """Append the rows, all of ``days``, whose key is not yet stored under their day; stored rows never change."""
+    def stream_into(self, table: Table, rows: DataFrame, feed: str = Table.feeds[0]) -> DataStreamWriter:
+        """A writer that appends a stream to the table exactly once, as one of the table's feeds."""
         if not self.exists(table):
-            self.replace(table, rows)
-            return
-        self._append(table, rows.join(self.read(table, days), list(table.key), "left_anti"), days)
+            self.replace(table, no_rows(self.spark, rows.schema), arranged=True)
+        if self._build(table).hourly:
+            raise ValueError(f"{self.name_of(table)} is changed in place, which would miss a stream's rows")
+        for each in table.feeds:
+            (self._feed_folder(table, each) / _STREAM_LOG).make_folder()
+        self.exists(table)
+        # In a stream the current time is that of the batch, which stays the same when the batch is repeated.
+        layout, batch = Layout(table), F.unix_millis(F.current_timestamp())
+        writer = layout.with_time_columns(rows).withColumn(_BATCH, batch).writeStream.format("parquet")
+        return writer.partitionBy(*layout.columns, _BATCH).options(
+            path=str(self._feed_folder(table, feed)), checkpointLocation=self.feed_progress(table, feed)
+        )
 
-    def stream_into(self, table: Table, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream to the table exactly once, through the log of Spark's file sink."""
-        dated = with_date(table, rows)
-        build = self._live_build(table)
-        if build is None:
-            build = _Build(0, dated.schema.toNullable().toDDL())
-            (self._folder(table, build) / _STREAM_LOG).make_folder()
-            self._take_over(table, build)
-        if not self.is_streamed(table):
-            raise ValueError(f"{self.name_of(table)} was written by a batch job; a stream would hide its rows")
-        writer = dated.writeStream.format("parquet").option("path", str(self._folder(table, build)))
-        writer = writer.partitionBy(table.date_column) if table.dated_by else writer
-        return writer.option("checkpointLocation", self.progress_folder(table.name))
+    def read_stream(self, table: Table) -> DataFrame:
+        """The rows that streams append to the table, as a stream. Compacting the table does not repeat them."""
+        if not self._feeds(table):
+            raise LookupError(f"no stream appends to {self.name_of(table)}")
+        reader = self.spark.readStream.schema(_feed_columns(self._build(table)))
+        feeds = (reader.parquet(str(self._feed_folder(table, feed))) for feed in table.feeds)
+        return reduce(DataFrame.union, feeds).drop(table.date_column, _BATCH)
+
+    def stream_marks(self, table: Table) -> dict[str, int]:
+        """For each stream that has appended rows to the table, the time of its newest batch."""
+        if not self._feeds(table):
+            return {}
+        build = self._build(table)
+        newest = {feed: rows.agg(F.max(_BATCH)).first()[0] for feed, rows in self._streamed_since(table, build).items()}
+        return build.absorbed | {feed: mark for feed, mark in newest.items() if mark}
 
     def is_streamed(self, table: Table) -> bool:
-        """Whether a stream owns the table, in which case the stream's log decides which files count."""
-        return self.exists(table) and (self._folder(table, self._live_build(table)) / _STREAM_LOG).exists()
-
-    def recover(self, table: Table) -> None:
-        """Finish an overwrite of days that a stopped job left half done. Writers call this before they read."""
-        home = self.location / table.name
-        for name in home.names():
-            if name.startswith("_staged") and (home / name / _PENDING).exists() and self.exists(table):
-                self._publish(table, home / name)
-
-    def _swap(self, table: Table, added: DataFrame, leaving: Lookup) -> None:
-        """Rewrite the days of ``leaving``. If its keys can be broadcast, the rows that stay are not shuffled."""
-        if days := leaving.measures["days"]:
-            kept = leaving.not_matching(self.table(table).where(on_days(table, days)), table.key)
-            self._overwrite(table, kept.unionByName(self._prepared(table, added, days)), days)
-
-    def _overwrite(self, table: Table, dated: DataFrame, days: Days) -> None:
-        staging = OwnFolder(self.location / table.name, "_staged")
-        with default_settings(self.spark, WRITE_SETTINGS):
-            day_writer(table, dated).mode("append").parquet(str(staging))
-        (staging.path / _PENDING).create_text(json.dumps([str(day) for day in days]))
-        self._publish(table, staging.path)
-        staging.remove()
-
-    def _publish(self, table: Table, staging: SharedPath) -> None:
-        staged = self.spark.read.schema(self._live_build(table).columns).parquet(str(staging))
-        with default_settings(self.spark, WRITE_SETTINGS):
-            staged.write.insertInto(self.name_of(table), overwrite=True)
-        filled = staging.names()
-        for day in json.loads((staging / _PENDING).read_text()):
-            if f"{table.date_column}={day}" not in filled:
-                self._catalog.empty_day(table, day)
-        (staging / _PENDING).rename(staging / _PUBLISHED)
-
-    def _append(self, table: Table, rows: DataFrame, days: Days) -> None:
-        if not days:
-            return
-        # Announced first, so that a retry sees whatever files a stopped append left in a new day.
-        self._catalog.add_days(table, days)
-        # Hadoop commits all task output that it finds under its attempt number, even that of a job that died.
-        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        with default_settings(rows.sparkSession, WRITE_SETTINGS | own_attempt):
-            self._prepared(table, rows, days).write.insertInto(self.name_of(table))
-
-    def _prepared(self, table: Table, rows: DataFrame, days: Days) -> DataFrame:
-        """The rows of ``days`` in the stored table's columns, partitioned for writing."""
-        if self.is_streamed(table):
-            raise ValueError(f"{self.name_of(table)} belongs to a stream, whose log would hide the change")
-        return by_hour(table, with_date(table, rows).select(*self.table(table).columns).where(on_days(table, days)))
+        """Whether streams have appended rows since the table was last replaced."""
+        return self.stream_marks(table) != self._build(table).absorbed
+
+    def _stored(self, table: Table, *more: Column, until: Mapping[str, int] | None = None) -> DataFrame:
+        build = self._build(table)
+        name = self.catalog.qualified(_part_name(table, build.number))
+        self.spark.catalog.refreshTable(name)
+        parts = [self.spark.table(name)]
+        for feed, rows in self._streamed_since(table, build).items():
+            parts.append(rows if until is None else rows.where(F.col(_BATCH) <= until.get(feed, 0)))
+        return reduce(DataFrame.union, (part.select(*parts[0].columns, *more) for part in parts))
+
+    def _streamed_since(self, table: Table, build: _Build) -> dict[str, DataFrame]:
+        reader = self.spark.read.schema(_feed_columns(build))
+        feeds = {feed: reader.parquet(str(self._feed_folder(table, feed))) for feed in self._feeds(table)}
+        return {feed: rows.where(_not_absorbed(build, feed)) for feed, rows in feeds.items()}
 
     def _folder(self, table: Table, build: _Build) -> SharedPath:
         return self.location / f"{table.name}/{_SIDES[build.number % 2]}"
 
+    def _feed_folder(self, table: Table, feed: str) -> SharedPath:
+        return self.location / f"{table.name}/from_{feed}"
+
+    def _feeds(self, table: Table) -> tuple[str, ...]:
+        return table.feeds if (self._feed_folder(table, table.feeds[-1]) / _STREAM_LOG).exists() else ()
+
     def _live_build(self, table: Table) -> _Build | None:
         notes = (self.location / f"{table.name}/{side}/{_COMPLETE}" for side in _SIDES)
         return max((_Build(**json.loads(note.read_text())) for note in notes if note.exists()), default=None)
 
-    def _take_over(self, table: Table, build: _Build) -> None:
-        (self._folder(table, build) / _COMPLETE).create_text(json.dumps(build._asdict()))
-        self._register(table, build)
+    def _build(self, table: Table) -> _Build:
+        if not self.exists(table):
+            raise LookupError(f"{self.name_of(table)} has not been built")
+        return self._listed[table.name][0]
+
+    def _basis(self, table: Table) -> list[int | None]:
+        return [build and build.number for build in map(self._live_build, table.derived_from)]
+
+    def _list_folder(self, table: Table, build: _Build) -> str:
+        name, division = _part_name(table, build.number), _partitioned(Layout(table, build.hourly).columns)
+        if table.bucketed_by:
+            division = f"CLUSTERED BY ({table.bucketed_by}) INTO {build.buckets} BUCKETS"
+        self.catalog.list_folder(name, build.columns, division, str(self._folder(table, build)))
+        return self.catalog.qualified(name)
 
     def _register(self, table: Table, build: _Build) -> None:
-        """Make the catalog list this build and all its days."""
-        if self._listed.get(table.name) == build:
+        """List this build with all its partitions, and only then let the table's name show it."""
+        feeds, partition_columns = self._feeds(table), Layout(table).columns
+        if self._listed.get(table.name) == (build, feeds):
             return
-        folder = self._folder(table, build)
-        version = f"{build.number} in {folder}"
-        if self._catalog.version_of(table) != version:
-            self._catalog.register(table, build.columns, str(folder), version)
-        # A stream's log, and not the catalog, knows the files of its table.
-        if table.dated_by and not (folder / _STREAM_LOG).exists():
-            self._catalog.discover_days(table)
-        self._listed[table.name] = build
+        sources = [self._list_folder(table, build)]
+        if partition_columns:
+            self.spark.catalog.recoverPartitions(sources[0])
+        for feed in feeds:
+            name, division = _part_name(table, feed), _partitioned([*partition_columns, _BATCH])
+            self.catalog.list_folder(name, _feed_columns(build), division, str(self._feed_folder(table, feed)))
+            sources.append(f"{self.catalog.qualified(name)} WHERE {_not_absorbed(build, feed)}")
+        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(build.columns).names)
+        self.catalog.point(table.name, " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources))
+        if build.number >= len(_SIDES):
+            self.catalog.forget(_part_name(table, build.number - len(_SIDES)))
+        self._listed[table.name] = build, feeds
+
+
+def _part_name(table: Table, part: int | str) -> str:
+    """Each build is listed under a new name, so that no session takes it for one whose files it has cached."""
+    return f"{table.name}__{part}"
+
+
+def _partitioned(columns: list[str]) -> str:
+    return f"PARTITIONED BY ({', '.join(columns)})" if columns else ""
+
+
+def _feed_columns(build: _Build) -> str:
+    return f"{build.columns}, {_BATCH} bigint"
+
+
+def _not_absorbed(build: _Build, feed: str) -> str:
+    return f"{_BATCH} > {build.absorbed.get(feed, 0)}"

@@ -1,6 +1,6 @@
-"""Landing messages in the bronze table, each exactly once."""
+"""Landing messages in the bronze table, each exactly once. Both sources may feed it, each with its own progress."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,12 @@ def file_ingestion(
     folder: str,
     clock: datetime | None = None,
     files_per_batch: int | None = None,
-    small_files: bool = False,
+    file_memory: timedelta | None = None,
 ) -> DataStreamWriter:
     """Append the lines of each new file in ``folder``, which is created if missing. Loaded files stay there."""
     SharedPath(warehouse.spark, folder).make_folder()
-    lines = stream_lines(warehouse.spark, folder, files_per_batch, small_files)
-    return warehouse.stream_into(BRONZE, bronze_from_lines(lines, instant(clock)))
+    lines = stream_lines(warehouse.spark, folder, files_per_batch, file_memory)
+    return warehouse.stream_into(BRONZE, bronze_from_lines(lines, instant(clock)), "files")
 
 
 def record_ingestion(
@@ -36,4 +36,4 @@ def record_ingestion(
     tick would look delayed by the age of the archive.
     """
     loaded = F.col("kafka_timestamp") if use_broker_time else instant(clock)
-    return warehouse.stream_into(BRONZE, bronze_from_records(records, loaded))
+    return warehouse.stream_into(BRONZE, bronze_from_records(records, loaded), "kafka")

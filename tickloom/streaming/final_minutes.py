@@ -16,7 +16,8 @@ from tickloom.functions.times import MINUTE, micros, shift, window_start
 from tickloom.operators.kpis import WINDOW_KEY, kpi_columns, merged_totals, window_totals
 from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import Running, with_running
-from tickloom.storage.days import days_in
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_in
 from tickloom.storage.scratch import materialize_and_measure
 from tickloom.storage.tables import FINAL_KPIS, OPEN_MINUTES, SET_ASIDE
 from tickloom.storage.warehouse import Warehouse
@@ -49,15 +50,15 @@ def _close_minutes(warehouse: Warehouse, batch: DataFrame, number: int, allowanc
     ticks = batch.withColumn("window_start", window_start("event_time", MINUTE))
     too_late, front = _advance(ticks, front, allowance)
     set_aside = too_late.matching(ticks, _LOADED_MINUTE).drop("window_start")
-    warehouse.append_unseen(SET_ASIDE, set_aside, too_late.measures["days"])
+    updates.append_unseen(warehouse, SET_ASIDE, set_aside, too_late.measures["hours"])
 
     totals = window_totals(too_late.not_matching(ticks, _LOADED_MINUTE))
     if still_open is not None:
         totals = totals.unionByName(still_open.drop("batch", "front")).groupBy(*WINDOW_KEY).agg(*merged_totals())
-    totals, measured = materialize_and_measure(totals, days=days_in(FINAL_KPIS))
+    totals, measured = materialize_and_measure(totals, hours=hours_in(FINAL_KPIS))
     minutes = totals.withColumns({"front": _as_long(front), "batch": _as_long(number)})
     final = minutes.where(_is_closed(allowance)).select(*kpi_columns(shift("window_start", MINUTE)))
-    warehouse.append_unseen(FINAL_KPIS, final, measured["days"])
+    updates.append_unseen(warehouse, FINAL_KPIS, final, measured["hours"])
     warehouse.replace(OPEN_MINUTES, minutes.where(~_is_closed(allowance)))
 
 
@@ -70,7 +71,7 @@ def _advance(ticks: DataFrame, front: int | None, allowance: timedelta) -> tuple
     )
     # Within a load only the same or earlier minutes come first, and those cannot close this one.
     fronts = with_running(loads, [], _LOADED_MINUTE, {"front": Running(F.max, F.col("reached"))})
-    return Lookup(fronts.where(_is_closed(allowance)), days=days_in(FINAL_KPIS)), measured["front"]
+    return Lookup(fronts.where(_is_closed(allowance)), hours=hours_in(FINAL_KPIS)), measured["front"]
 
 
 def _is_closed(allowance: timedelta) -> Column:

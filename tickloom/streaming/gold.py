@@ -13,21 +13,40 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.times import interval
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.health import health_at, symbol_states
-from tickloom.operators.kpis import sliding_vwap, symbol_kpis
+from tickloom.operators.kpis import covering_windows, minute_turnover, sliding_figures, symbol_kpis
+from tickloom.scaling.lookup import Lookup
 from tickloom.settings import DEFAULT_THRESHOLDS, Thresholds
-from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, SLIDING_VWAP, Table
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_in
+from tickloom.storage.tables import ANOMALIES, HEALTH, KPIS, MINUTE_TURNOVER, SLIDING_VWAP
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
 
 
 def live_kpis(warehouse: Warehouse, ticks: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
     """Upsert the minutes that each batch changes into the KPI table."""
-    return _upserts(warehouse, KPIS, symbol_kpis(_within(ticks, horizon)))
+
+    def store(changed: DataFrame, _: int) -> None:
+        updates.upsert(warehouse, KPIS, changed)
+
+    return per_batch(symbol_kpis(_within(ticks, horizon)), warehouse, KPIS.name, "update", store)
 
 
 def live_sliding_vwap(warehouse: Warehouse, ticks: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
-    """Upsert the five-minute windows, one starting every minute, that each batch changes."""
-    return _upserts(warehouse, SLIDING_VWAP, sliding_vwap(_within(ticks, horizon)))
+    """Upsert the five-minute windows, one starting every minute, that each batch changes.
+
+    A tick is counted once, in its minute. The windows over a changed minute are then summed from stored minutes.
+    """
+
+    def store(changed: DataFrame, _: int) -> None:
+        minutes = Lookup(changed, hours=hours_in(MINUTE_TURNOVER))
+        updates.upsert(warehouse, MINUTE_TURNOVER, minutes.rows)
+        around = {hour + step for hour in minutes.measures["hours"] for step in (-1, 0, 1)}
+        due = Lookup(covering_windows(minutes.rows).select(*SLIDING_VWAP.key).distinct())
+        parts = due.matching(covering_windows(warehouse.read(MINUTE_TURNOVER, around)), SLIDING_VWAP.key)
+        updates.upsert(warehouse, SLIDING_VWAP, sliding_figures(parts))
+
+    return per_batch(minute_turnover(_within(ticks, horizon)), warehouse, SLIDING_VWAP.name, "update", store)
 
 
 def live_anomalies(
@@ -50,10 +69,3 @@ def live_health(
 
 def _within(ticks: DataFrame, horizon: timedelta | None) -> DataFrame:
     return ticks if horizon is None else ticks.withWatermark("event_time", interval(horizon))
-
-
-def _upserts(warehouse: Warehouse, table: Table, figures: DataFrame) -> DataStreamWriter:
-    def store(changed: DataFrame, _: int) -> None:
-        warehouse.upsert(table, changed)
-
-    return per_batch(figures, warehouse, table.name, "update", store)

@@ -2,31 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import DAY, utc_date, window_start
 from tickloom.operators.feed_audits import match_sources
-from tickloom.operators.health import active_spells, silent_spells
-from tickloom.storage.days import days_in
-from tickloom.storage.scratch import materialize_and_measure
-from tickloom.storage.tables import SILENT_SPELLS, SOURCE_MATCHES
+from tickloom.operators.silences import active_days, active_windows, silent_spells, windows_of, with_next_day
+from tickloom.scaling.lookup import Lookup
+from tickloom.storage import updates
+from tickloom.storage.partitions import hours_in, whole_days
+from tickloom.storage.scratch import materialize, materialize_and_measure
+from tickloom.storage.tables import ACTIVE_DAYS, SILENT_SPELLS, SOURCE_MATCHES
 from tickloom.storage.warehouse import Warehouse
 from tickloom.streaming.runner import per_batch
 
 
 def live_silences(warehouse: Warehouse, ticks: DataFrame, clock: datetime | None = None) -> DataStreamWriter:
-    """Keep the table of silent spells current.
+    """Keep the table of silent spells current, as late ticks shorten, split or withdraw them.
 
-    The state is one row per stretch of activity. A late tick extends, adds or joins stretches, which
-    shortens, splits or withdraws the silences between them.
+    The state is a symbol's first and last tick per five minutes, and a batch emits only what it changes. Spells are
+    worked out again for the symbol's days beside those changes, and only spells that differ are written.
     """
 
-    def store(active: DataFrame, _: int) -> None:
-        warehouse.replace(SILENT_SPELLS, silent_spells(active, clock))
+    def store(changed: DataFrame, _: int) -> None:
+        windows = Lookup(changed, hours=hours_in(ACTIVE_DAYS))
+        _store_activity(warehouse, windows)
+        _store_spells(warehouse, _days_to_review(warehouse.read(ACTIVE_DAYS), windows.rows), clock)
 
-    return per_batch(active_spells(ticks), warehouse, SILENT_SPELLS.name, "complete", store)
+    return per_batch(active_windows(ticks), warehouse, SILENT_SPELLS.name, "update", store)
 
 
 def live_source_matches(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> DataStreamWriter:
@@ -38,20 +42,50 @@ def live_source_matches(warehouse: Warehouse, records: DataFrame, files: DataFra
     return per_batch(match_sources(records, files), warehouse, SOURCE_MATCHES.name, "update", store)
 
 
+def _store_activity(warehouse: Warehouse, changed: Lookup) -> None:
+    windows = changed.rows
+    if warehouse.exists(ACTIVE_DAYS):
+        stored = updates.recovered(warehouse, ACTIVE_DAYS, changed.measures["hours"])
+        windows = windows.unionByName(windows_of(changed.matching(stored, ACTIVE_DAYS.key)))
+    updates.upsert(warehouse, ACTIVE_DAYS, active_days(windows))
+
+
+def _days_to_review(days: DataFrame, changed: DataFrame) -> Lookup:
+    """Each symbol's changed days, the days whose last spell ends in those, and its last day, which the clock affects."""
+    key = list(ACTIVE_DAYS.key)
+    marked = days.join(changed.select(*key, F.lit(True).alias("changed")).distinct(), key, "left")
+    next_changed = F.lead("changed", default=True).over(Window.partitionBy("symbol").orderBy("day_start"))
+    due = with_next_day(marked).withColumn("due", F.col("changed") | next_changed).where("due")
+    return Lookup(due.select(*key, "next_day_opens"), hours=hours_in(ACTIVE_DAYS))
+
+
+def _store_spells(warehouse: Warehouse, days: Lookup, clock: datetime | None) -> None:
+    activity = days.join(warehouse.read(ACTIVE_DAYS, days.measures["hours"]), ACTIVE_DAYS.key)
+    spells = materialize(silent_spells(activity, clock))
+    if not warehouse.exists(SILENT_SPELLS):
+        warehouse.replace(SILENT_SPELLS, spells, hourly=True)
+        return
+    of_those_days = updates.recovered(warehouse, SILENT_SPELLS, whole_days(days.measures["hours"]))
+    keyed = of_those_days.withColumn("day_start", window_start("last_event_time", DAY))
+    stored = days.matching(keyed, ACTIVE_DAYS.key).select(*spells.columns)
+    new, measured = materialize_and_measure(spells.subtract(stored), hours=hours_in(SILENT_SPELLS))
+    updates.change(warehouse, SILENT_SPELLS, new, stored.subtract(spells), measured["hours"])
+
+
 def _store_matches(warehouse: Warehouse, sighted: DataFrame) -> None:
-    """Append new matches. A day is rewritten only if an earlier copy has changed one of its rows."""
-    # An earlier copy moves a match to an earlier day, so its old row lies on a day between its copies.
+    """Append new matches. An hour is rewritten only if an earlier copy has changed one of its rows."""
+    # An earlier copy moves a match to an earlier time, so its old row lies on a day between its copies.
     first, last = F.min(utc_date("first_kafka_time")), F.max(utc_date("last_kafka_time"))
     sighted, reach = materialize_and_measure(sighted, first=first.cast("string"), last=last.cast("string"))
     matches = sighted.drop("last_kafka_time")
     if not warehouse.exists(SOURCE_MATCHES):
-        warehouse.replace(SOURCE_MATCHES, matches)
+        warehouse.replace(SOURCE_MATCHES, matches, hourly=True)
         return
 
-    warehouse.recover(SOURCE_MATCHES)
+    updates.recovered(warehouse, SOURCE_MATCHES)
     in_reach = F.col(SOURCE_MATCHES.date_column).between(reach["first"], reach["last"])
     stored = warehouse.table(SOURCE_MATCHES).where(in_reach).select("event_id", F.struct(*matches.columns).alias("old"))
     differing = matches.join(stored, "event_id", "left").where(~F.col("old").eqNullSafe(F.struct(*matches.columns)))
-    changes, measured = materialize_and_measure(differing, days=days_in(SOURCE_MATCHES))
+    changes, measured = materialize_and_measure(differing, hours=hours_in(SOURCE_MATCHES))
     outdated = changes.where(F.isnotnull("old")).select("old.*")
-    warehouse.change(SOURCE_MATCHES, changes.drop("old"), outdated, measured["days"])
+    updates.change(warehouse, SOURCE_MATCHES, changes.drop("old"), outdated, measured["hours"])

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.session import WRITE_SETTINGS, default_settings, is_single_machine, task_slots
+from tickloom.session import WRITE_SETTINGS, default_settings, task_slots
 from tickloom.storage.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def drain(spark: SparkSession, *jobs: DataStreamWriter) -> None:
@@ -48,23 +47,17 @@ def per_batch(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {
+    return {
         **WRITE_SETTINGS,
         # No tick is ever too late, so state is never dropped and has to live on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows of the state costs a read before every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Without this, session windows shuffle a symbol's raw ticks to one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Every shuffle partition keeps a state store of its own, however little it holds.
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
         # Without this, a batch of small files spends one task per file just on listing.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
         # By default a task takes at most 32 files, however small, and so lands a small file of its own.
         "spark.sql.files.openCostInBytes": "128k",
     }
-    if is_single_machine(spark):
-        # Every shuffle partition keeps a state store of its own, however little it holds.
-        settings["spark.sql.shuffle.partitions"] = str(task_slots(spark))
-        # On a local disk the default manager starts several processes for each file that it saves.
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    return settings
