@@ -12,7 +12,7 @@ from tickloom.llm.line_templates import drop_template_lines
 from tickloom.llm.sharding import assign_shards, shard_names
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.site_templates import extract_main_text
-from tickloom.llm.tokens import decode_tokens, encode_texts
+from tickloom.llm.tokens import encode_and_verify
 from tickloom.llm.urls import ALLOW, BLOCK, judge_urls
 from tickloom.llm.vocabulary import Vocabulary
 from tickloom.sources.archive import archive_path
@@ -95,6 +95,4 @@ def document_tokens(spark: SparkSession, corpus: str, model_path: str | None = N
 
 def checked_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trips``, which also holds for a null text."""
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    round_trips = F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trips")
-    return decoded.select("doc_id", "token_ids", "n_tokens", round_trips)
+    return encode_and_verify(docs, vocabulary).select("doc_id", "token_ids", "n_tokens", "round_trips")

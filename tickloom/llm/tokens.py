@@ -6,6 +6,8 @@ in the stretch and relaxed in that order, for all stretches at once. An edge is
 leaves its piece beside the one that ends at its start, so the path is the very encoding that the model defines.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,8 +29,27 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     that character is spelled in bytes, so that decoding gives every text back.
     """
     ids = per_slab(lambda: Encoder(vocabulary).encode, "array<int>", F.col(text).cast("binary"))
-    encoded = with_fields(docs, F.struct(ids.alias("token_ids")))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+    return _counted(with_fields(docs, F.struct(ids.alias("token_ids"))))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """As ``encode_texts``, and add ``round_trips``: whether decoding gives the text back, as it does for null.
+
+    Both directions run in one Python worker, which takes half the memory of chaining the two operators.
+    """
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            same = pc.equal(decoder.decode(ids).cast(texts.type), texts).fill_null(True)
+            return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trips"])
+
+        return encode
+
+    result = per_slab(prepare, "token_ids array<int>, round_trips boolean", F.col(text).cast("binary"))
+    return _counted(with_fields(docs, result))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -132,6 +153,10 @@ class Decoder:
         return pa.array(texts, pa.string(), mask=sequences.is_null().to_numpy(zero_copy_only=False))
 
 
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+
+
 def _byte_pairs(values: np.ndarray) -> np.ndarray:
     """Each byte and the next as one number."""
     return values[:-1].astype(np.uint16) << 8 | values[1:]
