@@ -146,6 +146,7 @@ def test_price_impact_is_read_from_the_last_quote_within_five_minutes_on_any_exc
     def quote(seconds, mid, **fields):
         return tick(seconds, bid=mid - 2, ask=mid + 2, price=mid, exchange="Y") | fields
 
-    buy, sale = quote(0, 100.0, price=102.0, exchange="X", volume=3), quote(900, 50.0, price=49.0, exchange="X", volume=1)
+    buy = quote(0, 100.0, price=102.0, exchange="X", volume=3)
+    sale = quote(900, 50.0, price=49.0, exchange="X", volume=1)
     (row,) = rows_of(trading_costs(frame(spark, [buy, quote(300, 101.0), quote(300.000001, 500.0), sale])))
     assert list(row.values())[2:] == ["X", 2, 4, pytest.approx(0.04), pytest.approx(0.015), pytest.approx(0.025)]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import NOON, plan_of
+from tests.building import NOON, frame, plan_of, tick
 from tickloom.jobs.common import raw_messages, tick_history
 from tickloom.operators.anomalies import detect_anomalies
 from tickloom.operators.best_quotes import best_quotes
@@ -15,6 +15,7 @@ from tickloom.operators.kpis import rolled_up_kpis, sliding_vwap, symbol_kpis
 from tickloom.operators.parsing import parse_ticks
 from tickloom.operators.prices import vwap_so_far
 from tickloom.operators.silver import clean_ticks, silver_rows
+from tickloom.scaling.blocks import Blocks
 from tickloom.storage.partitions import hours_of_day
 from tickloom.storage.tables import SILVER
 
@@ -55,7 +56,7 @@ def test_minute_figures_read_only_their_columns_and_combine_before_the_shuffle(t
 )
 def test_one_scan_few_shuffles_and_no_python(ticks, operator, shuffles):
     result = operator(ticks)
-    assert (steps(result, "Scan"), steps(result, "Exchange"), steps(result, "Python")) == (1, shuffles, 0)
+    assert (steps(result, "Scan parquet"), steps(result, "Exchange"), steps(result, "Python")) == (1, shuffles, 0)
 
 
 def test_health_sorts_only_the_trades_of_each_symbols_last_instant(ticks):
@@ -72,6 +73,11 @@ def test_per_trade_results_need_no_join_and_shuffle_the_trades_once_by_block(tic
     assert (steps(result, "Exchange"), steps(result, "Join")) == (3, 0)
 
 
+def test_the_cuts_through_a_hot_symbol_are_not_part_of_the_plan(spark):
+    hot = frame(spark, [tick(second, symbol="CROWDED") for second in range(2_000)])
+    assert Blocks(hot, ["symbol"], ["event_time"]).splits_groups and "CROWDED" not in plan_of(price_jumps(hot))
+
+
 def test_reading_a_day_skips_the_other_partitions(warehouse, ticks):
     warehouse.replace(SILVER, ticks)
     assert re.search(r"PartitionFilters: .*2025-03-04", plan_of(warehouse.read(SILVER, hours_of_day(NOON.date()))))

@@ -7,7 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import DAY_SECONDS, as_json, at, data_files, folder_of, frame, message, record, rows_of, table_of, tick, values_of
+from tests.building import (
+    DAY_SECONDS,
+    as_json,
+    at,
+    data_files,
+    folder_of,
+    frame,
+    message,
+    record,
+    rows_of,
+    table_of,
+    tick,
+    values_of,
+)
 from tests.comparing import assert_same_rows
 from tickloom.plans.maintenance import compact_bronze
 from tickloom.plans.validation import inventory, validate

@@ -23,7 +23,8 @@ def files_of(spark, *files):
 
 def test_a_copy_is_a_duplicate_in_its_own_hour_even_if_the_original_lands_later(spark):
     copy, original = (as_json(tick(event_id="a", producer_time=at(sent))) for sent in (9, 1))
-    landed = [message(copy), message(copy), message("{"), message(original, 3_600), message(as_json(tick(price=0)), 3_600)]
+    landed = [message(copy), message(copy), message("{")]
+    landed += [message(original, 3_600), message(as_json(tick(price=0)), 3_600)]
     assert all_of(feed_audits.reconcile_layers(frame(spark, landed, RAW_MESSAGE))) == [
         (at(0), 3, 1, 2, 0),
         (at(3_600), 2, 1, 0, 1),
@@ -114,13 +115,13 @@ def test_a_candle_opens_with_the_unnumbered_tick_of_its_first_instant(spark):
 def test_volatility_spans_empty_minutes_but_neither_jumps_nor_nights(spark):
     ticks = [tick(0, price=1.0), tick(600, price=math.exp(3)), tick(660, price=math.exp(-1))]
     ticks += [tick(661, anomaly_hint="price_jump"), tick(DAY_SECONDS)]
-    days = values_of(prices.daily_volatility(frame(spark, ticks)), "return_count", "realized_volatility", "max_abs_return")
+    days = all_of(prices.daily_volatility(frame(spark, ticks)).drop("symbol", "trade_date"))
     assert days == [(0, None, None), (2, pytest.approx(5), pytest.approx(4))]
 
 
 def test_movers_tie_by_symbol_and_unchanged_ones_are_left_out(spark):
     closes = {"B": 150.0, "A": 150.0, "C": 125.0, "D": 50.0, "FLAT": 100.0}
-    ticks = [tick(seconds, symbol=name, price=closes[name] if seconds else 100.0) for name in closes for seconds in (0, 9)]
+    ticks = [tick(symbol=name) for name in closes] + [tick(9, symbol=name, price=closes[name]) for name in closes]
     movers = values_of(prices.hourly_movers(frame(spark, ticks), 2), "direction", "place", "symbol", "price_change")
     assert movers == [("down", 1, "D", -0.5), ("up", 1, "A", 0.5), ("up", 2, "B", 0.5)]
 

@@ -86,7 +86,8 @@ def history_retention(
     cold = archive_of(warehouse, expired_location)
     for cutoff in cutoffs:
         expire_ticks(warehouse, cutoff, cold, ARCHIVE_CLOSE)
-    expired = cold.read(EXPIRED).select("symbol", F.lit(1), "volume").toDF("symbol", "archived_ticks", "archived_volume")
+    archived = F.lit(1).alias("archived_ticks"), F.col("volume").alias("archived_volume")
+    expired = cold.read(EXPIRED).select("symbol", *archived)
     live = F.col("silver_rows").alias("live_ticks"), "kpi_rows", "anomaly_rows", "health_events", "health_anomalies"
     earliest = warehouse.read(SILVER).groupBy("symbol").agg(F.min("event_time").alias("earliest_live_time"))
     return layer_tallies(warehouse, expired).select(*expired.columns, *live).join(earliest, "symbol", "left")

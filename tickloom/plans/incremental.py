@@ -92,7 +92,7 @@ def absorb_ticks(
 def update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
-    """Restate gold for materialized ticks that are about to be added to silver, and the stored copies that they oust."""
+    """Restate gold for materialized ticks that are about to enter silver, and for the stored copies that they oust."""
     touched = added.select(*displaced.columns).unionByName(displaced)
     minutes = Lookup(minutes_of(touched), hours=hours_in(KPIS))
     hours = minutes.measures["hours"]

@@ -6,16 +6,16 @@ further blocks, wherever in a group the cuts happen to fall.
 The input is scanned more than once and must give the same rows each time. Materialize it if it is costly.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from tickloom.scaling.cuts import PASSED, POSITION, constant_array, draw_cuts, locate, position
+from tickloom.scaling.cuts import PASSED, POSITION, draw_cuts, locate, position, search_tree, without_repeats
 from tickloom.session import task_slots
+from tickloom.storage.scratch import materialize_and_measure
 
 BLOCK, FIRST, LAST = "_block", "_first", "_last"
 
@@ -37,6 +37,7 @@ class _Packing:
     Attributes:
         block: A row's block, or null if its group is hot.
         count: How many blocks the small groups fill.
+        needs_cuts: Whether the hot groups fill more than one block.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -54,13 +55,14 @@ class _Packing:
             if sizes[number] <= hot_above:
                 blocks[number] = int(packed / block_rows)
                 packed += sizes[number]
-        self.block = F.get(constant_array(blocks, IntegerType()), bucket)
+        self.block = F.get(F.from_json(F.lit(json.dumps(blocks)), "array<int>"), bucket)
         self.count = int(packed / block_rows) + 1
         self._hot, self._hot_rows = rows.where(self.block.isNull()), total - packed
         self._hot_blocks = min(math.ceil(self._hot_rows / block_rows), _MAX_CUT_BLOCKS)
+        self.needs_cuts = self._hot_blocks > 1
 
-    def cut_the_rest(self, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> list[dict]:
-        """Cuts through the rows of the hot groups; none if there are no such groups."""
+    def cut_the_rest(self, columns: Sequence[str], distinct: bool, shifts: Sequence[int] = (0,)) -> DataFrame:
+        """Cuts through the rows of the hot groups."""
         return draw_cuts(self._hot, columns, self._hot_rows, self._hot_blocks, distinct, shifts)
 
 
@@ -77,26 +79,33 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         packing = _Packing(rows, keys)
-        runs = [(cut, len(list(repeats))) for cut, repeats in groupby(packing.cut_the_rest(order, distinct=False))]
-        self.splits_groups, self.in_hot_group = bool(runs), packing.block.isNull()
-        self._order, self._packed = order, packing.block
-        self._cuts = [cut for cut, _ in runs]
-        # The block of the hot rows before the first cut, then of those that follow each cut's own blocks.
-        self._between = list(accumulate((repeats + 1 for _, repeats in runs), initial=packing.count))
-        self._has_crowded_ties = any(repeats > 1 for _, repeats in runs)
+        self.splits_groups, self.in_hot_group = False, packing.block.isNull()
+        self._order, self._packed, self._first_hot = order, packing.block, packing.count
+        self._count, self._has_crowded_ties = packing.count + 1, False
+        if packing.needs_cuts:
+            drawn = without_repeats(packing.cut_the_rest(order, distinct=False))
+            self._cuts, counts = materialize_and_measure(
+                drawn, different=F.max(F.size("cuts")), drawn=F.max(F.element_at("earlier", -1))
+            )
+            self._tree = search_tree(self._cuts, counts["different"])
+            self._count += counts["drawn"] + counts["different"]
+            self.splits_groups, self._has_crowded_ties = bool(self._tree), counts["drawn"] > counts["different"]
 
     def span(self, rows: DataFrame, order: Sequence[str], first: str, last: str) -> DataFrame:
         """Add the ``first`` and ``last`` block that holds the position which ``order`` gives in a row's group."""
         if not self.splits_groups:
-            return rows.withColumns(dict.fromkeys((first, last), F.coalesce(self._packed, F.lit(self._between[0]))))
-        located = locate(rows, F.when(self.in_hot_group, position(rows, order)), self._cuts)
-        cuts = constant_array(self._cuts, located.schema[POSITION].dataType)
-        between = constant_array(self._between, IntegerType())
-        latest = F.col(PASSED) - 1
-        on_cut, following = F.col(POSITION) == F.get(cuts, latest), F.get(between, PASSED)
+            return rows.withColumns(dict.fromkeys((first, last), F.coalesce(self._packed, F.lit(self._first_hot))))
+        located = locate(rows, F.when(self.in_hot_group, position(order)), self._tree)
+
+        def block_after(cuts: Column) -> Column:
+            """A cut has a block for each time that it was drawn, and one for the rows up to the next cut."""
+            return self._first_hot + F.get(self._cuts.select("earlier").scalar(), cuts) + cuts
+
+        latest, following = F.col(PASSED) - 1, block_after(F.col(PASSED))
+        on_cut = F.col(POSITION) == F.get(self._cuts.select("cuts").scalar(), latest)
         only = F.coalesce(self._packed, following)
         ends = {
-            first: F.when(on_cut, F.get(between, latest) + 1).otherwise(only),
+            first: F.when(on_cut, block_after(latest) + 1).otherwise(only),
             last: F.when(on_cut, following - 1).otherwise(only),
         }
         return located.withColumns(ends).drop(POSITION, PASSED)
@@ -111,7 +120,7 @@ class Blocks:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to one task per ``BLOCK``."""
-        return rows.repartitionById(self._between[-1] + 1, BLOCK)
+        return rows.repartitionById(self._count, BLOCK)
 
 
 def overlapping_blocks(
@@ -123,12 +132,16 @@ def overlapping_blocks(
     two more, that many marks away. Every mark is a real row, so enough rows lie between cut and flank.
     """
     packing, columns = _Packing(rows, keys), [*keys, *order]
-    cuts = packing.cut_the_rest(columns, distinct=True, shifts=(-before, 0, after))
+    cuts, tree = 0, []
+    if packing.needs_cuts:
+        drawn = packing.cut_the_rest(columns, distinct=True, shifts=(-before, 0, after))
+        drawn, measured = materialize_and_measure(drawn, cuts=F.max(F.size("cuts")))
+        cuts, tree = measured["cuts"], search_tree(drawn, measured["cuts"])
     first, home, last = (
         F.coalesce("_packed", packing.count + ((F.col(PASSED) + lead) / 3).cast("int")) for lead in range(3)
     )
-    at = F.when(F.isnull("_packed"), position(rows, columns))
-    located = locate(rows.withColumn("_packed", packing.block), at, cuts)
+    at = F.when(F.isnull("_packed"), position(columns))
+    located = locate(rows.withColumn("_packed", packing.block), at, tree)
     copies = located.withColumn(BLOCK, F.explode(F.sequence(first, last)) if cuts else home)
     dealt = copies.select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(own))
-    return dealt.repartitionById(packing.count + len(cuts) // 3 + 1, BLOCK)
+    return dealt.repartitionById(packing.count + cuts // 3 + 1, BLOCK)

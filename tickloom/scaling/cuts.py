@@ -3,14 +3,17 @@
 ``repartitionByRange`` draws new boundaries each time it runs and cannot say where a row will go. These cuts
 are drawn once and a row's place is an ordinary column, so several branches of a query agree on it. They come
 from a sample, but chance affects only how even they are, never a result.
+
+Cuts are a table of one row with the array ``cuts``. They reach a query as scalar subqueries, so its plan stays
+small however many there are.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+
+from tickloom.storage.scratch import materialize
 
 POSITION, PASSED = "_position", "_passed"
 
@@ -19,45 +22,58 @@ _MARKS_PER_PART = 256
 _MAX_MARKS = 2**21
 
 
-def position(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A struct that sorts as ``columns`` do. Times become numbers, which survive the trip through JSON exactly."""
-    kinds = dict(rows.dtypes)
-    parts = (F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in columns)
-    return F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
+def position(columns: Sequence[str]) -> Column:
+    """A struct that sorts as ``columns`` do."""
+    return F.struct(*(F.col(name).alias(f"p{index}") for index, name in enumerate(columns)))
 
 
 def draw_cuts(
     rows: DataFrame, columns: Sequence[str], row_count: int, parts: int, distinct: bool, shifts: Sequence[int] = (0,)
-) -> list[dict]:
+) -> DataFrame:
     """The marks that divide rows into equal ``parts``, ascending, each replaced by the marks ``shifts`` away from it.
 
     Unless marks are ``distinct``, a position that fills several parts comes as many times.
     """
-    if parts < 2:
-        return []
     share = min(1.0, min(_MARKS_PER_PART * parts, _MAX_MARKS) / row_count)
     gather = F.collect_set if distinct else F.collect_list
-    drawn = rows.sample(share, seed=1).agg(F.sort_array(gather(position(rows, columns))).alias("marks"))
+    drawn = rows.sample(share, seed=1).agg(F.sort_array(gather(position(columns))).alias("marks"))
     stride = F.greatest(F.size("marks") / parts, F.lit(max(1, shifts[-1] - shifts[0])))
     places = F.transform(F.sequence(F.lit(1), F.lit(parts - 1)), lambda number: (number * stride).cast("int"))
     usable = F.filter(places, lambda place: place + shifts[-1] < F.size("marks"))
     cuts = F.transform(usable, lambda place: F.array(*(F.get("marks", place + shift) for shift in shifts)))
-    return json.loads(drawn.select(F.to_json(F.flatten(cuts))).first()[0])
+    return drawn.select(F.flatten(cuts).alias("cuts"))
+
+
+def without_repeats(drawn: DataFrame) -> DataFrame:
+    """The different ``cuts``, and in ``earlier`` how many were drawn before each of them, and in all."""
+    size = F.size("cuts")
+
+    def is_new(place: Column) -> Column:
+        return (place == size) | ~F.get("cuts", place).eqNullSafe(F.get("cuts", place - 1))
+
+    firsts = drawn.withColumn("earlier", F.filter(F.sequence(F.lit(0), size), is_new))
+    return firsts.withColumn("cuts", F.array_compact(F.transform("earlier", lambda place: F.get("cuts", place))))
 
 
-def locate(rows: DataFrame, at: Column, cuts: list[dict]) -> DataFrame:
+def search_tree(cuts: DataFrame, count: int) -> list[Column]:
+    """For each step of a binary search among ``count`` cuts, the array of those that it may compare with."""
+
+    def pivots(level: int) -> Column:
+        return F.filter("cuts", lambda _, place: place % 2 ** (level + 1) == 2**level - 1)
+
+    if not (levels := list(map(pivots, reversed(range(count.bit_length()))))):
+        return []
+    tree = materialize(cuts.select(F.posexplode(F.array(*levels)).alias("step", "pivots")))
+    return [tree.where(F.col("step") == step).select("pivots").scalar() for step in range(len(levels))]
+
+
+def locate(rows: DataFrame, at: Column, tree: list[Column]) -> DataFrame:
     """Add ``at`` as each row's ``POSITION``, and how many cuts it has ``PASSED``; a null position passes none.
 
     This is a binary search with one projection per level, which keeps it inside generated code.
     """
     rows = rows.withColumns({POSITION: at, PASSED: F.lit(0)})
-    kind = rows.schema[POSITION].dataType
-    for level in reversed(range(len(cuts).bit_length())):
-        pivot = F.get(constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], kind), PASSED)
-        rows = rows.withColumn(PASSED, 2 * F.col(PASSED) + F.when(F.col(POSITION) >= pivot, 1).otherwise(0))
+    for pivots in tree:
+        beyond = F.col(POSITION) >= F.get(pivots, PASSED)
+        rows = rows.withColumn(PASSED, 2 * F.col(PASSED) + F.when(beyond, 1).otherwise(0))
     return rows
-
-
-def constant_array(values: list, element: DataType) -> Column:
-    """One literal for a whole list, where ``F.lit`` would make an expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element))

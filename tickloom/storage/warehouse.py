@@ -107,7 +107,7 @@ class Warehouse:
         return self._stored(table)
 
     def table_with_files(self, table: Table, until: Mapping[str, int] | None = None) -> DataFrame:
-        """The ``table`` with each row's ``file``, and without stream batches after the ``stream_marks`` in ``until``."""
+        """The ``table`` with each row's ``file``, less any stream batches after the ``stream_marks`` in ``until``."""
         return self._stored(table, F.col("_metadata").alias("file"), until=until)
 
     def read(self, table: Table, hours: Hours | None = None) -> DataFrame:

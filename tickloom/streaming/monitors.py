@@ -51,7 +51,7 @@ def _store_activity(warehouse: Warehouse, changed: Lookup) -> None:
 
 
 def _days_to_review(days: DataFrame, changed: DataFrame) -> Lookup:
-    """Each symbol's changed days, the days whose last spell ends in those, and its last day, which the clock affects."""
+    """A symbol's changed days, those whose last spell ends in them, and its last day, which the clock affects."""
     key = list(ACTIVE_DAYS.key)
     marked = days.join(changed.select(*key, F.lit(True).alias("changed")).distinct(), key, "left")
     next_changed = F.lead("changed", default=True).over(Window.partitionBy("symbol").orderBy("day_start"))
