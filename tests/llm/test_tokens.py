@@ -1,4 +1,6 @@
 import os
+from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.texts import by_id, docs_of, plan_of, prose, table
 from tickloom.llm.jobs import document_tokens
 from tickloom.llm.suffix_array import occurrences
-from tickloom.llm.tokens import Decoder, Encoder, decode_tokens, encode_texts
+from tickloom.llm.tokens import Decoder, Encoder, decode_tokens, encode_and_verify, encode_texts
 from tickloom.llm.vocabulary import DEFAULT_MODEL, Vocabulary
 
 LIBRARY = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
@@ -54,8 +56,18 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     patterns += [text[:20], text[-17:]]
     rows = np.array([list(pattern.ljust(20).encode()) for pattern in patterns], np.uint8)
     found = occurrences(np.frombuffer(text.encode(), np.uint8), rows, np.array(list(map(len, patterns))))
-    expected = [(at, n) for at in range(len(text)) for n, each in enumerate(patterns) if each and text.startswith(each, at)]
-    assert sorted(zip(*found)) == expected
+    tried = product(range(len(text)), range(len(patterns)))
+    assert sorted(zip(*found)) == [(at, n) for at, n in tried if patterns[n] and text.startswith(patterns[n], at)]
+
+
+def test_a_unigram_model_takes_the_pieces_with_the_best_total_score(tmp_path):
+    # Appending this field to the model file declares the same pieces and scores to be a unigram model.
+    (tmp_path / "unigram.model").write_bytes(LIBRARY.serialized_model_proto() + b"\x12\x02\x18\x01")
+    path, texts = str(tmp_path / "unigram.model"), [f"{prose(seed, 5)}\n😀ゼ\U0010ffffx" for seed in range(200)]
+    ids = Encoder(Vocabulary.load(path)).encode(pa.array(texts, pa.binary()))
+    for found, expected in zip(ids.to_pylist(), SentencePieceProcessor(model_file=path).encode(texts)):
+        assert sum(map(LIBRARY.get_score, found)) == sum(map(LIBRARY.get_score, expected))
+    assert DECODER.decode(ids).to_pylist() == texts and ids.to_pylist() != LIBRARY.encode(texts)
 
 
 def test_odd_rows(spark):
@@ -69,6 +81,12 @@ def test_odd_rows(spark):
     assert decode_tokens(encode_texts(docs.limit(0), VOCABULARY), VOCABULARY).collect() == []
 
 
+def test_verification_notices_a_vocabulary_that_loses_text(spark):
+    lossy = replace(VOCABULARY, byte_ids=[VOCABULARY.byte_ids[0]] * 256)
+    verified = encode_and_verify(docs_of(spark, [None, "", "plain", "two\nlines"]), lossy).orderBy("doc_id")
+    assert [row.round_trips for row in verified.collect()] == [True, True, True, False]
+
+
 def test_ids_that_spell_no_text(spark):
     ids = [LIBRARY.bos_id(), *LIBRARY.encode("Hi"), None, -1, 10**6, VOCABULARY.byte_ids[0xFF], LIBRARY.eos_id()]
     rows = table(spark, [[ids]], token_ids=pa.list_(pa.int64()))

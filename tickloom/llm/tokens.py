@@ -2,8 +2,11 @@
 
 A batch of texts is cut wherever no piece can span, and its different stretches are concatenated and indexed. A
 binary search gives each piece's occurrences, which are the edges of a lattice. They are sorted by their position
-in the stretch and relaxed in that order, for all stretches at once. An edge is accepted if byte-pair merging
-leaves its piece beside the one that ends at its start, so the path is the very encoding that the model defines.
+in the stretch and relaxed in that order, for all stretches at once.
+
+In a unigram model an edge gains its piece's score. A byte-pair model's scores are only an order of merges, and
+their sum means nothing. There an edge is free if merging leaves its piece beside the one before, and barred
+otherwise. Either way the best path is the very encoding that the model defines.
 """
 
 from collections.abc import Callable
@@ -70,7 +73,8 @@ class Encoder:
         self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self._lengths = np.array(list(map(len, spellings)), np.int32)
         self._spellings = np.array(spellings).view(np.uint8).reshape(len(spellings), -1)
-        self._neighbours = Neighbours(vocabulary)
+        self._scores = np.array(vocabulary.scores)
+        self._neighbours = Neighbours(vocabulary) if vocabulary.is_byte_pair else None
         self._never_joined = np.ones(1 << 16, bool)
         self._never_joined[_byte_pairs(self._spellings.T)] = False
 
@@ -113,14 +117,21 @@ class Encoder:
 
     def _relax(self, size: int, edges: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """For each position, the last piece in the encoding of its stretch up to there."""
-        last_piece = np.full(size + 1, _NO_PIECE, np.int32)
+        last_piece, best = np.full(size + 1, _NO_PIECE, np.int32), np.full(size + 1, -np.inf)
         for starts, pieces in edges:
-            pairs = pa.array(last_piece[starts].astype(np.int64) * len(self._lengths) + pieces).dictionary_encode()
-            answers = np.fromiter(map(self._neighbours.fit, pairs.dictionary.to_numpy().tolist()), bool)
-            accepted = np.flatnonzero(answers[pairs.indices.to_numpy()])
-            last_piece[starts[accepted] + self._lengths[pieces[accepted]]] = pieces[accepted]
+            before, ends = last_piece[starts], starts + self._lengths[pieces]
+            totals = np.where(before == _NO_PIECE, 0, best[starts]) + self._gains(before, pieces)
+            better = np.flatnonzero(totals > best[ends])
+            best[ends[better]], last_piece[ends[better]] = totals[better], pieces[better]
         return last_piece
 
+    def _gains(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        if not self._neighbours:
+            return self._scores[pieces]
+        pairs = pa.array(before.astype(np.int64) * len(self._scores) + pieces).dictionary_encode()
+        fits = np.fromiter(map(self._neighbours.fit, pairs.dictionary.to_numpy().tolist()), bool)
+        return np.where(fits, 0, -np.inf)[pairs.indices.to_numpy()]
+
     def _piece_ends(self, last_piece: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Walk back from the end of every stretch, by one byte where no piece ends."""
         on_path = np.zeros(len(last_piece), bool)

@@ -18,23 +18,25 @@ _REMEMBERED_PAIRS = 1 << 19
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces of a byte-pair model by id.
+    """The pieces of a model by id.
 
     Attributes:
         pieces: What each id stands for, with real spaces. Empty for ids that match no text: bytes and controls.
-        scores: Merges that give a piece with a higher score come first.
+        scores: Each piece's log probability, or for a byte-pair model its precedence among the merges.
         byte_ids: The id of each byte value, which spells text that no piece covers.
         prefix: What the model puts before every text: a space or nothing.
+        is_byte_pair: Whether the model merges pairs. A unigram model takes the pieces with the best total score.
     """
 
     pieces: list[str]
     scores: list[float]
     byte_ids: list[int]
     prefix: str
+    is_byte_pair: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read a byte-pair model file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
+        """Read a byte-pair or unigram model, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
         Models that could not give every text back are refused: those that normalise it or lack byte pieces.
         """
@@ -46,7 +48,15 @@ class Vocabulary:
         ids = range(model.vocab_size())
         special = {each for each in ids if model.is_control(each) or model.is_unknown(each)}.union(byte_ids)
         pieces = ["" if each in special else model.id_to_piece(each).replace(_SPACE_MARK, " ") for each in ids]
-        return cls(pieces, [model.get_score(each) for each in ids], byte_ids, prefix)
+        return cls(pieces, [model.get_score(each) for each in ids], byte_ids, prefix, not _ranks_segmentations(model))
+
+
+def _ranks_segmentations(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's kind, but only a unigram model can list the best encodings of a text."""
+    try:
+        return bool(model.nbest_encode(_PROBE, nbest_size=2))
+    except RuntimeError:
+        return False
 
 
 class Neighbours:
