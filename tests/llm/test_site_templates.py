@@ -35,7 +35,7 @@ def test_counting_alone_removes_a_template_without_telling_markup(spark):
     layout = "<div>Acme daily</div><div><p>{}</p><p>Tell a friend.</p></div><table><td>Made by Acme</table>"
     rows = [(n, f"https://{'ACME' if n else 'other'}.test/{n}", layout.format(prose(n, 30))) for n in range(4)]
     extracted = by_id(extract_main_text(pages_of(spark, rows)), "page_id")
-    assert [(extracted[n].text, extracted[n].template_chars) for n in (1, 2, 3)] == [(prose(n, 30), 36) for n in (1, 2, 3)]
+    assert all((extracted[n].text, extracted[n].template_chars) == (prose(n, 30), 36) for n in (1, 2, 3))
     assert extracted[0].text == f"Acme daily {prose(0, 30)} Tell a friend. Made by Acme"
 
 
@@ -49,14 +49,18 @@ def test_a_section_template_goes_but_quoted_paragraphs_and_copied_articles_stay(
 
 def test_single_pages_are_read_by_their_markup(spark):
     expected = {
-        "<title>T</title><script>a='</p><p>'</script><style>p{}</style><p>a<b>b</b>\n c<br>d<!-- <p>x --><li>e": "ab c d e",
-        "<p title='1>2'>1 < 2 &amp;&#x41;&eacute; &lt;p&gt; &amp;lt; &nosuch;</i></div>end": "1 < 2 &Aé <p> &lt; &nosuch; end",
+        "<title>T</title><script>a='</p><p>'</script><style>p{}</style>shown": "shown",
+        "<p>a<b>b</b>\n c<br>d<!-- <p>x --><li>e": "ab c d e",
+        "<p title='1>2'>1 < 2</i></div>end": "1 < 2 end",
+        "&amp;&#x41;&eacute; &lt;p&gt; &amp;lt; &nosuch;": "&Aé <p> &lt; &nosuch;",
         "<HEADER>h</HEADER><article><header><h1>Title</h1></header>Body<aside>s</aside><form>f</form>"
         "<div class='adSlot'>buy</div><p hidden>h<footer>f</footer></article>rest": "Title Body",
         "<div class=with-sidebar><div role=navigation>n</div><div><h1>Title</h1><p>Short body.</div>"
-        f"<div id=comments><article>{prose(1, 90)}</article></div><p class='cookie-notice'>c</div>": "Title Short body.",
+        f"<div id=comments><article>{prose(1, 90)}</article></div><p class=notice>c</div>": "Title Short body.",
         "<form><ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>See <a>this</a> page.</form>": "See this page.",
         "<main><article>One</article><article>Two</article></main><div>other</div>": "One Two",
+        f"<div><h1>Title</h1><p>{prose(2, 40)}</div><div><p>{prose(3, 50)}</div>": f"Title {prose(2, 40)}",
+        "<div><h1>Title</h1>By me</div><p>A longer body follows.": "Title By me A longer body follows.",
         "<nav>only a menu</nav>": "",
         "no markup at all": "no markup at all",
         "<p>cut off <a href='x": "cut off",
@@ -81,7 +85,9 @@ def test_no_nesting_of_tags_loses_text(parts):
     assert "".join(PageTree("".join(parts)).texts).count("x") == parts.count("x")
 
 
-@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="c>', "<!--", "<script>", "<b>", "</b>", "<", "&#", "&#1", "1"])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<a b='", '<a b="c>', "<!--", "<script>", "<b>", "</b>", "<", "&#", "&#1", "1"]
+)
 def test_hostile_markup_takes_linear_time(part):
     started = time.process_time()
     PageTree("&#" + part * 50_000)

@@ -5,7 +5,7 @@ pages are deleted, whatever their markup. Counting cannot see what differs on ev
 nor the template of a host with one page. Those are recognised afterwards by their markup.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import zstandard
@@ -21,6 +21,8 @@ from tickloom.storage.scratch import materialize
 
 _PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _MENU_LINK_SHARE = 0.7
+_BODY_SHARE = 1 / 3
+_WRAPPER_SHARE = 0.9
 
 
 def extract_main_text(
@@ -31,7 +33,7 @@ def extract_main_text(
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
-    """Replace ``html`` by the main ``text``, its ``n_chars``, and ``template_chars``, what counting deleted.
+    """Replace ``html`` by the main ``text``, its ``n_chars``, and ``template_chars``, what counting rules out.
 
     A subtree recurs if ``min_pages`` pages of its host hold it; pages with the same article count once. Articles
     quote each other, so inside the article a recurring subtree goes only if ``site_wide_share`` of the host's pages
@@ -56,7 +58,7 @@ def extract_main_text(
 
 
 def _recurring_subtrees(outlines: DataFrame, min_pages: int, site_wide_share: float) -> Lookup:
-    """``host``, ``subtree`` and whether it is ``site_wide``. The null subtree, which all pages hold, counts the pages."""
+    """``host``, ``subtree`` and whether it is ``site_wide``. A null subtree in every page counts the pages."""
     different = outlines.groupBy("host", "article").agg(F.max("subtrees").alias("subtrees"))
     held = different.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
     counts = materialize(held.groupBy("host", "subtree").count().where(F.col("count") >= min_pages))
@@ -76,12 +78,14 @@ def _extract(packed: bytes, templates: list[dict] | None) -> tuple[str, int, int
     page = _Page(zstandard.decompress(packed))
     site_wide = {template["subtree"]: template["site_wide"] for template in templates or ()}
     recurring = [block for block in page.blocks if block.digest in site_wide]
-    deleted = page.delete(block for block in recurring if site_wide[block.digest])
-    deleted += page.delete(page.beside_article(recurring))
+    everywhere = [block for block in recurring if site_wide[block.digest]]
+    page.delete(everywhere)
     page.delete_furniture()
+    sectional = page.beside_article(recurring)
+    page.delete(sectional)
     page.delete(page.beside_article(page.link_lists()))
     text = page.text_of(page.article())
-    return text, len(text), deleted
+    return text, len(text), page.original_size(everywhere + sectional)
 
 
 class _Page:
@@ -91,21 +95,24 @@ class _Page:
         tree = PageTree(html.decode("utf-8-sig", errors="replace"))
         self._texts, self._elements, self._root = tree.texts, tree.elements, tree.root
         self.blocks = [element for element in tree.elements if element.tag in BLOCK_TAGS]
-        self._measure()
+        self._original_chars_before = self._chars_before = self._measured()
 
     def text_of(self, element: Element) -> str:
         """The text that is left in an element."""
         return squeeze("".join(self._texts[element.first : element.end]))
 
-    def delete(self, elements: Iterable[Element]) -> int:
-        """Delete subtrees, and tell how many characters went."""
-        before, done = self._size(self._root), 0
-        for first, end in sorted((element.first, element.end) for element in elements):
-            first, done = max(first, done), max(end, done)
-            self._texts[first:done] = [""] * (done - first)
-        if done:
-            self._measure()
-        return before - self._size(self._root)
+    def original_size(self, elements: Iterable[Element]) -> int:
+        """How many characters these subtrees held before anything was deleted."""
+        before = self._original_chars_before
+        return sum(before[end] - before[first] for first, end in _runs(elements))
+
+    def delete(self, elements: Iterable[Element]) -> None:
+        """Delete the text of subtrees."""
+        runs = list(_runs(elements))
+        for first, end in runs:
+            self._texts[first:end] = [""] * (end - first)
+        if runs:
+            self._chars_before = self._measured()
 
     def delete_furniture(self) -> None:
         """Delete what markup declares to be no part of the article.
@@ -119,7 +126,7 @@ class _Page:
         def is_wrapper(element: Element) -> bool:
             if landmarks:
                 return any(_within(landmark, element) for landmark in landmarks)
-            return self._size(element) >= 0.9 * self._size(self._root)
+            return self._size(element) >= _WRAPPER_SHARE * self._size(self._root)
 
         self.delete(element for element in self._left(LIKELY_FURNITURE) if not is_wrapper(element))
 
@@ -134,12 +141,12 @@ class _Page:
         return holder
 
     def article(self) -> Element:
-        """The marked article; on a page without one, the least element with the headline and most of the text."""
+        """The marked article; on a page without one, the least element with the headline and much of the rest."""
         marked, headlines = self.marked_article(), self._headlines()
         if marked is not self._root or len(headlines) != 1:
             return marked
-        holder = headlines[0].parent
-        while holder.parent and self._size(holder) <= max(self._size(self._root) / 2, self._size(headlines[0])):
+        holder, headline = headlines[0].parent, self._size(headlines[0])
+        while holder.parent and self._size(holder) - headline <= _BODY_SHARE * (self._size(self._root) - headline):
             holder = holder.parent
         return holder
 
@@ -150,7 +157,8 @@ class _Page:
         article = self.article()
         if article is not self._root:
             return [block for block in blocks if block.end <= article.first or block.first >= article.end]
-        return [block for block in blocks if block.tag not in _PROSE_TAGS and 2 * self._size(block) < self._size(article)]
+        half = self._size(article) / 2
+        return [block for block in blocks if block.tag not in _PROSE_TAGS and self._size(block) < half]
 
     def link_lists(self) -> list[Element]:
         """The blocks whose text is mostly links."""
@@ -161,8 +169,8 @@ class _Page:
         so_far = list(accumulate(linked))
         return [b for b in self.blocks if so_far[b.end] - so_far[b.first] > _MENU_LINK_SHARE * self._size(b) > 0]
 
-    def _measure(self) -> None:
-        self._chars_before = [0, *accumulate(map(len, map(str.strip, self._texts)))]
+    def _measured(self) -> list[int]:
+        return [0, *accumulate(map(len, map(str.strip, self._texts)))]
 
     def _size(self, element: Element) -> int:
         return self._chars_before[element.end] - self._chars_before[element.first]
@@ -174,5 +182,14 @@ class _Page:
         return [block for block in self.blocks if block.tag == "h1" and self._size(block)]
 
 
+def _runs(elements: Iterable[Element]) -> Iterator[tuple[int, int]]:
+    """The ranges of a page's texts that subtrees cover, without overlap."""
+    done = 0
+    for first, end in sorted((element.first, element.end) for element in elements):
+        if end > done:
+            yield max(first, done), end
+            done = end
+
+
 def _within(inner: Element, outer: Element) -> bool:
     return outer.first <= inner.first and inner.end <= outer.end
