@@ -31,7 +31,8 @@ def test_held_out_documents_are_selected_and_ranked_by_their_grade(spark, corpus
     rated = docs.join(ratings, "doc_id").withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     model = fit_grade_model(docs, rated.where("not held_out"))
     graded = grade_documents(rated.where("held_out"), model).groupBy("grade")
-    means = by_id(graded.agg(F.avg(F.col("kept").cast("int")).alias("kept"), F.avg("expected_grade").alias("mean")), "grade")
+    kept = F.avg(F.col("kept").cast("int")).alias("kept")
+    means = by_id(graded.agg(kept, F.avg("expected_grade").alias("mean")), "grade")
     assert means[CLEAN].kept > 0.98 and means[JUNK].kept < 0.06 and means[ABUSIVE].kept < 0.06
     assert [means[grade].mean for grade in (ABUSIVE, JUNK, CLEAN)] == pytest.approx([0, 1, 2], abs=0.2)
 

@@ -46,7 +46,8 @@ def test_variable_words_and_numbers_are_generalised(spark):
     ]
     cleaned = by_id(drop_template_lines(docs))
     assert [tuple(cleaned[n]) for n in range(3)] == [(n, f"{prose(n, 30)}\n\n{n} {n}", 4, 1) for n in range(3)]
-    assert [row.n_dropped_lines for row in drop_template_lines(docs, keep_first=True).sort("doc_id").collect()] == [0, 1, 1]
+    kept_once = drop_template_lines(docs, keep_first=True).sort("doc_id").collect()
+    assert [row.n_dropped_lines for row in kept_once] == [0, 1, 1]
 
 
 def test_lines_that_only_start_alike_and_lines_of_too_few_texts_stay(spark):
@@ -57,7 +58,8 @@ def test_lines_that_only_start_alike_and_lines_of_too_few_texts_stay(spark):
 def test_odd_rows(spark):
     own_lines = [prose(n, 6) for n in range(20_000)]
     long = "".join(f"Read more\n{line}\n" for line in own_lines)
-    rows = [(0, None), (1, ""), (2, "Read more"), (2, "Read more"), (None, "mine\nRead more"), (None, "x\ny"), (3, long)]
+    rows = [(0, None), (1, ""), (2, "Read more"), (2, "Read more"), (None, "mine\nRead more"), (None, "x\ny")]
+    rows.append((3, long))
     docs = docs_of(spark, rows).withColumns({"key": F.lit(1), "dropped": F.lit(None), "n_lines": F.lit("?")})
     cleaned = drop_template_lines(docs)
     assert cleaned.columns == [*docs.columns, "n_dropped_lines"]

@@ -20,10 +20,10 @@ def test_another_shard_moves_little_more_than_its_share():
     assert sum(old != new for old, new in zip(before, after)) < 1.5 * DEFAULT_SLOTS / 51
 
 
-@pytest.mark.parametrize("shards, slots", [(["a"], 1000), ([], 7), (["a", "a"], 7), (list("abc"), 2), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize("shards, slots", [("a", 1000), ("", 7), ("aa", 7), ("abc", 2), ("a", 2**31 - 1)])
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
-        fill_table(shards, slots)
+        fill_table(list(shards), slots)
 
 
 def test_every_document_lands_in_the_owner_of_its_slot_without_shuffle_or_python(spark, corpus, documents):

@@ -71,4 +71,5 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    assert near_duplicate_groups(docs_of(spark, [])).collect() == drop_near_duplicates(docs_of(spark, [])).collect() == []
+    docs = docs_of(spark, [])
+    assert near_duplicate_groups(docs).collect() == drop_near_duplicates(docs).collect() == []

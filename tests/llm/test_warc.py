@@ -12,7 +12,8 @@ from tests.llm.texts import plan_of, prose, table
 from tickloom.llm.warc import read_warc, write_warc
 from tickloom.llm.warc_derivatives import derive_records
 
-PAGE = "<title>A &amp; B</title><meta name=k content='v'><script>x</script><p>Caf&eacute; <a href='/m?a&amp;b'>menu</a><p>2"
+HEAD = "<title>A &amp; B</title><meta name=k content='v'><script>x</script>"
+PAGE = HEAD + "<p>Caf&eacute; <a href='/m?a&amp;b'>menu</a><p>2"
 
 
 def sha1(data):
@@ -52,7 +53,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     assert (plain["WARC-Date"], plain["WARC-Target-URI"]) == ("2025-01-02T03:04:05Z", "http://a.test/one")
     assert envelope["HTTP-Headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b folded"], ["Content-Type", "text/html"]]
     assert "\r\n".join(map(": ".join, envelope["WARC-Headers"])).encode() == response().split(b"\r\n\r\n")[0][10:]
-    assert envelope["Payload-Digest"] == metadata.source_payload_digest == dict(envelope["WARC-Headers"])["WARC-Payload-Digest"]
+    stated = dict(envelope["WARC-Headers"])["WARC-Payload-Digest"]
+    assert envelope["Payload-Digest"] == metadata.source_payload_digest == stated
     assert envelope["HTML-Metadata"] == {
         "Title": "A & B",
         "Metas": [{"name": "k", "content": "v"}],
@@ -80,7 +82,8 @@ def test_encodings_are_undone(spark):
 def test_odd_rows(spark):
     long = prose(1, 700_000).encode()
     altered = response().replace(b"menu", b"MENU")
-    sources = [None, b"", b"\xff junk", response()[:-9], response(kind="request"), altered, response(b""), response(long)]
+    sources = [None, b"", b"\xff junk", response()[:-9], response(kind="request")]
+    sources += [altered, response(b""), response(long)]
     records = records_of(spark, sources + [response()] * 2).withColumns({"warc_type": F.lit(1), "result": F.lit(None)})
     derived = derive_records(records).collect()
     assert [row.number for row in derived if row.warc_type == "unreadable" and row.record is None] == [0, 1, 2, 3]

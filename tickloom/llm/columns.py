@@ -40,7 +40,8 @@ def with_each(rows: DataFrame, results: Column) -> DataFrame:
     """One row for each struct of an array, with its fields as columns."""
     name = free_name(rows, "result")
     exploded = rows.withColumn(name, F.explode(results))
-    return exploded.withColumns({field: F.col(name)[field] for field in exploded.schema[name].dataType.names}).drop(name)
+    fields = exploded.schema[name].dataType.names
+    return exploded.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def slabs(values: pa.Array, size: int = SLAB_SIZE) -> Iterator[slice]:

@@ -77,9 +77,12 @@ def drop_template_lines(
     numbers = found.groupBy("key").agg(F.collect_list("line")).toDF(key, dropped)
     lines, unwanted = _lines(text), F.coalesce(dropped, F.array())
     joined = docs.withColumn(key, row_key(doc_id, text)).join(numbers, key, "left")
-    counts = {"n_lines": F.coalesce(F.array_size(lines), F.lit(0)), "n_dropped_lines": F.array_size(unwanted)}
-    cleaned = F.when(F.isnull(dropped), F.col(text)).otherwise(_joined_without(lines, unwanted))
-    return joined.withColumns({text: cleaned, **{name: n.cast("long") for name, n in counts.items()}}).drop(key, dropped)
+    results = {
+        text: F.when(F.isnull(dropped), F.col(text)).otherwise(_joined_without(lines, unwanted)),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        "n_dropped_lines": F.array_size(unwanted).cast("long"),
+    }
+    return joined.withColumns(results).drop(key, dropped)
 
 
 def recurring_templates(

@@ -81,7 +81,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, bucket_rows: int
         pairs.append(_verified_pairs(crowded.not_matching(entries, _BUCKET), max_distance))
         if not crowded.count:
             return reduce(DataFrame.union, pairs)
-        finer = Lookup(crowded.rows.withColumn("finer", F.explode(per_value(key_masks, "array<long>", F.col("varying")))))
+        finer_masks = per_value(key_masks, "array<long>", F.col("varying"))
+        finer = Lookup(crowded.rows.withColumn("finer", F.explode(finer_masks)))
         entries = materialize(_keyed(finer.join(entries, _BUCKET), F.col("finer")).distinct())
 
 
@@ -107,5 +108,6 @@ def _key_masks(varying: int, max_distance: int) -> list[int]:
 
 def _verified_pairs(entries: DataFrame, max_distance: int) -> DataFrame:
     node, other = F.col("node"), F.col("other")
-    met = entries.withColumnRenamed("fingerprint", "node").join(entries.withColumnRenamed("fingerprint", "other"), _BUCKET)
+    nodes, others = (entries.withColumnRenamed("fingerprint", name) for name in ("node", "other"))
+    met = nodes.join(others, _BUCKET)
     return met.where((node < other) & (F.bit_count(node.bitwiseXOR(other)) <= max_distance)).select(node, other)
