@@ -26,7 +26,7 @@ def hours_in(table: Table) -> Column:
 
 def in_hours(table: Table, hours: Hours) -> Column:
     """Whether a row for ``table`` falls in one of the hours."""
-    return window_number(table.dated_by, HOUR).isin(list(hours))
+    return _is_among(window_number(table.dated_by, HOUR), hours)
 
 
 def hours_of_day(day: date) -> set[int]:
@@ -79,7 +79,7 @@ class Layout:
         """A test of the partition columns that lets a scan skip the partitions without these hours."""
         day = F.col(self.table.date_column)
         on_day = day.isin([F.lit(text).cast("date") for text in sorted(set(map(_day_text, hours)))])
-        return on_day & (F.unix_date(day) * _PER_DAY + F.col(HOUR_COLUMN)).isin(list(hours)) if self.hourly else on_day
+        return on_day & _is_among(F.unix_date(day) * _PER_DAY + F.col(HOUR_COLUMN), hours) if self.hourly else on_day
 
     def partitions(self, hours: Hours) -> list[dict[str, str]]:
         """The values of the partition columns, for each partition that these hours lie in."""
@@ -87,6 +87,11 @@ class Layout:
         return [dict(zip(self.columns, each)) for each in sorted(values)]
 
 
+def _is_among(hour: Column, hours: Hours) -> Column:
+    is_one_run = hours and max(hours) - min(hours) + 1 == len(set(hours))
+    return hour.between(min(hours), max(hours)) if is_one_run else hour.isin(list(hours))
+
+
 def _day_text(hour: int) -> str:
     """NumPy's calendar, unlike Python's, has the year 0, which a message may name."""
     return str(np.datetime64(hour // _PER_DAY, "D"))

@@ -13,12 +13,11 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tickloom.schemas import no_rows
 from tickloom.session import WRITE_SETTINGS, default_settings
 from tickloom.settings import DEFAULT_DATABASE, SCRATCH, Site
 from tickloom.storage.catalog import Database, database_location
@@ -104,15 +103,17 @@ class Warehouse:
 
     def table(self, table: Table) -> DataFrame:
         """The table as it is stored now, with its partition columns."""
-        return self._stored(table)
+        return reduce(DataFrame.unionByName, self._parts(table, self._build(table)))
 
     def table_with_files(self, table: Table, until: Mapping[str, int] | None = None) -> DataFrame:
         """The ``table`` with each row's ``file``, less any stream batches after the ``stream_marks`` in ``until``."""
-        return self._stored(table, F.col("_metadata").alias("file"), until=until)
+        parts = self._parts(table, self._build(table), until)
+        return reduce(DataFrame.unionByName, (part.withColumn("file", F.col("_metadata")) for part in parts))
 
     def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
         """The rows that were written to the table. Given ``hours``: their rows, from only their partitions."""
-        rows, layout = self.table(table), Layout(table, self._live_build(table).hourly)
+        build = self._build(table)
+        rows, layout = reduce(DataFrame.unionByName, self._parts(table, build)), Layout(table, build.hourly)
         if hours is not None:
             rows = rows.where(layout.holding(hours) & in_hours(table, hours))
         return rows.drop(*layout.time_columns)
@@ -133,16 +134,9 @@ class Warehouse:
         be changed in place should have ``hourly`` partitions. ``arranged`` rows are written as they are partitioned.
         Stream batches after the marks in ``until`` stay part of the table.
         """
-        live, layout = self._live_build(table), Layout(table, hourly)
+        layout = Layout(table, hourly)
         dated = layout.with_time_columns(rows if arranged else layout.gathered(rows))
-        build = _Build(
-            number=live.number + 1 if live else 0,
-            columns=dated.schema.toNullable().toDDL(),
-            hourly=hourly,
-            buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-            absorbed=dict(self.stream_marks(table) if until is None else until),
-            basis=self._basis(table),
-        )
+        build = self._next_build(layout, dated, self.stream_marks(table) if until is None else until)
         folder = self._folder(table, build)
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
             if table.bucketed_by:
@@ -152,21 +146,22 @@ class Warehouse:
                 writer.partitionBy(layout.columns).parquet(str(folder))
         if check:
             check(self.spark.read.schema(build.columns).parquet(str(folder)))
-        (folder / _COMPLETE).create_text(json.dumps(build._asdict()))
+        self._complete(table, build)
         return self.read(table)
 
     def stream_into(self, table: Table, rows: DataFrame, feed: str = Table.feeds[0]) -> DataStreamWriter:
         """A writer that appends a stream to the table exactly once, as one of the table's feeds."""
-        if not self.exists(table):
-            self.replace(table, no_rows(self.spark, rows.schema), arranged=True)
-        if self._build(table).hourly:
+        layout, live = Layout(table), self._live_build(table)
+        dated = layout.with_time_columns(rows)
+        if not live:
+            self._complete(table, self._next_build(layout, dated, {}))
+        elif live.hourly:
             raise ValueError(f"{self.name_of(table)} is changed in place, which would miss a stream's rows")
         for each in table.feeds:
             (self._feed_folder(table, each) / _STREAM_LOG).make_folder()
-        self.exists(table)
+        self._register(table, self._live_build(table))
         # In a stream the current time is that of the batch, which stays the same when the batch is repeated.
-        layout, batch = Layout(table), F.unix_millis(F.current_timestamp())
-        writer = layout.with_time_columns(rows).withColumn(_BATCH, batch).writeStream.format("parquet")
+        writer = dated.withColumn(_BATCH, F.unix_millis(F.current_timestamp())).writeStream.format("parquet")
         return writer.partitionBy(*layout.columns, _BATCH).options(
             path=str(self._feed_folder(table, feed)), checkpointLocation=self.feed_progress(table, feed)
         )
@@ -191,19 +186,20 @@ class Warehouse:
         """Whether streams have appended rows since the table was last replaced."""
         return self.stream_marks(table) != self._build(table).absorbed
 
-    def _stored(self, table: Table, *more: Column, until: Mapping[str, int] | None = None) -> DataFrame:
-        build = self._build(table)
+    def _parts(self, table: Table, build: _Build, until: Mapping[str, int] | None = None) -> list[DataFrame]:
+        """The rows of the build, and those that each stream has appended since."""
         name = self.catalog.qualified(_part_name(table, build.number))
         self.spark.catalog.refreshTable(name)
-        parts = [self.spark.table(name)]
-        for feed, rows in self._streamed_since(table, build).items():
-            parts.append(rows if until is None else rows.where(F.col(_BATCH) <= until.get(feed, 0)))
-        return reduce(DataFrame.union, (part.select(*parts[0].columns, *more) for part in parts))
+        streamed = self._streamed_since(table, build)
+        if until is not None:
+            streamed = {feed: rows.where(F.col(_BATCH) <= until.get(feed, 0)) for feed, rows in streamed.items()}
+        return [self.spark.table(name), *(rows.drop(_BATCH) for rows in streamed.values())]
 
     def _streamed_since(self, table: Table, build: _Build) -> dict[str, DataFrame]:
-        reader = self.spark.read.schema(_feed_columns(build))
-        feeds = {feed: reader.parquet(str(self._feed_folder(table, feed))) for feed in self._feeds(table)}
-        return {feed: rows.where(_not_absorbed(build, feed)) for feed, rows in feeds.items()}
+        def rows_of(feed: str) -> DataFrame:
+            return self.spark.read.schema(_feed_columns(build)).parquet(str(self._feed_folder(table, feed)))
+
+        return {feed: rows_of(feed).where(_not_absorbed(build, feed)) for feed in self._listed[table.name][1]}
 
     def _folder(self, table: Table, build: _Build) -> SharedPath:
         return self.location / f"{table.name}/{_SIDES[build.number % 2]}"
@@ -223,6 +219,20 @@ class Warehouse:
             raise LookupError(f"{self.name_of(table)} has not been built")
         return self._listed[table.name][0]
 
+    def _next_build(self, layout: Layout, dated: DataFrame, absorbed: Mapping[str, int]) -> _Build:
+        live = self._live_build(layout.table)
+        return _Build(
+            number=live.number + 1 if live else 0,
+            columns=dated.schema.toNullable().toDDL(),
+            hourly=layout.hourly,
+            buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            absorbed=dict(absorbed),
+            basis=self._basis(layout.table),
+        )
+
+    def _complete(self, table: Table, build: _Build) -> None:
+        (self._folder(table, build) / _COMPLETE).create_text(json.dumps(build._asdict()))
+
     def _basis(self, table: Table) -> list[int | None]:
         return [build and build.number for build in map(self._live_build, table.derived_from)]
 
