@@ -31,8 +31,11 @@ def bar_returns(ticks: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
     """
     prices = without_hinted_jumps(ticks).select("symbol", window_number("event_time", width).alias("bar"), "price")
     bars = exact_percentiles(prices, ["symbol", "bar"], {"median": ("price", 50)})
-    bar_before = F.max("median").over(Window.partitionBy("symbol").orderBy("bar").rangeBetween(-1, -1))
-    return materialize(bars.select("symbol", "bar", F.log(F.col("median") / bar_before).alias("log_return")).dropna())
+    # A bar's price ends its own return and begins that of the next bar.
+    ends = bars.withColumn("ahead", F.explode(F.lit([0, 1])))
+    last, first = (F.max(F.when(F.col("ahead") == ahead, F.col("median"))) for ahead in (0, 1))
+    returns = ends.groupBy("symbol", (F.col("bar") + F.col("ahead")).alias("bar"))
+    return materialize(returns.agg(F.log(last / first).alias("log_return")).dropna())
 
 
 def pair_sums(returns: DataFrame, panel_symbols: int = PANEL_SYMBOLS, tile_bars: int = TILE_BARS) -> DataFrame:

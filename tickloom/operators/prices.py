@@ -90,7 +90,8 @@ def trend_lines(ticks: DataFrame, spans: Mapping[str, int] = TREND_SPANS, width:
 
     The recurrence is linear, so it splits by stretches of time. Within a stretch the average is
     ``fade * start + own``, both from ordinary window sums. Chaining the stretches' last ``(fade, own)``
-    pairs, about one per day, gives each stretch its ``start``.
+    pairs, about one per day, gives each stretch its ``start``. A chain reaches back only as far as a double
+    can hold the fade, so its length does not grow with the history.
     """
     if min(spans.values()) < 2:
         raise ValueError("a span must be at least 2 bars")
@@ -114,13 +115,15 @@ def trend_lines(ticks: DataFrame, spans: Mapping[str, int] = TREND_SPANS, width:
 
     parts = bars.withColumns({name: local_part(keep) for name, keep in keeps.items()})
     ends = parts.groupBy("symbol", "stretch").agg(
-        F.min_by("vwap", "step").alias("opening"), *(F.max_by(name, "step").alias(name) for name in spans)
+        F.count("*").alias("steps"),
+        F.min_by("vwap", "step").alias("opening"),
+        *(F.max_by(name, "step").alias(name) for name in spans),
     )
     history = Window.partitionBy("symbol").orderBy("stretch")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    chains = ends.withColumns(
-        {"opening": F.first("opening").over(history), **{name: F.collect_list(name).over(earlier) for name in spans}}
-    )
+    faded_out = stretch_bars + math.ceil(math.log(math.ulp(0), max(keeps.values())))
+    earlier = Window.partitionBy("symbol").orderBy("steps").rangeBetween(-faded_out, -1)
+    chains = ends.withColumns({"opening": F.first("opening").over(history), "steps": F.sum("steps").over(history)})
+    chains = chains.withColumns({name: F.collect_list(name).over(earlier) for name in spans})
     starts = chains.select(
         "symbol", "stretch", *(F.aggregate(name, "opening", continued).alias(f"{name}_start") for name in spans)
     )

@@ -2,15 +2,17 @@
 
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here a mergeable sketch
 first brackets the answer, which its guaranteed rank error allows, and a second pass counts exactly. Only
-the distinct values inside the bracket, less than a thousandth of the group, ever meet in one task.
+the distinct values inside the bracket, less than a thousandth of the group, are sorted, and in blocks if need be.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.scaling.lookup import Lookup
+from tickloom.scaling.ordered import Running, with_running
+from tickloom.storage.scratch import materialize
 
 _ACCURACY = 10_000
 
@@ -45,8 +47,8 @@ def exact_percentiles(
         .groupBy(*keys, "_wanted", "_rank", *columns)
         .agg(F.count("*").alias("_rows"))
     )
-    so_far = F.sum("_rows").over(Window.partitionBy(*keys, "_wanted").orderBy(*columns))
-    reached = counts.repartition(*keys).withColumn("_so_far", so_far).where(F.col("_so_far") >= F.col("_rank"))
+    so_far = {"_so_far": Running(F.sum, F.col("_rows"))}
+    reached = with_running(materialize(counts), [*keys, "_wanted"], columns, so_far).where("_so_far >= _rank")
     return reached.groupBy(*keys).agg(
         *(
             F.min(F.when(F.col("_wanted") == index, F.col(column))).alias(name)
