@@ -72,3 +72,10 @@ def test_too_few_grades_to_learn_from(spark, ratings, verdict):
     docs = docs_of(spark, ["some words", None])
     graded = by_id(grade_documents(docs, fit_grade_model(docs, ratings_of(spark, ratings))))
     assert (graded[0].expected_grade, graded[0].kept) == verdict and not graded[1].kept
+
+
+def test_without_telling_features_every_text_gets_the_share_of_good_ratings(spark):
+    docs = docs_of(spark, ["one", "two", "three", "four"])
+    model = fit_grade_model(docs, ratings_of(spark, list(enumerate([CLEAN, CLEAN, CLEAN, JUNK]))))
+    chances = [row.tail_probability for row in grade_documents(docs, model).collect()]
+    assert chances == pytest.approx([0.75] * 4, abs=0.01)

@@ -61,6 +61,8 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<main><article>One</article><article>Two</article></main><div>other</div>": "One Two",
         f"<div><h1>Title</h1><p>{prose(2, 40)}</div><div><p>{prose(3, 50)}</div>": f"Title {prose(2, 40)}",
         "<div><h1>Title</h1>By me</div><p>A longer body follows.": "Title By me A longer body follows.",
+        "<article class=tag-ads>Body<article class=comment>First!</article></article>other": "Body",
+        "<div><h1>Title</h1><p>The real body.</div><article>Teaser</article>": "Title The real body.",
         "<nav>only a menu</nav>": "",
         "no markup at all": "no markup at all",
         "<p>cut off <a href='x": "cut off",

@@ -118,7 +118,8 @@ def _purpose(tag: str, written: str, in_article: bool) -> str | None:
     role = attributes.get("role", "").lower()
     if role in _FURNITURE_ROLES or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return FURNITURE
-    if by_tag or role in (ARTICLE, MAIN):
-        return by_tag or role
     words = {word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
+    # An article's classes often name its topics, so only these are believed.
+    if (by_tag or role in (ARTICLE, MAIN)) and not words & {"comment", "reply"}:
+        return by_tag or role
     return LIKELY_FURNITURE if words & _FURNITURE_WORDS or "header" in words and not in_article else None

@@ -131,9 +131,14 @@ class _Page:
         self.delete(element for element in self._left(LIKELY_FURNITURE) if not is_wrapper(element))
 
     def marked_article(self) -> Element:
-        """The article element with the headline, else what holds all articles, else the main element or the page."""
+        """The article element with the headline, else what holds all articles, else the main element or the page.
+
+        Articles that stand beside the headline and hold little of the text are only teasers.
+        """
         articles, headlines = self._left(ARTICLE), self._headlines()
         titled = [article for article in articles if len(headlines) == 1 and _within(headlines[0], article)]
+        if len(headlines) == 1 and sum(map(self._size, articles)) < _BODY_SHARE * self._size(self._root):
+            articles = []
         marked = titled[-1:] or articles or self._left(MAIN) or [self._root]
         holder = marked[-1]
         while not _within(marked[0], holder):
