@@ -41,11 +41,12 @@ class Lookup:
         if self._may_broadcast(self.rows.columns):
             return large.join(F.broadcast(self.rows), list(keys), how)
         # Adaptive execution splits a hot key only if no later step relies on the join's partitioning, and none
-        # can rely on a column that is dropped.
-        packed = F.struct(*keys).alias("_key")
-        keyed = self.rows.dropna(subset=list(keys)).select("*", packed).drop(*keys)
-        others = (name for name in large.columns if name not in keys)
-        return large.select(*keys, *others, packed).join(keyed, "_key", how).drop("_key")
+        # can rely on this hash. It also lets the join sort by a number, whatever the keys are.
+        own = {key: f"_lookup_{key}" for key in keys}
+        alike = F.xxhash64(*keys) == F.xxhash64(*(F.col(own[key]).try_cast(large.schema[key].dataType) for key in keys))
+        equal = (F.col(key) == F.col(own[key]) for key in keys)
+        keys_first = large.select(*keys, *(name for name in large.columns if name not in keys))
+        return keys_first.join(self.rows.withColumnsRenamed(own), [alike, *equal], how).drop(*own.values())
 
     def matching(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``large`` whose key is in the lookup. Only the keys have to be small to be broadcast."""

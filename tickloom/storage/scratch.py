@@ -5,9 +5,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tickloom.session import is_single_machine
+from tickloom.session import default_settings, is_single_machine
 from tickloom.storage.folders import OwnFolder, SharedPath
 
+# Nothing reads the shuffles behind a checkpoint again, but by default their files stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -30,7 +33,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        planned_anew = rows.select("*")
+    return planned_anew.checkpoint()
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
