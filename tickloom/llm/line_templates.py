@@ -74,7 +74,7 @@ def drop_template_lines(
     found = _recurring_lines(docs, tree, doc_id, text)
     if keep_first:
         found = found.where(F.col("key.content") != F.col("first_content"))
-    numbers = found.groupBy("key").agg(F.collect_list("line")).toDF(key, dropped)
+    numbers = found.groupBy("key").agg(F.collect_set("line")).toDF(key, dropped)
     lines, unwanted = _lines(text), F.coalesce(dropped, F.array())
     joined = docs.withColumn(key, row_key(doc_id, text)).join(numbers, key, "left")
     results = {
@@ -140,9 +140,15 @@ def _line_templates(docs: DataFrame, tree: TemplateTree, doc_id: str, text: str)
     parsed = per_value(tree.parse, "array<struct<constants: int, nodes: array<long>>>", utf8(text))
     paths = materialize(docs.select(F.col(doc_id), row_key(doc_id, text), parsed).toDF("id", "key", "paths"))
     lines = paths.select("id", "key", F.posexplode("paths").alias("line", "path"))
-    visits = lines.select("id", "key", "line", "path.constants", F.posexplode("path.nodes").alias("place", "node"))
-    common = Lookup(visits.groupBy("node").count().where(F.col("count") >= tree.min_documents))
+    lines = lines.withColumn("path_id", F.xxhash64("path.nodes"))
+    return _path_templates(lines, tree.min_documents).join(lines.drop("path"), ["path_id"]).drop("path_id")
+
+
+def _path_templates(lines: DataFrame, min_lines: int) -> Lookup:
+    """``path_id`` and ``template_id``. There is a visit per field, so it carries no more than the id of its path."""
+    visits = lines.select("path_id", "path.constants", F.posexplode("path.nodes").alias("place", "node"))
+    common = Lookup(visits.groupBy("node").count().where(F.col("count") >= min_lines))
     ranked = F.sort_array(F.collect_set(F.struct(-F.col("count"), "place", "node")))["node"]
-    supported = common.join(visits, ["node"]).groupBy("id", "key", "line", "constants").agg(ranked.alias("nodes"))
+    supported = common.join(visits, ["node"]).groupBy("path_id", "constants").agg(ranked.alias("nodes"))
     template_id = F.xxhash64(F.sort_array(F.slice("nodes", 1, F.col("constants")))).alias("template_id")
-    return supported.where(F.array_size("nodes") >= F.col("constants")).select("id", "key", "line", template_id)
+    return Lookup(supported.where(F.array_size("nodes") >= F.col("constants")).select("path_id", template_id))
