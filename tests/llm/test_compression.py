@@ -14,12 +14,12 @@ def noise(words):
     return " ".join(base64.b64encode(chance.randbytes(12)).decode() for _ in range(words))
 
 
-def test_counts_match_sql_and_good_documents_pass_the_bands(spark, corpus):
+def test_counts_match_sql_and_the_bands_reject_only_junk(spark, corpus):
     judged, expected = compression_verdicts(spark, corpus), stated(corpus, "word_counts")
     assert_same_rows(judged.select(expected.column_names), expected)
     assert "Exchange" not in plan_of(judged)
-    good = judged.join(read_table(spark, corpus, "labels").where("quality = 1"), "doc_id")
-    assert good.where("kept = base_failed").isEmpty()
+    rejected = judged.where("not kept and not base_failed").join(read_table(spark, corpus, "labels"), "doc_id")
+    assert {row.quality for row in rejected.collect()} == {0}
 
 
 def test_counts_of_a_worked_example(spark):

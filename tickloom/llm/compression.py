@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import per_value, utf8, with_fields
 
-# From a length in UTF-8 bytes on: the least and greatest compressed size over raw size for Latin-script prose.
+# From a length in UTF-8 bytes on: the least and greatest compressed size over raw size. These are lenient, so as
+# to suit any kind of prose in Latin script.
 PROSE_LIMITS = (
     (0, 0.50, float("inf")),
     (128, 0.48, 0.98),
@@ -44,19 +45,21 @@ class Bands:
     Attributes:
         limits: Ascending rows of length, least ratio and greatest ratio, the first for length 0.
         chunk_bytes: The size of a chunk. The last chunk overlaps the one before it, so that all have this size.
+        chunk_limits: The least and greatest ratio of a chunk.
         max_faulty_share: The share of a document's chunks that may lie outside their band.
         level: The Zstandard level for which the limits hold.
     """
 
     limits: tuple[tuple[int, float, float], ...] = PROSE_LIMITS
     chunk_bytes: int = 2_048
+    chunk_limits: tuple[float, float] = (0.36, 0.66)
     max_faulty_share: float = 0.3
     level: int = 3
 
     def fault(self, length: int, ratio: float) -> str | None:
         """``repetitive`` below the band for this length, ``incompressible`` above it. The limits are inside."""
         _, least, greatest = self.limits[bisect_right(self.limits, length, key=lambda row: row[0]) - 1]
-        return "repetitive" if ratio < least else "incompressible" if ratio > greatest else None
+        return _fault(ratio, least, greatest)
 
 
 def judge_by_compression(
@@ -104,8 +107,12 @@ def _compression_figures(text: bytes, bands: Bands) -> tuple[float | None, int,
     compress = zstandard.ZstdCompressor(level=bands.level, write_content_size=False).compress
     size = bands.chunk_bytes
     starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
-    faults = Counter(bands.fault(size, len(compress(text[start : start + size])) / size) for start in starts)
+    faults = Counter(_fault(len(compress(text[start : start + size])) / size, *bands.chunk_limits) for start in starts)
     ratio = len(compress(text)) / len(text)
     uneven = len(starts) - faults[None] > bands.max_faulty_share * len(starts)
     fault = bands.fault(len(text), ratio) or ("faulty_chunks" if uneven else None)
     return ratio, len(starts), faults["repetitive"], faults["incompressible"], fault
+
+
+def _fault(ratio: float, least: float, greatest: float) -> str | None:
+    return "repetitive" if ratio < least else "incompressible" if ratio > greatest else None

@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.compression import judge_by_compression
+from tickloom.llm.compression import PROSE_LIMITS, Bands, judge_by_compression
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.grading import fit_grade_model, grade_documents, grades_from_flags
 from tickloom.llm.line_templates import drop_template_lines
@@ -25,6 +25,20 @@ URL_RULES = (
     (BLOCK, "com", "/de/"),
 )
 
+# For running text without lists or code. The lower limits lie just under what documents labelled as good reach.
+RUNNING_TEXT = Bands(
+    limits=(
+        *PROSE_LIMITS[:3],
+        (512, 0.47, 0.76),
+        (1_024, 0.44, 0.70),
+        (2_048, 0.42, 0.66),
+        (4_096, 0.39, 0.62),
+        (16_384, 0.35, 0.58),
+        (131_072, 0.28, 0.56),
+    ),
+    chunk_limits=(0.45, 0.66),
+)
+
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """One table of a corpus."""
@@ -60,9 +74,9 @@ def texts_without_templates(spark: SparkSession, corpus: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped_lines")
 
 
-def compression_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+def compression_verdicts(spark: SparkSession, corpus: str, bands: Bands = RUNNING_TEXT) -> DataFrame:
     """Reject documents that are too short, that repeat themselves, or that do not compress like prose."""
-    judged = judge_by_compression(read_table(spark, corpus, "documents"))
+    judged = judge_by_compression(read_table(spark, corpus, "documents"), bands)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     figures = ["ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks", "band_fault"]
     return judged.select("doc_id", *counts, "base_failed", "kept", *figures)
