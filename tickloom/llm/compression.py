@@ -72,7 +72,8 @@ def judge_by_compression(
     inside any three-word sequence that occurs twice. ``base_failed`` marks texts with too few or too many repeated
     words. ``band_fault`` is ``repetitive``, ``incompressible``, ``faulty_chunks`` or null, and ``kept`` means neither.
 
-    A null or empty text has zero counts and a null ``ratio``, and fails the word minimum.
+    A null or empty text has zero counts and a null ``ratio``, and fails the word minimum. Long texts are measured
+    whole, repeated rows alike, an empty table stays empty, and columns with these names are replaced.
     """
 
     def measure(content: bytes) -> tuple:

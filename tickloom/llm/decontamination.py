@@ -42,9 +42,11 @@ def find_contamination(
     strings. A document with hits is contaminated from ``min_hit_percent`` of its words on.
 
     Null and empty texts on either side have no words. Items with the same words are all listed, a repeated id
-    once, and a null id never, although its words hit. An empty benchmark hits nothing. One that is larger than
-    ``max_benchmark_bytes`` is spread over several automata, with the same result; allow each task a hundred
-    times that in memory.
+    once, and a null id never, although its words hit. An empty benchmark hits nothing. Long texts are scanned
+    whole, repeated rows alike, an empty table stays empty, and columns with these names are replaced.
+
+    A benchmark larger than ``max_benchmark_bytes`` is spread over several automata, with the same result. Allow each
+    task a hundred times that in memory.
     """
 
     def scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:

@@ -86,8 +86,9 @@ def grade_documents(
     """Add ``score``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``kept``.
 
     A document is kept from ``min_probability`` on, ties included. Null and blank texts get null figures and are
-    not kept. A model without grades gives null for grade and probability, and keeps every other text. Only the
-    weights, whose number is fixed, are broadcast, and nothing is shuffled.
+    not kept. A model without grades gives null for grade and probability, and keeps every other text. Long texts
+    are scored whole, repeated rows alike, an empty table stays empty, and columns with these names are replaced.
+    Only the weights, whose number is fixed, are broadcast, and nothing is shuffled.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -68,7 +68,9 @@ def drop_template_lines(
 
     With ``keep_first``, a template stays in the text with the least id, so that nothing vanishes from the corpus.
     Every row is returned, and equal texts stay equal whatever their ids, null ones included. Blank lines are kept,
-    a null text stays null with no lines, and a text that loses all its lines becomes empty.
+    a null text stays null with no lines, and a text that loses all its lines becomes empty. Of equally common
+    fields the earlier is constant. Long texts are parsed whole, an empty table stays empty, and columns with these
+    names are replaced.
     """
     key, dropped = free_name(docs, "key"), free_name(docs, "dropped")
     found = _recurring_lines(docs, tree, doc_id, text)

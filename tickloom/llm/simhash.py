@@ -43,7 +43,8 @@ def near_duplicate_groups(
     """One row per document: its id, ``fingerprint`` and ``component_id``, the least id that links lead to.
 
     Null and empty texts have the fingerprint zero and link like any other. Repeated rows are repeated. A null id
-    never names a group, unless the group has no other. Further columns are neither read nor returned.
+    never names a group, unless the group has no other. Long texts are hashed whole, and a tied bit is zero. An empty
+    table stays empty. Further columns are neither read nor returned.
     """
     members = materialize(_members(docs, shingle_words, max_distance, doc_id, text).drop("key"))
     groups = members.groupBy("label").agg(F.min("id").alias("least_id"), F.count("*").alias("size"))
@@ -54,7 +55,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row of each group of near duplicates, with all its columns: that of the least id, nulls last."""
+    """Keep one row of each group of near duplicates, with all its columns: that of the least id, nulls last.
+
+    Repeated rows are copies, as are all texts without words. An empty table stays empty.
+    """
     members = _members(docs, shingle_words, max_distance, doc_id, text)
     key = free_name(docs, "key")
     first = F.min(F.struct(F.isnull("id"), "id", "key"))["key"]

@@ -40,8 +40,10 @@ def extract_main_text(
     hold it. References are decoded, white space becomes one space, and blocks are joined by one space.
 
     Every row is returned. Null and empty pages have an empty text, and broken markup is read as far as it goes.
-    Pages without a host have no template. Counts are combined before their shuffle and pages are shuffled by their
-    own key, so a host may be of any size.
+    Pages without a host have no template. Long pages are read whole, repeated rows alike, an empty table stays
+    empty, and columns with these names are replaced.
+
+    Counts are combined before their shuffle and pages are shuffled by their own key, so a host may be of any size.
     """
     key, packed, found = (free_name(pages, stem) for stem in ("key", "packed", "found"))
     keyed = pages.withColumn(key, row_key(page_id, url, html))

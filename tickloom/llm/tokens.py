@@ -29,7 +29,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add ``token_ids`` and ``n_tokens``, without a shuffle. A null text has null ids, an empty one none; both count 0.
 
     The ids are those of the SentencePiece library, with one exception: it reads U+2581 as a space, whereas here
-    that character is spelled in bytes, so that decoding gives every text back.
+    that character is spelled in bytes, so that decoding gives every text back. Of merges that tie the leftmost
+    comes first. Long texts are encoded whole, repeated rows alike, an empty table stays empty, and columns with these
+    names are replaced.
     """
     ids = per_slab(lambda: Encoder(vocabulary).encode, "array<int>", F.col(text).cast("binary"))
     return _counted(with_fields(docs, F.struct(ids.alias("token_ids"))))

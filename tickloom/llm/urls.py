@@ -38,7 +38,8 @@ def judge_urls(
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains where the URL's path
     starts with the rule's; a null path fits all, and a rule without a host is ignored. The longest rule wins,
     and a tie goes to ``block``, then to the rule that sorts last. A URL that no rule fits gets the ``default``,
-    as do null ones and those without ``://``, whose host and path are empty.
+    as do null ones and those without ``://``, whose host and path are empty. Long URLs are read whole, repeated rows
+    alike, an empty table stays empty, and columns with these names are replaced.
 
     Rules beyond ``max_rule_bytes`` are spread over several tries, with the same result.
     """

@@ -36,7 +36,8 @@ def derive_records(records: DataFrame, record: str = "record") -> DataFrame:
     A result row has the new ``record`` and, beside the other input columns, its ``warc_type``, ``record_id``,
     ``refers_to``, ``target_uri`` and ``block_digest``, the ``source_payload_digest``, and ``source_intact``: whether
     the response's stated digests hold, or null if it states none. Records of other types give no row. A null,
-    empty, malformed or cut-off record gives one row of the type ``unreadable`` whose other results are null.
+    empty, malformed or cut-off record gives one row of the type ``unreadable`` whose other results are null. Long
+    records are converted whole, an empty table stays empty, and columns with these names are replaced.
     """
     return with_each(records, per_value(_derive, _DERIVED, F.col(record)))
 
