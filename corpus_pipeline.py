@@ -2,6 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder with ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, whatever their names, and no rows for none.
+Long texts are processed whole. Nulls in other columns pass through, and repeated rows fare alike until the third stage.
 """
 
 from collections.abc import Callable
