@@ -11,6 +11,7 @@ from tickloom.operators.quotes import hourly_weighted_spread, trading_costs
 from tickloom.operators.tick_audits import missing_sequence_ranges
 from tickloom.operators.timeliness import losses_by_allowance
 from tickloom.operators.tuning import normal_spreads
+from tickloom.scaling.blocks import BLOCK_ROWS_SETTING
 from tickloom.schemas import BROKER_RECORD, LISTING
 
 
@@ -150,3 +151,42 @@ def test_price_impact_is_read_from_the_last_quote_within_five_minutes_on_any_exc
     sale = quote(900, 50.0, price=49.0, exchange="X", volume=1)
     (row,) = rows_of(trading_costs(frame(spark, [buy, quote(300, 101.0), quote(300.000001, 500.0), sale])))
     assert list(row.values())[2:] == ["X", 2, 4, pytest.approx(0.04), pytest.approx(0.015), pytest.approx(0.025)]
+
+
+@pytest.fixture
+def absurd_day(spark):
+    """Three trades of one minute, whose volumes add up to more than 64 bits from the second on."""
+    shared = {"bid": 1.0, "ask": 3.0, "volume": 2**63 - 1}
+    trades = [(0, 3.0, "X"), (1, 3.0, "X"), (2, 1.0, "Y")]
+    return frame(spark, [tick(second, price=price, exchange=venue, **shared) for second, price, venue in trades])
+
+
+@pytest.mark.parametrize("block_rows", ["1", "200"])
+def test_a_running_volume_beyond_64_bits_is_null_and_leaves_the_vwap_right(absurd_day, setting, block_rows):
+    setting(BLOCK_ROWS_SETTING, block_rows)
+    assert values_of(prices.vwap_so_far(absurd_day), "running_trades", "running_volume", "running_vwap") == [
+        (1, 2**63 - 1, 3.0),
+        (2, None, 3.0),
+        (3, None, pytest.approx(7 / 3)),
+    ]
+    around = detectors.spike_surroundings(absurd_day)
+    assert values_of(around, "trades_before", "volume_before", "vwap_before", "volume_after", "vwap_after") == [
+        (0, 0, None, None, 2.0),
+        (1, 2**63 - 1, 3.0, 2**63 - 1, 1.0),
+        (2, None, 3.0, 0, None),
+    ]
+
+
+def test_volumes_beyond_64_bits_still_give_bars_shares_and_imbalance(absurd_day):
+    bars = trade_flow.equal_volume_bars(absurd_day, bars_per_day=3)
+    assert values_of(bars, "bar_number", "total_volume") == [(number, 2**63 - 1) for number in range(3)]
+    shares = values_of(prices.venue_shares(absurd_day), "exchange", "total_volume", "volume_share")
+    assert shares == [("X", None, pytest.approx(2 / 3)), ("Y", 2**63 - 1, pytest.approx(1 / 3))]
+    sides = values_of(trade_flow.signed_volumes(absurd_day), "buy_volume", "sell_volume", "imbalance")
+    assert sides == [(None, 2**63 - 1, pytest.approx(1 / 3))]
+
+
+def test_a_late_volume_beyond_64_bits_is_null(spark):
+    late = [tick(second, volume=2**63 - 1, ingestion_time=at(110)) for second in (1, 2)]
+    losses = losses_by_allowance(frame(spark, [tick(90, ingestion_time=at(100)), *late]), allowances=(30, 31))
+    assert values_of(losses, "allowed_seconds", "late_ticks", "late_volume") == [(30, 2, None), (31, 0, 0)]

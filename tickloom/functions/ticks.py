@@ -91,6 +91,16 @@ def total_volume() -> Column:
     return F.try_sum("volume").alias("total_volume")
 
 
+def wide_volume() -> Column:
+    """The volume as a decimal, whose sums stay exact beyond 64 bits however often they are combined."""
+    return F.col("volume").cast("decimal(20, 0)")
+
+
+def narrowed(total: Column) -> Column:
+    """A sum of ``wide_volume`` as a bigint: 0 if nothing was added, null beyond 64 bits."""
+    return F.coalesce(total, F.lit(0)).try_cast("bigint")
+
+
 def merged_volume(name: str = "total_volume") -> Column:
     """Aggregate: the sum of several ``total_volume``; null if any of them is."""
     return F.when(F.count(name) == F.count("*"), F.try_sum(name))

@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import PRICE_JUMP, TRADE_ORDER, hinted, notional_value, relative_spread
+from tickloom.functions.ticks import (
+    PRICE_JUMP,
+    TRADE_ORDER,
+    hinted,
+    narrowed,
+    notional_value,
+    relative_spread,
+    wide_volume,
+)
 from tickloom.functions.times import MINUTE, shift, utc_date, window_number
 from tickloom.scaling.lookup import Lookup
 from tickloom.scaling.ordered import Running, with_neighbours, with_running
@@ -79,7 +87,7 @@ def spike_surroundings(
     outside the range costs no precision.
     """
     spike = (*_TICK, "price", "volume")
-    measures = {"trades": F.lit(1).cast("bigint"), "units": F.col("volume"), "notional": notional_value()}
+    measures = {"trades": F.lit(1).cast("bigint"), "units": wide_volume(), "notional": notional_value()}
 
     def probe(side: str, offset: timedelta, rank: int, part: str) -> Column:
         time = shift("event_time", offset).alias("time")
@@ -114,6 +122,6 @@ def spike_surroundings(
     sides = ("before", "after")
     return readings.groupBy(*(F.col("spike")[name].alias(name) for name in spike)).agg(
         *(total("trades", side).alias(f"trades_{side}") for side in sides),
-        *(total("units", side).alias(f"volume_{side}") for side in sides),
+        *(narrowed(total("units", side)).alias(f"volume_{side}") for side in sides),
         *(F.try_divide(total("notional", side), total("units", side)).alias(f"vwap_{side}") for side in sides),
     )

@@ -10,7 +10,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import PRICE_JUMP, hinted, notional_value, ordered_trade, total_volume, vwap
+from tickloom.functions.ticks import (
+    PRICE_JUMP,
+    hinted,
+    narrowed,
+    notional_value,
+    ordered_trade,
+    total_volume,
+    volume_weight,
+    vwap,
+    wide_volume,
+)
 from tickloom.functions.times import DAY, HOUR, MINUTE, shift, time_steps, utc_date, window_number, window_start
 from tickloom.scaling.ordered import Running, with_running
 from tickloom.storage.scratch import materialize
@@ -76,13 +86,13 @@ def vwap_so_far(ticks: DataFrame) -> DataFrame:
     trade = ["event_id", "symbol", "event_time", "price"]
     totals = {
         "running_trades": Running(F.sum, F.lit(1).cast("bigint")),
-        "running_volume": Running(F.sum, F.col("volume")),
+        "running_volume": Running(F.sum, wide_volume()),
         "running_notional": Running(F.sum, notional_value()),
     }
     days = ticks.select(*trade, "volume", window_number("event_time", DAY).alias("day"))
     running = with_running(days, ["symbol", "day"], ["event_time"], totals)
-    mean = F.try_divide("running_notional", "running_volume")
-    return running.select(*trade, "running_trades", "running_volume", mean.alias("running_vwap"))
+    volume, mean = narrowed(F.col("running_volume")), F.try_divide("running_notional", "running_volume")
+    return running.select(*trade, "running_trades", volume.alias("running_volume"), mean.alias("running_vwap"))
 
 
 def trend_lines(ticks: DataFrame, spans: Mapping[str, int] = TREND_SPANS, width: timedelta = MINUTE) -> DataFrame:
@@ -188,9 +198,10 @@ def venue_shares(ticks: DataFrame) -> DataFrame:
         total_volume(),
         F.sum(notional_value()).alias("notional_value"),
         vwap().alias("vwap"),
+        volume_weight().alias("weight"),
     )
-    day_volume = F.try_sum("total_volume").over(Window.partitionBy("trade_date", "symbol"))
-    return venues.withColumn("volume_share", F.try_divide("total_volume", day_volume))
+    day_weight = F.sum("weight").over(Window.partitionBy("trade_date", "symbol"))
+    return venues.withColumn("volume_share", F.try_divide("weight", day_weight)).drop("weight")
 
 
 def class_indices(ticks: DataFrame, listed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import delay_seconds
+from tickloom.functions.ticks import delay_seconds, narrowed, wide_volume
 from tickloom.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, shift, window_start
 from tickloom.scaling.ordered import Running, with_running
 from tickloom.scaling.quantiles import exact_percentiles
@@ -23,7 +23,7 @@ def losses_by_allowance(ticks: DataFrame, allowances: Sequence[int] = ALLOWANCES
     """
     loads = materialize(
         ticks.groupBy("ingestion_time", window_start("event_time", MINUTE).alias("minute"), "symbol").agg(
-            F.count("*").alias("ticks"), F.sum("volume").alias("volume"), F.max("event_time").alias("newest")
+            F.count("*").alias("ticks"), F.sum(wide_volume()).alias("volume"), F.max("event_time").alias("newest")
         )
     )
     # Within a load only the same or earlier minutes come first, and those cannot close this one.
@@ -42,7 +42,7 @@ def losses_by_allowance(ticks: DataFrame, allowances: Sequence[int] = ALLOWANCES
             F.lit(seconds).alias("allowed_seconds"),
             F.coalesce(F.sum("ticks"), F.lit(0)).alias("total_ticks"),
             F.coalesce(F.sum(f"ticks_{number}"), F.lit(0)).alias("late_ticks"),
-            F.coalesce(F.sum(f"volume_{number}"), F.lit(0)).alias("late_volume"),
+            narrowed(F.sum(f"volume_{number}")).alias("late_volume"),
             F.count(f"ticks_{number}").alias("affected_windows"),
         )
         for number, seconds in enumerate(allowances)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote, mid_price, spread
+from tickloom.functions.ticks import TRADE_ORDER, has_sound_quote, mid_price, narrowed, spread, wide_volume
 from tickloom.functions.times import MINUTE, utc_date, window_start
 from tickloom.operators.prices import candle_figures, without_hinted_jumps
 from tickloom.scaling.lookup import Lookup
@@ -28,14 +28,13 @@ def signed_volumes(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     trades = ticks.select("symbol", *TRADE_ORDER, "price", "volume", by_quote.alias("by_quote"))
     linked = with_neighbours(trades, ["symbol"], TRADE_ORDER, {"previous": ("price", -1)})
     side = F.coalesce("by_quote", F.signum(F.col("price") - F.col("previous")), F.lit(0))
+    signs = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": 0}
     volumes = linked.groupBy("symbol", window_start("event_time", width).alias("window_start")).agg(
-        *(
-            F.sum(F.when(side == sign, F.col("volume")).otherwise(0)).alias(name)
-            for name, sign in {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": 0}.items()
-        )
+        *(F.sum(F.when(side == sign, wide_volume()).otherwise(0)).alias(name) for name, sign in signs.items())
     )
     bought, sold = F.col("buy_volume"), F.col("sell_volume")
-    return volumes.withColumn("imbalance", F.try_divide(bought - sold, bought + sold))
+    imbalance = F.try_divide((bought - sold).cast("double"), bought + sold)
+    return volumes.withColumns({"imbalance": imbalance, **{name: narrowed(F.col(name)) for name in signs}})
 
 
 def equal_volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
@@ -45,16 +44,17 @@ def equal_volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
     so only a day with fewer units than bars lacks any.
     """
     trades = ticks.select("symbol", utc_date("event_time").alias("trade_date"), *TRADE_ORDER, "price", "volume")
-    days = Lookup(trades.groupBy(*_SYMBOL_DAY).agg(F.sum("volume").alias("day_volume")))
-    running = with_running(trades, _SYMBOL_DAY, TRADE_ORDER, {"so_far": Running(F.sum, F.col("volume"))})
-    last_unit, day_volume = (F.col(name).cast("decimal(20, 0)") for name in ("so_far", "day_volume"))
+    days = Lookup(trades.groupBy(*_SYMBOL_DAY).agg(F.sum(wide_volume()).alias("day_volume")))
+    running = with_running(trades, _SYMBOL_DAY, TRADE_ORDER, {"so_far": Running(F.sum, wide_volume())})
+    last_unit, day_volume = F.col("so_far"), F.col("day_volume")
     units_before = last_unit - F.col("volume")
 
     def bar_of(unit: Column) -> Column:
         return F.call_function("div", unit * bars_per_day - 1, day_volume).cast("int")
 
     def units_up_to(bar: Column) -> Column:
-        return F.call_function("div", day_volume * bar, F.lit(bars_per_day))
+        # Spark's whole division would cut the quotient to 64 bits.
+        return (day_volume * bar - day_volume * bar % bars_per_day) / bars_per_day
 
     opens, closes = units_up_to(F.col("bar_number")), units_up_to(F.col("bar_number") + 1)
     return (
