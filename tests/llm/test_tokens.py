@@ -1,11 +1,13 @@
 import os
+import random
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+import pytest
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +33,7 @@ def test_every_document_gets_the_ids_of_the_library_and_comes_back(spark, corpus
 
 
 @settings(deadline=None, max_examples=60)
+@example(["0O0K"])
 @given(
     st.lists(
         st.text(st.characters(codec="utf-8", exclude_characters="▁"))
@@ -44,6 +47,21 @@ def test_any_text_is_encoded_as_by_the_library(texts):
     assert DECODER.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("letters", ["a", " ", "-", "acgt", "0=+/Zy", "ое"])
+def test_a_long_text_without_a_break_is_encoded_as_by_the_library(letters):
+    text = "".join(random.Random(1).choices(letters, k=60_000))
+    texts = [prose(1, 500), text, f"{prose(2, 500)}{text[1:]}"]
+    assert Encoder(VOCABULARY, 25_001).encode(pa.array(texts, pa.binary())).to_pylist() == LIBRARY.encode(texts)
+
+
+@pytest.mark.parametrize("is_byte_pair", [True, False])
+@pytest.mark.parametrize("section_bytes", [97, 1_000])
+def test_the_size_of_sections_changes_no_id(is_byte_pair, section_bytes):
+    vocabulary = replace(VOCABULARY, is_byte_pair=is_byte_pair)
+    texts = pa.array([prose(3, 400), "梦é\n\U0001f9ed" * 30, "a" * 333, " " * 250], pa.binary())
+    assert Encoder(vocabulary, section_bytes).encode(texts) == Encoder(vocabulary).encode(texts)
+
+
 def test_every_piece_alone_and_repeated_is_encoded_as_by_the_library():
     texts = [f"\n{piece}\n{piece * 3}" for piece in VOCABULARY.pieces]
     assert ENCODER.encode(pa.array(texts, pa.binary())).to_pylist() == LIBRARY.encode(texts)

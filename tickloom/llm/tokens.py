@@ -9,7 +9,8 @@ their sum means nothing. There an edge is free if merging leaves its piece besid
 otherwise. Either way the best path is the very encoding that the model defines.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import per_slab, slabs, with_fields
+from tickloom.llm.columns import per_slab, with_fields
 from tickloom.llm.suffix_array import occurrences
-from tickloom.llm.vocabulary import Neighbours, Vocabulary
+from tickloom.llm.vocabulary import Vocabulary, edge_gain
 
-_INDEXED_BYTES = 1 << 19
+# From this many stretches on, relaxing them side by side pays.
+_MIN_ABREAST = 64
 _NO_PIECE = -1
 
 
@@ -66,17 +68,25 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "tok
     return with_fields(rows, F.struct(decoded.alias("decoded_text")))
 
 
+class _Nodes(NamedTuple):
+    """Per position: whether a stretch opens there, and the last piece and total of the best path that ends there."""
+
+    opens: np.ndarray
+    last_piece: np.ndarray
+    best: np.ndarray
+
+
 class Encoder:
-    """One task's tables for turning batches of texts into ids."""
+    """One task's tables for turning batches of texts into ids. ``section_bytes`` bounds memory and changes no id."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, section_bytes: int = 1 << 19):
         spellings = [piece.encode() for piece in vocabulary.pieces]
+        self._section_bytes = section_bytes
         self._prefix = vocabulary.prefix.encode()
         self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self._lengths = np.array(list(map(len, spellings)), np.int32)
         self._spellings = np.array(spellings).view(np.uint8).reshape(len(spellings), -1)
-        self._scores = np.array(vocabulary.scores)
-        self._neighbours = Neighbours(vocabulary) if vocabulary.is_byte_pair else None
+        self._gain = edge_gain(vocabulary)
         self._never_joined = np.ones(1 << 16, bool)
         self._never_joined[_byte_pairs(self._spellings.T)] = False
 
@@ -91,58 +101,80 @@ class Encoder:
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        different = stretches.dictionary
-        paths = [self._encode_stretches(different[part]) for part in slabs(different, _INDEXED_BYTES)]
-        in_order = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(stretches.indices)
+        in_order = self._encode_stretches(stretches.dictionary).take(stretches.indices)
         offsets = in_order.offsets.take(np.searchsorted(bounds, text_bounds))
         return pa.ListArray.from_arrays(offsets, in_order.values, mask=texts.is_null())
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         _, offsets, data = stretches.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(stretches) + 1, 8 * stretches.offset)
-        text, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        last_piece = self._relax(len(text), self._edges_by_position(text, bounds))
-        ends = self._piece_ends(last_piece, bounds)
+        bounds = np.frombuffer(offsets, np.int64, len(stretches) + 1)
+        text = np.frombuffer(data, np.uint8, bounds[-1])
+        last_piece = self._last_pieces(text, bounds)
+        ends = np.fromiter(self._ends_backwards(last_piece), np.int64)[::-1]
         ids = np.where(last_piece[ends] == _NO_PIECE, self._byte_ids[text[ends - 1]], last_piece[ends])
         return pa.ListArray.from_arrays(np.searchsorted(ends, bounds, side="right").astype(np.int32), ids)
 
-    def _edges_by_position(self, text: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The starts and pieces of the edges that leave from the first byte of their stretch, the second, and so on."""
-        starts, pieces = occurrences(text, self._spellings, self._lengths)
+    def _last_pieces(self, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position, the last piece in the encoding of its stretch up to there.
+
+        One section is indexed at a time and paths run on into the next, so even an endless stretch has few edges
+        in memory.
+        """
+        nodes = _Nodes(*(np.full(len(text) + 1, value) for value in (False, np.int32(_NO_PIECE), -np.inf)))
+        nodes.opens[bounds] = True
+        for first in range(0, len(text), self._section_bytes):
+            section = text[first : first + self._section_bytes + self._lengths.max()]
+            *rounds, rest = self._edges_by_position(section, np.unique((bounds - first).clip(0, len(section))))
+            onward = _Nodes(*(column[first:] for column in nodes))
+            for edges in rounds:
+                self._relax_abreast(*edges, onward)
+            self._relax_in_turn(*rest, onward)
+        return nodes.last_piece
+
+    def _edges_by_position(self, section: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The starts and pieces of the edges that leave from the first byte of their stretch, the second, and so on.
+
+        The last entry has all edges from positions that only a few stretches reach.
+        """
+        starts, pieces = occurrences(section, self._spellings, self._lengths)
         sizes = np.diff(bounds)
-        inside = starts + self._lengths[pieces] <= np.repeat(bounds[1:].astype(np.int32), sizes)[starts]
+        stretch_ends = np.repeat(bounds[1:].astype(np.int32), sizes)
+        inside = (starts < self._section_bytes) & (starts + self._lengths[pieces] <= stretch_ends[starts])
         starts, pieces = starts[inside], pieces[inside]
-        places = (np.arange(len(text)) - np.repeat(bounds[:-1], sizes)).astype(np.min_scalar_type(sizes.max()))[starts]
-        order = np.argsort(places, kind="stable")
-        cuts = np.flatnonzero(np.diff(places[order])) + 1
+        places = np.arange(len(section)) - np.repeat(bounds[:-1], sizes)
+        last_round = np.count_nonzero(np.bincount(places) >= _MIN_ABREAST)
+        rounds = np.minimum(places, last_round).astype(np.min_scalar_type(last_round))[starts]
+        order = np.argsort(rounds, kind="stable")
+        cuts = np.cumsum(np.bincount(rounds, minlength=last_round + 1))[:-1]
         return list(zip(np.split(starts[order], cuts), np.split(pieces[order], cuts)))
 
-    def _relax(self, size: int, edges: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """For each position, the last piece in the encoding of its stretch up to there."""
-        last_piece, best = np.full(size + 1, _NO_PIECE, np.int32), np.full(size + 1, -np.inf)
-        for starts, pieces in edges:
-            before, ends = last_piece[starts], starts + self._lengths[pieces]
-            totals = np.where(before == _NO_PIECE, 0, best[starts]) + self._gains(before, pieces)
-            better = np.flatnonzero(totals > best[ends])
-            best[ends[better]], last_piece[ends[better]] = totals[better], pieces[better]
-        return last_piece
-
-    def _gains(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        if not self._neighbours:
-            return self._scores[pieces]
-        pairs = pa.array(before.astype(np.int64) * len(self._scores) + pieces).dictionary_encode()
-        fits = np.fromiter(map(self._neighbours.fit, pairs.dictionary.to_numpy().tolist()), bool)
-        return np.where(fits, 0, -np.inf)[pairs.indices.to_numpy()]
-
-    def _piece_ends(self, last_piece: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Walk back from the end of every stretch, by one byte where no piece ends."""
-        on_path = np.zeros(len(last_piece), bool)
-        firsts, ends = bounds[:-1], bounds[1:]
-        while ends.size:
-            on_path[ends] = True
-            ends = ends - np.where(last_piece[ends] == _NO_PIECE, 1, self._lengths[last_piece[ends]])
-            firsts, ends = firsts[ends > firsts], ends[ends > firsts]
-        return np.flatnonzero(on_path)
+    def _relax_abreast(self, starts: np.ndarray, pieces: np.ndarray, nodes: _Nodes) -> None:
+        opens, last_piece, best = nodes
+        before, ends = np.where(opens[starts], _NO_PIECE, last_piece[starts]), starts + self._lengths[pieces]
+        pairs = pa.array(before.astype(np.int64) * len(self._lengths) + pieces).dictionary_encode()
+        gains = np.fromiter(map(self._gain, pairs.dictionary.to_numpy().tolist()), float)[pairs.indices.to_numpy()]
+        totals = np.where(before == _NO_PIECE, 0, best[starts]) + gains
+        better = np.flatnonzero(totals > best[ends])
+        best[ends[better]], last_piece[ends[better]] = totals[better], pieces[better]
+
+    def _relax_in_turn(self, starts: np.ndarray, pieces: np.ndarray, nodes: _Nodes) -> None:
+        """The same edge by edge, which is far quicker than array steps that would each hold a handful."""
+        opens, last_piece, best = map(memoryview, nodes)
+        order, gain, size = np.argsort(starts), self._gain, len(self._lengths)
+        edges = (memoryview(column[order]) for column in (starts, starts + self._lengths[pieces], pieces))
+        for start, end, piece in zip(*edges):
+            before = _NO_PIECE if opens[start] else last_piece[start]
+            total = (0 if before == _NO_PIECE else best[start]) + gain(before * size + piece)
+            if total > best[end]:
+                best[end], last_piece[end] = total, piece
+
+    def _ends_backwards(self, last_piece: np.ndarray) -> Iterator[int]:
+        """Walk back through all stretches, by one byte where no piece ends."""
+        steps = np.where(last_piece == _NO_PIECE, 1, self._lengths[last_piece]).data
+        end = len(steps) - 1
+        while end:
+            yield end
+            end -= steps[end]
 
 
 class Decoder:

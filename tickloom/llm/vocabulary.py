@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -51,6 +52,14 @@ class Vocabulary:
         return cls(pieces, [model.get_score(each) for each in ids], byte_ids, prefix, not _ranks_segmentations(model))
 
 
+def edge_gain(vocabulary: Vocabulary) -> Callable[[int], float]:
+    """What a piece adds to a path, given ``before * len(pieces) + piece``, with -1 before the start of a text."""
+    if not vocabulary.is_byte_pair:
+        return lambda pair: vocabulary.scores[pair % len(vocabulary.pieces)]
+    neighbours, barred = _Neighbours(vocabulary), -math.inf
+    return lru_cache(maxsize=_REMEMBERED_PAIRS)(lambda pair: 0.0 if neighbours.stay_apart(pair) else barred)
+
+
 def _ranks_segmentations(model: SentencePieceProcessor) -> bool:
     """The library does not tell a model's kind, but only a unigram model can list the best encodings of a text."""
     try:
@@ -59,21 +68,17 @@ def _ranks_segmentations(model: SentencePieceProcessor) -> bool:
         return False
 
 
-class Neighbours:
+class _Neighbours:
     """Tells whether byte-pair merging leaves two pieces side by side.
 
     A sequence of pieces is the encoding of its text exactly if this holds for all neighbours: the first merge
     across a border would also happen with those two pieces alone (Berglund and van der Merwe, 2023).
-
-    Attributes:
-        fit: The answer for ``left * len(pieces) + right``, where a ``left`` of -1 is the start of a text.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._pieces = vocabulary.pieces
         self._scores = dict(zip(vocabulary.pieces, vocabulary.scores))
         self._history = lru_cache(maxsize=None)(self._merge_history)
-        self.fit = lru_cache(maxsize=_REMEMBERED_PAIRS)(self._stay_apart)
 
     def _merge_history(self, piece: int) -> list[tuple[float, str, str]]:
         """The next merge's score and the outer symbols at each step to a piece; empty if merging never gives it."""
@@ -87,7 +92,8 @@ class Neighbours:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
         return [*steps, (-math.inf, symbols[0], symbols[0])]
 
-    def _stay_apart(self, pair: int) -> bool:
+    def stay_apart(self, pair: int) -> bool:
+        """The answer for a pair that is numbered as for ``edge_gain``."""
         left, right = divmod(pair, len(self._pieces))
         if left < 0 or not self._history(right):
             return bool(self._history(right))
