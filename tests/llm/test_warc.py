@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.texts import plan_of, prose, table
@@ -79,6 +81,25 @@ def test_encodings_are_undone(spark):
     assert texts == dict.fromkeys(range(4), "grüß") and len(derived) == 10
 
 
+def test_pages_are_read_as_browsers_read_them(spark):
+    text = "“grüß” for 5 €"
+    page = f"<p>{text}".encode()
+    sources = [
+        response(zlib.compress(page), "Content-Encoding: deflate"),
+        response(zlib.compress(page, wbits=-zlib.MAX_WBITS), "Content-Encoding: deflate"),
+        response(zstandard.compress(page[:5]) + zstandard.compress(page[5:]), "Content-Encoding: zstd"),
+        response(gzip.compress(zstandard.compress(page)), "Content-Encoding: zstd, identity,GZIP"),
+        response(text.encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1"),
+        response(text.encode("utf-8-sig"), "Content-Type: text/html; charset=ISO-8859-1"),
+        response(text.encode("utf-16")),
+        response(page, "Content-Encoding: unheard-of"),
+        response(page, "Content-Encoding: zstd"),
+    ]
+    derived = derive_records(records_of(spark, sources)).collect()
+    texts = {row.number: opened(row.record)[1].decode() for row in derived if row.warc_type == "conversion"}
+    assert texts == dict.fromkeys(range(7), text) and len(derived) == 16
+
+
 def test_odd_rows(spark):
     long = prose(1, 700_000).encode()
     altered = response().replace(b"menu", b"MENU")

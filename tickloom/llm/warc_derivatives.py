@@ -1,10 +1,14 @@
 """Deriving metadata (WAT) and plain-text conversion (WET) records from the responses in a web archive."""
 
+import codecs
 import json
 import re
 import uuid
 import zlib
+from contextlib import suppress
+from functools import partial
 
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,14 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHARSET_BYTES = 1024
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[^\n]*\n")
+_WRAPPED, _BARE = partial(zlib.decompressobj, zlib.MAX_WBITS | 32), partial(zlib.decompressobj, -zlib.MAX_WBITS)
+# The decoders to try for each content coding. Many servers send deflate without the wrapper that HTTP demands.
+_DECODERS = {
+    "gzip": [_WRAPPED],
+    "x-gzip": [_WRAPPED],
+    "deflate": [_WRAPPED, _BARE],
+    "zstd": [lambda: zstandard.ZstdDecompressor().decompressobj(read_across_frames=True)],
+}
 
 
 def derive_records(records: DataFrame, record: str = "record") -> DataFrame:
@@ -104,28 +116,41 @@ def _read_payload(body: bytes, headers: dict[str, str]) -> tuple[str | None, dic
     if not (is_html or content_type.startswith("text/")) or (content := _unpacked(body, headers)) is None:
         return None, None
     declared = _CHARSET.search(content_type.encode()) or is_html and _CHARSET.search(content, 0, _CHARSET_BYTES)
+    text = _as_text(content, declared[1].decode() if declared else "utf-8")
+    return _read_page(text) if is_html else (text, None)
+
+
+def _as_text(content: bytes, charset: str) -> str:
+    """As in browsers, a byte-order mark overrules the charset, and ASCII and Latin-1 stand for Windows-1252."""
+    for marked in ("utf-8", "utf-16-le", "utf-16-be"):
+        if content.startswith(mark := "\N{BYTE ORDER MARK}".encode(marked)):
+            return content.removeprefix(mark).decode(marked, errors="replace")
     try:
-        text = content.decode(declared[1].decode() if declared else "utf-8", errors="replace")
+        codec = codecs.lookup(charset).name
+        return content.decode("cp1252" if codec in ("ascii", "iso8859-1") else codec, errors="replace")
     except (LookupError, UnicodeError):
-        text = content.decode(errors="replace")
-    text = text.removeprefix("﻿")
-    return _read_page(text) if is_html else (text, None)
+        return content.decode(errors="replace")
 
 
 def _unpacked(body: bytes, headers: dict[str, str]) -> bytes | None:
-    """Undo chunked transfer and gzip or deflate compression; none for other or damaged compression."""
+    """Undo chunked transfer and each content coding, the last one first; none if one cannot be undone."""
     if "chunked" in headers.get("transfer-encoding", "").lower() and _CHUNK_HEAD.match(body):
         chunks, place = [], 0
         while (head := _CHUNK_HEAD.match(body, place)) and (size := int(head[1], 16)):
             place = head.end() + size
             chunks.append(body[head.end() : place])
         body = b"".join(chunks)
-    if headers.get("content-encoding", "").lower() in ("", "identity"):
-        return body
-    try:
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
-    except zlib.error:
-        return None
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(",", " ").split()):
+        if coding != "identity" and (body := _decompressed(body, coding)) is None:
+            return None
+    return body
+
+
+def _decompressed(body: bytes, coding: str) -> bytes | None:
+    for decoder in _DECODERS.get(coding, ()):
+        with suppress(zlib.error, zstandard.ZstdError):
+            return decoder().decompress(body)
+    return None
 
 
 def _read_page(html: str) -> tuple[str, dict]:
