@@ -37,6 +37,14 @@ def test_held_out_documents_are_selected_and_ranked_by_their_grade(spark, corpus
     assert [means[grade].mean for grade in (ABUSIVE, JUNK, CLEAN)] == pytest.approx([0, 1, 2], abs=0.2)
 
 
+def test_few_ratings_cost_few_clean_documents_of_another_corpus(spark, corpus, documents):
+    model = fit_grade_model(documents, grades_from_flags(read_table(spark, corpus, "labels")))
+    larger = str(Path(corpus).with_name("sf0.1"))
+    clean = read_table(spark, larger, "labels").where("quality = 1 and toxic = 0")
+    unseen = read_table(spark, larger, "documents").join(clean, "doc_id").join(documents, "text", "left_anti")
+    assert grade_documents(unseen, model).agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
+
+
 def test_the_job_scores_every_document_without_a_shuffle(spark, corpus, documents):
     graded = document_grades(spark, corpus)
     assert graded.where("tail_probability between 0 and 1").count() == documents.count()

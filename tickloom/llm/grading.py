@@ -26,8 +26,8 @@ _SHAPES = bytes(
     ord("a" if byte > 0x7F or sign.islower() else "A" if sign.isupper() else "0" if sign.isdigit() else sign)
     for byte, sign in enumerate(map(chr, range(256)))
 )
-_STEM_BYTES = (4, 6)
-_TELLING_RATE = 0.01
+_STEM_BYTES = (4, 6, 8)
+_TELLING_RATE = 0.1
 # 2^64 over the golden ratio, the usual constant of multiplicative hashing.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
