@@ -11,6 +11,8 @@ from operator import eq
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ _SHAPES = bytes(
     ord("a" if byte > 0x7F or sign.islower() else "A" if sign.isupper() else "0" if sign.isdigit() else sign)
     for byte, sign in enumerate(map(chr, range(256)))
 )
+_CELLS = ["columns", "values"]
 _STEM_BYTES = (4, 6, 8)
 _TELLING_RATE = 0.1
 # 2^64 over the golden ratio, the usual constant of multiplicative hashing.
@@ -71,11 +74,8 @@ def fit_grade_model(
         return GradeModel(np.zeros(buckets), [], [])
     sample = chosen.join(texts, ["id"]).groupBy("id", "grade").agg(F.min("text").alias("text"))
     cells = per_value(partial(_features, buckets=buckets), "columns array<int>, values array<float>", F.col("text"))
-    examples = with_fields(sample, cells).drop("text").toArrow().sort_by([("id", "ascending"), ("grade", "ascending")])
-    columns, values = examples["columns"].combine_chunks(), examples["values"].combine_chunks()
-    parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    rows = SparseRows(*(part.to_numpy() for part in parts), len(examples), buckets)
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    rows, given = _as_matrix(with_fields(sample, cells).drop("text").toArrow(), buckets)
+    grades, levels = np.unique(given, return_inverse=True)
     weights, thresholds = fit_cumulative_link(rows, levels, penalty)
     return GradeModel(weights, grades.tolist(), thresholds.tolist())
 
@@ -109,6 +109,15 @@ def grade_documents(
     )
 
 
+def _as_matrix(examples: pa.Table, buckets: int) -> tuple[SparseRows, np.ndarray]:
+    """The examples' cells and grades in a fixed order. Gathering row by row copies the cells only once."""
+    order = pc.sort_indices(examples, [("id", "ascending"), ("grade", "ascending")]).to_pylist()
+    columns, values = ([lists[row].values.to_numpy() for row in order] for lists in examples.select(_CELLS).columns)
+    rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), list(map(len, columns)))
+    matrix = SparseRows(rows, np.concatenate(columns), np.concatenate(values), len(order), buckets)
+    return matrix, examples["grade"].to_numpy()[order]
+
+
 def _features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets and values of a text's words and stems, and of its style. There is at least one."""
     words = plain_words(text)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_CELLS_AT_ONCE = 1 << 19
 _MAX_STEPS = 5_000
 _TOLERANCE = 1e-6
 # An association this strong arises by chance for one feature in a thousand.
@@ -26,8 +27,12 @@ class SparseRows(NamedTuple):
         return np.bincount(self.rows, weights[self.columns] * self.values, self.height)
 
     def weighted_sum(self, row_weights: np.ndarray) -> np.ndarray:
-        """The sum of the rows, each times its weight."""
-        return np.bincount(self.columns, row_weights[self.rows] * self.values, self.width)
+        """The sum of the rows, each times its weight. It is taken in parts, which keeps the products small."""
+        total = np.zeros(self.width)
+        for first in range(0, len(self.values), _CELLS_AT_ONCE):
+            part = slice(first, first + _CELLS_AT_ONCE)
+            total += np.bincount(self.columns[part], row_weights[self.rows[part]] * self.values[part], self.width)
+        return total
 
     def only(self, wanted: np.ndarray) -> "SparseRows":
         """The matrix of the columns that a mask selects."""
