@@ -1,40 +1,54 @@
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, docs_of, prose
 from tickloom.llm.jobs import texts_without_templates
-from tickloom.llm.line_templates import drop_template_lines, recurring_templates
+from tickloom.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tickloom.scaling.lookup import BROADCAST_BYTES_SETTING
 
 BYLINES = ["Posted by Ann on Monday at 9:30", "Posted by Raj on Friday at 17:05", "Posted  by Mei on Sunday at 0:01\r"]
 
 
-def nodes_of(line):
+def tokens_of(line):
     tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
     masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
-    tokens = tokens if set(masked) == {"<*>"} else masked
-    leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
-    count = min(8, len(rest))
-    return [leaf, *((leaf, n, *rest[len(rest) * n // count : len(rest) * (n + 1) // count]) for n in range(count))]
+    return tuple(tokens if set(masked) == {"<*>"} else masked)
+
+
+def by_brute_force(texts, similarity=0.5, min_documents=3):
+    """The cleaned texts by id, from comparing every choice of lines of a leaf token by token."""
+    leaves, dropped = defaultdict(lambda: defaultdict(set)), set()
+    for text in texts.values():
+        for tokens in filter(None, map(tokens_of, text.split("\n"))):
+            leaves[len(tokens), tokens[:2]][tokens].add(text)
+    for holders in leaves.values():
+        for lines in combinations_with_replacement(holders, min_documents):
+            constant = [len(set(place)) == 1 for place in zip(*lines)][2:]
+            if sum(constant) >= math.ceil(similarity * len(constant)):
+                if len(set().union(*map(holders.get, lines))) >= min_documents:
+                    dropped.update(lines)
+    kept = {doc: [line for line in text.split("\n") if tokens_of(line) not in dropped] for doc, text in texts.items()}
+    return {doc: "\n".join(lines) for doc, lines in kept.items()}
+
+
+def varied(line, places, seed):
+    words = line.split()
+    for place, word in zip(places, prose(seed, len(places)).split()):
+        words[place] = word.upper()
+    return " ".join(words)
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
 def test_the_job_equals_a_plain_count(spark, corpus, documents, setting, broadcast_bytes):
     setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
     texts = {row.doc_id: row.text for row in documents.collect()}
-    lines = [(text, line) for text in texts.values() for line in text.split("\n") if line.strip()]
-    support = Counter(node for _, line in lines for node in nodes_of(line))
-    template_of, holders = {}, defaultdict(set)
-    for text, line in lines:
-        ranked = sorted(nodes_of(line), key=lambda node: -support[node])
-        template_of[line] = frozenset(ranked[: 1 + math.ceil((len(ranked) - 1) / 2)])
-        holders[template_of[line]].add(text)
-    dropped = {line for line, template in template_of.items() if len(holders[template]) >= 3}
-    expected = {doc: "\n".join(line for line in text.split("\n") if line not in dropped) for doc, text in texts.items()}
+    expected = by_brute_force(texts)
     assert {row.doc_id: row.text for row in texts_without_templates(spark, corpus).collect()} == expected
     assert 0.9 * sum(map(len, texts.values())) < sum(map(len, expected.values())) < sum(map(len, texts.values()))
 
@@ -50,6 +64,46 @@ def test_variable_words_and_numbers_are_generalised(spark):
     assert [row.n_dropped_lines for row in kept_once] == [0, 1, 1]
 
 
+def test_a_long_template_with_scattered_variables_is_found(spark):
+    base, places = prose(0, 100), [5, 25, 45, 65, 85]
+    docs = docs_of(spark, [varied(base, places, seed) for seed in range(1, 4)])
+    assert [row.text for row in drop_template_lines(docs).collect()] == [""] * 3
+    template = " ".join("<*>" if place in places else word for place, word in enumerate(base.split()))
+    assert [(row.template, row.n_documents) for row in recurring_templates(docs).collect()] == [(template, 3)]
+
+
+def test_a_line_goes_whichever_of_its_words_is_changed(spark):
+    docs = docs_of(spark, [varied(prose(0, 100), [place], place) for place in range(2, 100)])
+    assert [row.text for row in drop_template_lines(docs).collect()] == [""] * 98
+    assert list(by_id(drop_template_lines(docs, keep_first=True).where("n_dropped_lines = 0"))) == [0]
+
+
+def test_each_of_two_overlapping_templates_is_counted_and_kept_once(spark):
+    ends = ["a b c d", "a b e f", "a b x y", "g h x y", "i j x y"]
+    docs = docs_of(spark, [f"It was {end}" for end in ends])
+    found = {row.template: row.n_documents for row in recurring_templates(docs).collect()}
+    assert found == {"It was a b <*> <*>": 3, "It was <*> <*> x y": 3}
+    assert set(by_id(drop_template_lines(docs, keep_first=True).where("n_dropped_lines = 0"))) == {0, 2}
+
+
+@pytest.mark.parametrize("similarity, min_documents", [(0.5, 3), (0.7, 2), (0.4, 4)])
+def test_scattered_variables_equal_brute_force(spark, similarity, min_documents):
+    chance = random.Random(1)
+    bases = [prose(length, length) for length in range(3, 120, 4)]
+
+    def some_line():
+        base = chance.choice(bases)
+        places = range(2, len(base.split()))
+        return varied(base, chance.sample(places, chance.randint(0, 2 * len(places) // 3)), chance.randrange(1000))
+
+    texts = {doc: "\n".join(some_line() for _ in range(8)) for doc in range(30)}
+    expected = by_brute_force(texts, similarity, min_documents)
+    tree = TemplateTree(similarity=similarity, min_documents=min_documents)
+    cleaned = drop_template_lines(docs_of(spark, texts.items()), tree)
+    assert {row.doc_id: row.text for row in cleaned.collect()} == expected
+    assert expected != texts and any(expected.values())
+
+
 def test_lines_that_only_start_alike_and_lines_of_too_few_texts_stay(spark):
     texts = [f"It was {prose(n, 10)}" for n in range(5)] + ["again\nagain\nagain", "again\nend"] + ["a copied text"] * 5
     assert drop_template_lines(docs_of(spark, texts)).where("n_dropped_lines > 0").isEmpty()

@@ -1,19 +1,23 @@
 """Line deduplication by log templates, on a parse tree of fixed depth (He, Zhu, Zheng and Lyu, 2017).
 
 A line descends by its token count and then by its leading tokens to a leaf; tokens with a digit count as the
-wildcard. The rest of the line is cut into fields. Those that are most common at their place in the leaf are the
-constants of the line's template, and the others are its variables. So "Posted by Ann on Monday at 9:30" and
+wildcard. Lines of a leaf share a template if all of them agree in enough of the other tokens, place by place. Those
+are the template's constants, and the others are its variables. So "Posted by Ann on Monday at 9:30" and
 "Posted by Raj on Friday at 17:05" share a template although no line repeats.
 
-Choosing constants by counts, where a log parser compares each line with those before it, makes every step an
-aggregation: the result depends on no order, and no leaf has to fit into one task.
+A line recurs if any template that fits it does, so that, unlike in a log parser, no order decides it. Repeated lines
+and leaves that too few texts reach are counted away first. Only the different lines of a leaf meet in one task.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,6 +28,8 @@ from tickloom.storage.scratch import materialize
 WILDCARD = b"<*>"
 
 _DIGITS = b"0123456789"
+_MEMBER_COLUMNS = ("line_id", "template_id", "first_content")
+_BATCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,29 +38,63 @@ class TemplateTree:
 
     Attributes:
         leading_tokens: How many tokens lead from the token count to a leaf.
-        fields: The rest of a line is cut into this many runs of about equal length, or into single tokens.
-        similarity: The share of those fields that lines of one template have in common, at least.
+        similarity: The share of the other tokens that all lines of one template have in common, at least.
         min_documents: A template recurs if this many different texts hold it. Copies of a text count once.
     """
 
     leading_tokens: int = 2
-    fields: int = 8
     similarity: float = 0.5
     min_documents: int = 3
 
-    def parse(self, text: bytes) -> list[tuple[int, list[int]]]:
-        """For each line, how many of its nodes are constants, and their hashes: the leaf, then the fields below it."""
-        return [self._parse_line(_tokens(line)) for line in text.split(b"\n")]
-
-    def _parse_line(self, tokens: list[bytes]) -> tuple[int, list[int]]:
-        if not tokens:
-            return 0, []
-        leaf = xxh3_64_intdigest(b" ".join([b"%d" % len(tokens), *tokens[: self.leading_tokens]])) >> 1
-        rest = tokens[self.leading_tokens :]
-        count = min(self.fields, len(rest))
-        bounds = pairwise([len(rest) * field // count for field in range(count)] + [len(rest)])
-        fields = [xxh3_64_intdigest(b"%d %b" % (start, b" ".join(rest[start:end])), leaf) >> 1 for start, end in bounds]
-        return 1 + math.ceil(self.similarity * count), [leaf, *fields]
+    def parse(self, text: bytes) -> list[tuple[int, int, int]]:
+        """For each line that is not blank: its number, the hash of its leaf and the hash of all its tokens."""
+        return [
+            (number, _hash([b"%d" % len(tokens), *tokens[: self.leading_tokens]]), _hash(tokens))
+            for number, tokens in enumerate(map(_tokens, text.split(b"\n")))
+            if tokens
+        ]
+
+    def templates(self, lines: Sequence[bytes], holders: Sequence[Sequence[int]]) -> Iterator[np.ndarray]:
+        """Recurring templates that cover all recurring ``lines`` of a leaf, each as the ascending lines that it fits.
+
+        ``holders`` names the texts of each line; ``min_documents`` of them are enough.
+        """
+        nodes = _nodes(lines)[:, self.leading_tokens :]
+        needed = math.ceil(self.similarity * nodes.shape[1])
+        texts = np.array([[*held, *held[:1] * self.min_documents][: max(1, self.min_documents)] for held in holders])
+        support = _support(nodes, holders)
+        common = support >= self.min_documents
+        numbers = np.flatnonzero(common.sum(axis=1) >= needed)
+        nodes, texts, support, common = (values[numbers] for values in (nodes, texts, support, common))
+        covered = np.zeros(len(numbers), bool)
+        for line in range(len(numbers)):
+            if covered[line]:
+                continue
+            agreeing = nodes == nodes[line]
+            shared = self._shared_places(common[line], set(texts[line]), agreeing, texts, needed)
+            if shared is not None:
+                constants = np.argsort(-support[line] * shared, kind="stable")[:needed]
+                fitting = agreeing[:, constants].all(axis=1)
+                covered |= fitting
+                yield numbers[fitting]
+
+    def _shared_places(
+        self, places: np.ndarray, held: set[int], agreeing: np.ndarray, texts: np.ndarray, needed: int
+    ) -> np.ndarray | None:
+        """At least ``needed`` of the ``places`` in which enough texts besides those ``held`` agree, or none."""
+        if len(held) >= self.min_documents:
+            return places
+        near = np.flatnonzero(agreeing[:, places].sum(axis=1) >= needed)
+        near = near[~np.isin(texts[near], list(held)).all(axis=1)]
+        agreeing, texts = agreeing[near] & places, texts[near]
+        if len(held.union(np.unique(texts)[: self.min_documents])) < self.min_documents:
+            return None
+        for line in range(len(near)):
+            later = slice(line + 1, None)
+            shared = self._shared_places(agreeing[line], held.union(texts[line]), agreeing[later], texts[later], needed)
+            if shared is not None:
+                return shared
+        return None
 
 
 def drop_template_lines(
@@ -68,14 +108,16 @@ def drop_template_lines(
 
     With ``keep_first``, a template stays in the text with the least id, so that nothing vanishes from the corpus.
     Every row is returned, and equal texts stay equal whatever their ids, null ones included. Blank lines are kept,
-    a null text stays null with no lines, and a text that loses all its lines becomes empty. Of equally common
-    fields the earlier is constant. Long texts are parsed whole, an empty table stays empty, and columns with these
-    names are replaced.
+    a null text stays null with no lines, and a text that loses all its lines becomes empty. Long texts are parsed
+    whole, an empty table stays empty, and columns with these names are replaced.
     """
     key, dropped = free_name(docs, "key"), free_name(docs, "dropped")
-    found = _recurring_lines(docs, tree, doc_id, text)
+    parsed = _parsed_lines(docs, tree, doc_id, text)
+    members = _members(_different_lines(docs, parsed, tree, doc_id, text), tree, overlaps=False)
+    recurring = Lookup(members.groupBy("line_id").agg(F.max("first_content").alias("first_content")))
+    found = recurring.join(parsed.select("key", "line", "line_id"), ["line_id"])
     if keep_first:
-        found = found.where(F.col("key.content") != F.col("first_content"))
+        found = found.where(~F.col("key.content").eqNullSafe(F.col("first_content")))
     numbers = found.groupBy("key").agg(F.collect_set("line")).toDF(key, dropped)
     lines, unwanted = _lines(text), F.coalesce(dropped, F.array())
     joined = docs.withColumn(key, row_key(doc_id, text)).join(numbers, key, "left")
@@ -90,10 +132,17 @@ def drop_template_lines(
 def recurring_templates(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """What ``drop_template_lines`` removes: each ``template``, with ``<*>`` where lines vary, and ``n_documents``."""
-    lines = docs.select(row_key(doc_id, text).alias("key"), F.posexplode(_lines(text)).alias("line", "content"))
-    members = lines.join(_recurring_lines(docs, tree, doc_id, text), ["key", "line"])
-    tokens = per_value(_tokens, "array<string>", utf8("content"))
+    """What ``drop_template_lines`` removes: each ``template``, with ``<*>`` where lines vary, and ``n_documents``.
+
+    A line that fits several of these templates counts for each.
+    """
+    parsed = _parsed_lines(docs, tree, doc_id, text)
+    lines = materialize(_different_lines(docs, parsed, tree, doc_id, text))
+    fits = Lookup(_members(lines, tree, overlaps=True).select("line_id", "template_id").distinct())
+    holders = fits.join(parsed, ["line_id"]).groupBy("template_id")
+    counts = Lookup(holders.agg(F.count_distinct("key.content").alias("n_documents")))
+    members = counts.join(fits.join(lines, ["line_id"]), ["template_id"])
+    tokens = per_value(_tokens, "array<string>", F.col("content"))
     common = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD.decode())
     return (
         members.select("template_id", "n_documents", F.posexplode(tokens).alias("place", "token"))
@@ -113,6 +162,24 @@ def _tokens(line: bytes) -> list[bytes]:
     return tokens if masked.count(WILDCARD) == len(masked) else masked
 
 
+def _hash(tokens: list[bytes]) -> int:
+    return xxh3_64_intdigest(b" ".join(tokens)) >> 1
+
+
+def _nodes(lines: Sequence[bytes]) -> np.ndarray:
+    """A row for each line of a leaf, with a number for each token that is the same only at the same place."""
+    hashes = np.fromiter((xxh3_64_intdigest(token) for line in lines for token in _tokens(line)), np.uint64)
+    table = hashes.reshape(len(lines), -1)
+    return np.unique(table + np.arange(table.shape[1], dtype=np.uint64), return_inverse=True)[1].reshape(table.shape)
+
+
+def _support(nodes: np.ndarray, holders: Sequence[Sequence[int]]) -> np.ndarray:
+    """For each of the ``nodes``, how many different texts among the lines' ``holders`` have it."""
+    names, texts = np.unique([text for held in holders for text in held], return_inverse=True)
+    visits = np.sort(nodes.repeat(list(map(len, holders)), axis=0) * len(names) + texts[:, None], axis=None)
+    return np.bincount(visits[np.diff(visits, prepend=-1) > 0] // len(names))[nodes]
+
+
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
@@ -126,31 +193,57 @@ def _joined_without(lines: Column, numbers: Column) -> Column:
     return F.transform(F.array(lines), rejoin)[0]
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree, doc_id: str, text: str) -> DataFrame:
-    """``key`` and ``line`` of each such line, with its template's id, ``n_documents`` and ``first_content``."""
-    lines = materialize(_line_templates(docs, tree, doc_id, text))
-    holders = lines.groupBy("template_id", F.col("key.content").alias("content")).agg(F.min("id").alias("id"))
-    templates = holders.groupBy("template_id").agg(
-        F.count("*").alias("n_documents"),
-        F.min(F.struct(F.isnull("id"), "id", "content"))["content"].alias("first_content"),
+def _parsed_lines(docs: DataFrame, tree: TemplateTree, doc_id: str, text: str) -> DataFrame:
+    """The ``line`` number, ``leaf`` and ``line_id`` of all but blank lines, with the text's ``id`` and ``key``."""
+    parsed = per_value(tree.parse, "array<struct<line: int, leaf: long, line_id: long>>", utf8(text))
+    paths = materialize(docs.select(F.col(doc_id), row_key(doc_id, text), parsed).toDF("id", "key", "paths"))
+    return paths.select("id", "key", F.inline("paths"))
+
+
+def _different_lines(docs: DataFrame, parsed: DataFrame, tree: TemplateTree, doc_id: str, text: str) -> DataFrame:
+    """Each line of the leaves that enough texts reach: its ``content``, first ``origin`` and first ``holders``."""
+    reach = parsed.groupBy("leaf").agg(F.count_distinct("key.content").alias("texts"))
+    leaves = Lookup(reach.where(F.col("texts") >= tree.min_documents).select("leaf"))
+    wanted = (
+        leaves.join(parsed, ["leaf"])
+        .groupBy("leaf", "line_id", F.col("key.content").alias("holder"))
+        .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "key", "line")).alias("origin"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("leaf", "line_id").orderBy("origin")))
+        .where(F.col("rank") <= max(1, tree.min_documents))
+        .groupBy("leaf", "line_id")
+        .agg(F.min("origin").alias("origin"), F.collect_list("holder").alias("holders"))
+        .groupBy(F.col("origin.key").alias("key"))
+        .agg(F.collect_list(F.struct("leaf", "line_id", "origin", "holders")).alias("wanted"))
     )
-    return Lookup(templates.where(F.col("n_documents") >= tree.min_documents)).join(lines, ["template_id"])
 
+    def with_content(held: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("content", held[line.origin.line].cast("binary")))
 
-def _line_templates(docs: DataFrame, tree: TemplateTree, doc_id: str, text: str) -> DataFrame:
-    """The ``template_id`` of each line whose constants are all common enough to be part of a recurring template."""
-    parsed = per_value(tree.parse, "array<struct<constants: int, nodes: array<long>>>", utf8(text))
-    paths = materialize(docs.select(F.col(doc_id), row_key(doc_id, text), parsed).toDF("id", "key", "paths"))
-    lines = paths.select("id", "key", F.posexplode("paths").alias("line", "path"))
-    lines = lines.withColumn("path_id", F.xxhash64("path.nodes"))
-    return _path_templates(lines, tree.min_documents).join(lines.drop("path"), ["path_id"]).drop("path_id")
-
-
-def _path_templates(lines: DataFrame, min_lines: int) -> Lookup:
-    """``path_id`` and ``template_id``. There is a visit per field, so it carries no more than the id of its path."""
-    visits = lines.select("path_id", "path.constants", F.posexplode("path.nodes").alias("place", "node"))
-    common = Lookup(visits.groupBy("node").count().where(F.col("count") >= min_lines))
-    ranked = F.sort_array(F.collect_set(F.struct(-F.col("count"), "place", "node")))["node"]
-    supported = common.join(visits, ["node"]).groupBy("path_id", "constants").agg(ranked.alias("nodes"))
-    template_id = F.xxhash64(F.sort_array(F.slice("nodes", 1, F.col("constants")))).alias("template_id")
-    return Lookup(supported.where(F.array_size("nodes") >= F.col("constants")).select("path_id", template_id))
+    texts = docs.select(row_key(doc_id, text), F.col(text)).toDF("key", "text").join(wanted, "key")
+    return texts.select(F.inline(F.transform(F.array(_lines("text")), with_content)[0]))
+
+
+def _members(lines: DataFrame, tree: TemplateTree, overlaps: bool) -> DataFrame:
+    """``line_id`` and ``template_id`` of recurring lines, and ``first_content`` for those of a template's first text.
+
+    Without ``overlaps``, a line is listed again for a further template only if it is in that one's first text.
+    """
+
+    def of_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int | None]]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for leaf, in_leaf in groupby(rows, itemgetter(0)):
+            _, ids, firsts, contents, holders = zip(*in_leaf)
+            firsts, listed = np.array(firsts), np.zeros(len(ids), bool)
+            for number, fitting in enumerate(tree.templates(contents, holders)):
+                template_id, first = _hash([b"%d %d" % (leaf, number)]), int(firsts[fitting[0]])
+                for line in fitting[overlaps | ~listed[fitting] | (firsts[fitting] == first)]:
+                    yield ids[line], template_id, first if firsts[line] == first else None
+                listed[fitting] = True
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(of_leaves(batches), _BATCH_ROWS):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names=_MEMBER_COLUMNS)
+
+    by_leaf = lines.repartition("leaf").sortWithinPartitions("leaf", "origin")
+    inputs = by_leaf.select("leaf", "line_id", F.col("origin.key.content").alias("first"), "content", "holders")
+    return inputs.mapInArrow(search, ", ".join(f"{name} long" for name in _MEMBER_COLUMNS))
