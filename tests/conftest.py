@@ -4,6 +4,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickloom.scaling.blocks import BLOCK_ROWS_SETTING
 from tickloom.session import LOCAL_DISK_SETTINGS, get_session
@@ -58,6 +59,19 @@ def setting(spark):
             spark.conf.set(name, before)
 
 
+@pytest.fixture
+def broadcast_sizes(monkeypatch):
+    """The row counts of the frames that are marked for broadcast during one test."""
+    original, sizes = F.broadcast, []
+
+    def counting(rows):
+        sizes.append(rows.count())
+        return original(rows)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    return sizes
+
+
 @pytest.fixture
 def crashing(monkeypatch):
     """A block that must die at the given call of a storage step, as a job does when its machine is lost."""

@@ -157,6 +157,15 @@ def test_absorbing_deliveries_equals_a_rebuild_even_after_a_crash(spark, warehou
     assert_equals_a_rebuild(warehouse, clean_ticks(frame(spark, rows)))
 
 
+def test_absorbing_broadcasts_no_new_ids_or_minutes(spark, warehouse, broadcast_sizes):
+    old = [tick(0), tick(1, event_id="copy", producer_time=at(900), volume=20_000)]
+    new = [tick(2, event_id="copy"), *(tick(second, volume=20_000) for second in range(0, 3_600, 30))]
+    for delivery in (old, new):
+        absorb_ticks(warehouse, frame(spark, delivery), clock=CLOCK)
+    assert max(broadcast_sizes) == 1
+    assert_equals_a_rebuild(warehouse, clean_ticks(frame(spark, old + new)))
+
+
 def test_new_minutes_are_appended_and_a_late_tick_rewrites_only_its_hour(spark, warehouse):
     def files():
         return {name for table in (SILVER, KPIS, ANOMALIES) for name in data_files(warehouse, table)}

@@ -110,6 +110,16 @@ def test_a_lookup_is_broadcast_only_below_the_limit_and_joins_alike(spark, setti
     assert_same_rows(matching, ticks.where(F.col("exchange") != "X"))
 
 
+@pytest.mark.parametrize("limit, method", [("100000", "ShuffledHashJoin"), ("10", "SortMergeJoin")])
+def test_matching_by_shuffle_never_broadcasts_and_hashes_only_what_fits(spark, setting, limit, method):
+    setting(BROADCAST_BYTES_SETTING, limit)
+    lookup = Lookup(spark.createDataFrame([(1,), (1,), (3,), (None,)], "id long"))
+    large = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", None)], "name string, id long")
+    matching = lookup.matching_by_shuffle(large, ["id"])
+    assert list(map(tuple, matching.collect())) == [("a", 1), ("a", 1)]
+    assert method in plan_of(matching) and "Broadcast" not in plan_of(matching)
+
+
 def test_a_lookup_with_a_nested_column_is_not_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = Lookup(spark.range(3).withColumn("list", F.array("id")))

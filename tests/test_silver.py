@@ -129,6 +129,14 @@ def test_a_merge_opens_no_unrelated_hour_and_does_not_shuffle_the_index(spark, w
     assert len(contents) == 2 and merged.count() == len(MERGED) + 2
 
 
+def test_a_merge_broadcasts_no_new_ids(spark, warehouse, broadcast_sizes):
+    warehouse.replace(SILVER, frame(spark, HISTORY))
+    new = [tick(second) for second in range(100)]
+    merged = merge_into_silver(warehouse, frame(spark, DELIVERY + new))
+    assert max(broadcast_sizes) == len(HISTORY)
+    assert values_of(merged, "event_id", "price") == sorted(MERGED + [(row["event_id"], 100.0) for row in new])
+
+
 def test_the_index_follows_merges_and_is_rebuilt_with_silver(spark, warehouse):
     warehouse.replace(SILVER, frame(spark, []))
     for day in (2, 1):

@@ -59,10 +59,10 @@ def merge_changes(candidates: Lookup, stored: DataFrame, compare: Sequence[str]
     """The candidates that change a stored table, each with the id, symbol and time that it ``displaces`` or null.
 
     A candidate, one per event, displaces its stored copy if it comes strictly first by the ``compare``
-    columns. With a delivery whose ids can be broadcast, the history is scanned but never shuffled.
+    columns. ``stored`` may be shuffled, so narrow a long history to the possible copies first.
     """
     displaces = F.struct("event_id", "symbol", "event_time").alias("displaces")
-    rivals = candidates.matching(stored, ["event_id"]).select("event_id", displaces, _rank(compare).alias("_rival"))
+    rivals = stored.select("event_id", displaces, _rank(compare).alias("_rival"))
     paired = candidates.rows.join(rivals, "event_id", "left")
     return paired.where(F.isnull("displaces") | (_rank(compare) < F.col("_rival"))).drop("_rival")
 

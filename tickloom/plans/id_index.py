@@ -5,7 +5,7 @@ of the id and an hour. It is bucketed by that hash, so it is never shuffled, and
 of date, or belongs to another id, merely opens a partition in vain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, window_number
@@ -16,9 +16,10 @@ from tickloom.storage.warehouse import Warehouse
 
 
 def possible_rivals(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
-    """The silver rows of the hours that may hold one of these events."""
-    (hours,) = index_entries(warehouse, ticks).agg(F.collect_set("hour")).first()
-    return updates.recovered(warehouse, SILVER, hours)
+    """The silver rows whose id hashes like that of one of these events. Only hashes in the index may be broadcast."""
+    known = Lookup(index_entries(warehouse, ticks), hours=F.collect_set("hour"))
+    stored = updates.recovered(warehouse, SILVER, known.measures["hours"])
+    return known.matching(stored.withColumn("id_hash", _id_hash()), ["id_hash"]).drop("id_hash")
 
 
 def index_entries(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def index_entries(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
         raise ValueError(f"a stream appends to {warehouse.name_of(SILVER)}, so nothing can be merged into it")
     if not warehouse.is_current(ID_INDEX):
         warehouse.replace(ID_INDEX, _entries(updates.recovered(warehouse, SILVER)))
-    return Lookup(_entries(ticks)).matching(warehouse.read(ID_INDEX), ["id_hash"])
+    return Lookup(_entries(ticks)).matching_by_shuffle(warehouse.read(ID_INDEX), ["id_hash"])
 
 
 def announce(warehouse: Warehouse, ticks: DataFrame) -> None:
@@ -36,4 +37,8 @@ def announce(warehouse: Warehouse, ticks: DataFrame) -> None:
 
 
 def _entries(ticks: DataFrame) -> DataFrame:
-    return ticks.select(F.xxhash64("event_id"), window_number("event_time", HOUR).cast("int")).toDF("id_hash", "hour")
+    return ticks.select(_id_hash(), window_number("event_time", HOUR).cast("int")).toDF("id_hash", "hour")
+
+
+def _id_hash() -> Column:
+    return F.xxhash64("event_id")

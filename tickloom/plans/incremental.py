@@ -92,20 +92,27 @@ def absorb_ticks(
 def update_gold(
     warehouse: Warehouse, added: DataFrame, displaced: DataFrame, thresholds: Thresholds, clock: datetime | None
 ) -> None:
-    """Restate gold for materialized ticks that are about to enter silver, and for the stored copies that they oust."""
+    """Restate gold for materialized ticks that are about to enter silver, and for the stored copies that they oust.
+
+    Arriving ids and minutes meet the stored ones by a shuffle of keys. Only those already stored may be broadcast.
+    """
     touched = added.select(*displaced.columns).unionByName(displaced)
     minutes = Lookup(minutes_of(touched), hours=hours_in(KPIS))
     hours = minutes.measures["hours"]
 
-    arriving = Lookup(added.select("event_id"))
+    arriving = added.select(*LOADED_TICK.names)
     stored = warehouse.read(SILVER, hours).select(*LOADED_TICK.names)
-    current = arriving.not_matching(stored, ["event_id"]).union(added.select(*LOADED_TICK.names))
-    figures = materialize(stamped(symbol_kpis(ticks_within(current, minutes)), clock))
-    updates.change(warehouse, KPIS, figures, minutes.rows, hours)
-
-    outdated = arriving.matching(updates.recovered(warehouse, ANOMALIES, hours), ["event_id"])
+    staying = Lookup(displaced.select("event_id")).not_matching(stored, ["event_id"])
+    reopened = Lookup(minutes.matching_by_shuffle(minutes_of(stored), KPIS.key))
+    figures = materialize(stamped(symbol_kpis(ticks_within(staying, reopened).union(arriving)), clock))
+    restated = minutes.matching_by_shuffle(updates.recovered(warehouse, KPIS, hours), KPIS.key)
+    updates.change(warehouse, KPIS, figures, restated, hours)
+
+    # A stopped run may have left anomalies of any arriving tick, not only of those that oust a copy.
+    ids = added.select("event_id").hint("merge")
+    outdated = updates.recovered(warehouse, ANOMALIES, hours).join(ids, "event_id", "left_semi")
     updates.change(warehouse, ANOMALIES, stamped(detect_anomalies(added, thresholds), clock), outdated, hours)
-    restate_health(warehouse, current, hours, clock)
+    restate_health(warehouse, staying.union(arriving), hours, clock)
 
 
 def _lay_out(warehouse: Warehouse, silver: DataFrame, thresholds: Thresholds, clock: datetime | None) -> None:

@@ -52,6 +52,14 @@ class Lookup:
         """The rows of ``large`` whose key is in the lookup. Only the keys have to be small to be broadcast."""
         return self._filter(large, keys, "left_semi")
 
+    def matching_by_shuffle(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``matching`` for keys that each batch brings anew, whose broadcasts would add up to the whole stream.
+
+        ``large`` should be narrow or bucketed by the keys. It is sorted only if they are too many to hash in a task.
+        """
+        known = self.rows.select(*keys).hint("shuffle_hash" if self._may_broadcast(keys) else "merge")
+        return large.join(known, list(keys), "left_semi").select(*large.columns)
+
     def not_matching(self, large: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``large`` whose key is not in the lookup."""
         return self._filter(large, keys, "left_anti")
